@@ -1,0 +1,95 @@
+"""Upserts into Parquet that survive a stop at any point.
+
+A merge reads the rows that it replaces, so it cannot overwrite them in place. It writes the parts that it
+touches into a new folder, and then one small commit file that says where every part now lies and how far
+the input has been applied. Until that file exists, readers and a restarted writer see the old table.
+There is one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardbook.sources.files import Location
+
+
+def id_range(key: str, width: int = 1 << 22, parts: int = 4096) -> Column:
+    """Files rows by runs of ids. Ids grow with time, so a batch of recent changes touches few parts."""
+    return F.expr(f"pmod({key} div {width}, {parts})")
+
+
+class MergeTable:
+    """A stored table, cut into parts by `filed_by`, an expression of the row's key with few values."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, filed_by: Column) -> None:
+        self._spark = spark
+        self._folder = Location(spark, folder)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part = filed_by.cast("string")
+
+    @property
+    def progress(self) -> int | str | None:
+        """What the last commit recorded about its input, such as a batch number."""
+        return self._state()["progress"]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some parts of it. Later merges do not change the DataFrame."""
+        root, writes = str(self._folder), self._state()["parts"]
+        paths = [f"{root}/{write}/part={part}" for part, write in writes.items() if parts is None or part in parts]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that these rows fall into."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        progress: int | str | None = None,
+    ) -> None:
+        """Replace each part that has changes by `combine(stored rows, changes)`. Other parts are not read."""
+        if not self._state()["parts"]:
+            self.replace(combine(self.read(), changes), (), progress)
+            return
+        changes = changes.persist()
+        try:
+            parts = self.parts_of(changes)
+            self.replace(combine(self.read(parts), changes), parts, progress)
+        finally:
+            changes.unpersist()
+
+    def replace(self, rows: DataFrame, parts: Collection[str], progress: int | str | None = None) -> None:
+        """Make `rows` the whole content of the listed parts and of any other part they fall into."""
+        state, write = self._state(), f"write-{uuid.uuid4().hex}"
+        filed = rows.select(*self._schema.names, self._part.alias("part")).hint("rebalance", "part")
+        filed.write.partitionBy("part").parquet(str(self._folder / write))
+
+        current = {part: folder for part, folder in state["parts"].items() if part not in parts}
+        for name in (self._folder / write).names():
+            if name.startswith("part="):
+                current[name.removeprefix("part=")] = write
+        commit = {"number": state["number"] + 1, "progress": progress, "parts": current}
+        (self._folder / f"_commits/{commit['number']:012d}.json").create_text(json.dumps(commit))
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses. Ask while no merge runs, and expire them as you see fit."""
+        in_use = {(write, f"part={part}") for part, write in self._state()["parts"].items()}
+        return [
+            f"{self._folder}/{write}/{part}"
+            for write in self._folder.names()
+            if write.startswith("write-")
+            for part in (self._folder / write).names()
+            if part.startswith("part=") and (write, part) not in in_use
+        ]
+
+    def _state(self) -> dict:
+        commits = self._folder / "_commits"
+        names = [name for name in commits.names() if name.endswith(".json")]
+        return json.loads((commits / names[-1]).read_text()) if names else {"number": 0, "progress": None, "parts": {}}
