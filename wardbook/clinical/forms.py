@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.clinical.observations import Field, field_observations, observations
+from wardbook.clinical.observations import observations, with_answer
 from wardbook.sources.records import Records
 
 # How deep the entry screens nest a form.
 FORM_LEVELS = 3
 
 
-def read_groups(records: Records, head: str, fields: Mapping[str, Field], columns: Sequence[Column]) -> DataFrame:
+def read_groups(records: Records, head: str, questions: Sequence[str], columns: Sequence[Column]) -> DataFrame:
     """One row per live `head` observation, with `columns` aggregated over its live direct children.
 
-    The row has the head's `obs_id`, `person_id` and `obs_datetime`. Heads and children are read in one
-    scan and meet in one aggregation, without a join.
+    The children are those of `questions`, with their `answer`. The row has the head's `obs_id`, `person_id`
+    and `obs_datetime`. Heads and children are read in one scan and meet in one aggregation, without a join.
     """
-    rows = field_observations(records, fields, head)
+    rows = with_answer(observations(records, [head, *questions]), records)
     is_head = records.dictionary.asks(head)
     group = F.when(is_head, F.col("obs_id")).otherwise(F.col("obs_group_id"))
     own = [F.max(F.when(is_head, F.col(column))).alias(column) for column in ("person_id", "obs_datetime")]

@@ -56,6 +56,7 @@ class Kind(Enum):
     NUMBER = "value_numeric"
     TEXT = "value_text"
     MOMENT = "value_datetime"
+    CODE = "value_coded"
     ANSWER = "answer"
     SHOWN = "value"
 
@@ -92,18 +93,22 @@ def latest_values(records: Records, fields: Mapping[str, Field], where: Column |
 
 
 def widen(
-    rows: DataFrame, records: Records, keys: Sequence[str], questions: Labels, **also: tuple[Column, Column]
+    rows: DataFrame,
+    records: Records,
+    keys: Sequence[str],
+    questions: Labels,
+    *,
+    summed: Sequence[str] = (),
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key and one column per question, which lists the question's distinct shown values.
 
     `rows` are observations with their shown `value`. A key stays even if it has none of the questions.
-    Each entry of `also` is a further measure, as a first and a second aggregation step.
+    The sums and the greatest values of further columns can be taken along.
     """
     cells = by_column(questions)
+    measures = [F.sum(column).alias(column) for column in summed] + [F.max(column).alias(column) for column in greatest]
     asked = rows.withColumn("value", F.when(records.dictionary.asks(*cells.values()), F.col("value")))
-    first_steps = [first.alias(name) for name, (first, _) in also.items()]
-    values = distinct_values(asked, [*keys, "concept_id"], "value", "obs_id", *first_steps)
-    return values.groupBy(*keys).agg(
-        *[second.alias(name) for name, (_, second) in also.items()],
-        *[joined_values("value", records.dictionary.asks(name)).alias(column) for column, name in cells.items()],
-    )
+    values = distinct_values(asked, [*keys, "concept_id"], "value", "obs_id", *measures)
+    lists = [joined_values("value", records.dictionary.asks(name)).alias(column) for column, name in cells.items()]
+    return values.groupBy(*keys).agg(*measures, *lists) if measures or lists else values.select(*keys).distinct()

@@ -61,6 +61,14 @@ def joined_values(value: str, where: Column | None = None) -> Column:
     return F.when(F.size(entries) > 0, F.array_join(F.array_distinct(F.sort_array(entries)[value]), ","))
 
 
+def gather_cells(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, `cells`: each `heading` that has a `value`, sorted, with its distinct values joined."""
+    values = distinct_values(rows, [*keys, "heading"], "value", order)
+    cells = values.groupBy(*keys, "heading").agg(joined_values("value").alias("value"))
+    cell = F.expr("if(heading IS NULL OR value IS NULL, NULL, struct(heading, value))")
+    return cells.groupBy(*keys).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+
+
 def spread_cells(rows: DataFrame, cells: str = "cells", widest: int = WIDEST_SHEET) -> DataFrame:
     """Replace a list of (heading, value) cells by one column for each heading found in the data.
 

@@ -54,10 +54,11 @@ class Dictionary:
         """Whether an observation's coded value is one of these answers."""
         return F.col("value_coded").isin(self.look_up(answers))
 
-    def question(self, questions: Sequence[str]) -> Column:
-        """Which of the questions a row asks, spelled as the caller spells it."""
-        self.look_up(questions)
-        return F.coalesce(*[F.when(self.asks(name), name) for name in questions], F.lit(None).cast("string"))
+    def spelled(self, key: str, names: Sequence[str]) -> Column:
+        """Which of the named concepts `key` points to, spelled as the caller spells it."""
+        self.look_up(names)
+        cases = [F.when(F.col(key).isin(self.look_up([name])), name) for name in names]
+        return F.coalesce(*cases, F.lit(None).cast("string"))
 
     def keep(self, rows: DataFrame, key: str, condition: Column) -> DataFrame:
         """The rows whose `key` points to a concept that meets the condition."""

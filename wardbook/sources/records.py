@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +78,7 @@ class Records:
     @cached_property
     def dictionary(self) -> Dictionary:
         return Dictionary(self.concept, lambda rows: self.broadcast_if_small(rows, "concept"))
+
+
+# A report with all its options chosen.
+Report = Callable[[Records, Period], DataFrame]

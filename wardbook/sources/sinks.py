@@ -39,9 +39,14 @@ def read_report(spark: SparkSession, folder: str, schema: StructType | str, file
 
 
 def publish(
-    report: DataFrame, output: str | None = None, *, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    report: DataFrame,
+    output: str | None = None,
+    *,
+    order_by: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Write a report as Parquet into a new or empty folder, and return it as stored.
+    """Write a report into a new or empty folder, or into a working folder, and return it as stored.
 
     With `order_by` the files, taken in the order of their names, hold the rows in that order.
     """
@@ -50,8 +55,8 @@ def publish(
     if output and Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty; a report needs a folder of its own")
     rows = report.orderBy(*partition_by, *order_by) if order_by else report
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    stored = spark.read.schema(report.schema).parquet(folder)
+    rows.write.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
+    stored = read_report(spark, folder, report.schema, file_format)
     return stored.select(*report.columns) if partition_by else stored
 
 
