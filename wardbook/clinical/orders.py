@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from wardbook.operators.filters import among, live
 from wardbook.operators.joins import join_summary
 from wardbook.period import Period
+from wardbook.sources.dictionary import is_listed
 from wardbook.sources.records import Records
 
 DRUG_ORDER = "Drug Order"
@@ -31,9 +32,14 @@ def standing_orders(
     return join_summary(orders, cancelled, "order_id", "left_anti")
 
 
-def prescriptions(records: Records) -> DataFrame:
-    """Live drug orders that run on at least one day, flattened. `last_day` is null for one without end."""
+def prescriptions(records: Records, drugs: Sequence[str] = (), drug_set: str | None = None) -> DataFrame:
+    """Live drug orders that run on at least one day, flattened. `last_day` is null for one without end.
+
+    With `drugs` or a `drug_set`, only the orders for those concepts and that set's members.
+    """
     orders = among(live(records.clinical_orders), "order_type", [DRUG_ORDER]).where(f"NOT {IS_CANCELLATION}")
+    if drugs or drug_set:
+        orders = records.dictionary.keep(orders, "concept_id", is_listed(drugs, drug_set))
     drug_fields = ("dose", "dose_units", "route", "frequency", "start_date", "date_stopped")
     return orders.selectExpr(
         "order_id",

@@ -31,7 +31,7 @@ from wardbook.operators.intervals import daily_totals
 from wardbook.operators.joins import join_summary, side_by_side, stack
 from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
-from wardbook.sources.merge_table import MergeTable
+from wardbook.sources.filed_table import FiledTable
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
 from wardbook.sources.sinks import publish
@@ -163,7 +163,7 @@ def census_by_day(
 ) -> DataFrame:
     """Store the census of each day of a period. Those days are replaced, and the table's others stay."""
     census = take_census_each_day(Records(spark, data_dir), period)
-    table = MergeTable(spark, output_folder(spark, output), census.schema, filed_by=F.year("census_date"))
+    table = FiledTable(spark, output_folder(spark, output), census.schema, ("year", F.year("census_date")))
     in_period = period.covers("census_date")
     table.merge(census, lambda stored, fresh: stored.where(~in_period).unionByName(fresh))
     return table.read().where(in_period)

@@ -51,7 +51,9 @@ STANDARD_LISTING = {
     "programs": (HIV_PROGRAM,),
     "all_states": True,
     "details": Details(
-        patient=("identifier", "gender", "city_village", "address3"), patient_attributes=("education", "primaryContact")
+        patient=("identifier", "gender", "city_village", "address3"),
+        patient_attributes=("education", "primaryContact"),
+        exclude=("program",),
     ),
 }
 STANDARD_SNAPSHOT = {
@@ -90,9 +92,8 @@ def list_enrollments(
     )
     return details.arrange(
         details.add_patient(lines, records, "patient_id", age_on="date_enrolled"),
-        ["patient_program_id", "entry_no", "patient_id"],
-        [] if len(programs) == 1 else ["program"],
-        ["date_enrolled", "date_completed", "state", "start_date", "end_date", "is_current", *by_column(attributes)],
+        ["patient_program_id", "entry_no", "patient_id", "program", "date_enrolled", "date_completed"],
+        ["state", "start_date", "end_date", "is_current", *by_column(attributes)],
         details.patient_columns,
     )
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,8 +21,22 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_AT_ONCE = 4
+
+_Result = TypeVar("_Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which names it."""
     builder = SparkSession.builder.appName("wardbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable[..., _Result], calls: Sequence[tuple]) -> list[_Result]:
+    """Submit independent Spark work together, so that the last tasks of one piece leave no executor idle.
+
+    Every call runs to its end. The first failure is then raised.
+    """
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), *arguments) for arguments in calls]
+    return [call.result() for call in running]

@@ -26,6 +26,11 @@ def is_member_of(set_name: str) -> Column:
     return F.exists("member_of", lambda parent: F.lower(parent) == set_name.lower())
 
 
+def is_listed(names: Sequence[str], set_name: str | None) -> Column:
+    """Whether a dictionary row has one of the names, or is a direct member of the set if there is one."""
+    return is_named(*names) | is_member_of(set_name) if set_name else is_named(*names)
+
+
 def display_name(prefer_short: bool = True) -> Column:
     """A dictionary row's short name if it is preferred and there is one, else the full name."""
     return F.coalesce("short_name", "full_name") if prefer_short else F.col("full_name")

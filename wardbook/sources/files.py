@@ -34,6 +34,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a glob pattern."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        return sorted(entry.getPath().toString() for entry in found)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

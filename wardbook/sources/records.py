@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from wardbook.period import Period
 from wardbook.sources.dictionary import Dictionary
+from wardbook.sources.filed_table import FiledTable, by_month, is_filed_table
 from wardbook.sources.files import Location
 from wardbook.sources.schemas import TABLES
 
-# The column that dates the rows of each fact table. A table may be filed in folders by its month.
+# The column that dates the rows of each fact table. Loading files a table by its month.
 DATED_BY = {
     "visit": "date_started",
     "encounter": "encounter_datetime",
     "obs": "obs_datetime",
     "clinical_orders": "date_created",
 }
-FILED_MONTH = "filed_month"
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -29,8 +29,13 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def monthly_table(spark: SparkSession, data_dir: str, table: str) -> FiledTable:
+    """A fact table as loading stores it."""
+    return FiledTable(spark, f"{data_dir}/{table}", TABLES[table], by_month(DATED_BY[table]))
+
+
 class Records:
-    """The tables under `data_dir`, each a Parquet file or folder named `<table>.parquet`.
+    """The tables under `data_dir`, each a Parquet file or folder `<table>.parquet` or a loaded table.
 
     A table is an attribute, as in `records.visit`, and is opened on first use with its declared schema.
     `tables` supplies DataFrames in place of files, for example from a catalog or a database.
@@ -42,6 +47,7 @@ class Records:
         self.spark = spark
         self._data_dir = data_dir
         self._tables = dict(tables or {})
+        self._monthly: dict[str, FiledTable] = {}
         self._is_small = dict.fromkeys(self._tables, False)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -53,16 +59,20 @@ class Records:
         if name not in self._tables:
             if self._data_dir is None:
                 raise KeyError(f"there is no {name} table and no folder to read it from")
-            self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(table_path(self._data_dir, name))
+            if name in DATED_BY and is_filed_table(self.spark, f"{self._data_dir}/{name}"):
+                self._monthly[name] = monthly_table(self.spark, self._data_dir, name)
+                self._tables[name] = self._monthly[name].read()
+            else:
+                self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(table_path(self._data_dir, name))
         return self._tables[name]
 
     def dated(self, name: str, period: Period | None) -> DataFrame:
-        """A fact table's rows of the period, or all rows for None. Folders of other months are not read."""
+        """A fact table's rows of the period, or all for None. A loaded table's other months are not opened."""
         rows = self.table(name)
         if period is None:
             return rows
-        if FILED_MONTH in rows.columns:
-            rows = rows.where(F.col(FILED_MONTH).between(period.start.replace(day=1), period.end))
+        if name in self._monthly:
+            rows = self._monthly[name].read({str(month.start.replace(day=1)) for month in period.months()})
         return rows.where(period.covers(DATED_BY[name]))
 
     def broadcast_if_small(self, rows: DataFrame, table: str) -> DataFrame:

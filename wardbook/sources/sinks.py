@@ -29,7 +29,9 @@ FORMAT_OPTIONS = {
 }
 
 
-def read_report(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+def read_report(
+    spark: SparkSession, folder: str | list[str], schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
     """Read a written report with its declared schema. A damaged line is an error, not a row of nulls."""
     reader = spark.read.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format], mode="FAILFAST")
     if file_format == "csv":
@@ -58,14 +60,3 @@ def publish(
     rows.write.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
     stored = read_report(spark, folder, report.schema, file_format)
     return stored.select(*report.columns) if partition_by else stored
-
-
-def replace_partitions(rows: DataFrame, folder: str, partition: str, file_format: str = "parquet") -> None:
-    """Write one subfolder per value of `partition`, replacing the values present and leaving the others."""
-    (
-        rows.write.format(file_format)
-        .options(**FORMAT_OPTIONS[file_format], partitionOverwriteMode="dynamic")
-        .mode("overwrite")
-        .partitionBy(partition)
-        .save(folder)
-    )
