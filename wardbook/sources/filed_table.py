@@ -1,7 +1,7 @@
 """A stored table whose parts can be replaced or merged into, safely against a stop at any point.
 
 Spark's overwrite mode deletes before it commits, and cannot write to files that it is reading. So a new
-version of a part is written beside the old one, as in `month=2019-03-01/version=7-1f3a9c02`, and one small
+version of a part is written beside the old one, as in `filed_month=2019-03-01/version=7-1f3a9c02`, and one small
 commit file then says which versions are current and how far the input has been applied. Until that file
 exists, readers and a restarted writer see the old table. Nothing is deleted. There is one writer at a time.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.functions.dates import month_of
+from wardbook.period import Period
 from wardbook.sources.files import Location
 from wardbook.sources.sinks import FORMAT_OPTIONS, read_report
 
@@ -33,6 +34,14 @@ def by_month(moment: str) -> Filing:
     return "filed_month", month_of(f"`{moment}`")
 
 
+def whole_months(period: Period) -> list[str]:
+    """The parts that a period fills in a table filed by month. Replacing part of a month would lose the rest."""
+    months = period.months()
+    if not all(month.is_calendar_month for month in months):
+        raise ValueError(f"{period.start} to {period.end} is not a run of whole months")
+    return [str(month.start) for month in months]
+
+
 def by_id_range(key: str, width: int = 1 << 22, parts: int = 4096) -> Filing:
     """Ids grow with time, so a batch of recent changes touches few ranges."""
     return "id_range", F.expr(f"pmod({key} div {width}, {parts})")
@@ -62,6 +71,11 @@ class FiledTable:
         root, versions = str(self._folder), self._last_commit()["versions"]
         return {part: f"{root}/{self._part_name}={part}/version={version}" for part, version in versions.items()}
 
+    def last_written(self) -> list[str]:
+        """The parts that the last commit wrote."""
+        commit = self._last_commit()
+        return [part for part, version in commit["versions"].items() if version.startswith(f"{commit['number']}-")]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some parts of it. Later changes do not alter the DataFrame."""
         folders = [folder for part, folder in self.folders().items() if parts is None or part in parts]
@@ -69,8 +83,8 @@ class FiledTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return read_report(self._spark, folders, self._schema, self._file_format)
 
-    def replace(self, rows: DataFrame, parts: Collection[str] = (), progress: Progress = None) -> list[str]:
-        """Make `rows` the whole content of the listed parts and of those they fall into, which are returned."""
+    def replace(self, rows: DataFrame, parts: Collection[str] = (), progress: Progress = None) -> None:
+        """Make `rows` the whole content of the listed parts, and of any other part that they fall into."""
         last = self._last_commit()
         number = last["number"] + 1
         version = f"{number}-{uuid.uuid4().hex[:8]}"
@@ -85,7 +99,6 @@ class FiledTable:
         commit = {"number": number, "progress": progress, "versions": kept | dict.fromkeys(written, version)}
         self._commit_file(number).create_text(json.dumps(commit))
         self._commit = commit
-        return written
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress = None
