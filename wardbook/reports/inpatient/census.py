@@ -31,7 +31,7 @@ from wardbook.operators.intervals import daily_totals
 from wardbook.operators.joins import join_summary, side_by_side, stack
 from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
-from wardbook.sources.filed_table import FiledTable
+from wardbook.sources.filed_table import FiledTable, by_year
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
 from wardbook.sources.sinks import publish
@@ -117,6 +117,12 @@ def _overnight_changes(log: DataFrame) -> DataFrame:
     return spans.selectExpr("stack(2, day + 1, opened, closed_on + 1, -opened) AS (day, previous)")
 
 
+def census_table(spark: SparkSession, folder: str) -> FiledTable:
+    """The stored census of single days."""
+    schema = "census_date date, previous bigint, admission bigint, discharge bigint, total bigint"
+    return FiledTable(spark, folder, schema, by_year("census_date"))
+
+
 def list_open_admissions(records: Records, today: date) -> DataFrame:
     """The admissions still open when the day begins, each with its visit's latest open bed stay."""
     open_stays = (
@@ -163,7 +169,7 @@ def census_by_day(
 ) -> DataFrame:
     """Store the census of each day of a period. Those days are replaced, and the table's others stay."""
     census = take_census_each_day(Records(spark, data_dir), period)
-    table = FiledTable(spark, output_folder(spark, output), census.schema, ("year", F.year("census_date")))
+    table = census_table(spark, output_folder(spark, output))
     in_period = period.covers("census_date")
     table.merge(census, lambda stored, fresh: stored.where(~in_period).unionByName(fresh))
     return table.read().where(in_period)

@@ -14,18 +14,28 @@ from wardbook.period import Period
 from wardbook.sources.records import Records
 
 
+def enclosing_sets(records: Records) -> DataFrame:
+    """Each `concept_id` with every `set_name`, in lower case, that it lies in at any depth.
+
+    A concept has only its own memberships, but a set has those of every concept that bears its name.
+    """
+    by_id = "struct(concept_id AS id, string(NULL) AS name)"
+    by_name = "struct(bigint(NULL) AS id, lower({}) AS name)"
+    memberships = records.concept.selectExpr(
+        f"explode(array({by_id}, {by_name.format('full_name')})) AS source", "explode(member_of) AS parent"
+    )
+    paths = reachable(memberships.selectExpr("source", f"{by_name.format('parent')} AS target"))
+    return paths.selectExpr("source.id AS concept_id", "target.name AS set_name").where("concept_id IS NOT NULL")
+
+
 def roll_up_diagnoses(records: Records, period: Period) -> DataFrame:
     """Per set, in lower case: the coded diagnoses at any depth below it, their patients and their variety.
 
     An observation counts once per set, however many paths lead there.
     """
-    memberships = records.concept.selectExpr("lower(full_name) AS source", "explode(member_of) AS target")
-    enclosing = reachable(memberships.withColumn("target", F.lower("target"))).toDF("name", "set_name")
-
     per_patient = observations(records, [CODED_DIAGNOSIS], period).groupBy("value_coded", "person_id").count()
-    named = records.dictionary.describe(per_patient, "value_coded", how="inner", name=F.lower("full_name"))
     return (
-        named.join(enclosing, "name")
+        per_patient.join(enclosing_sets(records).withColumnRenamed("concept_id", "value_coded"), "value_coded")
         .groupBy("set_name")
         .agg(
             F.sum("count").alias("observations"),

@@ -30,6 +30,10 @@ Progress = int | str | None
 _COMMITS = "_commits"
 
 
+def by_year(moment: str) -> Filing:
+    return "filed_year", F.year(f"`{moment}`")
+
+
 def by_month(moment: str) -> Filing:
     return "filed_month", month_of(f"`{moment}`")
 

@@ -13,7 +13,7 @@ from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.sources.dictionary import is_member_of
-from wardbook.sources.filed_table import FiledTable, by_month
+from wardbook.sources.filed_table import FiledTable, by_month, by_year
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
 from wardbook.streaming.arrivals import arriving, follow, is_applied, merging_into
@@ -40,7 +40,7 @@ def keep_ward_movements(encounters: DataFrame, records: Records, folder: str, ev
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("movement_date", "location_id").agg(*[F.sum(kind).alias(kind) for kind in kinds])
 
-    table = FiledTable(records.spark, folder, changes.schema, ("year", F.year("movement_date")))
+    table = FiledTable(records.spark, folder, changes.schema, by_year("movement_date"))
     follow(changes, merging_into(table, summed), folder, every)
     return table.read()
 
