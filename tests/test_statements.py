@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_statement
 from tests.hospital import Hospital
+from tests.physical_plans import plan_of, recording_written_plans, unscalable_steps
 from wardbook.jobs import all_jobs, sql_statement
 
 STATED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if sql_statement(job)]
@@ -16,7 +17,10 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_sample_tables(spark, sample_dir, job):
-    assert assert_matches_statement(job(spark, sample_dir), job, sample_dir) > 0
+    with recording_written_plans() as plans:
+        result = job(spark, sample_dir)
+    assert not unscalable_steps([*plans, plan_of(result)])
+    assert assert_matches_statement(result, job, sample_dir) > 0
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)

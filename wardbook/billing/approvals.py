@@ -97,7 +97,7 @@ def attach_visits(lines: DataFrame, records: Records) -> DataFrame:
     )
     visits = records.visit.selectExpr("visit_id", "uuid AS visit_uuid", "date_started", "date_stopped")
     placed = orders.join(records.encounter.select("encounter_id", "visit_id").join(visits, "visit_id"), "encounter_id")
-    return join_summary(lines, placed.drop("encounter_id", "visit_id"), "order_uuid").fillna({"visit_uuid": NO_VISIT})
+    return lines.join(placed.drop("encounter_id", "visit_id"), "order_uuid", "left").fillna({"visit_uuid": NO_VISIT})
 
 
 def status_per_visit(lines: DataFrame) -> DataFrame:

@@ -48,14 +48,10 @@ class DocumentStore:
 
     def load(self, fetches: DataFrame) -> None:
         """Merge one batch. Loading it again, whole or after a stop, changes nothing."""
-        parsed = {kind: self._parse(fetches, kind).persist() for kind in self._tables}
-        unreadable = stack(rows.where("NOT readable").select(*fetches.columns) for rows in parsed.values())
-        merges = [(self._tables[kind], rows.where("readable"), _keep_newest) for kind, rows in parsed.items()]
-        try:
-            concurrently(self._spark, FiledTable.merge, [*merges, (self._quarantine, unreadable, _keep_each_once)])
-        finally:
-            for rows in parsed.values():
-                rows.unpersist()
+        parsed = {kind: parse_fetches(fetches, kind) for kind in self._tables}
+        merges = [(table, self._versions(parsed[kind], kind), _keep_newest) for kind, table in self._tables.items()]
+        unreadable = stack(rows.where("document IS NULL").drop("document") for rows in parsed.values())
+        concurrently(self._spark, FiledTable.merge, [*merges, (self._quarantine, unreadable, _keep_each_once)])
 
     def documents(self, kind: str) -> DataFrame:
         """The stored documents of a kind, with their nested lines."""
@@ -65,12 +61,11 @@ class DocumentStore:
         """The fetches whose body could not be read, as they came."""
         return self._quarantine.read()
 
-    def _parse(self, fetches: DataFrame, kind: str) -> DataFrame:
-        parsed = parse_fetches(fetches, kind).withColumns(
-            {"readable": F.col("document").isNotNull(), "selected": is_selected(kind, self._filters.get(kind, ()))}
-        )
+    def _versions(self, parsed: DataFrame, kind: str) -> DataFrame:
+        """The readable fetches in the shape of the stored table."""
+        judged = parsed.where("document IS NOT NULL").withColumn("selected", is_selected(kind, self._filters.get(kind, ())))
         kept = [f"if(selected, document.{name}, NULL) AS {name}" for name in self._fields[kind]]
-        return parsed.selectExpr("* EXCEPT (body, document)", "if(readable, NULL, body) AS body", *kept)
+        return judged.selectExpr("document_id", "fetched_at", "selected", *kept)
 
 
 def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from wardbook.functions.dates import day_of
 from wardbook.functions.labels import recode
 from wardbook.jobs import job
 from wardbook.operators.filters import among, live
-from wardbook.operators.joins import stack
+from wardbook.operators.joins import join_summary, stack
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -104,7 +104,7 @@ def _within_visit_limits(entries: DataFrame, records: Records, sections: Sequenc
     limits = {section.name: section.visits for section in sections if section.visits is not None}
     ranks = recent_visits(records, max(limits.values(), default=0)).select("visit_id", "rank")
     visits = live_visits(records).select("visit_id", "patient_id").join(ranks, "visit_id", "left")
-    limited = entries.join(visits, "visit_id").withColumn("most", recode("section", limits))
+    limited = join_summary(entries, visits, "visit_id", "inner").withColumn("most", recode("section", limits))
     return limited.where("most IS NULL OR rank <= most").drop("visit_id", "rank", "most")
 
 

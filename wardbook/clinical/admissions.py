@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.clinical.visits import live_visits
 from wardbook.functions.columns import holds
 from wardbook.operators.filters import among, live
-from wardbook.operators.joins import join_summary
+from wardbook.operators.joins import join_summary, splittable
 from wardbook.period import Period
 from wardbook.sources.records import Records
 
@@ -48,7 +48,7 @@ def admission_log(records: Records) -> DataFrame:
 def admitted(visits: DataFrame, records: Records, period: Period | None = None) -> DataFrame:
     """Those of the visits that have a live admission, in the period if one is given."""
     admissions = records.dated("encounter", period).where(is_live(ADMISSION))
-    return visits.join(admissions.select("visit_id").distinct(), "visit_id", "left_semi")
+    return splittable(visits.join(admissions.select("visit_id").distinct(), "visit_id", "left_semi"))
 
 
 def stays(records: Records) -> DataFrame:
@@ -63,7 +63,7 @@ def stays(records: Records) -> DataFrame:
         )
         .where("admitted_at IS NOT NULL")
     )
-    return live_visits(records).select("visit_id", "patient_id").join(spans, "visit_id")
+    return splittable(live_visits(records).select("visit_id", "patient_id").join(spans, "visit_id"))
 
 
 def admissions_open_on(records: Records, day: date) -> DataFrame:

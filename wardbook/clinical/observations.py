@@ -13,7 +13,7 @@ from wardbook.functions.columns import Labels, by_column
 from wardbook.functions.dates import timestamp_text
 from wardbook.functions.text import two_decimals
 from wardbook.operators.filters import live
-from wardbook.operators.reshape import distinct_values, joined_values
+from wardbook.operators.reshape import list_values
 from wardbook.period import Period
 from wardbook.sources.records import Records
 
@@ -108,7 +108,7 @@ def widen(
     """
     cells = by_column(questions)
     measures = [F.sum(column).alias(column) for column in summed] + [F.max(column).alias(column) for column in greatest]
-    asked = rows.withColumn("value", F.when(records.dictionary.asks(*cells.values()), F.col("value")))
-    values = distinct_values(asked, [*keys, "concept_id"], "value", "obs_id", *measures)
-    lists = [joined_values("value", records.dictionary.asks(name)).alias(column) for column, name in cells.items()]
-    return values.groupBy(*keys).agg(*measures, *lists) if measures or lists else values.select(*keys).distinct()
+    is_wanted = records.dictionary.asks(*cells.values())
+    wanted = rows.withColumns({"slot": F.when(is_wanted, F.col("concept_id")), "value": F.when(is_wanted, F.col("value"))})
+    slots = {column: records.dictionary.look_up([question]) for column, question in cells.items()}
+    return list_values(wanted, keys, "obs_id", slots, measures)

@@ -38,9 +38,9 @@ def patients(records: Records, attributes: Labels = ()) -> DataFrame:
 
 def _with_attribute(persons: DataFrame, records: Records, column: str, name: str) -> DataFrame:
     """A coded attribute holds a concept's id as text. It shows that concept's name, or null if it is junk."""
-    code = "try_cast(entry.value AS bigint)"
-    entries = persons.withColumn("entry", attribute_entry(name))
-    coded = entries.withColumn("code", F.expr(f"if(cast({code} AS string) = entry.value, {code}, NULL)"))
+    # The pattern comes first because a cast that fails costs an exception, even in `try_cast`.
+    code = r"if(entry.format = 'Concept' AND entry.value RLIKE r'\A(0|-?[1-9][0-9]*)\z', try_cast(entry.value AS bigint), NULL)"
+    coded = persons.withColumn("entry", attribute_entry(name)).withColumn("code", F.expr(code))
     named = records.dictionary.describe(coded, "code", code_name="full_name")
     shown = F.expr("if(entry.format = 'Concept', code_name, entry.value)")
     return named.withColumn(column, shown).drop("entry", "code", "code_name")

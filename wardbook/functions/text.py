@@ -19,7 +19,8 @@ def is_filled(text: ColumnLike) -> Column:
 
 def mentions(text: ColumnLike, phrase: str) -> Column:
     """Whether the phrase occurs anywhere in the text, letter for letter but for the case of ASCII letters."""
-    return as_column(text).rlike("(?i)" + re.escape(phrase))
+    # The plain search is much the faster, but also folds other letters, so the pattern confirms its finds.
+    return F.upper(text).contains(F.upper(F.lit(phrase))) & as_column(text).rlike("(?i)" + re.escape(phrase))
 
 
 def spaced(first: ColumnLike, *rest: ColumnLike) -> Column:

@@ -71,7 +71,8 @@ def load_extracts(records: Records, folder: str, period: Period | None = None) -
     def store(table: str, stored: FiledTable, is_loaded: bool) -> None:
         judged = records.dated(table, period).join(doubtful, F.expr(f"{_PATIENT[table]} = patient"), "left")
         rows = judged.withColumn("outcome", _outcome(table)).where((F.col("outcome") == LOADED) == is_loaded)
-        stored.replace(rows, months or stored.folders())
+        # Extracts come in order of entry, so each task holds a month or two and the bulk needs no shuffle.
+        stored.replace(rows, months or stored.folders(), rebalance=not is_loaded)
 
     loaded = [(table, monthly_table(spark, folder, table), True) for table in DATED_BY]
     set_aside = [(table, quarantine_table(spark, folder, table), False) for table in DATED_BY]

@@ -28,45 +28,47 @@ def climb(links: DataFrame, folds: Mapping[str, Fold] | None = None) -> DataFram
     column of `folds` combined over the links on the way. Other columns stay the link's own. Links that
     lead into a loop are left out.
     """
-    spark = links.sparkSession
-    folds = {
-        "parent": lambda upper, lower: upper,
-        "steps": lambda upper, lower: upper + lower,
-        **(folds or {}),
-    }
-    climbing = links.withColumns({"steps": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
-    known, finished = climbing, []
+    folds = {"parent": lambda upper, lower: upper, "steps": lambda upper, lower: upper + lower, **(folds or {})}
+    paths = links.withColumns({"steps": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
+    # Most links are leaves. Only the others need passes; every link is then one jump from its answer.
+    inner = paths.join(links.selectExpr("parent AS id").distinct(), "id", "left_semi")
+    resolved = _resolve(materialize(inner.select("id", "arrived", *folds)), folds)
+    return _jump(paths, resolved, folds).where("arrived").drop("arrived")
+
 
+def _resolve(climbing: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """Extend the paths along each other until all have `arrived`, but for those that never will."""
+    spark, arrived = climbing.sparkSession, []
     while True:
-        above = known.select("id", F.struct("arrived", *folds)).toDF("parent", "above")
+        known = stack([climbing, *arrived])
         for _ in range(_JUMPS_PER_PASS):
-            climbing = _jump(climbing, above, folds)
+            climbing = _jump(climbing, known, folds)
 
         folder = scratch_folder(spark)
         climbing.write.partitionBy("arrived").parquet(folder)
         written, reader = Location(spark, folder).names(), spark.read.schema(climbing.drop("arrived").schema)
-
-        # Depths have no gaps: after a pass in which no link arrives, only links into loops are left.
-        if "arrived=true" not in written:
-            break
-        finished.append(reader.parquet(f"{folder}/arrived=true").withColumn("arrived", F.lit(True)))
-        if "arrived=false" not in written:
-            break
-        climbing = reader.parquet(f"{folder}/arrived=false").withColumn("arrived", F.lit(False))
-        known = stack([climbing, *finished])
-
-    return stack(finished or [climbing.limit(0)]).drop("arrived")
-
-
-def _jump(climbing: DataFrame, above: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """Extend each path by the stretch that is already known above its parent."""
-    upper = F.col("above")
+        outcomes = {
+            outcome: reader.parquet(f"{folder}/{name}").withColumn("arrived", F.lit(outcome))
+            for outcome, name in ((True, "arrived=true"), (False, "arrived=false"))
+            if name in written
+        }
+        # Depths have no gaps: after a pass in which no path arrives, only paths into loops are left.
+        if len(outcomes) < 2:
+            return stack([*arrived, *outcomes.values()]) if outcomes else known
+        arrived.append(outcomes[True])
+        climbing = outcomes[False]
+
+
+def _jump(paths: DataFrame, known: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """Extend each path by the stretch that is known above its parent. It has arrived if there is none."""
+    above = known.select("id", F.struct("arrived", *folds)).toDF("parent", "above")
+    at_top = F.isnull("above")
     extended = {
-        name: F.when(upper.isNull(), F.col(name)).otherwise(fold(upper[name], F.col(name)))
+        name: F.when(at_top, F.col(name)).otherwise(fold(F.col(f"above.{name}"), F.col(name)))
         for name, fold in folds.items()
     }
-    arrived = F.coalesce(upper["arrived"], F.lit(True))
-    return climbing.join(above, "parent", "left").withColumns({**extended, "arrived": arrived}).drop("above")
+    extended["arrived"] = F.expr("coalesce(above.arrived, true)")
+    return paths.join(above, "parent", "left").withColumns(extended).drop("above")
 
 
 def reachable(edges: DataFrame) -> DataFrame:

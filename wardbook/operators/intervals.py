@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import day_of
 from wardbook.operators.joins import join_summary, stack
 from wardbook.period import Period
 
@@ -79,41 +78,43 @@ def within_intervals(
 ) -> DataFrame:
     """Each event once per `group` in which an interval of its key covers it, with the least such interval.
 
-    `intervals` has `begins` and `ends`, both included; a null end never comes. Event rows must be distinct.
+    `intervals` has `begins` and `ends`, both included; a null end never comes.
 
-    The join is on key and calendar month, which spreads a hot key. Of the intervals that cover a whole
-    month only the least can be the answer, so the others are not paired with any event. `span` only tunes
-    this: all time before it is one bucket, and all time after it another.
+    The intervals are first cut at month ends and freed of overlaps. An event then matches one segment per
+    group at most, in a join on key and month, which spreads a hot key. `span` only tunes this: all time
+    before it counts as one month, and all time after it as another.
     """
 
-    def month_number(at: Column) -> Column:
-        return F.year(at) * 12 + F.month(at)
+    def month_bucket(column: str) -> Column:
+        before, after = span.start.year * 12 + span.start.month - 1, span.end.year * 12 + span.end.month + 1
+        return F.expr(f"greatest(least(year(date({column})) * 12 + month(date({column})), {after}), {before})")
 
-    before, after = month_number(F.lit(span.start)) - 1, month_number(F.lit(span.end)) + 1
-
-    def bucket(column: str) -> Column:
-        return F.greatest(F.least(month_number(day_of(column)), after), before)
-
-    endless, month = F.col("ends").isNull(), F.col("month_bucket")
-    proper = intervals.where(F.col("begins").isNotNull() & (endless | (F.col("begins") <= F.col("ends"))))
+    series, month = [key, "month_bucket", group], F.col("month_bucket")
     pieces = (
-        proper.withColumn("month_bucket", F.explode(F.sequence(bucket("begins"), bucket("ends"))))
-        .groupBy(
-            key,
-            "month_bucket",
-            group,
-            F.when(bucket("begins") == month, F.col("begins")).alias("begins"),
-            F.when(bucket("ends") == month, F.col("ends")).alias("ends"),
-        )
+        intervals.where("begins <= coalesce(ends, begins)")
+        .withColumn("month_bucket", F.explode(F.sequence(month_bucket("begins"), month_bucket("ends"))))
+        .groupBy(*series, *[F.when(month_bucket(edge) == month, F.col(edge)).alias(edge) for edge in ("begins", "ends")])
         .agg(F.min(interval_id).alias(interval_id))
     )
-    whole_month = F.when(F.col("begins").isNull() & endless, F.col(interval_id))
-    best_whole = F.min(whole_month).over(Window.partitionBy(key, "month_bucket", group))
-    useful = pieces.withColumn("best", best_whole).where(f"best IS NULL OR {interval_id} <= best")
+    segments = _without_overlaps(pieces, series, interval_id)
+    matched = join_summary(events.withColumn("month_bucket", month_bucket(moment)), segments, series[:2], "inner")
+    covered = matched.where(f"(since IS NULL OR since <= {moment}) AND (until IS NULL OR {moment} < until)")
+    return covered.select(*events.columns, group, interval_id)
 
-    covered = join_summary(events.withColumn("month_bucket", bucket(moment)), useful, [key, "month_bucket"], "inner")
+
+def _without_overlaps(pieces: DataFrame, series: list[str], interval_id: str) -> DataFrame:
+    """Segments from `since` up to `until`, each with the least interval on it. Null edges are the month's."""
+    # A piece that fills its month hides every piece with a greater id, which is nearly all on a crowded key.
+    filling = F.min(F.expr(f"if(begins IS NULL AND ends IS NULL, {interval_id}, NULL)")).over(Window.partitionBy(*series))
+    visible = pieces.withColumn("filling", filling).where(f"filling IS NULL OR {interval_id} <= filling")
+
+    edges = "if(ends IS NULL, array(begins), array(begins, ends + INTERVAL 1 MICROSECOND))"
+    covers = "(begins IS NULL OR begins <= since) AND (ends IS NULL OR since IS NULL OR since <= ends)"
     return (
-        covered.where(f"(begins IS NULL OR begins <= {moment}) AND (ends IS NULL OR {moment} <= ends)")
-        .groupBy(*events.columns, group)
-        .agg(F.min(interval_id).alias(interval_id))
+        visible.selectExpr(*series, f"explode({edges}) AS since")
+        .join(visible, series)
+        .groupBy(*series, "since")
+        .agg(F.expr(f"min({interval_id}) FILTER (WHERE {covers}) AS {interval_id}"))
+        .withColumn("until", F.lead("since").over(Window.partitionBy(*series).orderBy("since")))
+        .where(f"{interval_id} IS NOT NULL")
     )

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 _KEEP_ALL_PARTITIONS = 1 << 24
 
 
-def join_summary(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join facts to a table that was just grouped by the join key, leaving a hot key splittable.
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped or joined by a key for a join in which that key may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A fresh
-    aggregate would be joined where it lies, and all facts of one key would meet in one task. `coalesce`
-    merges nothing here, but makes Spark forget how the summary is partitioned.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. This table
+    would be joined where it lies, and all facts of one key would meet in one task. `coalesce` merges
+    nothing here, but makes Spark forget how the table is partitioned.
     """
-    return facts.join(summary.coalesce(_KEEP_ALL_PARTITIONS), on, how)
+    return lookup.coalesce(_KEEP_ALL_PARTITIONS)
+
+
+def join_summary(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join facts to an aggregate by the join key, leaving a hot key splittable."""
+    return facts.join(splittable(summary), on, how)
 
 
 def stack(sections: Iterable[DataFrame]) -> DataFrame:
@@ -27,7 +32,10 @@ def stack(sections: Iterable[DataFrame]) -> DataFrame:
 
 
 def reconcile(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
-    """Pair two lists on a key and keep what is unmatched. Shared columns prefer the first list's value."""
+    """Pair two lists on a key and keep what is unmatched. Shared columns prefer the first list's value.
+
+    Each list is read twice, so pass stored tables.
+    """
     shared = [column for column in second.columns if column in first.columns and column != key]
     fallback = {column: f"second_{column}" for column in shared}
     both = first.join(second.withColumnsRenamed(fallback), key, "left")

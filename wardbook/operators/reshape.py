@@ -45,28 +45,32 @@ def as_lines(totals: DataFrame, columns: Sequence[str], lines: Sequence[tuple[in
     return totals.select(F.inline(F.array(*rows)))
 
 
-def distinct_values(rows: DataFrame, keys: Sequence[str], value: str, order: str, *extra: Column) -> DataFrame:
-    """One row per key and value, with `first_seen`, the least `order`.
-
-    Run this before `joined_values`: it combines repeats before the shuffle, so a group is then only as
-    large as the cell that it becomes.
+def list_values(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, Sequence[int]], measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Per key, columns that join the distinct non-null `value`s by commas in `order`; null if there are none.
+
+    Each column takes the rows with one of its numbers in `slot`. `measures` are aggregates that can be
+    applied to their own results. Repeats are combined before the shuffle, so a group is never larger than
+    the line that it becomes.
     """
-    return rows.groupBy(*keys, value).agg(F.min(order).alias("first_seen"), *extra)
-
-
-def joined_values(value: str, where: Column | None = None) -> Column:
-    """Aggregate: the distinct non-null values in the order first seen, joined by commas; null if none."""
-    wanted = F.col(value).isNotNull() if where is None else F.col(value).isNotNull() & where
-    entries = F.collect_list(F.when(wanted, F.struct("first_seen", value)))
-    return F.when(F.size(entries) > 0, F.array_join(F.array_distinct(F.sort_array(entries)[value]), ","))
+    values = rows.groupBy(*keys, "slot", "value").agg(F.min(order).alias("first_seen"), *measures)
+    entries = F.expr("sort_array(collect_list(if(value IS NULL, NULL, struct(first_seen, slot, value)))) AS entries")
+    lines = values.groupBy(*keys).agg(*measures, entries)
+    lists = {
+        column: F.expr(f"array_distinct(filter(entries, entry -> entry.slot IN ({', '.join(map(str, slots)) or 'NULL'})).value)")
+        for column, slots in columns.items()
+    }
+    joined = {column: F.expr(f"if(size(`{column}`) > 0, array_join(`{column}`, ','), NULL)") for column in columns}
+    return lines.withColumns(lists).withColumns(joined).drop("entries")
 
 
 def gather_cells(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, `cells`: each `heading` that has a `value`, sorted, with its distinct values joined."""
-    values = distinct_values(rows, [*keys, "heading"], "value", order)
-    cells = values.groupBy(*keys, "heading").agg(joined_values("value").alias("value"))
-    cell = F.expr("if(heading IS NULL OR value IS NULL, NULL, struct(heading, value))")
-    return cells.groupBy(*keys).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    """Per key, `cells`: each `heading` that has a `value`, sorted, with its distinct values joined in `order`."""
+    values = rows.groupBy(*keys, "heading", "value").agg(F.min(order).alias("first_seen")).repartition(*keys)
+    entries = F.expr("sort_array(collect_list(if(value IS NULL, NULL, struct(first_seen, value)))) AS entries")
+    cell = "if(heading IS NULL OR size(entries) = 0, NULL, struct(heading, array_join(entries.value, ',') AS value))"
+    return values.groupBy(*keys, "heading").agg(entries).groupBy(*keys).agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
 
 
 def spread_cells(rows: DataFrame, cells: str = "cells", widest: int = WIDEST_SHEET) -> DataFrame:
@@ -82,7 +86,6 @@ def spread_cells(rows: DataFrame, cells: str = "cells", widest: int = WIDEST_SHE
     headings = sorted(heading for (heading,) in found)
     fixed = [column for column in rows.columns if column != cells]
     by_heading = rows.withColumn(cells, F.map_from_entries(cells))
-    in_order = F.transform(F.lit(headings).cast("array<string>"), lambda heading: F.try_element_at(cells, heading))
-    values = [f"{cells}[{position}]" for position in range(len(headings))]
-    sheet = by_heading.withColumn(cells, in_order).selectExpr(*[f"`{column}`" for column in fixed], *values)
+    lookup = by_heading[cells]
+    sheet = by_heading.select("*", *[F.try_element_at(lookup, F.lit(heading)) for heading in headings]).drop(cells)
     return sheet.toDF(*fixed, *unique_names(headings, taken=fixed))

@@ -19,7 +19,7 @@ from wardbook.functions.value_filter import ValueFilter
 from wardbook.jobs import job
 from wardbook.operators.crosstab import crosstab_cells, crosstab_with_columns
 from wardbook.operators.filters import among
-from wardbook.operators.joins import zero_fill
+from wardbook.operators.joins import splittable, zero_fill
 from wardbook.period import Period
 from wardbook.sources.dictionary import is_named
 from wardbook.sources.records import Records
@@ -126,7 +126,7 @@ def list_lab_orders(
     if values:
         wanted = ValueFilter.parse(values)
         results = results.where(wanted.in_range("result_value") | F.col("result_text").isin(*wanted.literals))
-    lines = orders.join(results, "order_id", "inner" if values else "left")
+    lines = splittable(orders).join(results, "order_id", "inner" if values else "left")
     if not referred_out:
         lines = lines.where(~holds("referred_out"))
 

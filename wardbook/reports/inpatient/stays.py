@@ -65,7 +65,7 @@ def list_inpatients(
 def edge_accessions(results: DataFrame, first: int, last: int) -> DataFrame:
     """The tests (`concept_id`) of each visit's `first` earliest and `last` latest samples; some twice."""
     sample = ["accession_time", "accession_id"]
-    tests = results.where("visit_id IS NOT NULL").select("visit_id", *sample, "concept_id").distinct()
+    tests = results.select("visit_id", *sample, "concept_id").distinct()
     from_start = top_per_key(tests, ["visit_id"], sample, first, ties=True)
     from_end = top_per_key(tests, ["visit_id"], [F.desc(column) for column in sample], last, ties=True)
     return stack([from_start, from_end]).select("visit_id", "concept_id")
@@ -77,7 +77,8 @@ def summarize_stays(records: Records, *, first_accessions: int = 1, last_accessi
     noted = with_answer(field_observations(records, SUMMARY_FIELDS, CODED_DIAGNOSIS), records)
     prescribed = prescriptions(records).select("encounter_id", "drug_name")
     visits = admitted(live_visits(records).select("visit_id"), records)
-    tested = edge_accessions(current_results(records), first_accessions, last_accessions)
+    results = current_results(records).join(visits, "visit_id", "left_semi")
+    tested = edge_accessions(results, first_accessions, last_accessions)
     entries = stack(
         [
             in_visits(stack([noted, prescribed]), records, visits),

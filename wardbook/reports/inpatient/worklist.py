@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical.admissions import ADMISSION, TRANSFER
@@ -13,15 +13,17 @@ from wardbook.clinical.observations import observations
 from wardbook.clinical.patients import patients
 from wardbook.clinical.visits import in_visits, live_visits
 from wardbook.defaults import REPORTING_YEAR, TODAY
+from wardbook.functions.columns import aliased
 from wardbook.functions.dates import DAYS_PER_YEAR, days_between
 from wardbook.functions.labels import recode
 from wardbook.functions.text import spaced
 from wardbook.jobs import job
 from wardbook.operators.filters import among
-from wardbook.operators.joins import reconcile
+from wardbook.operators.joins import reconcile, stack
 from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 from wardbook.sources.sinks import publish
 
 ADVICE_TO_ADMIT = "Admit Patient"
@@ -60,21 +62,28 @@ def reconcile_admissions(records: Records, period: Period, *, today: date = TODA
     As the desk has always had it, all advice is listed, advised patients' names are run together, and
     every sex but F reads 'Male'. `corrected` lists each patient's last advice, and mends name and sex.
     """
+    advised = _advised(records, period, latest_only=corrected).withColumn("is_advice", F.lit(True))
+    in_bed = _in_bed(records, period).withColumn("is_advice", F.lit(False))
     known = patients(records).where("main_name IS NOT NULL AND identifier IS NOT NULL")
-    age = F.round(days_between("birthdate", F.lit(today)) / DAYS_PER_YEAR).cast("int")
-    sex = recode("gender", {"F": "Female", "M": "Male"}, "Other" if corrected else "Male")
-
-    def described(rows: DataFrame, usual_name: Column) -> DataFrame:
-        name = F.col("patient_name") if corrected else usual_name
-        details = known.select("person_id", "identifier", age, name, sex)
-        named = details.toDF("patient_id", "identifier", "age", "name", "gender")
-        return rows.join(named, "patient_id").drop("patient_id").distinct()
 
     given, family = "main_name.given_name", "main_name.family_name"
-    advised = described(_advised(records, period, corrected), F.concat(given, F.coalesce(family, F.lit(""))))
-    in_bed = described(_in_bed(records, period), spaced(given, family))
-    paired = reconcile(advised, in_bed, "identifier")
-    return paired.select("identifier", "age", "name", "gender", "notes", "bed_number", "ward", "disposition_by")
+    usual_name = F.when(F.col("is_advice"), F.concat(given, F.coalesce(family, F.lit("")))).otherwise(spaced(given, family))
+    patient = {
+        "identifier": "identifier",
+        "age": F.round(days_between("birthdate", F.lit(today)) / DAYS_PER_YEAR).cast("int"),
+        "name": "patient_name" if corrected else usual_name,
+        "gender": recode("gender", {"F": "Female", "M": "Male"}, "Other" if corrected else "Male"),
+    }
+    own = ["notes", "bed_number", "ward", "disposition_by"]
+    described = stack([advised, in_bed]).join(known.withColumnRenamed("person_id", "patient_id"), "patient_id")
+    lines = materialize(described.select(*aliased(patient), *own, "is_advice").distinct())
+
+    paired = reconcile(
+        lines.where("is_advice").select(*patient, "notes", "disposition_by"),
+        lines.where("NOT is_advice").select(*patient, "bed_number", "ward"),
+        "identifier",
+    )
+    return paired.select(*patient, *own)
 
 
 @job

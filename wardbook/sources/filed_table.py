@@ -62,7 +62,7 @@ class FiledTable:
         self._spark = spark
         self._folder = Location(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._part_name, self._part = filing[0], filing[1].cast("string")
+        self._part_name, self._part = filing
         self._file_format = file_format
         self._commit = {"number": 0, "progress": None, "versions": {}}
 
@@ -87,16 +87,22 @@ class FiledTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return read_report(self._spark, folders, self._schema, self._file_format)
 
-    def replace(self, rows: DataFrame, parts: Collection[str] = (), progress: Progress = None) -> None:
-        """Make `rows` the whole content of the listed parts, and of any other part that they fall into."""
+    def replace(
+        self, rows: DataFrame, parts: Collection[str] = (), progress: Progress = None, *, rebalance: bool = True
+    ) -> None:
+        """Make `rows` the whole content of the listed parts, and of any other part that they fall into.
+
+        Rebalancing gathers a small part into one file and spreads a large one over many tasks. It is a
+        shuffle, so turn it off for rows that already come in the order of their parts.
+        """
         last = self._last_commit()
         number = last["number"] + 1
         version = f"{number}-{uuid.uuid4().hex[:8]}"
         filed = rows.select(*[rows[f"`{name}`"] for name in self._schema.names], self._part.alias(self._part_name))
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        balanced = filed.hint("rebalance", self._part_name).withColumn("version", F.lit(version))
-        options = FORMAT_OPTIONS[self._file_format]
-        balanced.write.save(str(self._folder), self._file_format, "append", [self._part_name, "version"], **options)
+        if rebalance:
+            filed = filed.hint("rebalance", self._part_name)
+        writer = filed.withColumn("version", F.lit(version)).write.partitionBy(self._part_name, "version")
+        writer.options(**FORMAT_OPTIONS[self._file_format]).save(str(self._folder), self._file_format, "append")
 
         written = [part for part, _ in self._stored_versions(version)]
         kept = {part: older for part, older in last["versions"].items() if part not in parts}
@@ -113,7 +119,7 @@ class FiledTable:
             return
         changes = changes.persist()
         try:
-            parts = [part for (part,) in changes.select(self._part).distinct().collect()]
+            parts = [part for (part,) in changes.select(self._part.cast("string")).distinct().collect()]
             self.replace(combine(self.read(parts), changes), parts, progress)
         finally:
             changes.unpersist()

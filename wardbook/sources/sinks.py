@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.sources.files import Location
@@ -56,7 +57,8 @@ def publish(
     folder = output_folder(spark, output)
     if output and Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty; a report needs a folder of its own")
-    rows = report.orderBy(*partition_by, *order_by) if order_by else report
+    # Rows with equal sort keys would all go to one task. The hash lets Spark cut between them.
+    rows = report.orderBy(*partition_by, *order_by, F.xxhash64(*report.columns)) if order_by else report
     rows.write.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
     stored = read_report(spark, folder, report.schema, file_format)
     return stored.select(*report.columns) if partition_by else stored
