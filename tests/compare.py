@@ -43,7 +43,8 @@ def run_duckdb(data_dir, sql):
 
 def assert_same_rows(found, expected):
     found, expected = Counter(map(comparable, found)), Counter(map(comparable, expected))
-    assert found == expected, f"unexpected: {list(found - expected)[:3]}; missing: {list(expected - found)[:3]}"
+    unexpected, missing = list(found - expected), list(expected - found)
+    assert (unexpected[:3], missing[:3]) == ([], [])
 
 
 def assert_matches_statement(result, job, data_dir):

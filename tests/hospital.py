@@ -16,7 +16,7 @@ SOME_DAY = "2019-01-10 09:00"
 
 
 def _typed(value, data_type):
-    """Read ISO text as the date or timestamp that the column holds, and let list entries be live by default."""
+    """Read ISO text as the date or timestamp that the column holds. Entries are live by default."""
     if value is None:
         return None
     if pa.types.is_struct(data_type):
@@ -78,12 +78,19 @@ class Hospital:
 
     def visit(self, patient, visit_type="OPD", started=SOME_DAY, **columns):
         usual = {"uuid": f"visit-{len(self._rows['visit']) + 1}", "attributes": []}
-        return self.add("visit", patient_id=patient, visit_type=visit_type, date_started=started, **usual | columns)
+        return self.add(
+            "visit", patient_id=patient, visit_type=visit_type, date_started=started, **usual | columns
+        )
 
     def encounter(self, visit, encounter_type="Consultation", at=None, **columns):
         of_visit = self.row("visit", visit)
         at = at or of_visit.get("date_started", SOME_DAY)
-        usual = {"patient_id": of_visit.get("patient_id", 1), "date_created": at, "providers": [], "bed_stays": []}
+        usual = {
+            "patient_id": of_visit.get("patient_id", 1),
+            "date_created": at,
+            "providers": [],
+            "bed_stays": [],
+        }
         own = {"visit_id": visit, "encounter_type": encounter_type, "encounter_datetime": at}
         return self.add("encounter", **own | usual | columns)
 
@@ -130,15 +137,24 @@ class Hospital:
         return self.add("clinical_orders", **usual | columns)
 
     def prescription(self, encounter, name, start, end=None, **drug):
-        return self.order(encounter, name, "Drug Order", drug={"name": name, "start_date": start, "end_date": end} | drug)
+        return self.order(
+            encounter, name, "Drug Order", drug={"name": name, "start_date": start, "end_date": end} | drug
+        )
 
     def enrollment(self, patient, program, enrolled, completed=None, **columns):
-        own = {"patient_id": patient, "program": program, "date_enrolled": enrolled, "date_completed": completed}
+        own = {
+            "patient_id": patient,
+            "program": program,
+            "date_enrolled": enrolled,
+            "date_completed": completed,
+        }
         return self.add("patient_program", **own | {"states": [], "attributes": []} | columns)
 
     def result(self, test, value, saved=SOME_DAY, **columns):
         usual = {"patient_id": 1, "accession_id": 1, "accession_time": SOME_DAY}
-        return self.add("lab_result", concept_id=self.concept(test), value=value, lastupdated=saved, **usual | columns)
+        return self.add(
+            "lab_result", concept_id=self.concept(test), value=value, lastupdated=saved, **usual | columns
+        )
 
     def location(self, name, **columns):
         return self.add("care_location", name=name, **{"tags": [], "beds": []} | columns)

@@ -19,7 +19,9 @@ REQUIRED = {
     "visit": "visit_id uuid patient_id visit_type date_started",
     "encounter": "encounter_id patient_id encounter_type encounter_datetime date_created",
     "obs": "obs_id person_id concept_id obs_datetime date_created",
-    "clinical_orders": "order_id uuid patient_id encounter_id concept_id order_type order_action date_created",
+    "clinical_orders": (
+        "order_id uuid patient_id encounter_id concept_id order_type order_action date_created"
+    ),
     "patient_program": "patient_program_id patient_id program",
     "lab_result": "result_id patient_id concept_id accession_id accession_time lastupdated",
     "billing_document": "document_id kind fetched_at",
@@ -38,14 +40,47 @@ COPIES = {
 MOMENTS = [
     datetime.fromisoformat(text)
     for text in (
-        *("2018-12-31 23:59:59.999999", "2019-01-01", "2019-01-31", "2019-01-31 00:00:01", "2019-02-28 12:00"),
-        *("2019-03-10 02:30", "2019-06-05 11:00", "2019-06-05 11:00:00.5", "2019-11-03 01:30", "2019-12-01"),
-        *("2019-12-31 23:59:59.5", "2020-01-01", "2020-01-15", "2020-01-15 08:00", "2020-03-07 20:30"),
+        "2018-12-31 23:59:59.999999",
+        "2019-01-01",
+        "2019-01-31",
+        "2019-01-31 00:00:01",
+        "2019-02-28 12:00",
+        "2019-03-10 02:30",
+        "2019-06-05 11:00",
+        "2019-06-05 11:00:00.5",
+        "2019-11-03 01:30",
+        "2019-12-01",
+        "2019-12-31 23:59:59.5",
+        "2020-01-01",
+        "2020-01-15",
+        "2020-01-15 08:00",
+        "2020-03-07 20:30",
     )
 ]
-DAYS = [date(2016, 2, 29), date(2018, 12, 31), date(2019, 1, 1), date(2019, 12, 31), date(2020, 1, 15), date(2020, 2, 1)]
+DAYS = [
+    date(2016, 2, 29),
+    date(2018, 12, 31),
+    date(2019, 1, 1),
+    date(2019, 12, 31),
+    date(2020, 1, 15),
+    date(2020, 2, 1),
+]
 NUMBERS = [0.0, -0.001, -3.5, 0.125, 2.675, 1.005, 7.0, 10.0, 11.9, 20.0, 100.0, 1e15, 1 / 7, 1 / 30]
-TEXTS = ["", " ", "\t", "NULL", 'a,"b"\\', " x\r\ny\r", "Inj. td 😀", "xinj TDx", "12.", " 15 ", "20\n", "0012", "Ω"]
+TEXTS = [
+    "",
+    " ",
+    "\t",
+    "NULL",
+    'a,"b"\\',
+    " x\r\ny\r",
+    "Inj. td 😀",
+    "xinj TDx",
+    "12.",
+    " 15 ",
+    "20\n",
+    "0012",
+    "Ω",
+]
 
 
 def _odd_value(value, data_type, chance):
@@ -64,7 +99,9 @@ def _odd_value(value, data_type, chance):
 
 def _damaged(value, field, chance, rate, required=False):
     if pa.types.is_list(field.type):
-        entries = [_damaged(entry, field.type.value_field, chance, rate, required=True) for entry in value or []]
+        entries = [
+            _damaged(entry, field.type.value_field, chance, rate, required=True) for entry in value or []
+        ]
         if entries and chance.random() < 3 * rate:
             repeated = _damaged(chance.choice(entries), field.type.value_field, chance, 0.2, required=True)
             entries = chance.choice([[], entries[::-1], [*entries, repeated], [*entries, repeated]])
@@ -85,7 +122,9 @@ def _damage_table(name, rows, schema, chance, rate):
                 continue
             # Taking a neighbour's value makes ties, crossed links and groups with several of a question.
             source = rows[place - chance.randint(1, 3)] if chance.random() < rate else row
-            row[field.name] = _damaged(source[field.name], field, chance, rate, field.name in REQUIRED[name].split())
+            row[field.name] = _damaged(
+                source[field.name], field, chance, rate, field.name in REQUIRED[name].split()
+            )
 
 
 def _add_namesakes(tables, chance):
@@ -93,7 +132,9 @@ def _add_namesakes(tables, chance):
     concepts, twins = tables["concept"], {}
     for concept in chance.sample(concepts, len(concepts) // 2):
         twins[concept["concept_id"]] = concept["concept_id"] + 100_000
-        concepts.append(concept | {"concept_id": twins[concept["concept_id"]], "full_name": concept["full_name"].upper()})
+        concepts.append(
+            concept | {"concept_id": twins[concept["concept_id"]], "full_name": concept["full_name"].upper()}
+        )
     for table, column in (("obs", "concept_id"), ("obs", "value_coded"), ("clinical_orders", "concept_id")):
         for row in chance.sample(tables[table], len(tables[table]) // 5):
             row[column] = twins.get(row[column], row[column])
@@ -128,7 +169,15 @@ def _damage_bodies(fetches, chance):
             body = json.dumps(_thinned(json.loads(fetch["body"]), chance))
         except (TypeError, ValueError):
             continue
-        broken = [f"[{body}]", f"{body} x", body * 2, f"{body},{body}", body.replace('"', "'"), "null", body[:-1]]
+        broken = [
+            f"[{body}]",
+            f"{body} x",
+            body * 2,
+            f"{body},{body}",
+            body.replace('"', "'"),
+            "null",
+            body[:-1],
+        ]
         fetch["body"] = chance.choice([*broken, f" {body}\n", "{}"]) if chance.random() < 0.1 else body
 
 

@@ -19,12 +19,28 @@ def fetch(hospital, kind, document_id, body, at="2019-01-10"):
 
 
 def invoice(**fields):
-    return {"type": "out_invoice", "state": "open", "partner_uuid": "p", "invoice_lines": [{"id": 1}]} | fields
+    return (
+        {"type": "out_invoice", "state": "open", "partner_uuid": "p", "invoice_lines": [{"id": 1}]} | fields
+    )
 
 
 def test_only_one_whole_json_object_is_readable(hospital):
     readable = ["{}", ' {"id": 1, "unknown": [{"date": 5}]}\n', '{"date_order": null, "order_lines": null}']
-    broken = [None, "", "null", "5", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{'id': 1}", '{"id": 1', '{"a": NaN}', "<html>"]
+    broken = [
+        None,
+        "",
+        "null",
+        "5",
+        "[{}]",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]}",
+        "{'id': 1}",
+        '{"id": 1',
+        '{"a": NaN}',
+        "<html>",
+    ]
     for number, body in enumerate(readable + broken):
         fetch(hospital, "order", number, body)
     parsed = parse_fetches(hospital.records().billing_document, "order")
@@ -33,7 +49,12 @@ def test_only_one_whole_json_object_is_readable(hospital):
 
 def test_order_lines_are_tagged_by_their_quantities(hospital):
     quantities = [(0, 2), (1, 1), (2, -1), (-1, 1), (None, None)]
-    fetch(hospital, "order", 1, {"order_lines": [{"qty_invoiced": done, "qty_to_invoice": due} for done, due in quantities]})
+    fetch(
+        hospital,
+        "order",
+        1,
+        {"order_lines": [{"qty_invoiced": done, "qty_to_invoice": due} for done, due in quantities]},
+    )
     lines = rule_on_lines(hospital.records(), rules=TagRules(retire=()))
     assert [tags[1:] for _, tags in rows(lines, "line_no", "tags")] == [
         ["NON INVOICED"],
@@ -61,11 +82,21 @@ def test_rejection_wins_only_if_corrected(hospital, corrected, approved):
 def test_one_unapproved_line_holds_up_the_visit(hospital, tmp_path):
     hospital.order(hospital.contact(), "Hb", "Lab Order")
     line = {"qty_invoiced": 0, "external_order_id": "order-1"}
-    fetch(hospital, "order", 1, {"name": "S1", "partner_uuid": "p", "external_order_id": "order-1", "order_lines": [line]})
-    fetch(hospital, "invoice", 1, invoice(state="paid", invoice_lines=[{"origin": "S1"}, {"origin": "unknown"}]))
+    fetch(
+        hospital,
+        "order",
+        1,
+        {"name": "S1", "partner_uuid": "p", "external_order_id": "order-1", "order_lines": [line]},
+    )
+    fetch(
+        hospital, "invoice", 1, invoice(state="paid", invoice_lines=[{"origin": "S1"}, {"origin": "unknown"}])
+    )
 
     status = billing_status_by_visit(hospital.spark, hospital.data_dir(), output=tmp_path)
-    assert rows(status, "visit_uuid", "line_count", "approved") == [("no-visit", 1, True), ("visit-1", 2, False)]
+    assert rows(status, "visit_uuid", "line_count", "approved") == [
+        ("no-visit", 1, True),
+        ("visit-1", 2, False),
+    ]
     assert rows(hospital.spark.read.parquet(f"{tmp_path}/lines"), "visit_uuid", "kind") == [
         ("no-visit", "invoice"),
         ("visit-1", "invoice"),
@@ -76,8 +107,12 @@ def test_one_unapproved_line_holds_up_the_visit(hospital, tmp_path):
 def test_batches_can_come_in_any_order_and_twice(spark, scrambled_dir, tmp_path):
     fetches = Records(spark, scrambled_dir).billing_document
     for batch in (2, 0, 1, 2):
-        DocumentStore(spark, tmp_path).load(fetches.where(F.pmod(F.xxhash64("fetched_at"), F.lit(3)) == batch))
-    assert_matches_statement(summarize_store(DocumentStore(spark, tmp_path)), billing_document_load, scrambled_dir)
+        DocumentStore(spark, tmp_path).load(
+            fetches.where(F.pmod(F.xxhash64("fetched_at"), F.lit(3)) == batch)
+        )
+    assert_matches_statement(
+        summarize_store(DocumentStore(spark, tmp_path)), billing_document_load, scrambled_dir
+    )
 
 
 def test_a_late_older_version_does_not_revive_a_refunded_invoice(hospital, tmp_path):

@@ -37,7 +37,11 @@ def test_the_eleventh_dose_is_the_first_booster(hospital):
 
 def test_appointments_in_another_zone_from_a_given_instant(hospital):
     booking = {"patient_id": 1, "kind": "Virtual", "status": "Scheduled", "end_utc": "2019-07-01 23:15"}
-    for uuid, start in (("soon", "2019-07-01 22:30"), ("soon", "2019-07-01 22:30"), ("begun", "2019-07-01 22:29")):
+    for uuid, start in (
+        ("soon", "2019-07-01 22:30"),
+        ("soon", "2019-07-01 22:30"),
+        ("begun", "2019-07-01 22:29"),
+    ):
         hospital.add("appointment", uuid=uuid, start_utc=start, **booking)
     now = datetime(2019, 7, 1, 23, 30, tzinfo=timezone(timedelta(hours=1)))
     board = build_board(hospital.records(), now=now, zone="Europe/Paris")
@@ -58,7 +62,13 @@ def test_a_flow_sheet_by_visit_pools_its_encounters(hospital):
     hospital.prescription(morning, "Aspirin", "2019-01-10")
     hospital.result("RBS", "140", order_id=hospital.order(evening, "RBS", "Lab Order"))
 
-    options = {"fields": fields_of(["Weight"]), "drugs": ["Insulin"], "tests": ["RBS"], "visits": 1, "grain": "visit"}
+    options = {
+        "fields": fields_of(["Weight"]),
+        "drugs": ["Insulin"],
+        "tests": ["RBS"],
+        "visits": 1,
+        "grain": "visit",
+    }
     sheet = build_flow_sheet(hospital.records(), **options)
     assert rows(sheet, "visit_id", "weight", "drugs", "rbs") == [(visit, 61, ["Insulin"], "140")]
 
@@ -70,7 +80,9 @@ def test_a_visit_without_readings_uses_up_a_place_in_the_series(hospital):
     hospital.obs(second, "Pulse", 80, at="2019-01-02 12:00")
     hospital.obs(second, "Pulse", 70)
     hospital.contact(patient, at="2019-01-03")
-    assert rows(build_series(hospital.records(), questions=["pulse"], visits=2), "question", "readings") == [("pulse", [70, 80])]
+    assert rows(build_series(hospital.records(), questions=["pulse"], visits=2), "question", "readings") == [
+        ("pulse", [70, 80])
+    ]
 
 
 def test_a_timeline_of_orders_and_forms(hospital):
@@ -95,10 +107,16 @@ def test_the_ward_chart_follows_weekdays_and_stops(hospital):
     encounter = hospital.encounter(hospital.visit(1, "IPD", "2019-01-06"), "ADMISSION")
     hospital.prescription(encounter, "Weekly", monday, frequency="Tuesday , Thursday")
     hospital.prescription(encounter, "Daily", monday, "2019-01-20", date_stopped="2019-01-08")
-    chart = build_charts(hospital.records(), weekday_frequencies=["Tuesday , Thursday"], today=date(2019, 1, 9))
+    chart = build_charts(
+        hospital.records(), weekday_frequencies=["Tuesday , Thursday"], today=date(2019, 1, 9)
+    )
     assert [line[-1] for line in rows(chart, "drug_name", "chart_date", "status")] == [
-        *["active", "stopped", "inactive"],
-        *["inactive", "active", "inactive"],
+        "active",
+        "stopped",
+        "inactive",
+        "inactive",
+        "active",
+        "inactive",
     ]
     with pytest.raises(ValueError, match="not weekdays"):
         build_charts(hospital.records(), weekday_frequencies=["Twice a day"])
@@ -129,7 +147,10 @@ def test_an_enrollment_window_limits_orders_and_hides_other_active_ones(hospital
     hospital.prescription(recent, "After", "2019-03-02")
     records = hospital.records()
 
-    assert rows(build_sections(records, visits=1), "section", "drug_name")[:2] == [("other_active", "Lifelong"), ("visit", "After")]
+    assert rows(build_sections(records, visits=1), "section", "drug_name")[:2] == [
+        ("other_active", "Lifelong"),
+        ("visit", "After"),
+    ]
     within = build_sections(records, visits=1, enrolled_on=date(2019, 2, 1), completed_on=date(2019, 3, 1))
     assert rows(within, "section", "drug_name") == [("visit", "During")]
 
@@ -140,15 +161,21 @@ def test_regimens_from_a_list_of_drugs(hospital, active_only, orders):
     hospital.prescription(encounter, "A", "2019-01-01", "2019-01-09")
     hospital.prescription(encounter, "A", "2019-01-01", "2019-01-10")
     hospital.prescription(encounter, "B", "2019-01-01")
-    regimens = list_regimens(hospital.records(), drugs=["a"], active_only=active_only, today=date(2019, 1, 10))
+    regimens = list_regimens(
+        hospital.records(), drugs=["a"], active_only=active_only, today=date(2019, 1, 10)
+    )
     assert rows(regimens, "order_id") == orders
 
 
 def test_defaults_fill_only_nulls_and_filling_twice_changes_nothing(spark):
     drugs = spark.createDataFrame(
         [("Syrup", 1 / 7, None, "", None, None), ("syrup", 1 / 30, None, None, None, "At night")],
-        "form string, doses_per_day double, dose_units string, route string, duration_unit string, instructions string",
+        "form string, doses_per_day double,"
+        " dose_units string, route string, duration_unit string, instructions string",
     )
     filled = fill_defaults(drugs, replace(STANDARD_DEFAULTS, instructions="With food"))
-    assert [line[2:] for line in rows(filled)] == [("ml", "", "Week(s)", "With food"), (None, None, "Month(s)", "At night")]
+    assert [line[2:] for line in rows(filled)] == [
+        ("ml", "", "Week(s)", "With food"),
+        (None, None, "Month(s)", "At night"),
+    ]
     assert rows(fill_defaults(filled)) == rows(filled)

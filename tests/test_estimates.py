@@ -23,10 +23,11 @@ AGE_BANDS = [(0, 61), (0, 5), (6, 11), (12, 23), (24, 61)]
 HEADINGS = "Gender,Age,3rd,15th,50th,85th,97th\n"
 
 TRAINING_WEIGHTS = """
-    SELECT p.gender, floor((o.obs_datetime::DATE - p.birthdate) / 30.4375)::INTEGER AS age_month, o.value_numeric
+    SELECT p.gender, floor((o.obs_datetime::DATE - p.birthdate) / 30.4375)::INTEGER AS age_month,
+           o.value_numeric
     FROM obs o JOIN concept c USING (concept_id) JOIN person p USING (person_id)
-    WHERE NOT o.voided AND lower(c.full_name) IN ('weight', 'weight in kgs') AND o.value_numeric BETWEEN 1 AND 35
-      AND p.gender IN ('F', 'M') AND age_month BETWEEN 0 AND 61"""
+    WHERE NOT o.voided AND lower(c.full_name) IN ('weight', 'weight in kgs')
+      AND o.value_numeric BETWEEN 1 AND 35 AND p.gender IN ('F', 'M') AND age_month BETWEEN 0 AND 61"""
 
 
 @pytest.fixture(params=["small_dir", "sample_dir", "scrambled_dir", "large_dir"])
@@ -39,7 +40,11 @@ def assert_curves_cover(curves, weights, slack):
     table = {(row.gender, row.age_month): row for row in curves}
     for gender in {gender for gender, _, _ in weights}:
         for youngest, oldest in AGE_BANDS:
-            band = [(month, weight) for of, month, weight in weights if of == gender and youngest <= month <= oldest]
+            band = [
+                (month, weight)
+                for of, month, weight in weights
+                if of == gender and youngest <= month <= oldest
+            ]
             for name, fraction in PERCENTILES.items() if band else ():
                 share = np.mean([weight <= table[gender, month][name] for month, weight in band])
                 assert abs(share - fraction) <= slack(len(band)), (gender, youngest, oldest, name, share)
@@ -62,7 +67,9 @@ def test_stored_summaries_combine_for_a_quarter(spark, large_dir, tmp_path):
     spring = spark.read.parquet(str(tmp_path)).where("month BETWEEN '2019-04-01' AND '2019-06-01'")
     ((estimate,),) = rows(estimate_patients(spring).where("concept_id IS NULL AND month IS NULL"), "patients")
     quarter = "obs_datetime >= '2019-04-01' AND obs_datetime < '2019-07-01'"
-    _, ((exact,),) = run_duckdb(large_dir, f"SELECT count(DISTINCT person_id) FROM obs WHERE NOT voided AND {quarter}")
+    _, ((exact,),) = run_duckdb(
+        large_dir, f"SELECT count(DISTINCT person_id) FROM obs WHERE NOT voided AND {quarter}"
+    )
     assert estimate == pytest.approx(exact, rel=0.03)
 
 
@@ -72,7 +79,9 @@ def test_percentiles_are_close_in_rank(spark, data_dir):
         """SELECT concept_id, gender, list(value_numeric) FROM obs o LEFT JOIN person USING (person_id)
            WHERE NOT o.voided AND value_numeric IS NOT NULL GROUP BY ALL""",
     )
-    found = {(row.concept_id, row.gender): row for row in approx_measurement_percentiles(spark, data_dir).collect()}
+    found = {
+        (row.concept_id, row.gender): row for row in approx_measurement_percentiles(spark, data_dir).collect()
+    }
     assert len(found) == len(exact)
     for concept, gender, numbers in exact:
         row, values = found[concept, gender], np.array(numbers)
@@ -90,9 +99,15 @@ def test_growth_curves_rise_and_cover_their_training_weights(spark, data_dir):
     for gender, month, _ in weights:
         readings[gender, month] += 1
     genders = sorted({gender for gender, _ in readings})
-    assert [row[:3] for row in curves] == [(gender, month, readings[gender, month]) for gender in genders for month in range(62)]
+    assert [row[:3] for row in curves] == [
+        (gender, month, readings[gender, month]) for gender in genders for month in range(62)
+    ]
     surface = np.array([row[3:] for row in curves]).reshape(len(genders), 62, 5)
-    assert (surface > 0).all() and (np.diff(surface, axis=1) >= 0).all() and (np.diff(surface, axis=2) >= 0).all()
+    assert (
+        (surface > 0).all()
+        and (np.diff(surface, axis=1) >= 0).all()
+        and (np.diff(surface, axis=2) >= 0).all()
+    )
     assert_curves_cover(curves, weights, slack=lambda count: 0.05 + 1.5 / math.sqrt(count))
 
 
@@ -109,15 +124,19 @@ def test_growth_curves_hold_for_unseen_children_and_do_not_depend_on_partitionin
     records = hospital.records()
     curves = learn_growth_curves(records)
 
-    unseen = [("F", int(days / 30.4375), weight) for days, weight in (made_up_weighing() for _ in range(20_000))]
+    unseen = [
+        ("F", int(days / 30.4375), weight) for days, weight in (made_up_weighing() for _ in range(20_000))
+    ]
     assert_curves_cover(curves.collect(), unseen, slack=lambda count: 0.06)
     shuffled = Records(hospital.spark, hospital.data_dir(), {"obs": records.obs.repartition(7)})
     assert rows(learn_growth_curves(shuffled)) == rows(curves)
 
 
-def test_a_single_weighing_gives_flat_curves(hospital):
+def test_a_single_weighing_gives_flat_curves_with_the_low_ones_just_below_it(hospital):
     hospital.obs(hospital.contact(hospital.person(birthdate="2018-01-01", gender="M")), "Weight in Kgs", 9.5)
-    assert {row[3:] for row in rows(learn_growth_curves(hospital.records()))} == {(9.5,) * 5}
+    assert {row[3:] for row in rows(learn_growth_curves(hospital.records()))} == {
+        (9.495, 9.495, 9.5, 9.5, 9.5)
+    }
 
 
 def test_learned_curves_can_replace_the_growth_table(spark, sample_dir, tmp_path):
@@ -131,7 +150,9 @@ def test_learned_curves_can_replace_the_growth_table(spark, sample_dir, tmp_path
     assert {band for (band,) in rows(placed, "band")} == set(range(6))
 
 
-@pytest.mark.parametrize("line", ["F,1,2,3,4,5", "F,1,2,3,,5,6", "F,1,2,3,heavy,5,6", ",1,2,3,4,5,6", "F,1,2,3,NaN,5,6"])
+@pytest.mark.parametrize(
+    "line", ["F,1,2,3,4,5", "F,1,2,3,,5,6", "F,1,2,3,heavy,5,6", ",1,2,3,4,5,6", "F,1,2,3,NaN,5,6"]
+)
 def test_a_growth_file_with_a_bad_cell_is_refused(spark, tmp_path, line):
     file = tmp_path / "growth.csv"
     file.write_text(f"{HEADINGS}F,0,1,2,3,4,5\n{line}\n")

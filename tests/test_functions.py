@@ -26,11 +26,17 @@ def test_a_period_includes_all_of_its_first_and_last_day(spark):
 
 def test_a_period_is_cut_at_month_ends():
     pieces = Period("2020-01-20", "2020-03-05").months()
-    assert pieces == [Period("2020-01-20", "2020-01-31"), Period.month(2020, 2), Period("2020-03-01", "2020-03-05")]
+    assert pieces == [
+        Period("2020-01-20", "2020-01-31"),
+        Period.month(2020, 2),
+        Period("2020-03-01", "2020-03-05"),
+    ]
     assert [piece.is_calendar_month for piece in pieces] == [False, True, False]
 
 
-@pytest.mark.parametrize("start", ["2019-02-30", "2019-01-01' OR '1'='1", "2021-01-01", 20190101, datetime(2019, 1, 1)])
+@pytest.mark.parametrize(
+    "start", ["2019-02-30", "2019-01-01' OR '1'='1", "2021-01-01", 20190101, datetime(2019, 1, 1)]
+)
 def test_a_period_refuses_what_is_not_a_date_up_to_its_end(start):
     with pytest.raises(ValueError):
         Period(start, "2019-12-31")
@@ -38,7 +44,9 @@ def test_a_period_refuses_what_is_not_a_date_up_to_its_end(start):
 
 def test_a_leap_day_birthday_is_reached_on_the_first_of_march(spark):
     days = [date(2016, 2, 28), date(2016, 2, 29), date(2017, 2, 28), date(2017, 3, 1), date(2020, 2, 29)]
-    assert values_of(spark, lambda day: age_in_years(F.lit(date(2016, 2, 29)), day), days) == [None, 0, 0, 1, 4]
+    assert values_of(
+        spark, lambda day: age_in_years(F.lit(date(2016, 2, 29)), day), days
+    ) == [None, 0, 0, 1, 4]
 
 
 def test_a_time_that_the_session_zone_skips_is_printed_as_recorded(spark):
@@ -48,7 +56,9 @@ def test_a_time_that_the_session_zone_skips_is_printed_as_recorded(spark):
 
 
 def test_numbers_show_two_decimals_with_halves_away_from_zero(spark):
-    shown = values_of(spark, two_decimals, [7.0, 0.125, -0.125, 2.675, -0.001, 1e40, F.lit(None).cast("double")])
+    shown = values_of(
+        spark, two_decimals, [7.0, 0.125, -0.125, 2.675, -0.001, 1e40, F.lit(None).cast("double")]
+    )
     assert shown == ["7.00", "0.13", "-0.13", "2.68", "0.00", "1" + "0" * 40 + ".00", None]
 
 
@@ -59,18 +69,32 @@ def test_only_plain_digits_are_a_number(spark):
 
 def test_a_phrase_is_literal_but_for_the_case_of_ascii_letters(spark):
     texts = ["x" * 60_000 + "\ninj. Td", "reINJ. TDx", "INJx TD", "inj.td", "ınj. td"]
-    assert values_of(spark, lambda text: mentions(text, "INJ. TD"), texts) == [True, True, False, False, False]
+    assert values_of(spark, lambda text: mentions(text, "INJ. TD"), texts) == [
+        True,
+        True,
+        False,
+        False,
+        False,
+    ]
 
 
 def test_blank_text_and_missing_name_parts(spark):
     nothing = F.lit(None).cast("string")
     assert values_of(spark, is_filled, ["a", "\t", "  ", "", nothing]) == [True, True, False, False, False]
-    assert values_of(spark, lambda middle: spaced(F.lit("A"), middle, F.lit("C")), ["B", nothing]) == ["A B C", None]
+    assert values_of(
+        spark, lambda middle: spaced(F.lit("A"), middle, F.lit("C")), ["B", nothing]
+    ) == ["A B C", None]
 
 
 def test_labels_bands_and_rates(spark):
     bands = [Band("low", 0, 7), Band("high", 7)]
-    assert values_of(spark, lambda number: band(number, bands), [-1, 0, 6.9, 7, 1e9]) == [None, "low", "low", "high", "high"]
+    assert values_of(spark, lambda number: band(number, bands), [-1, 0, 6.9, 7, 1e9]) == [
+        None,
+        "low",
+        "low",
+        "high",
+        "high",
+    ]
     assert values_of(spark, lambda code: recode(code, {"a": 1, "b": 1, "c": 2}, 9), "abcd") == [1, 1, 2, 9]
     assert values_of(spark, lambda whole: percentage(F.lit(1), whole), [4, 0]) == [25.0, None]
 

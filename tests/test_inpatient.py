@@ -25,7 +25,10 @@ def occupy(hospital, started, stopped=None):
 
 
 def add_beds(hospital, count, tags=()):
-    beds = [{"bed_id": bed, "bed_number": f"B{bed}", "tags": list(tags) if bed == 1 else []} for bed in range(1, count + 1)]
+    beds = [
+        {"bed_id": bed, "bed_number": f"B{bed}", "tags": list(tags) if bed == 1 else []}
+        for bed in range(1, count + 1)
+    ]
     hospital.location("Room", parent_location=hospital.location("General Ward"), beds=beds)
 
 
@@ -111,15 +114,25 @@ def test_the_series_has_no_bed_days_until_a_bed_is_lost_unless_corrected(hospita
     hospital.visit(hospital.person(), "IPD", "2020-01-01", date_stopped="2020-01-03")
     records = hospital.records()
     assert rows(occupancy.occupancy_over_time(records)) == [(date(2020, 1, 1), 2, None, None)]
-    assert rows(occupancy.occupancy_over_time(records, corrected=True)) == [(date(2020, 1, 1), 2, 30, pytest.approx(200 / 30))]
+    assert rows(occupancy.occupancy_over_time(records, corrected=True)) == [
+        (date(2020, 1, 1), 2, 30, pytest.approx(200 / 30))
+    ]
 
 
 def test_the_series_by_week_with_another_type_tag_and_capacity(hospital):
     add_beds(hospital, 10, [{"name": "Broken", "date_created": "2019-01-05", "date_stopped": "2019-01-08"}])
     hospital.visit(hospital.person(), "Maternity", "2019-01-05", date_stopped="2019-01-09")
-    options = {"visit_type": "Maternity", "lost_tag": "Broken", "earlier_beds": 4, "earlier_until": date(2019, 1, 6)}
+    options = {
+        "visit_type": "Maternity",
+        "lost_tag": "Broken",
+        "earlier_beds": 4,
+        "earlier_until": date(2019, 1, 6),
+    }
     series = occupancy.occupancy_over_time(hospital.records(), grain="week", **options)
-    assert rows(series, "week", "inpatient_days", "bed_days") == [(date(2018, 12, 31), 2, 3 + 3), (date(2019, 1, 7), 2, 9 + 10 + 10)]
+    assert rows(series, "week", "inpatient_days", "bed_days") == [
+        (date(2018, 12, 31), 2, 3 + 3),
+        (date(2019, 1, 7), 2, 9 + 10 + 10),
+    ]
 
 
 def test_deliveries_on_the_edges_of_the_age_bands(hospital):
@@ -143,9 +156,13 @@ def test_the_whole_return_agrees_with_the_reports_it_draws_on(spark, scrambled_d
     ward = only_row(census.take_census(records, REPORTING_YEAR))
     expected = dict(rows(activity.count_cases(records, REPORTING_YEAR), "line_no", "total"))
     expected |= {1: ward["admission"], 2: ward["refer_in"], 3: ward["refer_out"], 5: ward["death"]}
-    expected[9] = sum(days for (days,) in rows(bed_spells(records, REPORTING_YEAR, date(2020, 1, 15)), "stay_days"))
+    expected[9] = sum(
+        days for (days,) in rows(bed_spells(records, REPORTING_YEAR, date(2020, 1, 15)), "stay_days")
+    )
 
-    assert rows(activity.inpatient_activity_report(spark, scrambled_dir), "line_no", "total") == sorted(expected.items())
+    assert rows(
+        activity.inpatient_activity_report(spark, scrambled_dir), "line_no", "total"
+    ) == sorted(expected.items())
     assert sorted(expected) == list(range(1, 13))
 
 
@@ -159,21 +176,32 @@ def test_the_worklist_as_established_and_corrected(hospital):
     records, shown = hospital.records(), ("name", "gender", "notes", "ward")
 
     established = worklist.reconcile_admissions(records, JANUARY)
-    assert rows(established, *shown) == [("AnaLee", "Male", "first", None), ("AnaLee", "Male", "second", None)]
-    assert rows(worklist.reconcile_admissions(records, JANUARY, corrected=True), *shown) == [("Ana Lee", "Other", "second", None)]
+    assert rows(established, *shown) == [
+        ("AnaLee", "Male", "first", None),
+        ("AnaLee", "Male", "second", None),
+    ]
+    assert rows(worklist.reconcile_admissions(records, JANUARY, corrected=True), *shown) == [
+        ("Ana Lee", "Other", "second", None)
+    ]
 
 
 def test_stays_are_listed_by_admission_or_by_discharge(hospital):
-    came_in, went_home = admit(hospital, "2019-01-30", "2019-02-02"), admit(hospital, "2018-12-30", "2019-01-02")
+    came_in, went_home = admit(hospital, "2019-01-30", "2019-02-02"), admit(
+        hospital, "2018-12-30", "2019-01-02"
+    )
     records = hospital.records()
     assert rows(stays.list_inpatients(records, JANUARY, dated_by="admission"), "visit_id") == [(came_in,)]
     assert rows(stays.list_inpatients(records, JANUARY, dated_by="discharge"), "visit_id") == [(went_home,)]
 
 
-@pytest.mark.parametrize(("first", "last", "tests"), [(1, 1, ["A", "A2", "D"]), (2, 0, ["A", "A2", "B"]), (0, 0, [])])
+@pytest.mark.parametrize(
+    ("first", "last", "tests"), [(1, 1, ["A", "A2", "D"]), (2, 0, ["A", "A2", "B"]), (0, 0, [])]
+)
 def test_a_summary_shows_the_tests_of_the_first_and_last_samples(hospital, first, last, tests):
     visit = admit(hospital, "2019-01-01")
     for sample, test in [(1, "A"), (1, "A2"), (2, "B"), (3, "C"), (4, "D")]:
         hospital.result(test, "1", visit_id=visit, accession_id=sample)
-    summary = only_row(stays.summarize_stays(hospital.records(), first_accessions=first, last_accessions=last))
+    summary = only_row(
+        stays.summarize_stays(hospital.records(), first_accessions=first, last_accessions=last)
+    )
     assert (summary["lab_tests"], summary["drugs"], summary["diagnoses"]) == (tests, [], [])

@@ -15,7 +15,12 @@ from wardbook.reports.forms.audit import EntryRule, audit_forms
 from wardbook.reports.forms.listings import list_forms, list_template_encounters
 from wardbook.reports.forms.trees import flatten_trees
 from wardbook.reports.forms.typed import Defaulted, read_with_defaults
-from wardbook.reports.observations.counts import AnswerCount, blood_pressure_crosstab, count_answers, count_by_range
+from wardbook.reports.observations.counts import (
+    AnswerCount,
+    blood_pressure_crosstab,
+    count_answers,
+    count_by_range,
+)
 from wardbook.reports.observations.listings import Selection, encounter_observation_sheet, list_observations
 from wardbook.reports.programs.enrollments import (
     AttributeRule,
@@ -44,7 +49,9 @@ def test_details_come_from_the_main_entries_and_never_add_rows(hospital):
     ]
     addresses = [{"city_village": "Old", "voided": True}, {"address3": "Hill"}, {"city_village": "Other"}]
     hospital.visit(hospital.person(names=names, addresses=addresses, identifiers=[]))
-    details = Details(patient=["identifier", "patient_name", "address3", "city_village"], exclude=["date_stopped"])
+    details = Details(
+        patient=["identifier", "patient_name", "address3", "city_village"], exclude=["date_stopped"]
+    )
     listing = list_visits(hospital.records(), JANUARY, details=details)
     assert rows(listing, *details.patient) == [(None, "Liked ", "Hill", None)]
     assert "date_stopped" not in listing.columns
@@ -72,7 +79,9 @@ def test_observation_filters(hospital, options, expected):
     hospital.enrollment(enrolled, "TB Program", "2018-01-01")
     hospital.enrollment(enrolled, "TB Program", "2018-02-01")
     hospital.obs(hospital.contact(enrolled, "IPD"), "Pulse", 50)
-    assert rows(list_observations(hospital.records(), JANUARY, **options), "value") == [(value,) for value in expected]
+    assert rows(list_observations(hospital.records(), JANUARY, **options), "value") == [
+        (value,) for value in expected
+    ]
 
 
 def test_the_written_sheet_has_a_column_for_each_question_found(hospital, tmp_path):
@@ -103,10 +112,17 @@ def test_the_written_crosstab_has_a_column_for_each_reading(hospital, tmp_path):
 )
 def test_answers_by_age_band(hospital, options, adult_total):
     adult, child = hospital.person(), hospital.person(birthdate="2015-01-01")
-    for patient, stopped in ((adult, None), (adult, "2019-01-11"), (adult, "2019-01-11"), (child, "2019-01-11")):
+    for patient, stopped in (
+        (adult, None),
+        (adult, "2019-01-11"),
+        (adult, "2019-01-11"),
+        (child, "2019-01-11"),
+    ):
         hospital.obs(hospital.encounter(hospital.visit(patient, date_stopped=stopped)), "Cough", answer="Yes")
     ages = [Band("child", 0, 18), Band("adult", 18)]
-    counted = count_answers(hospital.records(), JANUARY, counts=[AnswerCount(["Cough"], **options)], ages=ages)
+    counted = count_answers(
+        hospital.records(), JANUARY, counts=[AnswerCount(["Cough"], **options)], ages=ages
+    )
     assert rows(counted, "age_group", "total") == [("adult", adult_total), ("child", 1)]
 
 
@@ -114,10 +130,16 @@ def test_ranges_count_readings_or_patients(hospital):
     encounter = hospital.contact()
     hospital.obs(encounter, "Sugar", 90)
     hospital.obs(encounter, "Sugar", 95, at="2019-01-20")
-    options = {"questions": ["Sugar"], "values": [Band("ok", 0, 100), Band("high", 100)], "ages": [Band("any", 0)]}
+    options = {
+        "questions": ["Sugar"],
+        "values": [Band("ok", 0, 100), Band("high", 100)],
+        "ages": [Band("any", 0)],
+    }
     records = hospital.records()
     assert rows(count_by_range(records, JANUARY, **options)) == [("high", "any", 0), ("ok", "any", 2)]
-    assert rows(count_by_range(records, JANUARY, once_per_patient=True, **options), "patients") == [(0,), (1,)]
+    assert rows(
+        count_by_range(records, JANUARY, once_per_patient=True, **options), "patients"
+    ) == [(0,), (1,)]
 
 
 def test_lab_orders_without_a_result_are_listed_unless_values_are_filtered(hospital):
@@ -192,13 +214,19 @@ def test_a_posture_needs_a_pressure_other_than_zero(hospital, visit_types, viola
         form = hospital.obs(encounter, "Blood Pressure")
         hospital.obs(encounter, "Systolic", 0, group=hospital.obs(encounter, "Systolic Data", group=form))
         hospital.obs(encounter, "Posture", answer="Sitting", group=form)
-    audit = audit_forms(hospital.records(), rules=[EntryRule("Posture", ["Systolic"], visit_types=visit_types)])
+    audit = audit_forms(
+        hospital.records(), rules=[EntryRule("Posture", ["Systolic"], visit_types=visit_types)]
+    )
     assert [violation for _, violation in rows(audit, "form_id", "violation")] == violations
 
 
 def test_trees_leave_out_orphans_but_order_chains_begin_at_them(hospital):
     encounter = hospital.contact()
-    hospital.obs(encounter, "Leaf", group=hospital.obs(encounter, "Branch", group=hospital.obs(encounter, "Root"), voided=True))
+    hospital.obs(
+        encounter,
+        "Leaf",
+        group=hospital.obs(encounter, "Branch", group=hospital.obs(encounter, "Root"), voided=True),
+    )
     hospital.obs(encounter, "Leaf", group=hospital.obs(encounter, "Orphan", group=999))
     orphan = hospital.order(encounter, "Drug", "Drug Order", "REVISE", previous=999)
     revision = hospital.order(encounter, "Drug", "Drug Order", "REVISE", previous=orphan)
@@ -220,12 +248,17 @@ def test_enrollments_with_their_current_state_only(hospital):
         {"state": "Undated"},
         {"state": "Finished", "start_date": "2019-01-08", "end_date": "2019-01-09"},
     ]
-    hospital.enrollment(1, "TB Program", "2018-12-01", states=history, attributes=[{"name": "Stage", "value": "II"}])
+    hospital.enrollment(
+        1, "TB Program", "2018-12-01", states=history, attributes=[{"name": "Stage", "value": "II"}]
+    )
     hospital.enrollment(2, "TB Program", "2019-01-02", states=history[3:])
     records = hospital.records()
 
     current = list_enrollments(records, JANUARY, attributes=["Stage"])
-    assert rows(current, "patient_id", "entry_no", "state", "stage") == [(1, 2, "Treated", "II"), (2, 0, None, None)]
+    assert rows(current, "patient_id", "entry_no", "state", "stage") == [
+        (1, 2, "Treated", "II"),
+        (2, 0, None, None),
+    ]
     assert rows(list_enrollments(records, JANUARY, new_only=True), "patient_id") == [(2,)]
 
 
@@ -242,13 +275,19 @@ def test_a_snapshot_can_keep_to_the_enrollment(hospital, only_while_enrolled, pu
     hospital.obs(encounter, "Pulse", 70, at="2019-01-15")
     hospital.obs(encounter, "Pulse", 90, at="2019-01-15 00:01")
     options = {"program": "TB Program", "in_period": fields_of(["Pulse"]), "ever": {}}
-    snapshot = snapshot_patients(hospital.records(), JANUARY, only_while_enrolled=only_while_enrolled, **options)
+    snapshot = snapshot_patients(
+        hospital.records(), JANUARY, only_while_enrolled=only_while_enrolled, **options
+    )
     assert rows(snapshot) == [(1, pulse)]
 
 
 def test_a_required_attribute_is_not_missed_where_it_is_excluded(hospital):
-    hospital.enrollment(1, "TB Program", None, attributes=[{"name": "Card", "value": "7"}, {"name": "Card", "value": " "}])
+    hospital.enrollment(
+        1, "TB Program", None, attributes=[{"name": "Card", "value": "7"}, {"name": "Card", "value": " "}]
+    )
     hospital.enrollment(2, "Nutrition", None)
     hospital.enrollment(3, "Nutrition", None, attributes=[{"name": "Card", "value": "8"}])
-    audit = audit_attributes(hospital.records(), rules=[AttributeRule("Card", required=True, excluded_from=["Nutrition"])])
+    audit = audit_attributes(
+        hospital.records(), rules=[AttributeRule("Card", required=True, excluded_from=["Nutrition"])]
+    )
     assert rows(audit, "patient_id", "finding") == [(1, "missing"), (3, "excluded")]

@@ -21,9 +21,13 @@ from wardbook.sources.schemas import SchemaError
 def test_a_load_that_stopped_can_be_run_again(spark, small_dir, tmp_path):
     with stop_before_commit(after=3), pytest.raises(Interrupted):
         clinical_extract_load(spark, small_dir, output=tmp_path)
-    assert_matches_statement(clinical_extract_load(spark, small_dir, output=tmp_path), clinical_extract_load, small_dir)
+    assert_matches_statement(
+        clinical_extract_load(spark, small_dir, output=tmp_path), clinical_extract_load, small_dir
+    )
 
-    stored = Records(spark, tmp_path).visit.union(quarantine_table(spark, tmp_path, "visit").read().drop("outcome"))
+    stored = Records(spark, tmp_path).visit.union(
+        quarantine_table(spark, tmp_path, "visit").read().drop("outcome")
+    )
     assert_same_rows(stored.collect(), Records(spark, small_dir).visit.collect())
 
 
@@ -33,7 +37,10 @@ def test_reloading_a_month_releases_mended_rows_and_leaves_other_months(hospital
     clinical_extract_load(hospital.spark, hospital.data_dir(), output=tmp_path)
     hospital.person()
     summary = clinical_extract_load(hospital.spark, hospital.data_dir(), JANUARY, tmp_path)
-    assert rows(summary, "month", "outcome") == [(date(2019, 1, 1), "loaded"), (date(2019, 2, 1), "unknown_patient")]
+    assert rows(summary, "month", "outcome") == [
+        (date(2019, 1, 1), "loaded"),
+        (date(2019, 2, 1), "unknown_patient"),
+    ]
 
 
 def test_reports_open_only_their_months_of_a_loaded_table(hospital, tmp_path):
@@ -45,11 +52,26 @@ def test_reports_open_only_their_months_of_a_loaded_table(hospital, tmp_path):
     assert ["filed_month=2019-02-01" in file for file in visits.inputFiles()] == [True]
 
 
+def test_loaded_tables_stand_in_for_their_extracts(hospital, tmp_path):
+    hospital.visit(hospital.person())
+    hospital.visit(999)
+    extracts = hospital.data_dir()
+    clinical_extract_load(hospital.spark, extracts, output=tmp_path)
+
+    records = Records(hospital.spark, [tmp_path, extracts])
+    assert (records.visit.count(), records.person.count()) == (1, 1)
+    with pytest.raises(FileNotFoundError, match="no person table"):
+        Records(hospital.spark, tmp_path).table("person")
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [
         (lambda visits: visits.drop_columns("voided"), "voided is missing"),
-        (lambda visits: visits.set_column(0, "visit_id", visits[0].cast(pa.string())), "visit_id is string, not bigint"),
+        (
+            lambda visits: visits.set_column(0, "visit_id", visits[0].cast(pa.string())),
+            "visit_id is string, not bigint",
+        ),
     ],
 )
 def test_a_faulty_extract_is_refused_before_anything_is_written(hospital, tmp_path, damage, complaint):
@@ -87,7 +109,9 @@ def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospi
 def test_a_stopped_refresh_applies_no_change_twice(spark, sample_dir, tmp_path):
     with stop_before_commit(after=1), pytest.raises(Interrupted):
         monthly_tally_refresh(spark, sample_dir, tmp_path)
-    assert_matches_statement(monthly_tally_refresh(spark, sample_dir, tmp_path), monthly_tally_refresh, sample_dir)
+    assert_matches_statement(
+        monthly_tally_refresh(spark, sample_dir, tmp_path), monthly_tally_refresh, sample_dir
+    )
     assert monthly_tally_refresh(spark, sample_dir, tmp_path).where("count_before <> count_after").isEmpty()
 
 
@@ -116,7 +140,12 @@ def test_key_ranges_are_even_despite_gaps_and_take_null_keys(spark, database):
     spark.createDataFrame([(key,) for key in keys], "id bigint").write.jdbc(database.url, '"gaps"')
     conditions, total = plan_ranges(spark, database, '"gaps"', '"id"', rows_per_task=10, connections=4)
 
-    sizes = [size for _, size in rows(database.read(spark, '"gaps"', conditions).groupBy(F.spark_partition_id()).count())]
+    sizes = [
+        size
+        for _, size in rows(
+            database.read(spark, '"gaps"', conditions).groupBy(F.spark_partition_id()).count()
+        )
+    ]
     assert (len(sizes), sum(sizes), total) == (4, len(keys), len(keys))
     assert max(sizes) < 1.3 * len(keys) / 4
     with pytest.raises(SchemaError, match="ward"):
@@ -126,7 +155,12 @@ def test_key_ranges_are_even_despite_gaps_and_take_null_keys(spark, database):
 def test_sources_take_secrets_from_the_environment(spark, tmp_path, monkeypatch):
     # The address and the password are made up for this test.
     monkeypatch.setenv("LAB_PASSWORD", "not-a-real-password")
-    entry = {"url": "jdbc:x", "quote": "`", "properties": {"password": "$LAB_PASSWORD"}, "tables": [{"name": "lab_result"}]}
+    entry = {
+        "url": "jdbc:x",
+        "quote": "`",
+        "properties": {"password": "$LAB_PASSWORD"},
+        "tables": [{"name": "lab_result"}],
+    }
     (tmp_path / "sources.json").write_text(json.dumps([entry]))
     (table,) = read_sources(spark, tmp_path / "sources.json")
     assert table.database.properties == {"password": "not-a-real-password"}

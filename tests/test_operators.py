@@ -26,12 +26,18 @@ def chance(request):
 
 def test_daily_totals_run_across_years(spark, chance):
     period = Period("2018-12-20", "2021-01-10")
-    changes = [(NEW_YEAR + timedelta(chance.randint(-500, 900)), chance.randint(-3, 5), 1) for _ in range(400)]
+    changes = [
+        (NEW_YEAR + timedelta(chance.randint(-500, 900)), chance.randint(-3, 5), 1) for _ in range(400)
+    ]
     frame = spark.createDataFrame([*changes, (None, 100, 100)], "day date, stock int, flow int")
 
     days = [period.start + timedelta(offset) for offset in range(period.days)]
     expected = [
-        (day, sum(stock for on, stock, _ in changes if on <= day), sum(flow for on, _, flow in changes if on == day))
+        (
+            day,
+            sum(stock for on, stock, _ in changes if on <= day),
+            sum(flow for on, _, flow in changes if on == day),
+        )
         for day in days
     ]
     assert rows(daily_totals(frame, period, running=["stock"], daily=["flow"])) == expected
@@ -61,12 +67,19 @@ def test_merged_ranges_are_the_runs_of_covered_days(spark, chance):
     assert_same_rows(merge_continuous(dated, ["key"], "first", "last", "id").collect(), expected)
 
 
-@pytest.mark.parametrize("span", [Period("2018-01-01", "2020-12-31"), Period.month(2019, 6), Period.year(1990)])
+@pytest.mark.parametrize(
+    "span", [Period("2018-01-01", "2020-12-31"), Period.month(2019, 6), Period.year(1990)]
+)
 def test_events_get_the_least_covering_interval_whatever_the_span(spark, chance, span):
     moments = [datetime(2019, 1, 1) + timedelta(hours=12 * chance.randint(0, 800)) for _ in range(150)]
     events = [(number, chance.choice([1, 1, 2, 3]), chance.choice(moments)) for number in range(300)]
     intervals = [
-        (chance.choice([1, 1, 2]), chance.choice("ab"), number, *chance.choices([*moments, *[None] * 12], k=2))
+        (
+            chance.choice([1, 1, 2]),
+            chance.choice("ab"),
+            number,
+            *chance.choices([*moments, *[None] * 12], k=2),
+        )
         for number in chance.sample(range(1000), 60)
     ]
 
@@ -78,7 +91,9 @@ def test_events_get_the_least_covering_interval_whatever_the_span(spark, chance,
 
     found = within_intervals(
         spark.createDataFrame(events, "event long, key long, at timestamp_ntz"),
-        spark.createDataFrame(intervals, "key long, kind string, id long, begins timestamp_ntz, ends timestamp_ntz"),
+        spark.createDataFrame(
+            intervals, "key long, kind string, id long, begins timestamp_ntz, ends timestamp_ntz"
+        ),
         key="key",
         moment="at",
         group="kind",
@@ -100,7 +115,9 @@ def test_climbing_reaches_any_depth_and_leaves_loops_out(spark, chance):
             path.insert(0, parents[path[0]])
         expected.append((node, parents[path[0]], len(path), "/".join(map(str, path))))
 
-    links = spark.createDataFrame([(*link, str(link[0])) for link in parents.items()], "id long, parent long, path string")
+    links = spark.createDataFrame(
+        [(*link, str(link[0])) for link in parents.items()], "id long, parent long, path string"
+    )
     climbed = climb(links, {"path": lambda upper, lower: F.concat_ws("/", upper, lower)})
     assert rows(climbed, "id", "parent", "steps", "path") == expected
 
@@ -110,49 +127,86 @@ def test_climbing_nothing_but_loops_ends(spark):
 
 
 def test_reachable_pairs_are_the_transitive_closure(spark, chance):
-    edges = {(node, node + 1) for node in range(20)} | {(chance.randrange(15, 40), chance.randrange(15, 40)) for _ in range(25)}
+    edges = {(node, node + 1) for node in range(20)} | {
+        (chance.randrange(15, 40), chance.randrange(15, 40)) for _ in range(25)
+    }
     closure = set(edges)
-    while longer := {(source, last) for source, via in closure for first, last in edges if first == via} - closure:
+    while longer := {
+        (source, last) for source, via in closure for first, last in edges if first == via
+    } - closure:
         closure |= longer
     assert rows(reachable(spark.createDataFrame(list(edges), "source long, target long"))) == sorted(closure)
 
 
 @pytest.mark.parametrize("block_size", [7, 1 << 20])
 def test_numbering_in_blocks_equals_one_sort_per_key(spark, chance, block_size):
-    doses = [(chance.choice([1, 1, 1, 2]), chance.choice([None, -1, 1, 2]), row_id) for row_id in range(-40, 160)]
+    doses = [
+        (chance.choice([1, 1, 1, 2]), chance.choice([None, -1, 1, 2]), row_id) for row_id in range(-40, 160)
+    ]
     seen, expected = Counter(), []
-    for key, level, row_id in sorted(doses, key=lambda dose: (dose[1] is not None, dose[1], dose[2]), reverse=True):
+    for key, level, row_id in sorted(
+        doses, key=lambda dose: (dose[1] is not None, dose[1], dose[2]), reverse=True
+    ):
         seen[key] += 1
         expected.append((key, level, row_id, seen[key]))
     frame = spark.createDataFrame(doses, "key long, level long, id long")
-    assert_same_rows(number_from_highest(frame, ["key"], "level", "id", "number", block_size).collect(), expected)
+    assert_same_rows(
+        number_from_highest(frame, ["key"], "level", "id", "number", block_size).collect(), expected
+    )
 
 
 def test_top_rows_with_and_without_ties(spark):
-    frame = spark.createDataFrame([("a", 3, 1), ("a", 3, 2), ("a", 2, 3), ("a", 1, 4), ("b", None, 5)], "key string, at int, id int")
+    frame = spark.createDataFrame(
+        [("a", 3, 1), ("a", 3, 2), ("a", 2, 3), ("a", 1, 4), ("b", None, 5)], "key string, at int, id int"
+    )
     assert rows(latest_per_key(frame, ["key"], ["at", "id"]), "id") == [(2,), (5,)]
     assert rows(latest_per_key(frame, ["key"], ["at"], ties=True), "id") == [(1,), (2,), (5,)]
     assert rows(top_per_key(frame, ["key"], [F.desc("at")], 2, ties=True), "id") == [(1,), (2,), (3,), (5,)]
 
 
 def test_reconciling_keeps_both_sides_and_prefers_the_first(spark):
-    first = spark.createDataFrame([(1, "x", "a"), (1, "x", "a"), (2, None, "b"), (3, "z", "c")], "id int, name string, note string")
-    second = spark.createDataFrame([(1, "other", 10), (2, "y", 20), (4, "w", 40)], "id int, name string, bed int")
-    assert rows(reconcile(first, second, "id")) == [(1, "x", "a", 10), (2, "y", "b", 20), (3, "z", "c", None), (4, "w", None, 40)]
+    first = spark.createDataFrame(
+        [(1, "x", "a"), (1, "x", "a"), (2, None, "b"), (3, "z", "c")], "id int, name string, note string"
+    )
+    second = spark.createDataFrame(
+        [(1, "other", 10), (2, "y", 20), (4, "w", 40)], "id int, name string, bed int"
+    )
+    assert rows(reconcile(first, second, "id")) == [
+        (1, "x", "a", 10),
+        (2, "y", "b", 20),
+        (3, "z", "c", None),
+        (4, "w", None, 40),
+    ]
 
 
 def test_totals_and_scaffolds_show_zero(spark):
     lines = spark.createDataFrame([("a", 2), ("a", 1), ("b", 4)], "label string, n long")
-    assert rows(with_total(lines, "n", {"label": "sum"}, where=F.col("label") != "b")) == [("a", 3), ("b", 4), ("sum", 3)]
+    assert rows(with_total(lines, "n", {"label": "sum"}, where=F.col("label") != "b")) == [
+        ("a", 3),
+        ("b", 4),
+        ("sum", 3),
+    ]
     assert rows(with_total(lines.limit(0), "n", {"label": "sum"})) == [("sum", 0)]
     scaffold = spark.createDataFrame([("b",), ("c",)], "label string")
     assert rows(zero_fill(scaffold, lines, ["label"])) == [("b", 4), ("c", 0)]
-    assert rows(side_by_side(lines.selectExpr("max(n) AS most"), lines.limit(0).selectExpr("sum(n) AS none"))) == [(4, None)]
+    assert (
+        rows(side_by_side(lines.selectExpr("max(n) AS most"), lines.limit(0).selectExpr("sum(n) AS none")))
+        == [(4, None)]
+    )
 
 
 def test_cells_list_values_once_in_order_and_spread_under_any_heading(spark):
-    answers = [(1, "w", "b", 1), (1, "w", "a", 2), (1, "w", "b", 3), (1, "w", None, 0), (1, "W", "", 4), (2, "a.`b'", "c", 5)]
-    frame = spark.createDataFrame([*answers, (3, None, None, 6)], "id int, heading string, value string, place int")
+    answers = [
+        (1, "w", "b", 1),
+        (1, "w", "a", 2),
+        (1, "w", "b", 3),
+        (1, "w", None, 0),
+        (1, "W", "", 4),
+        (2, "a.`b'", "c", 5),
+    ]
+    frame = spark.createDataFrame(
+        [*answers, (3, None, None, 6)], "id int, heading string, value string, place int"
+    )
     lines = gather_cells(frame, ["id"], order="place")
 
     sheet = spread_cells(lines)

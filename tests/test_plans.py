@@ -35,8 +35,10 @@ PROGRAM_CROSSTAB = {
 CONFIGS = {
     "visits": CONTEXT | {"applyDateRangeFor": "visitStopDate", "visitTypesToFilter": []},
     "observations": CONTEXT | {"conceptValuesToFilter": ["0..20", "True"], "encounterPerRow": True},
-    "forms": CONTEXT | {"formNamesToFilter": ["Vitals"], "maxConceptSetLevels": "2", "programsToFilter": ["Diabetes"]},
-    "formBuilder": CONTEXT | {"formNamesToFilter": ["Child Welfare"], "conceptNameDisplayFormat": "fullySpecifiedName"},
+    "forms": CONTEXT
+    | {"formNamesToFilter": ["Vitals"], "maxConceptSetLevels": "2", "programsToFilter": ["Diabetes"]},
+    "formBuilder": CONTEXT
+    | {"formNamesToFilter": ["Child Welfare"], "conceptNameDisplayFormat": "fullySpecifiedName"},
     "obsTemplate": COLUMNS | {"templateName": "Vitals", "applyDateRangeFor": "encounterCreateDate"},
     "DateConceptValuesPatientsList": {"templateName": "Vaccination", "conceptNames": ["Vaccination Date"]},
     "obsCount": {"conceptNames": ["Posture"], "ageGroupName": [{"label": "young", "low": "0", "high": 30}]},
@@ -48,12 +50,18 @@ CONFIGS = {
     "PatientsWithLabtestResults": {"conceptNames": ["MCH"], "testOutcome": ["normal"]},
     "OrderFulfillmentReport": {"type": "OrderFulfillmentReport", "orderTypes": ["Radiology Order"]},
     "programs": COLUMNS | {"showAllStates": True, "programAttributes": ["Stage"]},
-    "obsCannedReport": {"enrolledProgram": "Diabetes", "conceptNames": ["WEIGHT"], "visitIndependentConcept": ["Weight"]},
+    "obsCannedReport": {
+        "enrolledProgram": "Diabetes",
+        "conceptNames": ["WEIGHT"],
+        "visitIndependentConcept": ["Weight"],
+    },
     "programStateCount": {"programName": "TB Program"},
     "PatientProgramReport": {"programName": "TB Program"},
     "programStateTransitionReport": {"programName": "TB Program"},
     "aggregation": PROGRAM_CROSSTAB,
-    "concatenated": {"reports": [{"name": "Visits", "type": "visits"}, {"name": "Tests", "type": "TestCount"}]},
+    "concatenated": {
+        "reports": [{"name": "Visits", "type": "visits"}, {"name": "Tests", "type": "TestCount"}]
+    },
     "sql": {"sqlPath": EXAMPLE_FILE},
 }
 
@@ -98,7 +106,9 @@ def test_every_catalog_type_reports_something(spark, sample_dir, report_type):
 
 
 def test_a_crosstab_from_the_catalog_equals_the_job(spark, sample_dir):
-    sheet = read_plan({"type": "aggregation", "config": PROGRAM_CROSSTAB}).report(Records(spark, sample_dir), REPORTING_YEAR)
+    sheet = read_plan({"type": "aggregation", "config": PROGRAM_CROSSTAB}).report(
+        Records(spark, sample_dir), REPORTING_YEAR
+    )
     found = rows(sheet.fillna(0), "is_total", "gender", "TB Program", "HIV Program", "(total)")
     assert found == rows(program_gender_crosstab(spark, sample_dir))
 
@@ -115,10 +125,19 @@ def test_a_crosstab_from_the_catalog_equals_the_job(spark, sample_dir):
         ({"type": "visits", "config": {"applyDateRangeFor": "payday"}}, "must be one of"),
         ({"type": "visits", "config": {"patientAddresses": ["planet"]}}, "address fields"),
         ({"type": "forms", "config": {"formNamesToFilter": []}}, "at least one"),
-        ({"type": "forms", "config": {"formNamesToFilter": ["A"], "maxConceptSetLevels": "deep"}}, "whole number"),
+        (
+            {"type": "forms", "config": {"formNamesToFilter": ["A"], "maxConceptSetLevels": "deep"}},
+            "whole number",
+        ),
         ({"type": "labOrders", "config": {"conceptValuesToFilter": ["9..1"]}}, "reversed"),
-        ({"type": "obsCount", "config": {"conceptNames": ["A"], "ageGroupName": [{"label": "x"}]}}, "each band"),
-        ({"type": "concatenated", "config": {"reports": [{"name": "A", "type": "ledger"}]}}, "unknown report type"),
+        (
+            {"type": "obsCount", "config": {"conceptNames": ["A"], "ageGroupName": [{"label": "x"}]}},
+            "each band",
+        ),
+        (
+            {"type": "concatenated", "config": {"reports": [{"name": "A", "type": "ledger"}]}},
+            "unknown report type",
+        ),
     ],
 )
 def test_faulty_entries_are_explained(entry, complaint):
@@ -128,7 +147,10 @@ def test_faulty_entries_are_explained(entry, complaint):
 
 def test_a_faulty_entry_does_not_spoil_the_catalog(spark, tmp_path):
     catalog = read_catalog(spark, EXAMPLE_CATALOG)
-    assert (list(catalog.plans), list(catalog.faults)) == (["opd_visits", "blood_pressure", "hiv_program"], ["legacy"])
+    assert (list(catalog.plans), list(catalog.faults)) == (
+        ["opd_visits", "blood_pressure", "hiv_program"],
+        ["legacy"],
+    )
     (tmp_path / "cut.json").write_text('{"a": ')
     with pytest.raises(CatalogError, match="not JSON"):
         read_catalog(spark, tmp_path / "cut.json")
@@ -143,7 +165,9 @@ def test_a_stopped_queue_resumes_and_writes_exactly_the_requested_lines(spark, s
     done = [status for status in statuses if status.status == "done"]
     assert (len(finished), len(done), len(statuses)) == (12, 36, 48)
     assert finished < {(status.output_path,) for status in done}
-    assert {status[:1] + status[2:] for status in statuses if status not in done} == {("legacy", "rejected", None, None)}
+    assert {status[:1] + status[2:] for status in statuses if status not in done} == {
+        ("legacy", "rejected", None, None)
+    }
     lines = []
     for status in done:
         written = spark.read.parquet(status.output_path).collect()
@@ -156,7 +180,13 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
     hospital.visit(1)
     query = tmp_path / "mine.sql"
     catalog = {"mine": {"type": "sql", "config": {"sqlPath": str(query)}}, "a/b": {"type": "visits"}}
-    wanted = [("mine", "2019-01-31"), ("a/b", "2019-01-31"), ("a/b", "2019-01-10"), ("a/b", "2019-01-09"), ("x", "2019-01-31")]
+    wanted = [
+        ("mine", "2019-01-31"),
+        ("a/b", "2019-01-31"),
+        ("a/b", "2019-01-10"),
+        ("a/b", "2019-01-09"),
+        ("x", "2019-01-31"),
+    ]
     (tmp_path / "catalog.json").write_text(json.dumps(catalog))
     requests = [{"report": report, "start": "2019-01-01", "end": end} for report, end in wanted]
     (tmp_path / "requests.json").write_text(json.dumps(requests))
@@ -164,7 +194,12 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
     command += ["--catalog", f"{tmp_path}/catalog.json", "--requests", f"{tmp_path}/requests.json"]
 
     def outcomes():
-        return [line[2:] for line in rows(StatusLog(hospital.spark, tmp_path / "out").read(), "report", "end", "status", "row_count")]
+        return [
+            line[2:]
+            for line in rows(
+                StatusLog(hospital.spark, tmp_path / "out").read(), "report", "end", "status", "row_count"
+            )
+        ]
 
     query.write_text("SELECT no_such_column FROM visit")
     assert main(command) == 1
@@ -176,8 +211,12 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
 
 def test_a_bundle_writes_each_section_with_its_own_columns(hospital, tmp_path):
     reports = [
-        BundledReport("Zebra", lambda records, period: records.spark.sql("SELECT 7L AS id, 1.5D AS value"), row_id="id"),
-        BundledReport("Ant", lambda records, period: records.spark.sql(f"SELECT 'x' AS value, {period.days} AS days")),
+        BundledReport(
+            "Zebra", lambda records, period: records.spark.sql("SELECT 7L AS id, 1.5D AS value"), row_id="id"
+        ),
+        BundledReport(
+            "Ant", lambda records, period: records.spark.sql(f"SELECT 'x' AS value, {period.days} AS days")
+        ),
     ]
     bundle = report_bundle(hospital.spark, hospital.data_dir(), JANUARY, tmp_path, reports)
     assert rows(bundle) == [(1, "Zebra", 7, "1.5", None), (2, "Ant", None, "x", 31)]
@@ -188,8 +227,24 @@ def test_a_bundle_writes_each_section_with_its_own_columns(hospital, tmp_path):
 def test_the_run_command_passes_period_options_and_output(hospital, tmp_path):
     hospital.obs(hospital.contact(at="2021-05-05"), "Note", "fever again")
     data = ["--data", hospital.data_dir()]
-    assert main(["run", "ipd_opd_visit_count", *data, "--period", "2021-05-01", "2021-05-31", "--output", f"{tmp_path}/a"]) == 0
-    assert main(["run", "note_mentions", *data, "--set", 'phrases=["FEVER"]', "--output", f"{tmp_path}/b"]) == 0
+    assert (
+        main(
+            [
+                "run",
+                "ipd_opd_visit_count",
+                *data,
+                "--period",
+                "2021-05-01",
+                "2021-05-31",
+                "--output",
+                f"{tmp_path}/a",
+            ]
+        )
+        == 0
+    )
+    assert (
+        main(["run", "note_mentions", *data, "--set", 'phrases=["FEVER"]', "--output", f"{tmp_path}/b"]) == 0
+    )
     assert main(["load", *data, "--output", f"{tmp_path}/c"]) == 0
 
     assert rows(hospital.spark.read.parquet(f"{tmp_path}/a")) == [(0, 1)]

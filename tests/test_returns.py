@@ -30,17 +30,34 @@ def test_a_coded_attribute_must_be_exactly_a_concept_id(hospital):
     code = hospital.concept("nb2")
     for value in (str(code), f"0{code}", f" {code}", "unknown", "9" * 30):
         origin = {"name": "Origin", "format": "Concept", "value": value}
-        hospital.visit(hospital.person(attributes=[origin | {"value": str(code)}, origin, origin | {"voided": True}]))
-    assert rows(counts.count_by_category(hospital.records(), JANUARY, attribute="Origin")) == [("OPD", None, 1, None)]
+        hospital.visit(
+            hospital.person(attributes=[origin | {"value": str(code)}, origin, origin | {"voided": True}])
+        )
+    assert rows(counts.count_by_category(hospital.records(), JANUARY, attribute="Origin")) == [
+        ("OPD", None, 1, None)
+    ]
 
 
 def test_the_two_rules_for_accepting_a_diagnosis(hospital):
     encounter = hospital.contact()
     hospital.diagnosis(encounter, "plain")
     hospital.diagnosis(encounter, "presumed", certainty="Presumed")
-    hospital.obs(encounter, "Diagnosis Status", answer="Ruled Out Diagnosis", group=hospital.diagnosis(encounter, "ruled out"))
-    hospital.obs(encounter, "Diagnosis Revised", answer="True", group=hospital.diagnosis(encounter, "revised"))
-    hospital.obs(encounter, "Diagnosis Revised", answer="False", group=hospital.diagnosis(encounter, "edited"), voided=True)
+    hospital.obs(
+        encounter,
+        "Diagnosis Status",
+        answer="Ruled Out Diagnosis",
+        group=hospital.diagnosis(encounter, "ruled out"),
+    )
+    hospital.obs(
+        encounter, "Diagnosis Revised", answer="True", group=hospital.diagnosis(encounter, "revised")
+    )
+    hospital.obs(
+        encounter,
+        "Diagnosis Revised",
+        answer="False",
+        group=hospital.diagnosis(encounter, "edited"),
+        voided=True,
+    )
     hospital.row("obs", hospital.diagnosis(encounter, "head voided"))["voided"] = True
 
     assert rows(diagnoses.list_diagnoses(hospital.records()), "diagnosis", "is_confirmed", "is_active") == [
@@ -58,7 +75,9 @@ def test_the_morbidity_sheet_on_age_and_the_last_day(hospital, corrected, expect
     hospital.obs(hospital.contact(at="2019-01-05"), "Coded Diagnosis", answer="Measles")
     infant = hospital.person(birthdate="2018-10-01")
     hospital.obs(hospital.contact(infant, at="2019-01-31 09:00"), "Coded Diagnosis", answer="Measles")
-    sheet = sheets.fill_morbidity_sheets(hospital.records(), JANUARY, diagnoses=["measles"], corrected=corrected)
+    sheet = sheets.fill_morbidity_sheets(
+        hospital.records(), JANUARY, diagnoses=["measles"], corrected=corrected
+    )
     assert rows(sheet, "day_5", "day_31", "total") == [expected]
 
 
@@ -84,7 +103,12 @@ def test_a_diagnosis_counts_once_per_set_and_not_in_its_namesakes_sets(hospital)
 def test_the_register_pools_visits_that_started_together(hospital):
     hospital.concept("MUAC", short_name="M")
     child = hospital.person()
-    for day, colour in (("2019-01-01", "red"), ("2019-02-01", "yellow"), ("2019-02-01", "green"), ("2019-02-01", "yellow")):
+    for day, colour in (
+        ("2019-01-01", "red"),
+        ("2019-02-01", "yellow"),
+        ("2019-02-01", "green"),
+        ("2019-02-01", "yellow"),
+    ):
         hospital.obs(hospital.contact(child, at=day), "MUAC", answer=colour)
     register = child_welfare.fill_register(hospital.records(), questions=["MUAC"], today=date(2000, 6, 14))
     assert rows(register, "encounter_date", "age", "muac") == [("01/02/2019", 9, "yellow,green")]
@@ -126,9 +150,18 @@ def test_imaging_patients_count_once_per_date_and_add_up_over_months(hospital):
 def test_a_cancellation_counts_as_an_ultrasound_case(hospital, corrected, cases):
     hospital.concept("Liver scan", short_name="Liver", member_of=["USG"])
     encounter = hospital.contact()
-    hospital.order(encounter, "Liver scan", "USG Order", "DISCONTINUE", hospital.order(encounter, "Liver scan", "USG Order"))
+    hospital.order(
+        encounter,
+        "Liver scan",
+        "USG Order",
+        "DISCONTINUE",
+        hospital.order(encounter, "Liver scan", "USG Order"),
+    )
     sheet = imaging.count_ultrasound_cases(hospital.records(), JANUARY, corrected=corrected)
-    assert rows(sheet) == [(1, "Liver", cases, 0, cases), (2, "Grand Total Patient Scanned", None, None, cases)]
+    assert rows(sheet) == [
+        (1, "Liver", cases, 0, cases),
+        (2, "Grand Total Patient Scanned", None, None, cases),
+    ]
 
 
 def test_a_study_in_two_regions_counts_twice(hospital):

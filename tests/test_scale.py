@@ -50,9 +50,14 @@ def adapted_plan(frame):
 
 
 def test_the_question_and_the_period_reach_the_scan_and_other_columns_are_not_read(spark, sample_dir):
-    plan = plan_of(observations(Records(spark, sample_dir), ["Weight"], REPORTING_YEAR).select("value_numeric"))
+    plan = plan_of(
+        observations(Records(spark, sample_dir), ["Weight"], REPORTING_YEAR).select("value_numeric")
+    )
     pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan)[1]
-    assert all(test in pushed for test in ("In(concept_id", "GreaterThanOrEqual(obs_datetime", "LessThan(obs_datetime"))
+    assert all(
+        test in pushed
+        for test in ("In(concept_id", "GreaterThanOrEqual(obs_datetime", "LessThan(obs_datetime")
+    )
     assert "value_text" not in plan and "Join" not in plan
 
 
@@ -70,7 +75,9 @@ def test_the_dictionary_is_broadcast_only_while_it_is_small(spark, small_dir, mo
 
 def test_a_hot_patient_is_split_when_details_are_added(spark, sample_dir, facts):
     described = with_patient(facts, Records(spark, sample_dir), "person_id", ["identifier"], ["education"])
-    assert "skew=true" in adapted_plan(described.agg(F.max("id"), F.count("identifier"), F.count("education")))
+    assert "skew=true" in adapted_plan(
+        described.agg(F.max("id"), F.count("identifier"), F.count("education"))
+    )
 
 
 def test_a_hot_key_is_split_in_a_join_with_its_own_summary(facts):
@@ -81,11 +88,15 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_summary(facts):
 
 
 def test_recent_visits_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(recent_visits(Records(spark, sample_dir), 5)))
+    assert re.search(
+        r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(recent_visits(Records(spark, sample_dir), 5))
+    )
 
 
 def test_a_sorted_report_spreads_a_hot_sort_key_over_files(facts):
-    sizes = [size for _, size in rows(publish(facts, order_by=["person_id"]).groupBy(F.input_file_name()).count())]
+    sizes = [
+        size for _, size in rows(publish(facts, order_by=["person_id"]).groupBy(F.input_file_name()).count())
+    ]
     assert max(sizes) < sum(sizes) / 10
 
 

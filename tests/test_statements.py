@@ -1,4 +1,4 @@
-"""Every job that SQL can state gives that statement's rows: on the sample tables, damaged ones and empty ones."""
+"""Every job that SQL can state gives that statement's rows, on sample, damaged and empty tables."""
 
 import pytest
 

@@ -22,8 +22,28 @@ from wardbook.sources.sinks import publish
 
 # Made-up notes with everything that CSV writers tend to damage.
 AWKWARD_NOTES = [
-    *[None, "", "NULL", "null", " padded ", "\t", "a\r\nb", "a\rb", "ends\r", "\n", '"', '""', "\\", '\\"', "\\N"],
-    *['a,"b"\\', "\x00", "﻿mark", "#remark", "😀 རྫོང་ཁ", " ", "long " * 20_000],
+    None,
+    "",
+    "NULL",
+    "null",
+    " padded ",
+    "\t",
+    "a\r\nb",
+    "a\rb",
+    "ends\r",
+    "\n",
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    "\\N",
+    'a,"b"\\',
+    "\x00",
+    "\ufeffmark",
+    "#remark",
+    "😀 རྫོང་ཁ",
+    "\u2028",
+    "long " * 20_000,
 ]
 
 
@@ -33,7 +53,11 @@ def written_rows(folder):
 
 @pytest.mark.parametrize(
     ("job", "keys"),
-    [(visit_counts, ["display_order"]), (length_of_stay, ["admitted_at", "patient_id"]), (admission_worklist, ["ward"])],
+    [
+        (visit_counts, ["display_order"]),
+        (length_of_stay, ["admitted_at", "patient_id"]),
+        (admission_worklist, ["ward"]),
+    ],
 )
 def test_reports_are_written_in_order_with_nulls_first(spark, sample_dir, tmp_path, job, keys):
     returned = job(spark, sample_dir, output=tmp_path)
@@ -43,7 +67,10 @@ def test_reports_are_written_in_order_with_nulls_first(spark, sample_dir, tmp_pa
 
 def test_each_morbidity_sheet_has_its_own_folder(spark, small_dir, tmp_path):
     morbidity_by_day(spark, small_dir, Period("2019-01-01", "2019-02-28"), tmp_path)
-    assert sorted(folder.name for folder in tmp_path.glob("month=*")) == ["month=2019-01-01", "month=2019-02-01"]
+    assert sorted(folder.name for folder in tmp_path.glob("month=*")) == [
+        "month=2019-01-01",
+        "month=2019-02-01",
+    ]
 
 
 def test_a_report_is_not_written_over_other_files(spark, tmp_path):
@@ -62,7 +89,9 @@ def test_working_folders_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     def session(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
     assert scratch_folder(session("local[2]")).startswith("file://")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -117,12 +146,16 @@ def test_saving_a_month_again_replaces_that_month_only(hospital, tmp_path):
     report_export(hospital.spark, hospital.data_dir(), output=tmp_path)
     for note in notes:
         hospital.row("obs", note).update(value_text="new", voided=note == notes[2])
-    described = report_export(hospital.spark, hospital.data_dir(), Period("2019-02-01", "2019-03-31"), tmp_path)
+    described = report_export(
+        hospital.spark, hospital.data_dir(), Period("2019-02-01", "2019-03-31"), tmp_path
+    )
     assert set(rows(described, "month", "row_count")) == {(date(2019, 2, 1), 1)}
 
     schema = hospital.records().obs.select(*NOTE_HEADINGS).schema
     export = MonthlyExport(hospital.spark, f"{tmp_path}/csv", schema, "obs_datetime", "csv", NOTE_HEADINGS)
     assert rows(export.read(), "obs_id", "value_text") == [(1, "old"), (2, "new")]
-    assert next(tmp_path.glob("csv/*/*/*.csv")).read_text().startswith("Observation,Patient,Recorded At,Note\n")
+    assert (
+        next(tmp_path.glob("csv/*/*/*.csv")).read_text().startswith("Observation,Patient,Recorded At,Note\n")
+    )
     with pytest.raises(ValueError, match="whole months"):
         report_export(hospital.spark, hospital.data_dir(), Period("2019-02-01", "2019-02-10"), tmp_path)

@@ -60,7 +60,9 @@ def test_a_stream_resumes_after_stopping_before_a_commit(spark, job, inbox, scra
     assert_matches_statement(job(spark, inbox.folder, tmp_path, files_per_batch=1), job, scrambled_dir)
 
 
-def test_a_batch_that_is_offered_again_after_its_commit_counts_once(spark, job, inbox, scrambled_dir, tmp_path, monkeypatch):
+def test_a_batch_that_is_offered_again_after_its_commit_counts_once(
+    spark, job, inbox, scrambled_dir, tmp_path, monkeypatch
+):
     merge = FiledTable.merge
 
     def merge_and_stop(*arguments):

@@ -1,4 +1,4 @@
-"""Whether a patient has paid enough to be served: billing lines are tagged, ruled on, and grouped by visit."""
+"""Whether a visit is cleared: billing lines are tagged, ruled on, and grouped by visit."""
 
 from __future__ import annotations
 
@@ -43,7 +43,9 @@ def _rule_holds(rule: Rule) -> Column:
 
 def _lines(documents: DataFrame, kind: str, name: str) -> DataFrame:
     lines = documents.selectExpr("*", f"posexplode({kind}_lines) AS (place, line)")
-    return lines.selectExpr("*", f"'{kind}' AS kind", "place + 1 AS line_no", f"{name} AS document", "line.display_name")
+    return lines.selectExpr(
+        "*", f"'{kind}' AS kind", "place + 1 AS line_no", f"{name} AS document", "line.display_name"
+    )
 
 
 def _order_lines(orders: DataFrame, corrected: bool) -> DataFrame:
@@ -54,7 +56,9 @@ def _order_lines(orders: DataFrame, corrected: bool) -> DataFrame:
         .when(invoiced > 0, "PARTIALLY_INVOICED")
     )
     tags = F.array_compact(F.array(F.lit("ORDER"), progress))
-    return _lines(orders, ORDER, "name").withColumns({"tags": tags, "order_uuid": F.col("line.external_order_id")})
+    return _lines(orders, ORDER, "name").withColumns(
+        {"tags": tags, "order_uuid": F.col("line.external_order_id")}
+    )
 
 
 def _invoice_lines(invoices: DataFrame, orders: DataFrame, today: date, corrected: bool) -> DataFrame:
@@ -76,7 +80,7 @@ def _invoice_lines(invoices: DataFrame, orders: DataFrame, today: date, correcte
 def rule_on_lines(
     records: Records, *, rules: TagRules = TagRules(), today: date = TODAY, corrected: bool = False
 ) -> DataFrame:
-    """Every unretired line of the current orders and sales invoices, with its tags and whether it is approved.
+    """Every unretired line of the current orders and sales invoices, tagged and approved or not.
 
     As the billing desk has always seen it, 'OVERDUE' compares only the day of the month, lines not yet
     invoiced are tagged with a space, and rejection has no effect. With `corrected`, overdue means due
@@ -85,7 +89,9 @@ def rule_on_lines(
     orders, invoices = (current_documents(records.billing_document, kind) for kind in (ORDER, INVOICE))
     approved = _rule_holds(rules.approve) & ~_rule_holds(rules.reject if corrected else ())
     return stack(
-        lines.where(~_rule_holds(rules.retire)).withColumn("approved", approved).select(*_LINE, "partner_uuid")
+        lines.where(~_rule_holds(rules.retire))
+        .withColumn("approved", approved)
+        .select(*_LINE, "partner_uuid")
         for lines in (_order_lines(orders, corrected), _invoice_lines(invoices, orders, today, corrected))
     )
 
@@ -96,8 +102,12 @@ def attach_visits(lines: DataFrame, records: Records) -> DataFrame:
         F.max_by("encounter_id", "order_id").alias("encounter_id")
     )
     visits = records.visit.selectExpr("visit_id", "uuid AS visit_uuid", "date_started", "date_stopped")
-    placed = orders.join(records.encounter.select("encounter_id", "visit_id").join(visits, "visit_id"), "encounter_id")
-    return lines.join(placed.drop("encounter_id", "visit_id"), "order_uuid", "left").fillna({"visit_uuid": NO_VISIT})
+    placed = orders.join(
+        records.encounter.select("encounter_id", "visit_id").join(visits, "visit_id"), "encounter_id"
+    )
+    return lines.join(placed.drop("encounter_id", "visit_id"), "order_uuid", "left").fillna(
+        {"visit_uuid": NO_VISIT}
+    )
 
 
 def status_per_visit(lines: DataFrame) -> DataFrame:
@@ -115,7 +125,9 @@ def billing_line_approvals(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 @job
-def billing_status_by_visit(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
+def billing_status_by_visit(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Write whether all billing lines of each patient's visits are approved, and the lines themselves.
 
     The folders `visits` and `lines` share the key (partner_uuid, visit_uuid). Lines are not nested into

@@ -17,7 +17,8 @@ DOCUMENT_SCHEMAS = {
     ORDER: """struct<
         id bigint, name string, date_order timestamp_ntz, partner_uuid string, external_order_id string,
         order_lines array<struct<
-            id bigint, display_name string, qty_invoiced double, qty_to_invoice double, external_order_id string>>>""",
+            id bigint, display_name string, qty_invoiced double, qty_to_invoice double,
+            external_order_id string>>>""",
     INVOICE: """struct<
         id bigint, number string, type string, state string, date date, date_due date, partner_uuid string,
         invoice_lines array<struct<id bigint, display_name string, origin string>>>""",
@@ -68,7 +69,9 @@ def parse_fetches(fetches: DataFrame, kind: str) -> DataFrame:
 def newest_versions(parsed: DataFrame) -> DataFrame:
     """Per `document_id`, the readable `document` that was fetched last, and its `fetched_at`."""
     readable = parsed.where("document IS NOT NULL").groupBy("document_id")
-    return readable.agg(F.max("fetched_at").alias("fetched_at"), F.max_by("document", "fetched_at").alias("document"))
+    return readable.agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by("document", "fetched_at").alias("document")
+    )
 
 
 def is_selected(kind: str, filters: Sequence[Filter] = ()) -> Column:
@@ -83,4 +86,8 @@ def is_selected(kind: str, filters: Sequence[Filter] = ()) -> Column:
 
 def current_documents(fetches: DataFrame, kind: str) -> DataFrame:
     """The newest version of every order or sales invoice, with its fields as columns."""
-    return newest_versions(parse_fetches(fetches, kind)).where(is_selected(kind)).select("document_id", "document.*")
+    return (
+        newest_versions(parse_fetches(fetches, kind))
+        .where(is_selected(kind))
+        .select("document_id", "document.*")
+    )

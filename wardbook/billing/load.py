@@ -44,14 +44,20 @@ class DocumentStore:
             own = StructType.fromDDL("document_id bigint, fetched_at timestamp_ntz, selected boolean")
             schema = StructType([*own, *[document[name] for name in self._fields[kind]]])
             self._tables[kind] = FiledTable(spark, f"{folder}/{kind}", schema, by_id_range("document_id"))
-        self._quarantine = FiledTable(spark, f"{folder}/quarantine", TABLES["billing_document"], by_id_range("document_id"))
+        self._quarantine = FiledTable(
+            spark, f"{folder}/quarantine", TABLES["billing_document"], by_id_range("document_id")
+        )
 
     def load(self, fetches: DataFrame) -> None:
         """Merge one batch. Loading it again, whole or after a stop, changes nothing."""
         parsed = {kind: parse_fetches(fetches, kind) for kind in self._tables}
-        merges = [(table, self._versions(parsed[kind], kind), _keep_newest) for kind, table in self._tables.items()]
+        merges = [
+            (table, self._versions(parsed[kind], kind), _keep_newest) for kind, table in self._tables.items()
+        ]
         unreadable = stack(rows.where("document IS NULL").drop("document") for rows in parsed.values())
-        concurrently(self._spark, FiledTable.merge, [*merges, (self._quarantine, unreadable, _keep_each_once)])
+        concurrently(
+            self._spark, FiledTable.merge, [*merges, (self._quarantine, unreadable, _keep_each_once)]
+        )
 
     def documents(self, kind: str) -> DataFrame:
         """The stored documents of a kind, with their nested lines."""
@@ -63,7 +69,9 @@ class DocumentStore:
 
     def _versions(self, parsed: DataFrame, kind: str) -> DataFrame:
         """The readable fetches in the shape of the stored table."""
-        judged = parsed.where("document IS NOT NULL").withColumn("selected", is_selected(kind, self._filters.get(kind, ())))
+        judged = parsed.where("document IS NOT NULL").withColumn(
+            "selected", is_selected(kind, self._filters.get(kind, ()))
+        )
         kept = [f"if(selected, document.{name}, NULL) AS {name}" for name in self._fields[kind]]
         return judged.selectExpr("document_id", "fetched_at", "selected", *kept)
 
@@ -85,12 +93,20 @@ def summarize_store(store: DocumentStore) -> DataFrame:
     summaries = []
     for kind, (document, document_date, state, date_due, lines) in shown.items():
         stored = store.documents(kind)
-        omitted = [field for field in StructType.fromDDL(DOCUMENT_SCHEMAS[kind]) if field.name not in stored.columns]
+        omitted = [
+            field for field in StructType.fromDDL(DOCUMENT_SCHEMAS[kind]) if field.name not in stored.columns
+        ]
         whole = stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in omitted})
         summaries.append(
             whole.selectExpr(
-                *[f"'{kind}' AS kind", "document_id", "fetched_at", f"{document} AS document", "partner_uuid"],
-                *[f"{document_date} AS document_date", f"{state} AS state", f"{date_due} AS date_due"],
+                f"'{kind}' AS kind",
+                "document_id",
+                "fetched_at",
+                f"{document} AS document",
+                "partner_uuid",
+                f"{document_date} AS document_date",
+                f"{state} AS state",
+                f"{date_due} AS date_due",
                 f"coalesce(array_size({lines}), 0) AS line_count",
             )
         )
@@ -98,7 +114,9 @@ def summarize_store(store: DocumentStore) -> DataFrame:
 
 
 @job
-def billing_document_load(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
+def billing_document_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Merge a batch of fetched orders and invoices into typed tables, and list what those now hold."""
     store = DocumentStore(spark, output_folder(spark, output), **options)
     store.load(Records(spark, data_dir).billing_document)

@@ -21,7 +21,9 @@ def build_board(records: Records, *, now: datetime | date = TODAY, zone: str = "
     if isinstance(now, datetime) and now.tzinfo:
         now = now.astimezone(timezone.utc).replace(tzinfo=None)
     upcoming = F.col("start_utc") >= local_moment(now)
-    start, end = (F.convert_timezone(F.lit("UTC"), F.lit(zone), moment) for moment in ("start_utc", "end_utc"))
+    start, end = (
+        F.convert_timezone(F.lit("UTC"), F.lit(zone), moment) for moment in ("start_utc", "end_utc")
+    )
     shown = {
         "local_date": day_of(start),
         "local_start": start,

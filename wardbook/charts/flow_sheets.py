@@ -66,7 +66,9 @@ def build_flow_sheet(
 
     if drugs or drug_set:
         listed = is_listed(drugs, drug_set)
-        prescribed = dictionary.describe(prescriptions(records), "concept_id", where=listed, how="inner", drug="full_name")
+        prescribed = dictionary.describe(
+            prescriptions(records), "concept_id", where=listed, how="inner", drug="full_name"
+        )
         entries.append(prescribed.select("encounter_id", "drug"))
         cells.append(F.sort_array(F.collect_set("drug")).alias("drugs"))
         is_filled.append(F.size("drugs") > 0)
@@ -110,7 +112,12 @@ def build_specimen_sheet(
         .selectExpr("obs_id AS obs_group_id", "person_id", "collected_on")
     )
     members = with_shown_value(observations(records, shown.values()), records).drop("person_id")
-    rows = stack([join_summary(members, specimens, "obs_group_id", "inner"), specimens.withColumn("specimens", F.lit(1))])
+    rows = stack(
+        [
+            join_summary(members, specimens, "obs_group_id", "inner"),
+            specimens.withColumn("specimens", F.lit(1)),
+        ]
+    )
     return widen(rows, records, ["person_id", "collected_on"], shown, summed=["specimens"])
 
 

@@ -1,4 +1,4 @@
-"""Children's weights against a weight-for-age table, and such a table learned from the hospital's children."""
+"""Weights against a weight-for-age table, and such a table learned from the hospital's children."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ PLAUSIBLE_WEIGHTS = (1, 35)
 
 def _age_steps(table: DataFrame) -> DataFrame:
     """Each row of a growth table with the `next_age`, once per whole `month` in which it can apply."""
-    stepped = table.distinct().withColumn("next_age", F.lead("age").over(Window.partitionBy("gender").orderBy("age")))
+    stepped = table.distinct().withColumn(
+        "next_age", F.lead("age").over(Window.partitionBy("gender").orderBy("age"))
+    )
     months = F.sequence(F.floor("age"), F.floor(F.coalesce("next_age", "age")))
     return stepped.withColumn("month", F.explode(months)).withColumnRenamed("gender", "sex")
 
@@ -47,15 +49,24 @@ def place_weights(
     else:
         steps = _age_steps(table)
     applies = F.expr(
-        "gender = sex AND floor(age_months) = month AND (age_months = age OR (age_months > age AND age_months < next_age))"
+        "gender = sex AND floor(age_months) = month"
+        " AND (age_months = age OR (age_months > age AND age_months < next_age))"
     )
     band = " + ".join(f"int({percentile} <= weight)" for percentile in PERCENTILES)
     return aged.join(steps, applies, "left").selectExpr(
-        "obs_id", "person_id", "weight", "age_months", "age AS reference_age", "p50 AS median", f"{band} AS band"
+        "obs_id",
+        "person_id",
+        "weight",
+        "age_months",
+        "age AS reference_age",
+        "p50 AS median",
+        f"{band} AS band",
     )
 
 
-def learn_growth_curves(records: Records, *, questions: Sequence[str] = ("Weight", "Weight in Kgs")) -> DataFrame:
+def learn_growth_curves(
+    records: Records, *, questions: Sequence[str] = ("Weight", "Weight in Kgs")
+) -> DataFrame:
     """Per sex and month of age up to five years, the number of readings and five rising percentiles."""
     weights = observations(records, questions).where(F.col("value_numeric").between(*PLAUSIBLE_WEIGHTS))
     children = records.person.where("gender IN ('F', 'M')").select("person_id", "gender", "birthdate")
@@ -63,12 +74,19 @@ def learn_growth_curves(records: Records, *, questions: Sequence[str] = ("Weight
         "age_month", F.floor(age_in_months("birthdate", "obs_datetime")).cast("int")
     )
     return fit_rising_quantiles(
-        training, "gender", step="age_month", last_step=OLDEST_MONTH, value="value_numeric", quantiles=PERCENTILES
+        training,
+        "gender",
+        step="age_month",
+        last_step=OLDEST_MONTH,
+        value="value_numeric",
+        quantiles=PERCENTILES,
     )
 
 
 @job
-def growth_percentiles(spark: SparkSession, data_dir: str, table_file: str | None = None, **options) -> DataFrame:
+def growth_percentiles(
+    spark: SparkSession, data_dir: str, table_file: str | None = None, **options
+) -> DataFrame:
     """Place each recent weight among the percentiles for its sex and age, from the table or a CSV file."""
     table = read_growth_file(spark, table_file) if table_file else None
     return place_weights(Records(spark, data_dir), table, **options)

@@ -7,7 +7,8 @@ WITH dose AS (
     FROM live_obs d JOIN live_obs c ON c.obs_group_id = d.obs_id WHERE d.asked = 'vaccination' GROUP BY ALL
 )
 SELECT DISTINCT ON (person_id, vaccine) person_id, vaccine, dose_id, sequence_no,
-       CASE WHEN sequence_no < 10 THEN sequence_no::VARCHAR WHEN sequence_no > 10 THEN 'Booster ' || (sequence_no - 10) END
+       CASE WHEN sequence_no < 10 THEN sequence_no::VARCHAR
+           WHEN sequence_no > 10 THEN 'Booster ' || (sequence_no - 10) END
            AS dose_label,
        given_on
 FROM dose WHERE vaccine IS NOT NULL

@@ -38,7 +38,9 @@ def build_profiles(
     today: date = TODAY,
 ) -> DataFrame:
     """One row per live person. The latest enrollment's number, if it has one, is the preferred identifier."""
-    latest_enrollment = latest_per_key(enrollments(records), ["patient_id"], ["date_enrolled", "patient_program_id"])
+    latest_enrollment = latest_per_key(
+        enrollments(records), ["patient_id"], ["date_enrolled", "patient_program_id"]
+    )
     enrolled = latest_enrollment.select(
         F.col("patient_id").alias("person_id"),
         attribute(identifier_attribute).alias("program_number"),
@@ -51,11 +53,16 @@ def build_profiles(
         .select(
             "person_id",
             preferred.alias("preferred_identifier"),
-            *[_identifier_of_type(name).alias(column) for column, name in by_column(identifier_types).items()],
+            *[
+                _identifier_of_type(name).alias(column)
+                for column, name in by_column(identifier_types).items()
+            ],
             "patient_name",
             "gender",
             age_in_years("birthdate", F.lit(today)).alias("age"),
-            *[*address, *by_column(person_attributes), *by_column(program_attributes)],
+            *address,
+            *by_column(person_attributes),
+            *by_column(program_attributes),
         )
     )
 

@@ -28,7 +28,7 @@ from wardbook.sources.sinks import publish
 class Section:
     """A section shows entries of one `source` from the patient's latest `visits`, or from all for None.
 
-    The source is 'visits', 'lab_results', 'programs' or 'conditions', or else needs `names`: the questions
+    `source` is 'visits', 'lab_results', 'programs' or 'conditions', or else needs `names`: the questions
     whose 'answers' are shown, the questions that head 'panels', the types of 'orders', or the names of
     'forms'. Programs and conditions do not belong to a visit.
     """
@@ -53,8 +53,10 @@ STANDARD_SECTIONS = (
 _TITLED_BY = {"answers": "value_coded", "panels": "concept_id"}
 
 
-def _entries(rows: DataFrame, owner: str, section: Column, entry_id: str, moment: str, title: str) -> DataFrame:
-    """Entries in their common shape. `owner` is the id of the encounter, visit or patient that they hang on."""
+def _entries(
+    rows: DataFrame, owner: str, section: Column, entry_id: str, moment: str, title: str
+) -> DataFrame:
+    """Entries in their common shape. `owner` is the id of their encounter, visit or patient."""
     entry = rows.select(owner, section, F.expr(entry_id).cast("bigint"), day_of(moment), title)
     return entry.toDF(owner, "section", "entry_id", "entry_date", "title")
 
@@ -65,7 +67,9 @@ def _observation_entries(records: Records, sections: Sequence[Section]) -> DataF
     shown_in = each_that_applies(
         (
             records.dictionary.asks(*section.names),
-            F.struct(F.lit(section.name).alias("section"), F.col(_TITLED_BY[section.source]).alias("title_id")),
+            F.struct(
+                F.lit(section.name).alias("section"), F.col(_TITLED_BY[section.source]).alias("title_id")
+            ),
         )
         for section in sections
     )
@@ -83,7 +87,9 @@ def _section_entries(records: Records, section: Section) -> DataFrame:
             results = records.dictionary.describe(current_results(records), "concept_id", test="full_name")
             return _entries(results, "visit_id", name, "result_id", "accession_time", "test")
         case "orders":
-            orders = records.dictionary.describe(standing_orders(records, section.names), "concept_id", item="full_name")
+            orders = records.dictionary.describe(
+                standing_orders(records, section.names), "concept_id", item="full_name"
+            )
             return _entries(orders, "encounter_id", name, "order_id", "date_created", "item")
         case "forms":
             filled = among(observations(records).where("form_name IS NOT NULL"), "form_name", section.names)
@@ -92,9 +98,13 @@ def _section_entries(records: Records, section: Section) -> DataFrame:
             )
             return _entries(forms, "encounter_id", name, "first_id", "filled_at", "form_name")
         case "programs":
-            return _entries(enrollments(records), "patient_id", name, "patient_program_id", "date_enrolled", "program")
+            return _entries(
+                enrollments(records), "patient_id", name, "patient_program_id", "date_enrolled", "program"
+            )
         case "conditions":
-            listed = records.person.selectExpr("person_id AS patient_id", "posexplode(conditions) AS (place, entry)")
+            listed = records.person.selectExpr(
+                "person_id AS patient_id", "posexplode(conditions) AS (place, entry)"
+            )
             return _entries(listed, "patient_id", name, "place + 1", "entry.onset_date", "entry.name")
     raise ValueError(f"section {section.name!r} has the unknown source {section.source!r}")
 
@@ -114,7 +124,8 @@ def build_timeline(records: Records, *, sections: Sequence[Section] = STANDARD_S
     if observed := [section for section in sections if section.source in _TITLED_BY]:
         parts.append(_observation_entries(records, observed))
     of_encounters, of_visits, of_patients = (
-        [part for part in parts if owner in part.columns] for owner in ("encounter_id", "visit_id", "patient_id")
+        [part for part in parts if owner in part.columns]
+        for owner in ("encounter_id", "visit_id", "patient_id")
     )
     if of_encounters:
         encounters = live(records.encounter).select("encounter_id", "visit_id")

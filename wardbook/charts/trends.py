@@ -12,7 +12,15 @@ from wardbook.clinical.visits import in_visits, live_visits, recent_visits
 from wardbook.jobs import job
 from wardbook.sources.records import Records
 
-TREND_QUESTIONS = ("Systolic", "Diastolic", "Weight", "BMI", "Blood Sugar Fasting", "Blood Sugar P.P", "Pulse")
+TREND_QUESTIONS = (
+    "Systolic",
+    "Diastolic",
+    "Weight",
+    "BMI",
+    "Blood Sugar Fasting",
+    "Blood Sugar P.P",
+    "Pulse",
+)
 
 
 def _readings(records: Records, questions: Sequence[str], visits: DataFrame) -> DataFrame:
@@ -26,12 +34,22 @@ def _readings(records: Records, questions: Sequence[str], visits: DataFrame) ->
     )
 
 
-def build_series(records: Records, *, questions: Sequence[str] = TREND_QUESTIONS, visits: int = 10) -> DataFrame:
+def build_series(
+    records: Records, *, questions: Sequence[str] = TREND_QUESTIONS, visits: int = 10
+) -> DataFrame:
     """Per patient and question, the times and numbers of the latest visits as two lists in order of time."""
     points = F.sort_array(F.collect_list("reading")).alias("series")
-    series = _readings(records, questions, recent_visits(records, visits)).groupBy("patient_id", "question").agg(points)
+    series = (
+        _readings(records, questions, recent_visits(records, visits))
+        .groupBy("patient_id", "question")
+        .agg(points)
+    )
     return series.selectExpr(
-        "patient_id", "question", "size(series) AS points", "series.obs_datetime AS times", "series.value_numeric AS readings"
+        "patient_id",
+        "question",
+        "size(series) AS points",
+        "series.obs_datetime AS times",
+        "series.value_numeric AS readings",
     )
 
 
@@ -40,11 +58,20 @@ def first_and_last_values(records: Records, *, questions: Sequence[str] = ("Heig
     return (
         _readings(records, questions, live_visits(records))
         .groupBy("visit_id", "question", "patient_id")
-        .agg(F.min("reading").alias("initial"), F.max("reading").alias("latest"), F.count("*").alias("readings"))
+        .agg(
+            F.min("reading").alias("initial"),
+            F.max("reading").alias("latest"),
+            F.count("*").alias("readings"),
+        )
         .selectExpr(
-            *["visit_id", "question", "patient_id"],
-            *["initial.value_numeric AS initial_value", "initial.obs_datetime AS initial_at"],
-            *["latest.value_numeric AS latest_value", "latest.obs_datetime AS latest_at", "readings"],
+            "visit_id",
+            "question",
+            "patient_id",
+            "initial.value_numeric AS initial_value",
+            "initial.obs_datetime AS initial_at",
+            "latest.value_numeric AS latest_value",
+            "latest.obs_datetime AS latest_at",
+            "readings",
         )
     )
 

@@ -13,7 +13,8 @@ SELECT dose_id, person_id, vaccine,
        row_number() OVER (PARTITION BY person_id, vaccine ORDER BY sequence_no DESC NULLS LAST, dose_id DESC)::INTEGER
            AS display_rank,
        sequence_no,
-       CASE WHEN sequence_no < 10 THEN sequence_no::VARCHAR WHEN sequence_no > 10 THEN 'Booster ' || (sequence_no - 10) END
+       CASE WHEN sequence_no < 10 THEN sequence_no::VARCHAR
+           WHEN sequence_no > 10 THEN 'Booster ' || (sequence_no - 10) END
            AS dose_label,
        given_on, manufacturer, lot_number, expires_on
 FROM dose WHERE vaccine IS NOT NULL

@@ -32,13 +32,19 @@ def doses(records: Records) -> DataFrame:
     records.dictionary.look_up([DOSE, *questions])
     sequence = F.floor("sequence_no")
     booster = F.concat(F.lit("Booster "), (sequence - BOOSTERS_AFTER).cast("string"))
-    label = F.when(sequence < BOOSTERS_AFTER, sequence.cast("string")).when(sequence > BOOSTERS_AFTER, booster)
+    primary = F.when(sequence < BOOSTERS_AFTER, sequence.cast("string"))
+    label = F.when(sequence > BOOSTERS_AFTER, booster).otherwise(primary)
     return (
         read_groups(records, DOSE, questions, latest_values(records, DOSE_FIELDS))
         .where("vaccine IS NOT NULL")
         .withColumnRenamed("obs_id", "dose_id")
         .withColumns(
-            {"sequence_no": sequence, "dose_label": label, "given_on": day_of("given_on"), "expires_on": day_of("expires_on")}
+            {
+                "sequence_no": sequence,
+                "dose_label": label,
+                "given_on": day_of("given_on"),
+                "expires_on": day_of("expires_on"),
+            }
         )
     )
 
@@ -51,10 +57,20 @@ def highest_doses(records: Records) -> DataFrame:
 
 def ranked_doses(records: Records) -> DataFrame:
     """Every dose, with its `display_rank` from the patient's highest dose of that vaccine."""
-    ranked = number_from_highest(doses(records), ["person_id", "vaccine"], "sequence_no", "dose_id", "display_rank")
+    ranked = number_from_highest(
+        doses(records), ["person_id", "vaccine"], "sequence_no", "dose_id", "display_rank"
+    )
     return ranked.select(
-        *["dose_id", "person_id", "vaccine", "display_rank", "sequence_no", "dose_label"],
-        *["given_on", "manufacturer", "lot_number", "expires_on"],
+        "dose_id",
+        "person_id",
+        "vaccine",
+        "display_rank",
+        "sequence_no",
+        "dose_label",
+        "given_on",
+        "manufacturer",
+        "lot_number",
+        "expires_on",
     )
 
 

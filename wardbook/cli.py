@@ -38,6 +38,10 @@ def parse_option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _folders(text: str) -> str | list[str]:
+    return text.split(",") if "," in text else text
+
+
 def _period(arguments: argparse.Namespace) -> Period | None:
     return Period(*arguments.period) if arguments.period else None
 
@@ -93,9 +97,18 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     session.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", "--input", required=True, metavar="FOLDER", help="the folder of input tables")
+    data.add_argument(
+        "--data",
+        "--input",
+        type=_folders,
+        required=True,
+        metavar="FOLDER",
+        help="the input tables; reports also take several folders, separated by commas",
+    )
     period = argparse.ArgumentParser(add_help=False)
-    period.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"), help="both included")
+    period.add_argument(
+        "--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"), help="both included"
+    )
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, metavar="FOLDER", help="where to write")
 
@@ -106,20 +119,30 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[data, period, session], help="run one job")
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
     run.add_argument("--output", metavar="FOLDER", help="where to write; without it the result is only shown")
-    run.add_argument("--set", type=parse_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
+    run.add_argument(
+        "--set", type=parse_option, action="append", default=[], metavar="NAME=VALUE", help="a job option"
+    )
     run.set_defaults(handler=_run)
 
     extract = commands.add_parser("extract", parents=[output, session], help="copy tables out of databases")
-    extract.add_argument("--sources", required=True, metavar="FILE", help="a JSON list of databases and their tables")
+    extract.add_argument(
+        "--sources", required=True, metavar="FILE", help="a JSON list of databases and their tables"
+    )
     extract.add_argument("--connections", type=int, default=32, help="the most connections per table")
     extract.set_defaults(handler=_extract)
 
-    load = commands.add_parser("load", parents=[data, output, period, session], help="check extracts and file them")
+    load = commands.add_parser(
+        "load", parents=[data, output, period, session], help="check extracts and file them"
+    )
     load.set_defaults(handler=_load)
 
-    queue = commands.add_parser("queue", parents=[data, output, session], help="write the requested catalog reports")
+    queue = commands.add_parser(
+        "queue", parents=[data, output, session], help="write the requested catalog reports"
+    )
     queue.add_argument("--catalog", required=True, metavar="FILE", help="the report definitions, as JSON")
-    queue.add_argument("--requests", required=True, metavar="FILE", help="the reports and periods wanted, as JSON")
+    queue.add_argument(
+        "--requests", required=True, metavar="FILE", help="the reports and periods wanted, as JSON"
+    )
     queue.set_defaults(handler=_queue)
     return parser
 
@@ -133,5 +156,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return arguments.handler(build_session(arguments.master), arguments)
-    except (ValueError, FileExistsError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(2, f"wardbook: {refusal}\n")

@@ -72,6 +72,8 @@ def admissions_open_on(records: Records, day: date) -> DataFrame:
     Only each patient's last discharge matters, so admissions are never paired with all discharges.
     """
     log = live(admission_log(records)).where(F.col("encounter_datetime") < F.lit(day))
-    last_out = log.where(is_live(DISCHARGE)).groupBy("patient_id").agg(F.max("encounter_datetime").alias("last_out"))
+    last_out = (
+        log.where(is_live(DISCHARGE)).groupBy("patient_id").agg(F.max("encounter_datetime").alias("last_out"))
+    )
     admissions = join_summary(log.where(is_live(ADMISSION)), last_out, "patient_id")
     return admissions.where("last_out IS NULL OR last_out <= encounter_datetime")

@@ -86,7 +86,9 @@ def encounter_details(
     """The encounters that fit the setting: `encounter_id`, `columns`, and the provider and visit details."""
     if setting.location_tags:
         tagged = records.care_location.where(F.arrays_overlap("tags", F.lit(list(setting.location_tags))))
-        encounters = encounters.join(records.broadcast_if_small(tagged, "care_location"), "location_id", "left_semi")
+        encounters = encounters.join(
+            records.broadcast_if_small(tagged, "care_location"), "location_id", "left_semi"
+        )
     if setting.visit_types:
         encounters = live(encounters)
     own = ["encounter_id", *columns, *details.provider_columns]
@@ -94,7 +96,9 @@ def encounter_details(
         return encounters.select(*own)
 
     visits = live_visits(records, setting.visit_types) if setting.visit_types else records.visit
-    described = visits.select(*dict.fromkeys(["visit_id", *details.visit]), *attribute_columns(details.visit_attributes))
+    described = visits.select(
+        *dict.fromkeys(["visit_id", *details.visit]), *attribute_columns(details.visit_attributes)
+    )
     joined = encounters.select(*dict.fromkeys([*own, "visit_id"])).join(
         described, "visit_id", "inner" if setting.visit_types else "left"
     )

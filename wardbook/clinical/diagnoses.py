@@ -34,7 +34,9 @@ def diagnoses(records: Records, period: Period | None = None) -> DataFrame:
     """Live observations whose answer is of class Diagnosis, with that answer's name as `diagnosis`."""
     is_diagnosis = F.col("class_name") == "Diagnosis"
     rows = observations(records, period=period)
-    return records.dictionary.describe(rows, "value_coded", where=is_diagnosis, how="inner", diagnosis="full_name")
+    return records.dictionary.describe(
+        rows, "value_coded", where=is_diagnosis, how="inner", diagnosis="full_name"
+    )
 
 
 def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFrame:
@@ -55,10 +57,13 @@ def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFra
     roles = each_that_applies([(heads, F.lit(True)), (remarks, F.lit(False))])
     rows = records.obs.where(heads | remarks).withColumn("as_head", roles)
     member = ~F.col("as_head")
-    live_member, ruled_out, revised = member & is_live, dictionary.answers(RULED_OUT), dictionary.asks(REVISED)
+    live_member = member & is_live
+    ruled_out, revised = dictionary.answers(RULED_OUT), dictionary.asks(REVISED)
     confirmations = F.count_if(live_member & dictionary.answers(CONFIRMED))
     objections = F.count_if(live_member & (ruled_out | (revised & dictionary.answers(TRUE))))
-    withdrawals = F.count_if((member & ~is_live & revised) | (live_member & dictionary.asks(STATUS) & ruled_out))
+    withdrawals = F.count_if(
+        (member & ~is_live & revised) | (live_member & dictionary.asks(STATUS) & ruled_out)
+    )
 
     verdicts = [
         (F.bool_or("as_head") & (confirmations > 0) & (objections == 0)).alias("is_confirmed"),

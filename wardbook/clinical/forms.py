@@ -14,7 +14,9 @@ from wardbook.sources.records import Records
 FORM_LEVELS = 3
 
 
-def read_groups(records: Records, head: str, questions: Sequence[str], columns: Sequence[Column]) -> DataFrame:
+def read_groups(
+    records: Records, head: str, questions: Sequence[str], columns: Sequence[Column]
+) -> DataFrame:
     """One row per live `head` observation, with `columns` aggregated over its live direct children.
 
     The children are those of `questions`, with their `answer`. The row has the head's `obs_id`, `person_id`
@@ -38,5 +40,6 @@ def under_ancestors(rows: DataFrame, records: Records, levels: int = FORM_LEVELS
     climbed = rows.where("obs_group_id IS NOT NULL").withColumnRenamed("obs_group_id", ancestors[0])
     for lower, upper in zip(ancestors, ancestors[1:]):
         # A row that has reached the top stays there, which avoids a crowd of null keys in the next join.
-        climbed = climbed.join(links.toDF(lower, upper), lower, "left").withColumn(upper, F.coalesce(upper, lower))
+        with_parent = climbed.join(links.toDF(lower, upper), lower, "left")
+        climbed = with_parent.withColumn(upper, F.coalesce(upper, lower))
     return climbed.withColumn("form_id", F.explode(F.array_distinct(F.array(*ancestors)))).drop(*ancestors)

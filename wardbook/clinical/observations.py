@@ -18,7 +18,9 @@ from wardbook.period import Period
 from wardbook.sources.records import Records
 
 
-def observations(records: Records, questions: Iterable[str] | None = None, period: Period | None = None) -> DataFrame:
+def observations(
+    records: Records, questions: Iterable[str] | None = None, period: Period | None = None
+) -> DataFrame:
     """Live observations of these questions dated in the period. None stands for any."""
     rows = live(records.dated("obs", period))
     return rows if questions is None else rows.where(records.dictionary.asks(*questions))
@@ -31,7 +33,9 @@ def with_answer(rows: DataFrame, records: Records) -> DataFrame:
 
 def with_shown_value(rows: DataFrame, records: Records) -> DataFrame:
     """Add `answer` and `value`: the answer, else the number, else the text, else the date and time."""
-    shown = F.coalesce("answer", two_decimals("value_numeric"), "value_text", timestamp_text("value_datetime"))
+    shown = F.coalesce(
+        "answer", two_decimals("value_numeric"), "value_text", timestamp_text("value_datetime")
+    )
     return with_answer(rows, records).withColumn("value", shown)
 
 
@@ -107,8 +111,11 @@ def widen(
     The sums and the greatest values of further columns can be taken along.
     """
     cells = by_column(questions)
-    measures = [F.sum(column).alias(column) for column in summed] + [F.max(column).alias(column) for column in greatest]
+    measures = [F.sum(column).alias(column) for column in summed]
+    measures += [F.max(column).alias(column) for column in greatest]
     is_wanted = records.dictionary.asks(*cells.values())
-    wanted = rows.withColumns({"slot": F.when(is_wanted, F.col("concept_id")), "value": F.when(is_wanted, F.col("value"))})
+    wanted = rows.withColumns(
+        {"slot": F.when(is_wanted, F.col("concept_id")), "value": F.when(is_wanted, F.col("value"))}
+    )
     slots = {column: records.dictionary.look_up([question]) for column, question in cells.items()}
     return list_values(wanted, keys, "obs_id", slots, measures)

@@ -22,13 +22,19 @@ IS_CANCELLATION = "order_action = 'DISCONTINUE'"
 
 
 def standing_orders(
-    records: Records, order_types: Collection[str], created_in: Period | None = None, *, cancellations_too: bool = False
+    records: Records,
+    order_types: Collection[str],
+    created_in: Period | None = None,
+    *,
+    cancellations_too: bool = False,
 ) -> DataFrame:
-    """Live orders that no cancellation names. A cancellation counts even if it is voided or of another date."""
+    """Live orders that no cancellation names, not even a voided one or one of another date."""
     orders = among(live(records.dated("clinical_orders", created_in)), "order_type", order_types)
     if not cancellations_too:
         orders = orders.where(f"NOT {IS_CANCELLATION}")
-    cancelled = records.clinical_orders.where(IS_CANCELLATION).selectExpr("previous_order_id AS order_id").distinct()
+    cancelled = (
+        records.clinical_orders.where(IS_CANCELLATION).selectExpr("previous_order_id AS order_id").distinct()
+    )
     return join_summary(orders, cancelled, "order_id", "left_anti")
 
 

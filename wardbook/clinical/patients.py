@@ -25,7 +25,8 @@ def patients(records: Records, attributes: Labels = ()) -> DataFrame:
     These come from the person's main entries, which are there too as `main_name` and `main_identifier`.
     """
     main = {"main_name": "names", "main_identifier": "identifiers", "main_address": "addresses"}
-    rows = records.person.withColumns({column: main_entry(entries) for column, entries in main.items()}).selectExpr(
+    chosen = records.person.withColumns({column: main_entry(entries) for column, entries in main.items()})
+    rows = chosen.selectExpr(
         "*",
         "main_identifier.identifier",
         "main_name.given_name || ' ' || coalesce(main_name.family_name, '') AS patient_name",
@@ -39,8 +40,9 @@ def patients(records: Records, attributes: Labels = ()) -> DataFrame:
 def _with_attribute(persons: DataFrame, records: Records, column: str, name: str) -> DataFrame:
     """A coded attribute holds a concept's id as text. It shows that concept's name, or null if it is junk."""
     # The pattern comes first because a cast that fails costs an exception, even in `try_cast`.
-    code = r"if(entry.format = 'Concept' AND entry.value RLIKE r'\A(0|-?[1-9][0-9]*)\z', try_cast(entry.value AS bigint), NULL)"
-    coded = persons.withColumn("entry", attribute_entry(name)).withColumn("code", F.expr(code))
+    is_code = r"entry.format = 'Concept' AND entry.value RLIKE r'\A(0|-?[1-9][0-9]*)\z'"
+    code = F.expr(f"if({is_code}, try_cast(entry.value AS bigint), NULL)")
+    coded = persons.withColumn("entry", attribute_entry(name)).withColumn("code", code)
     named = records.dictionary.describe(coded, "code", code_name="full_name")
     shown = F.expr("if(entry.format = 'Concept', code_name, entry.value)")
     return named.withColumn(column, shown).drop("entry", "code", "code_name")
@@ -63,7 +65,9 @@ def with_patient(
     if not added:
         return rows
     stored = dict.fromkeys("birthdate" if column == "age" else column for column in added)
-    persons = records.person if stored.keys() <= set(records.person.columns) else patients(records, attributes)
+    persons = (
+        records.person if stored.keys() <= set(records.person.columns) else patients(records, attributes)
+    )
     joined = rows.join(persons.select(F.col("person_id").alias(key), *stored), key, "left")
     if "age" in fields:
         joined = joined.withColumn("age", age_in_years("birthdate", age_on))

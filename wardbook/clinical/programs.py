@@ -6,6 +6,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.defaults import TODAY
 from wardbook.operators.filters import among, live
@@ -33,19 +34,24 @@ def enrolled_patients(records: Records, programs: Collection[str]) -> DataFrame:
 def with_live_states(rows: DataFrame) -> DataFrame:
     """Add `live_states`: the live state entries, each with `entry_no`, its place in the whole list from 1."""
     numbered = "struct(place + 1 AS entry_no, entry.state, entry.start_date, entry.end_date)"
-    return rows.selectExpr(
-        "*", f"array_compact(transform(states, (entry, place) -> if(entry.voided, NULL, {numbered}))) AS live_states"
-    )
+    live_or_null = f"transform(states, (entry, place) -> if(entry.voided, NULL, {numbered}))"
+    return rows.withColumn("live_states", F.array_compact(F.expr(live_or_null)))
 
 
-def while_enrolled(rows: DataFrame, records: Records, programs: Collection[str] = (), today: date = TODAY) -> DataFrame:
+def while_enrolled(
+    rows: DataFrame, records: Records, programs: Collection[str] = (), today: date = TODAY
+) -> DataFrame:
     """Each observation once per `program` that its patient was enrolled in at that instant.
 
     `patient_program_id` is the least of the enrollments that cover it. `today` does not change the result:
     it says which years hold most observations and are worth matching month by month.
     """
     intervals = enrollments(records, programs).selectExpr(
-        "patient_id AS person_id", "program", "patient_program_id", "date_enrolled AS begins", "date_completed AS ends"
+        "patient_id AS person_id",
+        "program",
+        "patient_program_id",
+        "date_enrolled AS begins",
+        "date_completed AS ends",
     )
     return within_intervals(
         rows,

@@ -19,22 +19,28 @@ WARD_AND_CLINIC = (INPATIENT, OUTPATIENT)
 CLINIC_AND_PHARMACY = (OUTPATIENT, "PHARMACY VISIT")
 
 
-def live_visits(records: Records, visit_types: Collection[str] = (), started_in: Period | None = None) -> DataFrame:
+def live_visits(
+    records: Records, visit_types: Collection[str] = (), started_in: Period | None = None
+) -> DataFrame:
     """Live visits of the given types, or of any type if none is given."""
     return among(live(records.dated("visit", started_in)), "visit_type", visit_types)
 
 
 def recent_visits(records: Records, count: int) -> DataFrame:
     """Each patient's `count` latest live visits, with `rank` 1 for the latest."""
-    return top_per_key(live_visits(records), ["patient_id"], [F.desc("date_started"), F.desc("visit_id")], count)
+    return top_per_key(
+        live_visits(records), ["patient_id"], [F.desc("date_started"), F.desc("visit_id")], count
+    )
 
 
 def encounters_of(records: Records, visits: DataFrame, *columns: str, voided_too: bool = False) -> DataFrame:
-    """The live encounters of these visits: `encounter_id`, the named encounter columns and all of `visits`."""
+    """These visits' live encounters: `encounter_id`, the named columns, and all columns of `visits`."""
     encounters = records.encounter if voided_too else live(records.encounter)
     return encounters.select("encounter_id", "visit_id", *columns).join(visits, "visit_id")
 
 
-def in_visits(facts: DataFrame, records: Records, visits: DataFrame, *, voided_too: bool = False) -> DataFrame:
+def in_visits(
+    facts: DataFrame, records: Records, visits: DataFrame, *, voided_too: bool = False
+) -> DataFrame:
     """The observations or orders in live encounters of these visits, with the columns of `visits`."""
     return facts.join(encounters_of(records, visits, voided_too=voided_too), "encounter_id")

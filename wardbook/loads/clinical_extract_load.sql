@@ -5,7 +5,8 @@ WITH fact AS (
     UNION ALL SELECT 'encounter', patient_id, encounter_datetime, voided, NULL FROM encounter
     UNION ALL SELECT 'obs', person_id, obs_datetime, voided, NULL FROM obs
     UNION ALL SELECT 'clinical_orders', patient_id, date_created, voided,
-           CASE WHEN order_action = 'DISCONTINUE' AND previous_order_id IS NULL THEN 'no_target' END FROM clinical_orders
+           CASE WHEN order_action = 'DISCONTINUE' AND previous_order_id IS NULL THEN 'no_target' END
+               FROM clinical_orders
 )
 SELECT f.source, date_trunc('month', f.dated)::DATE AS month,
        CASE WHEN p.person_id IS NULL THEN 'unknown_patient' WHEN f.dated::DATE < p.birthdate THEN 'before_birth'

@@ -17,7 +17,12 @@ from wardbook.sources.scratch import materialize, output_folder
 
 LOADED = "loaded"
 
-_PATIENT = {"visit": "patient_id", "encounter": "patient_id", "obs": "person_id", "clinical_orders": "patient_id"}
+_PATIENT = {
+    "visit": "patient_id",
+    "encounter": "patient_id",
+    "obs": "person_id",
+    "clinical_orders": "patient_id",
+}
 
 # Faults that a row of one table can have on its own, besides being at odds with its patient.
 _OWN_FAULTS = {
@@ -30,14 +35,18 @@ def check_extracts(spark: SparkSession, data_dir: str) -> None:
     """Refuse the extracts if any of their files' columns is missing or of another type than declared."""
 
     def check(table: str) -> None:
-        check_schema(table, spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table)).schema)
+        check_schema(
+            table, spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table)).schema
+        )
 
     concurrently(spark, check, [(table,) for table in ("person", *DATED_BY)])
 
 
 def quarantine_table(spark: SparkSession, folder: str, table: str) -> FiledTable:
     """The rows of a table that were set aside, each with its `outcome`."""
-    return FiledTable(spark, f"{folder}/quarantine/{table}", f"{TABLES[table]}, outcome string", by_month(DATED_BY[table]))
+    return FiledTable(
+        spark, f"{folder}/quarantine/{table}", f"{TABLES[table]}, outcome string", by_month(DATED_BY[table])
+    )
 
 
 def _doubtful_patients(records: Records, period: Period | None) -> DataFrame:
@@ -46,7 +55,10 @@ def _doubtful_patients(records: Records, period: Period | None) -> DataFrame:
     There are normally few, so the wide fact rows can be judged against them without being shuffled. They
     are stored first, so that Spark knows their size when it chooses the join.
     """
-    dated = stack(records.dated(table, period).selectExpr(f"{_PATIENT[table]} AS patient", f"{moment} AS at") for table, moment in DATED_BY.items())
+    dated = stack(
+        records.dated(table, period).selectExpr(f"{_PATIENT[table]} AS patient", f"{moment} AS at")
+        for table, moment in DATED_BY.items()
+    )
     first_seen = dated.groupBy("patient").agg(F.min("at").alias("at"))
     persons = records.person.selectExpr("person_id AS patient", "birthdate", "false AS is_unknown")
     described = first_seen.join(persons, "patient", "left").fillna({"is_unknown": True})
@@ -54,8 +66,13 @@ def _doubtful_patients(records: Records, period: Period | None) -> DataFrame:
 
 
 def _outcome(table: str) -> Column:
-    faults = {"unknown_patient": "is_unknown", "before_birth": f"{DATED_BY[table]} < birthdate"} | _OWN_FAULTS.get(table, {})
-    return F.coalesce(*[F.when(F.expr(condition), fault) for fault, condition in faults.items()], F.lit(LOADED))
+    faults = (
+        {"unknown_patient": "is_unknown", "before_birth": f"{DATED_BY[table]} < birthdate"}
+        | _OWN_FAULTS.get(table, {})
+    )
+    return F.coalesce(
+        *[F.when(F.expr(condition), fault) for fault, condition in faults.items()], F.lit(LOADED)
+    )
 
 
 def load_extracts(records: Records, folder: str, period: Period | None = None) -> None:
@@ -85,7 +102,9 @@ def summarize_load(spark: SparkSession, folder: str) -> DataFrame:
     for table, moment in DATED_BY.items():
         loaded = monthly_table(spark, folder, table).read().withColumn("outcome", F.lit(LOADED))
         rows = loaded.union(quarantine_table(spark, folder, table).read())
-        stored.append(rows.select(F.lit(table).alias("source"), month_of(moment).alias("month"), "outcome", "voided"))
+        stored.append(
+            rows.select(F.lit(table).alias("source"), month_of(moment).alias("month"), "outcome", "voided")
+        )
     counts = F.count("*").alias("row_count"), F.count_if(~F.col("voided")).alias("live_count")
     return stack(stored).groupBy("source", "month", "outcome").agg(*counts)
 
@@ -94,7 +113,7 @@ def summarize_load(spark: SparkSession, folder: str) -> DataFrame:
 def clinical_extract_load(
     spark: SparkSession, data_dir: str, period: Period | None = None, output: str | None = None
 ) -> DataFrame:
-    """Check the clinical extracts, file them by month, set impossible rows aside, and count what is stored."""
+    """Check the clinical extracts, file them by month, set impossible rows aside, and count them all."""
     check_extracts(spark, data_dir)
     folder = output_folder(spark, output)
     load_extracts(Records(spark, data_dir), folder, period)

@@ -51,20 +51,26 @@ class AnswerTally:
 
     def start(self, obs: DataFrame, cut: datetime) -> None:
         """Count from scratch, as things stood at the cut."""
-        self.table.replace(_per_cell(obs.where(_counted_at(cut)), F.lit(1)), self.table.folders(), cut.isoformat())
+        self.table.replace(
+            _per_cell(obs.where(_counted_at(cut)), F.lit(1)), self.table.folders(), cut.isoformat()
+        )
 
     def refresh(self, obs: DataFrame) -> None:
-        """Apply what was entered or voided since the cut, and move the cut past it. Other months stay as they are."""
+        """Apply what was entered or voided since the cut to its own months, and move the cut past it."""
         cut = self.cut
         if cut is None:
             raise ValueError("the tally has not been started")
-        changed = obs.where((F.col("date_created") >= local_moment(cut)) | (F.col("date_voided") >= local_moment(cut)))
+        changed = obs.where(
+            (F.col("date_created") >= local_moment(cut)) | (F.col("date_voided") >= local_moment(cut))
+        )
         (last_change,) = changed.agg(F.max(F.greatest("date_created", "date_voided"))).first()
         if last_change is None:
             return
         changes = _per_cell(changed, (~F.col("voided")).cast("int") - _counted_at(cut).cast("int"))
         next_cut = last_change + timedelta(microseconds=1)
-        self.table.merge(changes, lambda stored, fresh: _summed(stored.unionByName(fresh)), next_cut.isoformat())
+        self.table.merge(
+            changes, lambda stored, fresh: _summed(stored.unionByName(fresh)), next_cut.isoformat()
+        )
 
 
 @job
@@ -82,4 +88,9 @@ def monthly_tally_refresh(
     tally.refresh(obs)
     after = tally.table.read().withColumnRenamed("answers", "count_after")
     counts = ["count_before", "count_after"]
-    return stack([before, after]).groupBy(*_CELL).agg(*[F.sum(count).alias(count) for count in counts]).fillna(0, counts)
+    return (
+        stack([before, after])
+        .groupBy(*_CELL)
+        .agg(*[F.sum(count).alias(count) for count in counts])
+        .fillna(0, counts)
+    )

@@ -1,4 +1,4 @@
-"""Courses of treatment: prescriptions of one drug, dose and frequency that follow each other without a gap."""
+"""Courses of treatment: back-to-back prescriptions of one drug, dose and frequency."""
 
 from __future__ import annotations
 
@@ -22,7 +22,12 @@ def merge_into_courses(prescribed: DataFrame, within: Sequence[str] = ("patient_
     """One row per course, named by its first order. A prescription without end absorbs all later ones."""
     courses = merge_continuous(prescribed, [*within, *_TREATMENT], "start_date", "last_day", "order_id")
     return courses.selectExpr(
-        "first_id AS first_order_id", *within, *_TREATMENT, "start_date", "last_day", "merged_rows AS order_count"
+        "first_id AS first_order_id",
+        *within,
+        *_TREATMENT,
+        "start_date",
+        "last_day",
+        "merged_rows AS order_count",
     )
 
 
@@ -39,20 +44,24 @@ def build_sections(
     Within a program, give its dates: only prescriptions that run between them are shown, and no others.
     """
     recent = recent_visits(records, visits).selectExpr("visit_id", "date_started AS visit_start")
-    prescribed = prescriptions(records).join(encounters_of(records, recent, voided_too=True), "encounter_id", "left")
+    prescribed = prescriptions(records).join(
+        encounters_of(records, recent, voided_too=True), "encounter_id", "left"
+    )
     is_recent = F.col("visit_start").isNotNull()
     is_shown = is_recent if enrolled_on or completed_on else is_recent | runs_on(today)
     if enrolled_on:
         is_shown &= F.col("last_day").isNull() | (F.col("last_day") >= F.lit(enrolled_on))
     if completed_on:
         is_shown &= F.col("start_date") <= F.lit(completed_on)
-    sectioned = prescribed.where(is_shown).withColumn("section", F.when(is_recent, "visit").otherwise("other_active"))
+    sectioned = prescribed.where(is_shown).withColumn(
+        "section", F.when(is_recent, "visit").otherwise("other_active")
+    )
     return merge_into_courses(sectioned, ["patient_id", "section", "visit_start"])
 
 
 @job
 def continuous_treatments(spark: SparkSession, data_dir: str, drugs: Sequence[str] = ()) -> DataFrame:
-    """Merge back-to-back prescriptions, of all drugs or the named ones, into courses over the whole history."""
+    """Merge each patient's back-to-back prescriptions, of all drugs or the named ones, into courses."""
     return merge_into_courses(prescriptions(Records(spark, data_dir), drugs))
 
 

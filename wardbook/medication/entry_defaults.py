@@ -57,14 +57,19 @@ def fill_defaults(drugs: DataFrame, defaults: MedicationDefaults = STANDARD_DEFA
     candidates = {
         "dose_units": [F.when(form.isin(*forms), unit) for unit, forms in defaults.dose_units.items()],
         "route": [F.when(form.isin(*forms), route) for route, forms in defaults.routes.items()],
-        "duration_unit": [*[F.when(doses <= most, unit) for unit, most in rarest_first], F.lit(defaults.usual_duration_unit)],
+        "duration_unit": [
+            *[F.when(doses <= most, unit) for unit, most in rarest_first],
+            F.lit(defaults.usual_duration_unit),
+        ],
         "instructions": [F.lit(defaults.instructions)],
     }
     return drugs.withColumns({column: F.coalesce(column, *values) for column, values in candidates.items()})
 
 
 @job
-def medication_defaults(spark: SparkSession, data_dir: str, defaults: MedicationDefaults = STANDARD_DEFAULTS) -> DataFrame:
+def medication_defaults(
+    spark: SparkSession, data_dir: str, defaults: MedicationDefaults = STANDARD_DEFAULTS
+) -> DataFrame:
     """Fill the missing dose units, routes, duration units and instructions of all live drug orders."""
     orders = among(live(Records(spark, data_dir).clinical_orders), "order_type", [DRUG_ORDER])
     filled = fill_defaults(orders.select("order_id", "drug.*"), defaults)

@@ -17,7 +17,9 @@ from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
 
-def list_prescriptions(records: Records, period: Period, *, details: Details = Details(patient=IDENTITY)) -> DataFrame:
+def list_prescriptions(
+    records: Records, period: Period, *, details: Details = Details(patient=IDENTITY)
+) -> DataFrame:
     """The prescriptions that run on some day of the period, with their own dates. Age is at the start."""
     running = prescriptions(records).where(runs_in(period))
     return details.arrange(
@@ -29,13 +31,20 @@ def list_prescriptions(records: Records, period: Period, *, details: Details = D
 
 
 def list_regimens(
-    records: Records, *, drugs: Sequence[str] = (), drug_set: str | None = None, active_only: bool = True, today: date = TODAY
+    records: Records,
+    *,
+    drugs: Sequence[str] = (),
+    drug_set: str | None = None,
+    active_only: bool = True,
+    today: date = TODAY,
 ) -> DataFrame:
-    """The prescriptions of the named drugs and of a set's members; with `active_only`, those running today."""
+    """Prescriptions of the named drugs and of a set's members; with `active_only`, today's alone."""
     chosen = prescriptions(records, drugs, drug_set)
     if active_only:
         chosen = chosen.where(runs_on(today))
-    return chosen.select("order_id", "patient_id", "drug_name", "dose", "dose_units", "frequency", "start_date", "last_day")
+    return chosen.select(
+        "order_id", "patient_id", "drug_name", "dose", "dose_units", "frequency", "start_date", "last_day"
+    )
 
 
 @job

@@ -9,8 +9,10 @@ SELECT order_id,
            WHEN drug.form IN ('Injection', 'Powder') THEN 'mg'
            WHEN drug.form IN ('Liquid', 'Solution', 'Syrup') THEN 'ml' END) AS dose_units,
        coalesce(drug.route, CASE
-           WHEN drug.form IN ('Ayurvedic', 'Capsule', 'Food Supplement', 'Granule', 'Liquid', 'Syrup', 'Tablet') THEN 'Oral'
-           WHEN drug.form IN ('Cream', 'Drops', 'Gel', 'Jelly', 'Lotion', 'Ointment', 'Powder', 'Solution') THEN 'Topical'
+           WHEN drug.form IN ('Ayurvedic', 'Capsule', 'Food Supplement', 'Granule', 'Liquid', 'Syrup', 'Tablet')
+               THEN 'Oral'
+           WHEN drug.form IN ('Cream', 'Drops', 'Gel', 'Jelly', 'Lotion', 'Ointment', 'Powder', 'Solution')
+               THEN 'Topical'
            WHEN drug.form = 'Inhaler' THEN 'Inhalation'
            WHEN drug.form = 'Injection' THEN 'Intravenous'
            WHEN drug.form = 'Pessary' THEN 'Per Vaginal'

@@ -5,7 +5,8 @@ WITH ordered AS (
 ward_day AS (
     SELECT visit_id,
            date_started::DATE
-               + unnest(range(coalesce(date_stopped::DATE, DATE '2020-01-15') - date_started::DATE + 1))::INTEGER AS chart_date
+               + unnest(range(coalesce(date_stopped::DATE, DATE '2020-01-15') - date_started::DATE + 1))::INTEGER
+                   AS chart_date
     FROM live_visit WHERE visit_id IN (SELECT visit_id FROM movement WHERE is_admission)
 ),
 judged AS (

@@ -10,7 +10,8 @@ beginning AS (
     SELECT DISTINCT treatment, start_date AS began FROM keyed k
     WHERE NOT EXISTS (
         SELECT 1 FROM keyed e
-        WHERE e.treatment = k.treatment AND e.start_date < k.start_date AND coalesce(e.last_day + 1 >= k.start_date, true))
+        WHERE e.treatment = k.treatment AND e.start_date < k.start_date
+            AND coalesce(e.last_day + 1 >= k.start_date, true))
 )
 SELECT min(order_id) AS first_order_id, patient_id, if(visit_start IS NULL, 'other_active', 'visit') AS section,
        visit_start, drug_name, dose, frequency, began AS start_date,

@@ -49,7 +49,9 @@ def build_charts(
         day_of("date_started").alias("visit_begins"),
         F.coalesce(day_of("date_stopped"), F.lit(today)).alias("visit_ends"),
     )
-    orders = in_visits(prescriptions(records).where("drug_name IS NOT NULL"), records, visits, voided_too=True)
+    orders = in_visits(
+        prescriptions(records).where("drug_name IS NOT NULL"), records, visits, voided_too=True
+    )
 
     first, last = F.greatest("start_date", "visit_begins"), F.least("last_day", "visit_ends")
     due = _is_due(weekday_frequencies)
@@ -65,8 +67,12 @@ def build_charts(
     # The lists are sets of drug names, so none is longer than the formulary.
     drugs = orders.groupBy("visit_id").agg(F.collect_set("drug_name").alias("drugs"))
     grid = join_summary(days, drugs, "visit_id", "inner").withColumn("drug_name", F.explode("drugs"))
-    status = "if(array_contains(going_on, drug_name), 'active', if(array_contains(due, drug_name), 'stopped', 'inactive'))"
-    return grid.selectExpr("visit_id", "chart_date", "drug_name", f"{status} AS status")
+    status = (
+        F.when(F.array_contains("going_on", F.col("drug_name")), "active")
+        .when(F.array_contains("due", F.col("drug_name")), "stopped")
+        .otherwise("inactive")
+    )
+    return grid.select("visit_id", "chart_date", "drug_name", status.alias("status"))
 
 
 @job

@@ -40,7 +40,12 @@ def crosstab_cells(
 
 
 def crosstab_with_columns(
-    cells: DataFrame, rows: Sequence[str], column: str, values: Mapping[str, str], *, total_column: bool = False
+    cells: DataFrame,
+    rows: Sequence[str],
+    column: str,
+    values: Mapping[str, str],
+    *,
+    total_column: bool = False,
 ) -> DataFrame:
     """Lay cells out under known columns, given as names mapped to values of `column`. Empty cells are 0."""
     conditions = {name: F.col(column) == value for name, value in values.items()}
@@ -52,7 +57,11 @@ def crosstab_with_columns(
 
 def crosstab_sheet(cells: DataFrame, rows: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Lay stored cells out with one column for each combination of column keys found in them."""
-    keys = F.concat_ws(" / ", *[F.coalesce(F.col(column).cast("string"), F.lit("(none)")) for column in columns])
+    keys = F.concat_ws(
+        " / ", *[F.coalesce(F.col(column).cast("string"), F.lit("(none)")) for column in columns]
+    )
     heading = F.when(F.col("is_line_total"), "(total)").otherwise(keys)
-    cell = F.when(F.col("count").isNotNull(), F.struct(heading.alias("heading"), F.col("count").alias("value")))
+    cell = F.when(
+        F.col("count").isNotNull(), F.struct(heading.alias("heading"), F.col("count").alias("value"))
+    )
     return spread_cells(cells.groupBy("is_total", *rows).agg(F.collect_list(cell).alias("cells")))

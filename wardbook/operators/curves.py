@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 
 def fit_rising_quantiles(
-    rows: DataFrame, group: str, *, step: str, last_step: int, value: str, quantiles: Mapping[str, float], support: int = 60
+    rows: DataFrame,
+    group: str,
+    *,
+    step: str,
+    last_step: int,
+    value: str,
+    quantiles: Mapping[str, float],
+    support: int = 60,
 ) -> DataFrame:
     """Per string `group` and `step` from 0 to `last_step`: its `readings`, and quantiles that never fall.
 
@@ -32,11 +39,19 @@ def fit_rising_quantiles(
             return 0.0
         return max(np.polyfit(np.log1p(ages), np.log(values), 1, w=np.sqrt(counts))[0], 0.0)
 
-    def quantiles_at(age: int, ages: np.ndarray, values: np.ndarray, counts: np.ndarray, exponent: float) -> np.ndarray:
+    def quantiles_at(
+        age: int, ages: np.ndarray, values: np.ndarray, counts: np.ndarray, exponent: float
+    ) -> np.ndarray:
         distance = np.abs(ages - age)
         near = distance <= np.searchsorted(np.bincount(distance, counts).cumsum(), support)
         scaled = values[near] * ((age + 1) / (ages[near] + 1)) ** exponent
-        return np.quantile(scaled, fractions, weights=counts[near], method="inverted_cdf")
+        order = np.argsort(scaled, kind="stable")
+        shares = counts[near][order] / counts[near].sum()
+        covered = shares.cumsum()
+        place = np.searchsorted(covered, fractions)
+        # Scales round, so many readings tie. Stay just below a tie if that comes nearer to the fraction.
+        overshoots = covered[place] - fractions > shares[place] / 2
+        return scaled[order][place] - 0.005 * overshoots
 
     def levelled(curve: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Pool adjacent steps into their weighted mean until no stretch is above the next."""

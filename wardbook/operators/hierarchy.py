@@ -28,7 +28,11 @@ def climb(links: DataFrame, folds: Mapping[str, Fold] | None = None) -> DataFram
     column of `folds` combined over the links on the way. Other columns stay the link's own. Links that
     lead into a loop are left out.
     """
-    folds = {"parent": lambda upper, lower: upper, "steps": lambda upper, lower: upper + lower, **(folds or {})}
+    folds = {
+        "parent": lambda upper, lower: upper,
+        "steps": lambda upper, lower: upper + lower,
+        **(folds or {}),
+    }
     paths = links.withColumns({"steps": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
     # Most links are leaves. Only the others need passes; every link is then one jump from its answer.
     inner = paths.join(links.selectExpr("parent AS id").distinct(), "id", "left_semi")

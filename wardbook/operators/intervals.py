@@ -39,12 +39,16 @@ def daily_totals(
     on_own_day = [F.when(booked_on == F.col("day"), F.col(measure)).alias(measure) for measure in daily]
     booked = net.withColumn("year", F.explode(years)).select(booked_on.alias("day"), *running, *on_own_day)
 
-    days = stack([booked, day_spine(changes.sparkSession, period)]).groupBy("day").agg(*sums).fillna(0, measures)
+    days = (
+        stack([booked, day_spine(changes.sparkSession, period)]).groupBy("day").agg(*sums).fillna(0, measures)
+    )
     year_to_date = Window.partitionBy(F.year("day")).orderBy("day")
     return days.withColumns({measure: F.sum(measure).over(year_to_date) for measure in running})
 
 
-def merge_continuous(rows: DataFrame, keys: Sequence[str], first_day: str, last_day: str, row_id: str) -> DataFrame:
+def merge_continuous(
+    rows: DataFrame, keys: Sequence[str], first_day: str, last_day: str, row_id: str
+) -> DataFrame:
     """Merge each key's date ranges that overlap or follow without a free day. A null last day never ends.
 
     Returns the keys, the merged range, `merged_rows` and `first_id`, the least id among the merged rows.
@@ -74,7 +78,14 @@ def merge_continuous(rows: DataFrame, keys: Sequence[str], first_day: str, last_
 
 
 def within_intervals(
-    events: DataFrame, intervals: DataFrame, *, key: str, moment: str, group: str, interval_id: str, span: Period
+    events: DataFrame,
+    intervals: DataFrame,
+    *,
+    key: str,
+    moment: str,
+    group: str,
+    interval_id: str,
+    span: Period,
 ) -> DataFrame:
     """Each event once per `group` in which an interval of its key covers it, with the least such interval.
 
@@ -87,17 +98,24 @@ def within_intervals(
 
     def month_bucket(column: str) -> Column:
         before, after = span.start.year * 12 + span.start.month - 1, span.end.year * 12 + span.end.month + 1
-        return F.expr(f"greatest(least(year(date({column})) * 12 + month(date({column})), {after}), {before})")
+        return F.expr(
+            f"greatest(least(year(date({column})) * 12 + month(date({column})), {after}), {before})"
+        )
 
     series, month = [key, "month_bucket", group], F.col("month_bucket")
     pieces = (
         intervals.where("begins <= coalesce(ends, begins)")
         .withColumn("month_bucket", F.explode(F.sequence(month_bucket("begins"), month_bucket("ends"))))
-        .groupBy(*series, *[F.when(month_bucket(edge) == month, F.col(edge)).alias(edge) for edge in ("begins", "ends")])
+        .groupBy(
+            *series,
+            *[F.when(month_bucket(edge) == month, F.col(edge)).alias(edge) for edge in ("begins", "ends")],
+        )
         .agg(F.min(interval_id).alias(interval_id))
     )
     segments = _without_overlaps(pieces, series, interval_id)
-    matched = join_summary(events.withColumn("month_bucket", month_bucket(moment)), segments, series[:2], "inner")
+    matched = join_summary(
+        events.withColumn("month_bucket", month_bucket(moment)), segments, series[:2], "inner"
+    )
     covered = matched.where(f"(since IS NULL OR since <= {moment}) AND (until IS NULL OR {moment} < until)")
     return covered.select(*events.columns, group, interval_id)
 
@@ -105,7 +123,8 @@ def within_intervals(
 def _without_overlaps(pieces: DataFrame, series: list[str], interval_id: str) -> DataFrame:
     """Segments from `since` up to `until`, each with the least interval on it. Null edges are the month's."""
     # A piece that fills its month hides every piece with a greater id, which is nearly all on a crowded key.
-    filling = F.min(F.expr(f"if(begins IS NULL AND ends IS NULL, {interval_id}, NULL)")).over(Window.partitionBy(*series))
+    fills_month = F.col("begins").isNull() & F.col("ends").isNull()
+    filling = F.min(F.when(fills_month, F.col(interval_id))).over(Window.partitionBy(*series))
     visible = pieces.withColumn("filling", filling).where(f"filling IS NULL OR {interval_id} <= filling")
 
     edges = "if(ends IS NULL, array(begins), array(begins, ends + INTERVAL 1 MICROSECOND))"

@@ -21,7 +21,9 @@ def top_per_key(
     return ranked.where(F.col("rank") <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], *, ties: bool = False) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], *, ties: bool = False
+) -> DataFrame:
     """Each key's row with the greatest `by`, null being least; with `ties`, all such rows."""
     return top_per_key(rows, keys, [F.desc(column) for column in by], ties=ties).drop("rank")
 
@@ -41,7 +43,9 @@ def number_from_highest(
         .orderBy(F.desc("block"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = blocked.groupBy("block").count().select("block", F.sum("count").over(higher_blocks).alias("offset"))
+    offsets = (
+        blocked.groupBy("block").count().select("block", F.sum("count").over(higher_blocks).alias("offset"))
+    )
     within_block = F.row_number().over(Window.partitionBy("block").orderBy(F.desc(row_id)))
     number = (F.coalesce("offset", F.lit(0)) + within_block).cast("int")
     return blocked.join(offsets, "block").withColumn(name, number).drop("block", "offset")

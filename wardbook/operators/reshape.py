@@ -25,7 +25,9 @@ def day_of_month_grid(counts: DataFrame, keys: Sequence[str], day: str, measure:
     return counts.groupBy(*keys).agg(*cells)
 
 
-def with_total(lines: DataFrame, measure: str, total: Mapping[str, object], where: Column | None = None) -> DataFrame:
+def with_total(
+    lines: DataFrame, measure: str, total: Mapping[str, object], where: Column | None = None
+) -> DataFrame:
     """Sum a measure by the columns that `total` names, and add a total line with the given values in them.
 
     The total covers the lines that meet `where`, and appears with 0 even if there are none.
@@ -35,18 +37,29 @@ def with_total(lines: DataFrame, measure: str, total: Mapping[str, object], wher
     always = F.lit(True)
     keys = each_that_applies([(always, own_key), (always if where is None else where, total_key)])
     nothing = lines.sparkSession.range(0, 1, 1, 1).select(total_key, F.lit(0))
-    summed = lines.select(keys.alias("line"), measure).union(nothing).groupBy("line").agg(F.sum(measure).alias(measure))
+    summed = (
+        lines.select(keys.alias("line"), measure)
+        .union(nothing)
+        .groupBy("line")
+        .agg(F.sum(measure).alias(measure))
+    )
     return summed.select("line.*", measure)
 
 
-def as_lines(totals: DataFrame, columns: Sequence[str], lines: Sequence[tuple[int, str, Column]]) -> DataFrame:
+def as_lines(
+    totals: DataFrame, columns: Sequence[str], lines: Sequence[tuple[int, str, Column]]
+) -> DataFrame:
     """Turn one row of totals into the (number, label, figure) lines of a printed return."""
     rows = [F.struct(*[F.lit(value).alias(column) for column, value in zip(columns, line)]) for line in lines]
     return totals.select(F.inline(F.array(*rows)))
 
 
 def list_values(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, Sequence[int]], measures: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Mapping[str, Sequence[int]],
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key, columns that join the distinct non-null `value`s by commas in `order`; null if there are none.
 
@@ -55,22 +68,33 @@ def list_values(
     the line that it becomes.
     """
     values = rows.groupBy(*keys, "slot", "value").agg(F.min(order).alias("first_seen"), *measures)
-    entries = F.expr("sort_array(collect_list(if(value IS NULL, NULL, struct(first_seen, slot, value)))) AS entries")
-    lines = values.groupBy(*keys).agg(*measures, entries)
-    lists = {
-        column: F.expr(f"array_distinct(filter(entries, entry -> entry.slot IN ({', '.join(map(str, slots)) or 'NULL'})).value)")
-        for column, slots in columns.items()
-    }
-    joined = {column: F.expr(f"if(size(`{column}`) > 0, array_join(`{column}`, ','), NULL)") for column in columns}
+    lines = values.groupBy(*keys).agg(*measures, _entries_in_order("slot", "value"))
+    lists, joined = {}, {}
+    for column, slots in columns.items():
+        numbers = ", ".join(map(str, slots)) or "NULL"
+        lists[column] = F.expr(f"array_distinct(filter(entries, entry -> entry.slot IN ({numbers})).value)")
+        joined[column] = F.expr(f"if(size(`{column}`) > 0, array_join(`{column}`, ','), NULL)")
     return lines.withColumns(lists).withColumns(joined).drop("entries")
 
 
 def gather_cells(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, `cells`: each `heading` that has a `value`, sorted, with its distinct values joined in `order`."""
-    values = rows.groupBy(*keys, "heading", "value").agg(F.min(order).alias("first_seen")).repartition(*keys)
-    entries = F.expr("sort_array(collect_list(if(value IS NULL, NULL, struct(first_seen, value)))) AS entries")
-    cell = "if(heading IS NULL OR size(entries) = 0, NULL, struct(heading, array_join(entries.value, ',') AS value))"
-    return values.groupBy(*keys, "heading").agg(entries).groupBy(*keys).agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
+    """Per key, `cells`: each `heading` with a `value`, sorted, and its distinct values joined in `order`."""
+    values = rows.groupBy(*keys, "heading", "value").agg(F.min(order).alias("first_seen"))
+    is_filled = F.col("heading").isNotNull() & (F.size("entries") > 0)
+    cell = F.struct("heading", F.array_join("entries.value", ",").alias("value"))
+    return (
+        values.repartition(*keys)
+        .groupBy(*keys, "heading")
+        .agg(_entries_in_order("value"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.when(is_filled, cell))).alias("cells"))
+    )
+
+
+def _entries_in_order(*fields: str) -> Column:
+    """Aggregate: `entries`, the fields of the rows that have a value, in the order first seen."""
+    entry = F.when(F.col("value").isNotNull(), F.struct("first_seen", *fields))
+    return F.sort_array(F.collect_list(entry)).alias("entries")
 
 
 def spread_cells(rows: DataFrame, cells: str = "cells", widest: int = WIDEST_SHEET) -> DataFrame:
@@ -86,6 +110,6 @@ def spread_cells(rows: DataFrame, cells: str = "cells", widest: int = WIDEST_SHE
     headings = sorted(heading for (heading,) in found)
     fixed = [column for column in rows.columns if column != cells]
     by_heading = rows.withColumn(cells, F.map_from_entries(cells))
-    lookup = by_heading[cells]
-    sheet = by_heading.select("*", *[F.try_element_at(lookup, F.lit(heading)) for heading in headings]).drop(cells)
+    values = [F.try_element_at(cells, F.lit(heading)) for heading in headings]
+    sheet = by_heading.select("*", *values).drop(cells)
     return sheet.toDF(*fixed, *unique_names(headings, taken=fixed))

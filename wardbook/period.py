@@ -66,7 +66,7 @@ class Period:
         return pieces
 
     def covers(self, moment: ColumnLike) -> Column:
-        """Whether a date or timestamp is in the period. The column stays bare, so the test reaches the scan."""
+        """Whether a date or timestamp is in the period, as a test that can be pushed into a scan."""
         moment = as_column(moment)
         return (moment >= F.lit(self.start)) & (moment < F.lit(self.day_after))
 

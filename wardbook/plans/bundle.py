@@ -80,7 +80,9 @@ def combine_sections(reports: Sequence[BundledReport], sections: Sequence[DataFr
     for number, (report, section) in enumerate(zip(reports, sections), start=1):
         row_id = (F.col(report.row_id) if report.row_id else F.lit(None)).cast("bigint")
         own = [column for column in section.columns if column not in shared and column != report.row_id]
-        cells = [f"string(`{name}`) AS `{name}`" if len(types[name]) > 1 else f"`{name}`" for name in shared + own]
+        cells = [
+            f"string(`{name}`) AS `{name}`" if len(types[name]) > 1 else f"`{name}`" for name in shared + own
+        ]
         labels = F.lit(number).alias("section"), F.lit(report.title).alias("title"), row_id.alias("row_id")
         labelled.append(section.select(*labels, *map(F.expr, cells)))
     return stack(labelled)

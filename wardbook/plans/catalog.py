@@ -47,7 +47,9 @@ def read_requests(spark: SparkSession, path: str) -> list[Request]:
     requests = []
     for entry in map(Options, _read_json(spark, path, list)):
         report, period = entry.text("report"), Period(entry.text("start"), entry.text("end"))
-        requests += [Request(report, part) for part in (period.months() if entry.flag("monthly") else [period])]
+        requests += [
+            Request(report, part) for part in (period.months() if entry.flag("monthly") else [period])
+        ]
         entry.refuse_others()
     return list(dict.fromkeys(requests))
 

@@ -20,7 +20,12 @@ from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
 
 NOTE_QUESTIONS = ("Consultation Note", "Discharge Summary")
-NOTE_HEADINGS = {"obs_id": "Observation", "person_id": "Patient", "obs_datetime": "Recorded At", "value_text": "Note"}
+NOTE_HEADINGS = {
+    "obs_id": "Observation",
+    "person_id": "Patient",
+    "obs_datetime": "Recorded At",
+    "value_text": "Note",
+}
 
 
 class MonthlyExport:
@@ -36,7 +41,9 @@ class MonthlyExport:
         headings: Mapping[str, str] | None = None,
     ) -> None:
         shown = (headings or {}) if file_format == "csv" else {}
-        stored = StructType([StructField(shown.get(column.name, column.name), column.dataType) for column in schema])
+        stored = StructType(
+            [StructField(shown.get(column.name, column.name), column.dataType) for column in schema]
+        )
         self._columns, self._stored_columns, self._dated_by = schema.names, stored.names, dated_by
         self.table = FiledTable(spark, folder, stored, by_month(shown.get(dated_by, dated_by)), file_format)
 
@@ -82,4 +89,6 @@ def report_export(
     exports["parquet"].save(notes, period)
     saved = exports["parquet"].read(period)
     concurrently(spark, MonthlyExport.save, [(exports[name], saved, period) for name in ("csv", "json")])
-    return _describe_notes(stack(export.read(period).withColumn("file_format", F.lit(name)) for name, export in exports.items()))
+    return _describe_notes(
+        stack(export.read(period).withColumn("file_format", F.lit(name)) for name, export in exports.items())
+    )

@@ -22,7 +22,14 @@ from wardbook.functions.dates import month_of
 from wardbook.jobs import job
 from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
-from wardbook.plans.catalog import EXAMPLE_CATALOG, EXAMPLE_REQUESTS, Catalog, Request, read_catalog, read_requests
+from wardbook.plans.catalog import (
+    EXAMPLE_CATALOG,
+    EXAMPLE_REQUESTS,
+    Catalog,
+    Request,
+    read_catalog,
+    read_requests,
+)
 from wardbook.plans.report_types import Plan
 from wardbook.session import concurrently
 from wardbook.sources.files import Location
@@ -37,7 +44,10 @@ _log = logging.getLogger(__name__)
 class StatusLog:
     """What became of each request, as lines of JSON. A later run's line overrides an earlier one's."""
 
-    _SCHEMA = "run int, report string, start date, end date, status string, row_count bigint, output_path string, reason string"
+    _SCHEMA = (
+        "run int, report string, start date, end date,"
+        " status string, row_count bigint, output_path string, reason string"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -46,7 +56,9 @@ class StatusLog:
 
     def record(self, statuses: dict[Request, dict]) -> None:
         lines = [
-            json.dumps({"run": self._run, "report": request.report, **vars(request.period), **status}, default=str)
+            json.dumps(
+                {"run": self._run, "report": request.report, **vars(request.period), **status}, default=str
+            )
             for request, status in statuses.items()
         ]
         (self._folder / f"{self._run:06d}-{uuid.uuid4().hex}.json").create_text("\n".join(lines))
@@ -66,16 +78,22 @@ class StatusLog:
 def _write(records: Records, plan: Plan, requests: Sequence[Request], folder: str) -> dict[Request, dict]:
     """Run a report once for all the requests, and send each line to the folder of every request it is for."""
     periods = [request.period for request in requests]
-    lines = plan.report(records, Period(min(period.start for period in periods), max(period.end for period in periods)))
+    lines = plan.report(
+        records, Period(min(period.start for period in periods), max(period.end for period in periods))
+    )
     if plan.dated_by:
-        wanted_by = each_that_applies((period.covers(plan.dated_by), F.lit(str(period))) for period in periods)
+        wanted_by = each_that_applies(
+            (period.covers(plan.dated_by), F.lit(str(period))) for period in periods
+        )
     else:
         wanted_by = F.lit(str(periods[0]))
     attempt = f"{folder}/reports/{snake_case(requests[0].report)}/attempt-{uuid.uuid4().hex[:12]}"
     addressed = lines.withColumn("requested", wanted_by)
     addressed.write.partitionBy("requested").parquet(attempt)
 
-    counts = dict(records.spark.read.schema(addressed.schema).parquet(attempt).groupBy("requested").count().collect())
+    counts = dict(
+        records.spark.read.schema(addressed.schema).parquet(attempt).groupBy("requested").count().collect()
+    )
     statuses = {}
     for request in requests:
         row_count, path = counts.get(str(request.period), 0), f"{attempt}/requested={request.period}"
@@ -86,7 +104,7 @@ def _write(records: Records, plan: Plan, requests: Sequence[Request], folder: st
 
 
 def _runs(catalog: Catalog, requests: Sequence[Request]) -> list[list[Request]]:
-    """Group the requests that one run can serve: a listing is scanned once, however many periods are wanted."""
+    """Group the requests that one run can serve, so that a listing is scanned once for all periods."""
     runs = []
     for report, of_report in groupby(sorted(requests), key=lambda request: request.report):
         plan = catalog.plans.get(report)
@@ -110,7 +128,7 @@ def work_through(records: Records, catalog: Catalog, requests: Sequence[Request]
             return
         try:
             statuses = _write(records, catalog.plans[report], run, folder)
-        except (PySparkException, Py4JJavaError, ValueError) as error:
+        except (PySparkException, Py4JJavaError, ValueError, OSError) as error:
             _log.exception("report %s failed", report)
             statuses = dict.fromkeys(run, {"status": FAILED, "reason": str(error)})
         log.record(statuses)
@@ -132,6 +150,9 @@ def report_queue_run(
 ) -> DataFrame:
     """Write every requested report of a catalog that is not written yet, and list the requests' statuses."""
     statuses = work_through(
-        Records(spark, data_dir), read_catalog(spark, catalog), read_requests(spark, requests), output_folder(spark, output)
+        Records(spark, data_dir),
+        read_catalog(spark, catalog),
+        read_requests(spark, requests),
+        output_folder(spark, output),
     )
     return statuses.select("report", month_of("start").alias("month"), "status", "row_count", "output_path")

@@ -29,7 +29,11 @@ from wardbook.reports.forms import listings as forms
 from wardbook.reports.inpatient import activity, census, occupancy, stays, worklist
 from wardbook.reports.morbidity import diagnoses, sheets
 from wardbook.reports.observations import counts as observation_counts
-from wardbook.reports.observations.listings import Selection, list_observations, list_observations_by_encounter
+from wardbook.reports.observations.listings import (
+    Selection,
+    list_observations,
+    list_observations_by_encounter,
+)
 from wardbook.reports.programs import enrollments, states
 from wardbook.reports.visits import counts as visit_counts
 from wardbook.reports.visits import listings as visits
@@ -59,8 +63,16 @@ _COLUMN_OF_HEADING = {"patient_identifier": "identifier", "program_name": "progr
 
 _VISIT_INFO = ("visit_id", "visit_type", "date_started", "date_stopped")
 _ID_COLUMNS = (
-    *("patient_id", "person_id", "visit_id", "encounter_id", "obs_id", "form_id"),
-    *("order_id", "result_id", "patient_program_id", "entry_no"),
+    "patient_id",
+    "person_id",
+    "visit_id",
+    "encounter_id",
+    "obs_id",
+    "form_id",
+    "order_id",
+    "result_id",
+    "patient_program_id",
+    "entry_no",
 )
 
 _READERS: dict[str, Callable[[Options], Plan]] = {}
@@ -106,18 +118,25 @@ def _details(options: Options, *, of_visit: bool = False) -> Details:
         visit=_VISIT_INFO if of_visit and options.flag("showVisitInfo") else (),
         visit_attributes=options.names("visitAttributes") if of_visit else (),
         providers=of_visit and options.flag("showProvider"),
-        exclude=(*(() if options.flag("forDataAnalysis") else _ID_COLUMNS), *_columns(options.names("excludeColumns"))),
+        exclude=(
+            *(() if options.flag("forDataAnalysis") else _ID_COLUMNS),
+            *_columns(options.names("excludeColumns")),
+        ),
     )
 
 
 def _in_context(options: Options) -> dict:
     """The options of every listing of things that are recorded in an encounter."""
-    filters = (options.names(name) for name in ("visitTypesToFilter", "locationTagsToFilter", "programsToFilter"))
+    filters = (
+        options.names(name) for name in ("visitTypesToFilter", "locationTagsToFilter", "programsToFilter")
+    )
     return {"setting": Setting(*filters), "details": _details(options, of_visit=True)}
 
 
 def _of_observations(options: Options) -> dict:
-    short_names = options.choice("conceptNameDisplayFormat", {"shortNamePreferred": True, "fullySpecifiedName": False})
+    short_names = options.choice(
+        "conceptNameDisplayFormat", {"shortNamePreferred": True, "fullySpecifiedName": False}
+    )
     return _in_context(options) | {"short_names": short_names}
 
 
@@ -135,13 +154,19 @@ def _bands(options: Options, name: str, known: Mapping[str, Sequence[Band]]) ->
     if not (isinstance(written, list) and written):
         return options.choice(name, known)
     try:
-        return [Band(band["label"], float(band["low"]), float(band.get("high", Band.high))) for band in written]
+        return [
+            Band(band["label"], float(band["low"]), float(band.get("high", Band.high))) for band in written
+        ]
     except (KeyError, TypeError, ValueError) as error:
-        raise CatalogError(f"each band of {name} needs a label and a numeric low, and may have a high") from error
+        raise CatalogError(
+            f"each band of {name} needs a label and a numeric low, and may have a high"
+        ) from error
 
 
 def _listing(report: Callable[..., DataFrame], date_column: str | None, **options) -> Plan:
-    return Plan(partial(report, **options), None if date_column in options["details"].exclude else date_column)
+    return Plan(
+        partial(report, **options), None if date_column in options["details"].exclude else date_column
+    )
 
 
 def _sheet(report: Callable[..., DataFrame], **options) -> Plan:
@@ -159,7 +184,9 @@ def _visits(options: Options) -> Plan:
 @_reads("observations")
 def _observations(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"obsDate": None})
-    selection = Selection(options.names("conceptNamesToFilter"), options.names("conceptClassesToFilter"), _values(options))
+    selection = Selection(
+        options.names("conceptNamesToFilter"), options.names("conceptClassesToFilter"), _values(options)
+    )
     if options.flag("encounterPerRow"):
         return _sheet(list_observations_by_encounter, selection=selection, **_of_observations(options))
     return _listing(list_observations, "obs_datetime", selection=selection, **_of_observations(options))
@@ -168,14 +195,17 @@ def _observations(options: Options) -> Plan:
 @_reads("forms")
 def _forms(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"obsDate": None})
-    names, levels = options.names("formNamesToFilter", required=True), options.count("maxConceptSetLevels", FORM_LEVELS)
+    names = options.names("formNamesToFilter", required=True)
+    levels = options.count("maxConceptSetLevels", FORM_LEVELS)
     return _sheet(forms.list_forms, forms=names, levels=levels, **_of_observations(options))
 
 
 @_reads("formBuilder")
 def _named_forms(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"obsDate": None})
-    return _sheet(forms.list_named_forms, form_names=options.names("formNamesToFilter"), **_of_observations(options))
+    return _sheet(
+        forms.list_named_forms, form_names=options.names("formNamesToFilter"), **_of_observations(options)
+    )
 
 
 @_reads("obsTemplate")
@@ -183,7 +213,9 @@ def _template(options: Options) -> Plan:
     return _sheet(
         forms.list_template_encounters,
         template=options.text("templateName"),
-        dated_by=options.choice("applyDateRangeFor", {"encounterDate": "encounter", "encounterCreateDate": "entry"}),
+        dated_by=options.choice(
+            "applyDateRangeFor", {"encounterDate": "encounter", "encounterCreateDate": "entry"}
+        ),
         levels=options.count("maxConceptSetLevels", FORM_LEVELS),
         **_of_observations(options),
     )
@@ -193,7 +225,11 @@ def _template(options: Options) -> Plan:
 def _patients_by_date(options: Options) -> Plan:
     template, questions = options.text("templateName"), options.names("conceptNames", required=True)
     return _listing(
-        forms.list_patients_by_date, "completion_date", template=template, questions=questions, details=_details(options)
+        forms.list_patients_by_date,
+        "completion_date",
+        template=template,
+        questions=questions,
+        details=_details(options),
     )
 
 
@@ -205,7 +241,11 @@ def _answer_count(options: Options) -> Plan:
         closed_visits_only=options.flag("countOnlyClosedVisits"),
         once_per_patient=options.flag("countOncePerPatient"),
     )
-    return Plan(partial(observation_counts.count_answers, counts=[count], ages=_bands(options, "ageGroupName", AGE_GROUPS)))
+    return Plan(
+        partial(
+            observation_counts.count_answers, counts=[count], ages=_bands(options, "ageGroupName", AGE_GROUPS)
+        )
+    )
 
 
 @_reads("NumericConceptValuesCount")
@@ -221,12 +261,16 @@ def _range_count(options: Options) -> Plan:
 
 @_reads("ObsCountByConceptClass")
 def _class_count(options: Options) -> Plan:
-    return Plan(partial(observation_counts.count_by_class, classes=options.names("conceptClassNames", required=True)))
+    return Plan(
+        partial(observation_counts.count_by_class, classes=options.names("conceptClassNames", required=True))
+    )
 
 
 @_reads("ObsValueCount")
 def _value_count(options: Options) -> Plan:
-    return Plan(partial(observation_counts.count_values, questions=options.names("conceptNames", required=True)))
+    return Plan(
+        partial(observation_counts.count_values, questions=options.names("conceptNames", required=True))
+    )
 
 
 @_reads("diagnosisCount")
@@ -236,7 +280,9 @@ def _diagnosis_count(options: Options) -> Plan:
 
 @_reads("ipdPatients")
 def _inpatients(options: Options) -> Plan:
-    dated_by = options.choice("filterBy", {"Date of Admission": "admission", "Date of Discharge": "discharge"})
+    dated_by = options.choice(
+        "filterBy", {"Date of Admission": "admission", "Date of Discharge": "discharge"}
+    )
     chosen = {"fields": fields_of(options.names("conceptNames"), Kind.SHOWN), "details": _details(options)}
     return _listing(stays.list_inpatients, stays.STAY_DATES[dated_by], dated_by=dated_by, **chosen)
 
@@ -257,12 +303,16 @@ def _lab_orders(options: Options) -> Plan:
 @_reads("PatientsWithLabtestResults")
 def _patients_with_results(options: Options) -> Plan:
     chosen = {"tests": options.names("conceptNames", required=True), "outcomes": options.names("testOutcome")}
-    return _listing(laboratory.list_patients_with_results, "accession_time", **chosen, details=_details(options))
+    return _listing(
+        laboratory.list_patients_with_results, "accession_time", **chosen, details=_details(options)
+    )
 
 
 @_reads("OrderFulfillmentReport")
 def _fulfillment(options: Options) -> Plan:
-    return _listing(list_fulfillment, "date_created", order_types=options.names("orderTypes"), details=_details(options))
+    return _listing(
+        list_fulfillment, "date_created", order_types=options.names("orderTypes"), details=_details(options)
+    )
 
 
 @_reads("DrugOrder")
@@ -292,7 +342,9 @@ def _enrollments(options: Options) -> Plan:
 @_reads("obsCannedReport")
 def _snapshot(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"ObsRecording": None})
-    ever = {f"{column}_ever": name for column, name in by_column(options.names("visitIndependentConcept")).items()}
+    ever = {
+        f"{column}_ever": name for column, name in by_column(options.names("visitIndependentConcept")).items()
+    }
     chosen = {
         "program": options.text("enrolledProgram"),
         "in_period": fields_of(options.names("conceptNames", required=True), Kind.SHOWN),
@@ -342,32 +394,45 @@ def _of_program(report: Callable[..., DataFrame], options: Options) -> Plan:
     return Plan(partial(report, program=options.text("programName")))
 
 
+# The types that share a way of reading their options.
+_SIMPLE_TYPES = {
+    _of_program: {
+        "programStateCount": states.count_patients_per_state,
+        "PatientProgramReport": states.list_patient_states,
+        "programStateTransitionReport": states.count_transitions,
+    },
+    _without_options: {
+        "IpdOpdVisitCount": visit_counts.count_inpatient_and_outpatient_visits,
+        "visitCounts": visit_counts.count_visits_by_type,
+        "visitsByNationality": visit_counts.count_by_category,
+        "admissionsByNationality": partial(visit_counts.count_by_category, admitted_patients=True),
+        "visitRegister": lambda records, period: visits.print_register(records),
+        "childWelfareRegister": lambda records, period: child_welfare.fill_register(records),
+        "bedOccupancySeries": lambda records, period: occupancy.occupancy_over_time(records),
+        "indicatorTally": child_welfare.tally_indicators,
+        "census": census.take_census,
+        "lengthOfStay": occupancy.list_spells,
+        "deliveries": activity.count_deliveries,
+        "morbidityDeaths": diagnoses.count_deaths,
+        "morbidityReferrals": diagnoses.count_referrals,
+        "imagingPatients": imaging.count_patients_by_day,
+        "xrayOrders": imaging.count_xrays_by_region,
+        "xrayFilms": imaging.count_films,
+    },
+    _correctable: {
+        "TestCount": laboratory.count_results_per_test,
+        "admissionWorklist": worklist.reconcile_admissions,
+        "bedOccupancy": occupancy.occupancy_of_period,
+        "chronicCare": chronic.summarize_chronic_care,
+        "dischargeTiming": census.count_discharges_by_time,
+        "eyeClinic": eye.summarize_eye_clinic,
+        "inpatientActivity": activity.draw_up_return,
+        "morbiditySheet": sheets.fill_morbidity_sheets,
+        "ultrasoundCases": imaging.count_ultrasound_cases,
+    },
+}
 _READERS.update(
-    programStateCount=partial(_of_program, states.count_patients_per_state),
-    PatientProgramReport=partial(_of_program, states.list_patient_states),
-    programStateTransitionReport=partial(_of_program, states.count_transitions),
-    IpdOpdVisitCount=partial(_without_options, visit_counts.count_inpatient_and_outpatient_visits),
-    visitCounts=partial(_without_options, visit_counts.count_visits_by_type),
-    visitsByNationality=partial(_without_options, visit_counts.count_by_category),
-    admissionsByNationality=partial(_without_options, partial(visit_counts.count_by_category, admitted_patients=True)),
-    visitRegister=partial(_without_options, lambda records, period: visits.print_register(records)),
-    childWelfareRegister=partial(_without_options, lambda records, period: child_welfare.fill_register(records)),
-    indicatorTally=partial(_without_options, child_welfare.tally_indicators),
-    census=partial(_without_options, census.take_census),
-    lengthOfStay=partial(_without_options, occupancy.list_spells),
-    deliveries=partial(_without_options, activity.count_deliveries),
-    morbidityDeaths=partial(_without_options, diagnoses.count_deaths),
-    morbidityReferrals=partial(_without_options, diagnoses.count_referrals),
-    imagingPatients=partial(_without_options, imaging.count_patients_by_day),
-    xrayOrders=partial(_without_options, imaging.count_xrays_by_region),
-    xrayFilms=partial(_without_options, imaging.count_films),
-    TestCount=partial(_correctable, laboratory.count_results_per_test),
-    admissionWorklist=partial(_correctable, worklist.reconcile_admissions),
-    bedOccupancy=partial(_correctable, occupancy.occupancy_of_period),
-    chronicCare=partial(_correctable, chronic.summarize_chronic_care),
-    dischargeTiming=partial(_correctable, census.count_discharges_by_time),
-    eyeClinic=partial(_correctable, eye.summarize_eye_clinic),
-    inpatientActivity=partial(_correctable, activity.draw_up_return),
-    morbiditySheet=partial(_correctable, sheets.fill_morbidity_sheets),
-    ultrasoundCases=partial(_correctable, imaging.count_ultrasound_cases),
+    (name, partial(reader, report))
+    for reader, reports in _SIMPLE_TYPES.items()
+    for name, report in reports.items()
 )

@@ -18,10 +18,9 @@ from wardbook.sources.sinks import publish
 EXAMPLE_FILE = f"file://{Path(__file__).resolve().with_name('encounters_by_location.sql')}"
 
 _PLACEHOLDER = re.compile(r"#(startDate|endDate)#")
-_PIECE = re.compile(
-    rf"""(?P<comment>--[^\n]*|/\*(?!\+).*?\*/)|(?P<text>'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)|{_PLACEHOLDER.pattern}""",
-    re.DOTALL,
-)
+_COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_PIECE = re.compile(f"(?P<comment>{_COMMENT})|(?P<text>{_QUOTED})|{_PLACEHOLDER.pattern}", re.DOTALL)
 
 
 def bind_period(sql: str, period: Period) -> str:
@@ -59,7 +58,11 @@ def run_sql_file(records: Records, period: Period, *, path: str) -> DataFrame:
 
 @job
 def sql_file_report(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, path: str = EXAMPLE_FILE
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_YEAR,
+    output: str | None = None,
+    path: str = EXAMPLE_FILE,
 ) -> DataFrame:
     """Write the result of a SQL file for a period; by default, encounters by location and type."""
     return publish(run_sql_file(Records(spark, data_dir), period, path=path), output)

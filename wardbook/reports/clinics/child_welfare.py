@@ -75,13 +75,17 @@ def _last_recorded(records: Records, questions: Sequence[str]) -> DataFrame:
     in_use = is_named(*questions) & ~F.col("retired") & F.col("short_name").isNotNull()
     recorded = records.dictionary.keep(observations(records, questions), "concept_id", in_use)
     last_visits = latest_per_key(live_visits(records), ["patient_id"], ["date_started"], ties=True)
-    last_encounters = encounters_of(records, last_visits.select("visit_id"), "encounter_datetime", voided_too=True)
+    last_encounters = encounters_of(
+        records, last_visits.select("visit_id"), "encounter_datetime", voided_too=True
+    )
     last_times = (
         recorded.join(last_encounters, "encounter_id")
         .groupBy("person_id", "concept_id")
         .agg(F.max("encounter_datetime").alias("encounter_datetime"))
     )
-    timed = recorded.join(live(records.encounter).select("encounter_id", "encounter_datetime"), "encounter_id")
+    timed = recorded.join(
+        live(records.encounter).select("encounter_id", "encounter_datetime"), "encounter_id"
+    )
     return timed.join(last_times, last_times.columns, "left_semi")
 
 
@@ -97,13 +101,22 @@ def fill_register(
     recorded = with_shown_value(_last_recorded(records, list(by_column(questions).values())), records)
     measures = widen(recorded, records, ["person_id"], questions, greatest=["encounter_datetime"])
     persons = live(patients(records, by_column(attributes) | by_column(contact_attributes)))
-    return measures.join(persons.where("main_name IS NOT NULL AND main_identifier IS NOT NULL"), "person_id").select(
-        "person_id",
-        date_text("encounter_datetime", "dd/MM/yyyy").alias("encounter_date"),
-        *by_column(attributes),
-        spaced("main_name.given_name", "main_name.middle_name", "main_name.family_name").alias("full_name"),
-        age_in_years("birthdate", F.lit(today)).alias("age"),
-        *["gender", "address3", "address2", *by_column(contact_attributes), *by_column(questions)],
+    return (
+        measures.join(persons.where("main_name IS NOT NULL AND main_identifier IS NOT NULL"), "person_id")
+        .select(
+            "person_id",
+            date_text("encounter_datetime", "dd/MM/yyyy").alias("encounter_date"),
+            *by_column(attributes),
+            spaced(
+                "main_name.given_name", "main_name.middle_name", "main_name.family_name"
+            ).alias("full_name"),
+            age_in_years("birthdate", F.lit(today)).alias("age"),
+            "gender",
+            "address3",
+            "address2",
+            *by_column(contact_attributes),
+            *by_column(questions),
+        )
     )
 
 
@@ -131,7 +144,9 @@ def tally_indicators(
 
 
 @job
-def child_welfare_register(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
+def child_welfare_register(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Write the child welfare register: each person's details and ten measures from the latest visit."""
     return publish(fill_register(Records(spark, data_dir), **options), output)
 

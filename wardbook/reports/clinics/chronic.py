@@ -40,7 +40,9 @@ def _follow_ups(records: Records, period: Period) -> DataFrame:
         .groupBy("episode_id", "person_id")
         .agg(*[F.count_if(dictionary.asks(form)).alias(disease) for disease, form in FOLLOW_UP_FORMS.items()])
     )
-    seen = with_patient(per_episode, records, "person_id", ["gender"]).where(F.col("gender").isin(*SEXES.values()))
+    seen = with_patient(per_episode, records, "person_id", ["gender"]).where(
+        F.col("gender").isin(*SEXES.values())
+    )
 
     diabetes_episodes = seen.where("diabetes > 0").select("episode_id").distinct()
     followed = join_summary(enrollments(records), diabetes_episodes, "episode_id", "left_semi")
@@ -53,7 +55,9 @@ def _follow_ups(records: Records, period: Period) -> DataFrame:
         for disease in FOLLOW_UP_FORMS
         for sex, code in SEXES.items()
     ]
-    return weighed.agg(*by_sex, F.expr("sum(hypertension * weight) FILTER (WHERE is_diabetic) AS both_followups"))
+    return weighed.agg(
+        *by_sex, F.expr("sum(hypertension * weight) FILTER (WHERE is_diabetic) AS both_followups")
+    )
 
 
 def summarize_chronic_care(records: Records, period: Period, *, corrected: bool = False) -> DataFrame:

@@ -27,26 +27,37 @@ EYE_DISEASES = "Diseases of the Eye"
 
 
 def summarize_eye_clinic(records: Records, period: Period, *, corrected: bool = False) -> DataFrame:
-    """Purposes of visit, their total, outcomes, minor surgeries and eye diagnoses. Empty answers have no line.
+    """The purposes of visit and outcomes that occur, all cases, minor surgeries and eye diagnoses.
 
     Acceptance forms count as follow-ups. As the summary has always been drawn up, these are all forms ever
     filled, voided or not, and only if there is another follow-up. `corrected` takes the period's live ones.
     """
     dictionary = records.dictionary
-    dictionary.look_up([PURPOSE, OUTCOME, MINOR_SURGERY, ACCEPTANCE_FORM, *PURPOSES.values(), *OUTCOMES.values()])
+    dictionary.look_up(
+        [PURPOSE, OUTCOME, MINOR_SURGERY, ACCEPTANCE_FORM, *PURPOSES.values(), *OUTCOMES.values()]
+    )
 
     visits = observations(records, [PURPOSE], period).join(records.person, "person_id", "left_semi")
-    purposes = visits.agg(*[F.count_if(dictionary.answers(answer)).alias(name) for name, answer in PURPOSES.items()])
+    purposes = visits.agg(
+        *[F.count_if(dictionary.answers(answer)).alias(name) for name, answer in PURPOSES.items()]
+    )
 
     current = ~F.col("voided") & period.covers("obs_datetime")
-    counted = {name: current & dictionary.asks(OUTCOME) & dictionary.answers(answer) for name, answer in OUTCOMES.items()}
+    counted = {
+        name: current & dictionary.asks(OUTCOME) & dictionary.answers(answer)
+        for name, answer in OUTCOMES.items()
+    }
     counted["surgeries"] = current & dictionary.asks(MINOR_SURGERY)
     counted["diseases"] = current & F.col("is_eye_disease")
     counted["acceptances"] = dictionary.asks(ACCEPTANCE_FORM) & (current | F.lit(not corrected))
-    marked = dictionary.describe(records.obs, "value_coded", where=is_member_of(EYE_DISEASES), is_eye_disease=F.lit(True))
+    marked = dictionary.describe(
+        records.obs, "value_coded", where=is_member_of(EYE_DISEASES), is_eye_disease=F.lit(True)
+    )
     others = marked.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
 
-    followups = F.expr("followup + acceptances" if corrected else "if(followup > 0, followup + acceptances, 0)")
+    followups = F.expr(
+        "followup + acceptances" if corrected else "if(followup > 0, followup + acceptances, 0)"
+    )
     lines = [
         (1, PURPOSES["new"], F.nullifzero("new")),
         (1, PURPOSES["followup"], F.nullifzero(followups)),
@@ -55,7 +66,9 @@ def summarize_eye_clinic(records: Records, period: Period, *, corrected: bool =
         (4, "Total no. of Minor Surgeries", F.col("surgeries")),
         (5, "Total number of all disease patients", F.col("diseases")),
     ]
-    return as_lines(side_by_side(purposes, others), ["ordering", "label", "total"], lines).where("total IS NOT NULL")
+    return as_lines(side_by_side(purposes, others), ["ordering", "label", "total"], lines).where(
+        "total IS NOT NULL"
+    )
 
 
 @job

@@ -82,16 +82,26 @@ def count_ultrasound_cases(records: Records, period: Period, *, corrected: bool
             F.count("*").alias("total"),
         )
     )
-    parts = records.concept.where(is_member_of(ULTRASOUND_SET) & has_part).selectExpr("short_name AS part").distinct()
+    parts = (
+        records.concept.where(is_member_of(ULTRASOUND_SET) & has_part)
+        .selectExpr("short_name AS part")
+        .distinct()
+    )
     lines = zero_fill(parts, per_part, ["part"]).selectExpr("1 AS ordering", "*")
     total = cases.selectExpr("2 AS ordering", "'Grand Total Patient Scanned' AS part", "count(*) AS total")
     return stack([lines, total])
 
 
-def count_xrays_by_region(records: Records, period: Period, *, regions: Sequence[str] = XRAY_REGIONS) -> DataFrame:
-    """New standing X-ray orders per set of their study. A study in two sets counts twice, in the total too."""
-    per_study = standing_orders(records, [RADIOLOGY_ORDER], period).where(_IS_NEW).groupBy("concept_id").count()
-    in_sets = records.dictionary.describe(per_study, "concept_id", how="inner", sets=F.array_distinct("member_of"))
+def count_xrays_by_region(
+    records: Records, period: Period, *, regions: Sequence[str] = XRAY_REGIONS
+) -> DataFrame:
+    """New standing X-ray orders per set of their study. One in two sets counts twice, in the total too."""
+    per_study = (
+        standing_orders(records, [RADIOLOGY_ORDER], period).where(_IS_NEW).groupBy("concept_id").count()
+    )
+    in_sets = records.dictionary.describe(
+        per_study, "concept_id", how="inner", sets=F.array_distinct("member_of")
+    )
     set_name = F.lower("stored_name")
     places = {region.lower(): place for place, region in enumerate(regions, start=1)}
     lines = (

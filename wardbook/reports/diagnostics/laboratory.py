@@ -83,9 +83,15 @@ def list_patients_with_results(
 ) -> DataFrame:
     """The current, filled and judged results of samples taken in the period; 'normal' or 'abnormal' ones."""
     results = current_results(records).where(f"{HAS_VALUE} AND abnormal IS NOT NULL")
-    judged = results.where(period.covers("accession_time")).selectExpr("*", "if(abnormal, 'abnormal', 'normal') AS outcome")
+    judged = results.where(period.covers("accession_time")).selectExpr(
+        "*", "if(abnormal, 'abnormal', 'normal') AS outcome"
+    )
     chosen = records.dictionary.describe(
-        among(judged, "outcome", outcomes), "concept_id", where=is_named(*tests), how="inner", test="full_name"
+        among(judged, "outcome", outcomes),
+        "concept_id",
+        where=is_named(*tests),
+        how="inner",
+        test="full_name",
     )
     lines = details.add_patient(chosen, records, "patient_id", age_on="accession_time")
     result = ["test", "accession_time", "value", "outcome"]
@@ -119,7 +125,10 @@ def list_lab_orders(
         "order_id", "patient_id", "encounter_id", "test", "date_created AS ordered_at"
     )
     results = current_results(records).select(
-        *["result_id", "order_id", "abnormal", "referred_out"],
+        "result_id",
+        "order_id",
+        "abnormal",
+        "referred_out",
         F.col("value").alias("result_text"),
         plain_number("value").alias("result_value"),
     )
@@ -143,9 +152,16 @@ def list_lab_orders(
 
 def count_tested_patients_by_sex(records: Records, period: Period, *, tests: Sequence[str] = ()) -> DataFrame:
     """Per ordered test, the distinct patient identifiers by sex, with or without a result."""
-    ordered = ordered_tests(records, period, tests).where("test IS NOT NULL").select("test", "patient_id").distinct()
+    ordered = (
+        ordered_tests(records, period, tests)
+        .where("test IS NOT NULL")
+        .select("test", "patient_id")
+        .distinct()
+    )
     described = with_patient(ordered, records, "patient_id", ["identifier", "gender"])
-    cells = crosstab_cells(described.withColumn("sex", sex_group("gender")), ["test"], ["sex"], ["identifier"])
+    cells = crosstab_cells(
+        described.withColumn("sex", sex_group("gender")), ["test"], ["sex"], ["identifier"]
+    )
     return crosstab_with_columns(cells, ["test"], "sex", by_column(SEX_GROUPS)).drop("is_total")
 
 
@@ -171,7 +187,9 @@ def lab_order_listing(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
 ) -> DataFrame:
     """Write ordered tests with their results; by default, haemoglobin results from 10 to 100."""
-    return publish(list_lab_orders(Records(spark, data_dir), period, **STANDARD_ORDER_LISTING | options), output)
+    return publish(
+        list_lab_orders(Records(spark, data_dir), period, **STANDARD_ORDER_LISTING | options), output
+    )
 
 
 @job

@@ -37,10 +37,14 @@ def list_fulfillment(
         .groupBy("order_id")
         .agg(F.count("*").alias("result_count"), F.min("obs_datetime").alias("first_result_at"))
     )
-    orders = records.dictionary.describe(standing_orders(records, order_types, period), "concept_id", item="full_name")
+    orders = records.dictionary.describe(
+        standing_orders(records, order_types, period), "concept_id", item="full_name"
+    )
     lines = orders.join(results, "order_id", "left").fillna(0, ["result_count"])
     return details.arrange(
-        details.add_patient(lines.selectExpr("*", "result_count > 0 AS fulfilled"), records, "patient_id", "date_created"),
+        details.add_patient(
+            lines.selectExpr("*", "result_count > 0 AS fulfilled"), records, "patient_id", "date_created"
+        ),
         ["order_id", "patient_id"],
         details.patient_columns,
         ["order_type", "item", "date_created", "fulfilled", "result_count", "first_result_at"],
@@ -48,11 +52,16 @@ def list_fulfillment(
 
 
 def list_recent_orders(
-    records: Records, *, order_type: str = RADIOLOGY_ORDER, results: Mapping[str, Field] = RADIOLOGY_RESULTS, visits: int = 4
+    records: Records,
+    *,
+    order_type: str = RADIOLOGY_ORDER,
+    results: Mapping[str, Field] = RADIOLOGY_RESULTS,
+    visits: int = 4,
 ) -> DataFrame:
     """The standing orders of each patient's latest visits, with their latest `results` and when they came."""
     is_filled = any_of(
-        records.dictionary.asks(field.question) & F.col(field.kind.value).isNotNull() for field in results.values()
+        records.dictionary.asks(field.question) & F.col(field.kind.value).isNotNull()
+        for field in results.values()
     )
     reported = (
         field_observations(records, results)
@@ -84,8 +93,13 @@ def follow_revisions(records: Records) -> DataFrame:
     originals = orders.where("parent IS NULL").withColumn("steps", F.lit(0))
     climbed = climb(orders.where("parent IS NOT NULL"), {"root": lambda upper, lower: upper})
     # Where the last link leads nowhere, the order that holds it is the root, one step nearer.
-    successors = climbed.join(originals.selectExpr("id AS parent", "root AS original"), "parent", "left").withColumns(
-        {"root": F.coalesce("original", "root"), "steps": F.expr("if(original IS NULL, steps - 1, steps)")}
+    successors = (
+        climbed.join(originals.selectExpr("id AS parent", "root AS original"), "parent", "left").withColumns(
+            {
+                "root": F.coalesce("original", "root"),
+                "steps": F.expr("if(original IS NULL, steps - 1, steps)"),
+            }
+        )
     )
     chains = (
         stack([originals, successors.drop("original")])
@@ -96,7 +110,9 @@ def follow_revisions(records: Records) -> DataFrame:
             F.expr("max(struct(steps, id, order_action)) FILTER (WHERE NOT voided) AS final"),
         )
     )
-    return chains.selectExpr("* EXCEPT (final)", "final.id AS final_order_id", "final.order_action AS final_action")
+    return chains.selectExpr(
+        "* EXCEPT (final)", "final.id AS final_order_id", "final.order_action AS final_action"
+    )
 
 
 @job

@@ -33,9 +33,13 @@ BLOOD_PRESSURE_RULES = (EntryRule("Posture", enabled_by=("Systolic", "Diastolic"
 
 
 def audit_forms(
-    records: Records, *, form: str = "Blood Pressure", rules: Sequence[EntryRule] = BLOOD_PRESSURE_RULES, levels: int = 2
+    records: Records,
+    *,
+    form: str = "Blood Pressure",
+    rules: Sequence[EntryRule] = BLOOD_PRESSURE_RULES,
+    levels: int = 2,
 ) -> DataFrame:
-    """One row per live form: whether each ruled question is enabled and filled, and whether any rule is broken."""
+    """Per live form: whether each ruled question is enabled and filled, and whether a rule is broken."""
     dictionary = records.dictionary
     questions = [question for rule in rules for question in (rule.question, *rule.enabled_by)]
     dictionary.look_up([form, *questions])
@@ -54,7 +58,9 @@ def audit_forms(
         verdicts |= {enabled: holds(enabled) | exempt, filled: holds(filled)}
         breaches.append(F.col(filled) & ~F.col(enabled))
 
-    fields = under_ancestors(observations(records, questions), records, levels).groupBy("form_id").agg(*findings)
+    fields = (
+        under_ancestors(observations(records, questions), records, levels).groupBy("form_id").agg(*findings)
+    )
     judged = forms.join(fields, "form_id", "left").withColumns(verdicts)
     return judged.select("form_id", "person_id", *verdicts, any_of(breaches).alias("violation"))
 

@@ -11,7 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.details import ANYWHERE, NO_DETAILS, Details, Setting, encounter_details, with_encounter_details
+from wardbook.clinical.details import (
+    ANYWHERE,
+    NO_DETAILS,
+    Details,
+    Setting,
+    encounter_details,
+    with_encounter_details,
+)
 from wardbook.clinical.forms import FORM_LEVELS, under_ancestors
 from wardbook.clinical.observations import observations, widen, with_shown_value
 from wardbook.clinical.patients import IDENTITY
@@ -20,10 +27,11 @@ from wardbook.functions.columns import Labels, by_column
 from wardbook.jobs import job
 from wardbook.operators.filters import among, live
 from wardbook.operators.joins import stack
-from wardbook.operators.reshape import gather_cells
+from wardbook.operators.reshape import gather_cells, spread_cells
 from wardbook.period import Period
 from wardbook.sources.dictionary import display_name
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 from wardbook.sources.sinks import publish
 
 ENCOUNTER_DATES = {"encounter": "encounter_datetime", "entry": "date_created"}
@@ -46,7 +54,11 @@ NAMED_FORM_LISTING = {
 }
 TUBERCULOSIS_INTAKE_LISTING = {
     "template": "Tuberculosis Intake Template",
-    "questions": {"weight": "Weight", "site": "Tuberculosis, Site", "adverse_effects": "Tuberculosis, Adverse Effects"},
+    "questions": {
+        "weight": "Weight",
+        "site": "Tuberculosis, Site",
+        "adverse_effects": "Tuberculosis, Adverse Effects",
+    },
     "details": Details(patient=IDENTITY),
 }
 TUBERCULOSIS_COMPLETIONS = {
@@ -63,7 +75,9 @@ def _contents(forms: DataFrame, records: Records, questions: Labels, levels: int
     return stack([under_ancestors(filled, records, levels).join(forms, "form_id"), forms])
 
 
-def _flatten(rows: DataFrame, records: Records, keys: Sequence[str], questions: Labels, short_names: bool) -> DataFrame:
+def _flatten(
+    rows: DataFrame, records: Records, keys: Sequence[str], questions: Labels, short_names: bool
+) -> DataFrame:
     if questions:
         return widen(rows, records, keys, questions)
     headed = records.dictionary.describe(rows, "concept_id", heading=display_name(short_names))
@@ -87,8 +101,12 @@ def list_forms(
 ) -> DataFrame:
     """One line per live form dated in the period, even an empty one. A form is the question at its top."""
     records.dictionary.look_up([*forms, *by_column(questions).values()])
-    heads = observations(records, forms, period).selectExpr("obs_id AS form_id", "person_id", "obs_datetime", "encounter_id")
-    lines = _flatten(_contents(heads, records, questions, levels), records, heads.columns, questions, short_names)
+    heads = observations(records, forms, period).selectExpr(
+        "obs_id AS form_id", "person_id", "obs_datetime", "encounter_id"
+    )
+    lines = _flatten(
+        _contents(heads, records, questions, levels), records, heads.columns, questions, short_names
+    )
     placed = with_encounter_details(lines, records, details, setting, "person_id")
     return details.arrange(
         details.add_patient(placed, records, "person_id", age_on="obs_datetime"),
@@ -134,7 +152,9 @@ def list_template_encounters(
     """
     records.dictionary.look_up([template, *by_column(questions).values()])
     heads = observations(records, [template]).selectExpr("obs_id AS form_id", "encounter_id")
-    filled = _flatten(_contents(heads, records, questions, levels), records, ["encounter_id"], questions, short_names)
+    filled = _flatten(
+        _contents(heads, records, questions, levels), records, ["encounter_id"], questions, short_names
+    )
     encounters = live(records.encounter).where(period.covers(ENCOUNTER_DATES[dated_by]))
     return details.arrange(
         _per_encounter(filled, encounters, records, setting, details),
@@ -191,10 +211,26 @@ def template_encounter_listing(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
 ) -> DataFrame:
     """Write the encounters that used the tuberculosis intake template, with a column per member."""
-    encounters = list_template_encounters(Records(spark, data_dir), period, **TUBERCULOSIS_INTAKE_LISTING | options)
+    encounters = list_template_encounters(
+        Records(spark, data_dir), period, **TUBERCULOSIS_INTAKE_LISTING | options
+    )
     return publish(encounters, output)
 
 
+@job
+def vitals_template_sheet(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
+) -> DataFrame:
+    """Write the encounters entered in a period that took vital signs, with a column per question found.
+
+    Returns the lines with their cells as a list, a shape that does not depend on the data.
+    """
+    standard = {"template": "Vitals", "dated_by": "entry"}
+    lines = materialize(list_template_encounters(Records(spark, data_dir), period, **standard | options))
+    publish(spread_cells(lines), output)
+    return lines
+
+
 @job
 def patients_by_date_value(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options

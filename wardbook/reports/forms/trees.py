@@ -23,13 +23,17 @@ def flatten_trees(records: Records) -> DataFrame:
         "obs_id AS id", "obs_group_id AS parent", "coalesce(question, '?') AS path", "NOT voided AS effective"
     )
     roots = nodes.where("parent IS NULL")
-    climbed = climb(nodes.where("parent IS NOT NULL"), {"path": _path, "effective": lambda upper, lower: upper & lower})
-    members = climbed.join(roots.selectExpr("id AS parent", "struct(path, effective) AS root"), "parent").select(
-        "id",
-        "parent",
-        F.col("steps").cast("int"),
-        _path(F.col("root.path"), F.col("path")),
-        F.col("root.effective") & F.col("effective"),
+    climbed = climb(
+        nodes.where("parent IS NOT NULL"), {"path": _path, "effective": lambda upper, lower: upper & lower}
+    )
+    members = (
+        climbed.join(roots.selectExpr("id AS parent", "struct(path, effective) AS root"), "parent").select(
+            "id",
+            "parent",
+            F.col("steps").cast("int"),
+            _path(F.col("root.path"), F.col("path")),
+            F.col("root.effective") & F.col("effective"),
+        )
     )
     return roots.selectExpr("id AS obs_id", "id AS root_id", "0 AS depth", "path", "effective").union(members)
 

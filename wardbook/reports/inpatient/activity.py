@@ -37,7 +37,11 @@ ABSCONDED = "Absconded date and time"
 TETANUS_PHRASES = ("INJ. TD", "INJ TD")
 
 # The mother's age in days. The return's bands begin about a year below their labels.
-MATERNAL_AGE_BANDS = (Band("age_15_19", 5114, 6941), Band("age_20_24", 6941, 8767), Band("age_25_49", 8767, 17898))
+MATERNAL_AGE_BANDS = (
+    Band("age_15_19", 5114, 6941),
+    Band("age_20_24", 6941, 8767),
+    Band("age_25_49", 8767, 17898),
+)
 
 # The lines of the return in order: the measure that each shows, and its label.
 RETURN_LINES = {
@@ -64,7 +68,9 @@ def _deliveries(records: Records, period: Period, bands: Sequence[Band]) -> Data
     return ages.where(F.col("age_days") < max(band.high for band in bands))
 
 
-def count_deliveries(records: Records, period: Period, *, bands: Sequence[Band] = MATERNAL_AGE_BANDS) -> DataFrame:
+def count_deliveries(
+    records: Records, period: Period, *, bands: Sequence[Band] = MATERNAL_AGE_BANDS
+) -> DataFrame:
     """One row with a column per band of the mother's age in days, or no row if there were no deliveries."""
     per_band = [F.count_if(band.holds("age_days")).alias(band.label) for band in bands]
     counts = _deliveries(records, period, bands).agg(*per_band, F.count("*").alias("all_ages"))
@@ -72,21 +78,31 @@ def count_deliveries(records: Records, period: Period, *, bands: Sequence[Band]
 
 
 def _tetanus_notes(records: Records, period: Period, corrected: bool) -> DataFrame:
-    """Notes that record an injection: `tetanus` ones count on an admitted visit, `tetanus_anywhere` on any."""
+    """Notes of an injection: `tetanus` ones count on an admitted visit, `tetanus_anywhere` on any."""
     dotted, plain = (mentions("value_text", phrase) for phrase in TETANUS_PHRASES)
-    is_note, current = records.dictionary.asks(CONSULTATION_NOTE), ~F.col("voided") & period.covers("obs_datetime")
+    is_note, current = (
+        records.dictionary.asks(CONSULTATION_NOTE), ~F.col("voided") & period.covers("obs_datetime")
+    )
     if corrected:
         flags = {"tetanus": is_note & current & (dotted | plain), "tetanus_anywhere": F.lit(False)}
     else:
         flags = {"tetanus": current & plain, "tetanus_anywhere": is_note & dotted}
-    return records.obs.where(any_of(flags.values())).withColumns(flags).select("person_id", "encounter_id", *flags)
+    return (
+        records.obs.where(any_of(flags.values()))
+        .withColumns(flags)
+        .select("person_id", "encounter_id", *flags)
+    )
 
 
 def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataFrame:
     """One row counting the distinct (patient, visit) pairs with an obstetric case, injection or abortion."""
     kinds = {"obstetric": is_member_of(OBSTETRIC_SET), "abortions": is_named(ABORTION)}
     answered = records.dictionary.describe(
-        observations(records, period=period), "value_coded", where=any_of(kinds.values()), how="inner", **kinds
+        observations(records, period=period),
+        "value_coded",
+        where=any_of(kinds.values()),
+        how="inner",
+        **kinds,
     )
     diagnosed = diagnoses.still_active(answered, records).select("person_id", "encounter_id", *kinds)
     findings = stack([diagnosed, _tetanus_notes(records, period, corrected)])
@@ -121,7 +137,9 @@ def _case_totals(records: Records, period: Period, corrected: bool) -> list[Data
 def _as_return(totals: Sequence[DataFrame]) -> DataFrame:
     row = side_by_side(*totals)
     numbered = enumerate(RETURN_LINES.items(), start=1)
-    lines = [(number, label, F.col(measure)) for number, (measure, label) in numbered if measure in row.columns]
+    lines = [
+        (number, label, F.col(measure)) for number, (measure, label) in numbered if measure in row.columns
+    ]
     return as_lines(row, ["line_no", "label", "total"], lines)
 
 
@@ -135,10 +153,14 @@ def count_cases(records: Records, period: Period, *, corrected: bool = False) ->
     return _as_return(_case_totals(records, period, corrected))
 
 
-def draw_up_return(records: Records, period: Period, *, today: date = TODAY, corrected: bool = False) -> DataFrame:
+def draw_up_return(
+    records: Records, period: Period, *, today: date = TODAY, corrected: bool = False
+) -> DataFrame:
     """All twelve lines: the clinical ones, the census figures, and patient days (null without any stay)."""
     patient_days = bed_spells(records, period, today).agg(F.sum("stay_days").alias("patient_days"))
-    return _as_return([*_case_totals(records, period, corrected), ward_traffic(records, period), patient_days])
+    return _as_return(
+        [*_case_totals(records, period, corrected), ward_traffic(records, period), patient_days]
+    )
 
 
 @job

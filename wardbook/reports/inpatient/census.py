@@ -59,10 +59,14 @@ def ward_traffic(records: Records, period: Period) -> DataFrame:
         records.dictionary.asks(REFERRED_IN).alias("refer_in"),
         records.dictionary.asks(REFERRED_OUT).alias("refer_out"),
     )
-    deaths = records.person.where(period.covers("death_date")).selectExpr("person_id AS patient_id", "dead AS death")
+    deaths = records.person.where(period.covers("death_date")).selectExpr(
+        "person_id AS patient_id", "dead AS death"
+    )
 
     events = stack([movements, referrals, deaths])
-    per_patient = events.groupBy("patient_id").agg(*[F.count_if(event).alias(event) for event in events.columns[1:]])
+    per_patient = events.groupBy("patient_id").agg(
+        *[F.count_if(event).alias(event) for event in events.columns[1:]]
+    )
     return per_patient.selectExpr(
         "sum(admission) AS admission",
         "sum(discharge) AS discharge",
@@ -76,7 +80,9 @@ def take_census(records: Records, period: Period) -> DataFrame:
     """The admissions carried over into the period, its traffic, and the closing total."""
     carried_over = admissions_open_on(records, period.start).agg(F.count("*").alias("previous"))
     census = side_by_side(carried_over, ward_traffic(records, period))
-    return census.selectExpr("previous", "admission", "refer_in", "discharge", "refer_out", "death", _CLOSING_TOTAL)
+    return census.selectExpr(
+        "previous", "admission", "refer_in", "discharge", "refer_out", "death", _CLOSING_TOTAL
+    )
 
 
 def take_census_each_day(records: Records, period: Period) -> DataFrame:
@@ -86,10 +92,15 @@ def take_census_each_day(records: Records, period: Period) -> DataFrame:
         [
             (is_live(ADMISSION), F.expr("struct(encounter_datetime AS at, 1 AS admission, 0 AS discharge)")),
             (is_undone_discharge(), F.expr("struct(date_voided AS at, 1 AS admission, 0 AS discharge)")),
-            (is_counted_discharge(), F.expr("struct(encounter_datetime AS at, 0 AS admission, 1 AS discharge)")),
+            (
+                is_counted_discharge(),
+                F.expr("struct(encounter_datetime AS at, 0 AS admission, 1 AS discharge)"),
+            ),
         ]
     )
-    traffic = log.select(moves.alias("move")).selectExpr("date(move.at) AS day", "move.admission", "move.discharge")
+    traffic = log.select(moves.alias("move")).selectExpr(
+        "date(move.at) AS day", "move.admission", "move.discharge"
+    )
     changes = stack([traffic, _overnight_changes(live(log))])
     days = daily_totals(changes, period, running=["previous"], daily=["admission", "discharge"])
     return days.selectExpr("day AS census_date", "previous", "admission", "discharge", _CLOSING_TOTAL)
@@ -103,16 +114,22 @@ def _overnight_changes(log: DataFrame) -> DataFrame:
     """
     patient_day = ["patient_id", "day"]
     log = log.withColumn("day", day_of("encounter_datetime"))
-    exits = log.where(is_live(DISCHARGE)).groupBy(*patient_day).agg(F.max("encounter_datetime").alias("last_out"))
+    exits = (
+        log.where(is_live(DISCHARGE)).groupBy(*patient_day).agg(F.max("encounter_datetime").alias("last_out"))
+    )
     entries = join_summary(log.where(is_live(ADMISSION)), exits, patient_day)
-    overnight = entries.where("last_out IS NULL OR last_out <= encounter_datetime").select(*patient_day, "encounter_id")
+    overnight = entries.where("last_out IS NULL OR last_out <= encounter_datetime").select(
+        *patient_day, "encounter_id"
+    )
 
     days = (
         stack([overnight, exits])
         .groupBy(*patient_day)
         .agg(F.count("encounter_id").alias("opened"), day_of(F.max("last_out")).alias("exit_day"))
     )
-    later_days = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later_days = (
+        Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    )
     spans = days.withColumn("closed_on", F.min("exit_day").over(later_days)).where("opened > 0")
     return spans.selectExpr("stack(2, day + 1, opened, closed_on + 1, -opened) AS (day, previous)")
 
@@ -131,8 +148,12 @@ def list_open_admissions(records: Records, today: date) -> DataFrame:
         .selectExpr("visit_id", "inline(bed_stays)")
         .where("date_stopped IS NULL")
     )
-    current_beds = latest_per_key(open_stays, ["visit_id"], ["date_started", "bed_id"]).select("visit_id", "bed_id")
-    admissions = with_ward(join_summary(admissions_open_on(records, today), current_beds, "visit_id"), records)
+    current_beds = (
+        latest_per_key(open_stays, ["visit_id"], ["date_started", "bed_id"]).select("visit_id", "bed_id")
+    )
+    admissions = with_ward(
+        join_summary(admissions_open_on(records, today), current_beds, "visit_id"), records
+    )
     return admissions.selectExpr(
         "encounter_id", "patient_id", "visit_id", "encounter_datetime AS admitted_at", "bed_number", "ward"
     )
@@ -146,7 +167,9 @@ def count_discharges_by_time(
     One at the very instant of the cut-off is in neither count; `corrected` counts it as after.
     """
     encounters = live(records.dated("encounter", period), keep_reasons=[UNDO_DISCHARGE])
-    discharges = among(encounters, "encounter_type", [DISCHARGE]).join(live_visits(records), "visit_id", "left_semi")
+    discharges = among(encounters, "encounter_type", [DISCHARGE]).join(
+        live_visits(records), "visit_id", "left_semi"
+    )
     left_at = time_of_day("encounter_datetime")
     limit = F.expr(f"INTERVAL '{cutoff.isoformat()}' HOUR TO SECOND")
     return discharges.agg(
@@ -159,7 +182,7 @@ def count_discharges_by_time(
 def daily_census(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Write the ward census of a period: carried over, admitted, referred, discharged, died, and the total."""
+    """Write the ward census of a period: carried over, admitted, referred, discharged and dead."""
     return publish(take_census(Records(spark, data_dir), period), output)
 
 

@@ -14,7 +14,8 @@ noted AS (
            list(answer) FILTER (asked = 'coded diagnosis') AS diagnoses
     FROM live_obs JOIN live_contact USING (encounter_id) GROUP BY visit_id
 ),
-treated AS (SELECT visit_id, list(drug_name) AS drugs FROM prescription JOIN live_contact USING (encounter_id) GROUP BY 1),
+treated AS (SELECT visit_id, list(drug_name) AS drugs
+    FROM prescription JOIN live_contact USING (encounter_id) GROUP BY 1),
 tested AS (
     SELECT visit_id, list(full_name) AS lab_tests
     FROM (

@@ -2,7 +2,8 @@
 WITH on_visit AS (
     SELECT o.*, e.visit_id,
            NOT o.voided AND year(o.obs_datetime) = 2019
-               AND e.visit_id IN (SELECT visit_id FROM movement WHERE is_admission AND year(moved_at) = 2019) AS in_ward,
+               AND e.visit_id IN (SELECT visit_id FROM movement WHERE is_admission
+                   AND year(moved_at) = 2019) AS in_ward,
            NOT EXISTS (SELECT 1 FROM withdrawn_group w WHERE w.obs_group_id = o.obs_group_id) AS is_active
     FROM any_obs o JOIN encounter e USING (encounter_id) WHERE e.visit_id IS NOT NULL
 )

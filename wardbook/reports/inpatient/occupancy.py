@@ -43,7 +43,9 @@ def list_spells(records: Records, period: Period, *, today: date = TODAY) -> Dat
     return bed_spells(records, period, today).join(details, "patient_id")
 
 
-def occupancy_of_period(records: Records, period: Period, *, today: date = TODAY, corrected: bool = False) -> DataFrame:
+def occupancy_of_period(
+    records: Records, period: Period, *, today: date = TODAY, corrected: bool = False
+) -> DataFrame:
     """The days spent in beds as a percentage of the days that the listed beds offer.
 
     As the return has always been drawn up, it takes the whole length of the spells begun in the period,
@@ -109,7 +111,9 @@ def occupancy_over_time(
     )
     if not corrected:
         changes = changes.where(history.covers("day"))
-    days = daily_totals(changes, history, running=["inpatients", "lost_beds", "ever_lost"]).where(F.lit(has_days))
+    days = daily_totals(
+        changes, history, running=["inpatients", "lost_beds", "ever_lost"]
+    ).where(F.lit(has_days))
 
     listed_beds = beds(records).agg(F.count("*")).scalar()
     capacity = F.when(F.col("day") <= F.lit(earlier_until), earlier_beds).otherwise(listed_beds)
@@ -123,7 +127,9 @@ def occupancy_over_time(
 
 
 def _day_ranges(rows: DataFrame, start: str, today: date) -> DataFrame:
-    return rows.select(day_of(start).alias("begins"), F.coalesce(day_of("date_stopped"), F.lit(today)).alias("ends"))
+    return rows.select(
+        day_of(start).alias("begins"), F.coalesce(day_of("date_stopped"), F.lit(today)).alias("ends")
+    )
 
 
 @job
@@ -144,7 +150,9 @@ def bed_occupancy_rate(
 
 
 @job
-def bed_occupancy_series(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
+def bed_occupancy_series(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Write the bed occupancy rate of every month, or of another grain, in order of time."""
     series = occupancy_over_time(Records(spark, data_dir), **options)
     return publish(series, output, order_by=series.columns[:1])

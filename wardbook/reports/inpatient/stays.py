@@ -1,24 +1,36 @@
-"""One line per inpatient stay: the listing of a period, and the discharge summary."""
+"""One line per inpatient stay: the listing of a period, admission details and the discharge summary."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.admissions import admitted, stays
+from wardbook.clinical.admissions import ADMISSION, admitted, is_live, stays
+from wardbook.clinical.beds import with_ward
 from wardbook.clinical.details import NO_DETAILS, Details
 from wardbook.clinical.diagnoses import CODED_DIAGNOSIS
 from wardbook.clinical.labs import current_results
-from wardbook.clinical.observations import Field, Kind, earliest, field_observations, fields_of, latest_values, with_answer
+from wardbook.clinical.observations import (
+    Field,
+    Kind,
+    earliest,
+    field_observations,
+    fields_of,
+    latest_values,
+    with_answer,
+)
 from wardbook.clinical.orders import prescriptions
 from wardbook.clinical.patients import with_patient
 from wardbook.clinical.visits import in_visits, live_visits
-from wardbook.defaults import REPORTING_YEAR
+from wardbook.defaults import REPORTING_YEAR, TODAY
+from wardbook.functions.dates import days_between, local_moment
 from wardbook.jobs import job
+from wardbook.operators.filters import live
 from wardbook.operators.joins import stack
-from wardbook.operators.ranking import top_per_key
+from wardbook.operators.ranking import latest_per_key, top_per_key
 from wardbook.period import Period
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
@@ -62,6 +74,22 @@ def list_inpatients(
     return details.arrange(described, listed.columns, details.patient_columns, list(fields or ()))
 
 
+def describe_admissions(records: Records, *, today: date = TODAY) -> DataFrame:
+    """Each patient's latest stay: its dates, its nights so far, who admitted, and the bed taken last."""
+    admissions = records.encounter.where(is_live(ADMISSION))
+    first_admissions = top_per_key(admissions, ["visit_id"], ["encounter_datetime", "encounter_id"])
+    taken = live(records.encounter).selectExpr("visit_id", "inline(bed_stays)")
+    last_beds = latest_per_key(taken, ["visit_id"], ["date_started", "bed_id"])
+    described = (
+        latest_per_key(stays(records), ["patient_id"], ["admitted_at", "visit_id"])
+        .join(first_admissions.selectExpr("visit_id", "providers AS admitted_by"), "visit_id")
+        .join(last_beds.select("visit_id", "bed_id"), "visit_id", "left")
+        .withColumn("nights", days_between("admitted_at", F.coalesce("discharged_at", local_moment(today))))
+    )
+    stay = ["patient_id", "visit_id", "admitted_at", "discharged_at", "nights", "admitted_by"]
+    return with_ward(described, records).select(*stay, "bed_number", "ward")
+
+
 def edge_accessions(results: DataFrame, first: int, last: int) -> DataFrame:
     """The tests (`concept_id`) of each visit's `first` earliest and `last` latest samples; some twice."""
     sample = ["accession_time", "accession_id"]
@@ -92,13 +120,21 @@ def summarize_stays(records: Records, *, first_accessions: int = 1, last_accessi
         "lab_tests": F.col("test"),
     }
     per_visit = entries.groupBy("visit_id").agg(
-        earliest("value_numeric", dictionary.asks(SUMMARY_FIELDS["last_weight"].question)).alias("first_weight"),
+        earliest(
+            "value_numeric", dictionary.asks(SUMMARY_FIELDS["last_weight"].question)
+        ).alias("first_weight"),
         *latest_values(records, SUMMARY_FIELDS),
         *[F.sort_array(F.collect_set(item)).alias(name) for name, item in lists.items()],
     )
     summaries = stays(records).join(per_visit, "visit_id", "left")
     return with_patient(summaries, records, "patient_id", ["identifier", "patient_name"]).select(
-        *["visit_id", "identifier", "patient_name", "admitted_at", "discharged_at", "first_weight", *SUMMARY_FIELDS],
+        "visit_id",
+        "identifier",
+        "patient_name",
+        "admitted_at",
+        "discharged_at",
+        "first_weight",
+        *SUMMARY_FIELDS,
         *[F.coalesce(name, F.array()).alias(name) for name in lists],
     )
 
@@ -112,6 +148,14 @@ def inpatient_listing(
 
 
 @job
-def discharge_summaries(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
+def admission_details(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Give each patient's latest admission with its ward, bed and admitting staff, for the dashboard."""
+    return describe_admissions(Records(spark, data_dir), today=today)
+
+
+@job
+def discharge_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Write the discharge summary of every admitted visit."""
     return publish(summarize_stays(Records(spark, data_dir), **options), output)

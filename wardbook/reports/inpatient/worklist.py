@@ -34,8 +34,12 @@ ADMITTED_STATUS = "Admitted"
 def _advised(records: Records, period: Period, latest_only: bool) -> DataFrame:
     """The notes that go with advice to admit entered in the period, once per provider who wrote them."""
     records.dictionary.look_up([ADVICE_TO_ADMIT, DISPOSITION_NOTE])
-    entered = observations(records).where(records.dictionary.answers(ADVICE_TO_ADMIT) & period.covers("date_created"))
-    advice = in_visits(entered, records, live_visits(records).select("visit_id", "patient_id"), voided_too=True)
+    entered = observations(records).where(
+        records.dictionary.answers(ADVICE_TO_ADMIT) & period.covers("date_created")
+    )
+    advice = in_visits(
+        entered, records, live_visits(records).select("visit_id", "patient_id"), voided_too=True
+    )
     if latest_only:
         advice = latest_per_key(advice, ["patient_id"], ["obs_id"])
     return (
@@ -47,16 +51,20 @@ def _advised(records: Records, period: Period, latest_only: bool) -> DataFrame:
 
 
 def _in_bed(records: Records, period: Period) -> DataFrame:
-    """The beds of each patient's last admission or transfer of the period, if its visit is marked admitted."""
+    """The beds of each patient's last admission or transfer, if its visit is marked as admitted."""
     moves = among(records.dated("encounter", period), "encounter_type", [ADMISSION, TRANSFER])
     last_moves = latest_per_key(moves, ["patient_id"], ["encounter_id"]).select("visit_id", "bed_stays")
     is_marked = F.exists("attributes", lambda entry: ~entry["voided"] & (entry["value"] == ADMITTED_STATUS))
     visits = live_visits(records, started_in=period).where(is_marked).select("visit_id", "patient_id")
-    held = last_moves.join(visits, "visit_id").selectExpr("patient_id", "explode_outer(bed_stays.bed_id) AS bed_id")
+    held = last_moves.join(visits, "visit_id").selectExpr(
+        "patient_id", "explode_outer(bed_stays.bed_id) AS bed_id"
+    )
     return with_ward(held, records).select("patient_id", "bed_number", "ward")
 
 
-def reconcile_admissions(records: Records, period: Period, *, today: date = TODAY, corrected: bool = False) -> DataFrame:
+def reconcile_admissions(
+    records: Records, period: Period, *, today: date = TODAY, corrected: bool = False
+) -> DataFrame:
     """Both lists paired by identifier. Advice without a bed shows who is waiting.
 
     As the desk has always had it, all advice is listed, advised patients' names are run together, and
@@ -67,7 +75,9 @@ def reconcile_admissions(records: Records, period: Period, *, today: date = TODA
     known = patients(records).where("main_name IS NOT NULL AND identifier IS NOT NULL")
 
     given, family = "main_name.given_name", "main_name.family_name"
-    usual_name = F.when(F.col("is_advice"), F.concat(given, F.coalesce(family, F.lit("")))).otherwise(spaced(given, family))
+    usual_name = F.when(F.col("is_advice"), F.concat(given, F.coalesce(family, F.lit("")))).otherwise(
+        spaced(given, family)
+    )
     patient = {
         "identifier": "identifier",
         "age": F.round(days_between("birthdate", F.lit(today)) / DAYS_PER_YEAR).cast("int"),
@@ -75,7 +85,9 @@ def reconcile_admissions(records: Records, period: Period, *, today: date = TODA
         "gender": recode("gender", {"F": "Female", "M": "Male"}, "Other" if corrected else "Male"),
     }
     own = ["notes", "bed_number", "ward", "disposition_by"]
-    described = stack([advised, in_bed]).join(known.withColumnRenamed("person_id", "patient_id"), "patient_id")
+    described = stack([advised, in_bed]).join(
+        known.withColumnRenamed("person_id", "patient_id"), "patient_id"
+    )
     lines = materialize(described.select(*aliased(patient), *own, "is_advice").distinct())
 
     paired = reconcile(
@@ -91,4 +103,6 @@ def admission_worklist(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
 ) -> DataFrame:
     """Write the patients advised to be admitted beside those who hold a bed, those without a ward first."""
-    return publish(reconcile_admissions(Records(spark, data_dir), period, **options), output, order_by=["ward"])
+    return publish(
+        reconcile_admissions(Records(spark, data_dir), period, **options), output, order_by=["ward"]
+    )

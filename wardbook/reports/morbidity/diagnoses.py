@@ -25,11 +25,15 @@ from wardbook.sources.sinks import publish
 def list_diagnoses(records: Records) -> DataFrame:
     """Every live diagnosis with its certainty, and whether it is confirmed and whether it is active."""
     judged = join_summary(diagnoses(records), group_verdicts(records, with_certainty=True), "obs_group_id")
-    register = judged.select("obs_id", "person_id", "obs_datetime", "diagnosis", "certainty", "is_confirmed", "is_active")
+    register = judged.select(
+        "obs_id", "person_id", "obs_datetime", "diagnosis", "certainty", "is_confirmed", "is_active"
+    )
     return register.fillna({"is_confirmed": False, "is_active": True})
 
 
-def count_patients_by_sex(records: Records, period: Period, *, visit_types: Sequence[str] = WARD_AND_CLINIC) -> DataFrame:
+def count_patients_by_sex(
+    records: Records, period: Period, *, visit_types: Sequence[str] = WARD_AND_CLINIC
+) -> DataFrame:
     """Distinct patients per visit type and confirmed diagnosis, in live encounters of live visits."""
     visits = live_visits(records, visit_types).select("visit_id", "visit_type")
     cases = in_visits(confirmed_diagnoses(records, period), records, visits)
@@ -49,14 +53,18 @@ def _visits_of(records: Records, visit_types: Sequence[str], persons: DataFrame)
     return visits.join(persons.selectExpr("person_id AS patient_id"), "patient_id", "left_semi")
 
 
-def count_deaths(records: Records, period: Period, *, visit_types: Sequence[str] = WARD_AND_CLINIC) -> DataFrame:
+def count_deaths(
+    records: Records, period: Period, *, visit_types: Sequence[str] = WARD_AND_CLINIC
+) -> DataFrame:
     """Per visit type and diagnosis confirmed in the period, the patients who are dead, whenever they died."""
     visits = _visits_of(records, visit_types, records.person.where("dead"))
     cases = in_visits(confirmed_diagnoses(records, period), records, visits, voided_too=True)
     return cases.groupBy("visit_type", "diagnosis").agg(F.count_distinct("patient_id").alias("dead_patients"))
 
 
-def count_referrals(records: Records, period: Period, *, visit_types: Sequence[str] = WARD_AND_CLINIC) -> DataFrame:
+def count_referrals(
+    records: Records, period: Period, *, visit_types: Sequence[str] = WARD_AND_CLINIC
+) -> DataFrame:
     """Per visit type and confirmed diagnosis, the patients referred in and out on any visit of that type."""
     visits = _visits_of(records, visit_types, records.person)
     cases = in_visits(confirmed_diagnoses(records, period), records, visits, voided_too=True)

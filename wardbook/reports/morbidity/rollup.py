@@ -25,7 +25,9 @@ def enclosing_sets(records: Records) -> DataFrame:
         f"explode(array({by_id}, {by_name.format('full_name')})) AS source", "explode(member_of) AS parent"
     )
     paths = reachable(memberships.selectExpr("source", f"{by_name.format('parent')} AS target"))
-    return paths.selectExpr("source.id AS concept_id", "target.name AS set_name").where("concept_id IS NOT NULL")
+    return (
+        paths.selectExpr("source.id AS concept_id", "target.name AS set_name").where("concept_id IS NOT NULL")
+    )
 
 
 def roll_up_diagnoses(records: Records, period: Period) -> DataFrame:
@@ -35,7 +37,9 @@ def roll_up_diagnoses(records: Records, period: Period) -> DataFrame:
     """
     per_patient = observations(records, [CODED_DIAGNOSIS], period).groupBy("value_coded", "person_id").count()
     return (
-        per_patient.join(enclosing_sets(records).withColumnRenamed("concept_id", "value_coded"), "value_coded")
+        per_patient.join(
+            enclosing_sets(records).withColumnRenamed("concept_id", "value_coded"), "value_coded"
+        )
         .groupBy("set_name")
         .agg(
             F.sum("count").alias("observations"),

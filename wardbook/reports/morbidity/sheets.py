@@ -41,18 +41,28 @@ def fill_morbidity_sheets(
         answers, encounters = live(answers), live(encounters)
     else:
         encounters = encounters.where(F.col("encounter_datetime") <= F.last_day(day_of("encounter_datetime")))
-    listed = records.dictionary.describe(answers, "value_coded", where=is_listed, how="inner", diagnosis="full_name")
-    cases = listed.join(encounters.select("encounter_id", day_of("encounter_datetime").alias("day")), "encounter_id")
+    listed = records.dictionary.describe(
+        answers, "value_coded", where=is_listed, how="inner", diagnosis="full_name"
+    )
+    cases = listed.join(
+        encounters.select("encounter_id", day_of("encounter_datetime").alias("day")), "encounter_id"
+    )
     if corrected:
-        cases = with_patient(cases, records, "person_id", ["age"], age_on="day").where(F.col("age") < CHILD_AGE_LIMIT)
+        cases = with_patient(cases, records, "person_id", ["age"], age_on="day").where(
+            F.col("age") < CHILD_AGE_LIMIT
+        )
 
     blank_lines = records.concept.where(is_listed).select(
         F.col("full_name").alias("diagnosis"),
         F.explode(F.lit(months).cast("array<date>")).alias("day"),
         F.lit(0).alias("count"),
     )
-    counts = stack([cases.groupBy("diagnosis", "day").count(), blank_lines]).withColumn("month", month_of("day"))
-    sheets = day_of_month_grid(counts.where(F.col("month").isin(months)), ["month", "diagnosis"], "day", "count")
+    counts = (
+        stack([cases.groupBy("diagnosis", "day").count(), blank_lines]).withColumn("month", month_of("day"))
+    )
+    sheets = day_of_month_grid(
+        counts.where(F.col("month").isin(months)), ["month", "diagnosis"], "day", "count"
+    )
     return sheets.withColumn("total", F.expr(" + ".join(DAY_COLUMNS)))
 
 

@@ -26,8 +26,18 @@ from wardbook.sources.sinks import publish
 ALL_AGES = (Band("All Ages", 0),)
 
 # Grades of anaemia by haemoglobin in g/dL, and the ages in years by which they are reported.
-HAEMOGLOBIN_BANDS = (Band("severe", 0, 7), Band("moderate", 7, 10), Band("mild", 10, 12), Band("normal", 12, 25))
-HAEMOGLOBIN_AGES = (Band("under_5", 0, 5), Band("child", 5, 15), Band("adult", 15, 50), Band("older", 50, 150))
+HAEMOGLOBIN_BANDS = (
+    Band("severe", 0, 7),
+    Band("moderate", 7, 10),
+    Band("mild", 10, 12),
+    Band("normal", 12, 25),
+)
+HAEMOGLOBIN_AGES = (
+    Band("under_5", 0, 5),
+    Band("child", 5, 15),
+    Band("adult", 15, 50),
+    Band("older", 50, 150),
+)
 
 
 @dataclass(frozen=True)
@@ -55,7 +65,9 @@ STANDARD_COUNTS = (
 def _answers(records: Records, period: Period, questions: Sequence[str]) -> DataFrame:
     """The period's observations of the questions that have a `value`, with `question` spelled as given."""
     rows = with_shown_value(observations(records, questions, period), records)
-    return rows.where("value IS NOT NULL").withColumn("question", records.dictionary.spelled("concept_id", questions))
+    return rows.where("value IS NOT NULL").withColumn(
+        "question", records.dictionary.spelled("concept_id", questions)
+    )
 
 
 def _per_patient(rows: DataFrame, records: Records, keys: Sequence[str], ages: Sequence[Band]) -> DataFrame:
@@ -71,7 +83,11 @@ def _per_patient(rows: DataFrame, records: Records, keys: Sequence[str], ages: S
 
 
 def count_answers(
-    records: Records, period: Period, *, counts: Sequence[AnswerCount] = STANDARD_COUNTS, ages: Sequence[Band] = ALL_AGES
+    records: Records,
+    period: Period,
+    *,
+    counts: Sequence[AnswerCount] = STANDARD_COUNTS,
+    ages: Sequence[Band] = ALL_AGES,
 ) -> DataFrame:
     """Observations or patients per question, value, age group and sex, for several counts in one pass."""
     dictionary = records.dictionary
@@ -102,9 +118,13 @@ def count_by_range(
     once_per_patient: bool = False,
 ) -> DataFrame:
     """The readings, or their patients, for every pair of a value band and an age band."""
-    readings = observations(records, questions, period).withColumn("value_band", band("value_numeric", values))
+    readings = observations(records, questions, period).withColumn(
+        "value_band", band("value_numeric", values)
+    )
     measure = F.count("*").alias("patients") if once_per_patient else F.sum("count").alias("observations")
-    counts = _per_patient(readings, records, ["value_band"], ages).groupBy("value_band", "age_band").agg(measure)
+    counts = (
+        _per_patient(readings, records, ["value_band"], ages).groupBy("value_band", "age_band").agg(measure)
+    )
     cells = records.spark.range(0, 1, 1, 1).select(
         F.explode(F.array_distinct(F.lit([each.label for each in values]))).alias("value_band"),
         F.explode(F.array_distinct(F.lit([each.label for each in ages]))).alias("age_band"),
@@ -114,17 +134,28 @@ def count_by_range(
 
 def count_by_class(records: Records, period: Period, *, classes: Sequence[str] = ("Radiology",)) -> DataFrame:
     """Observations per question of the given classes, with or without a value."""
-    counts = observations(records, period=period).groupBy("concept_id").agg(F.count("*").alias("observations"))
+    counts = (
+        observations(records, period=period).groupBy("concept_id").agg(F.count("*").alias("observations"))
+    )
     in_class = F.col("class_name").isin(*classes)
-    named = records.dictionary.describe(counts, "concept_id", where=in_class, how="inner", concept_name="full_name")
+    named = records.dictionary.describe(
+        counts, "concept_id", where=in_class, how="inner", concept_name="full_name"
+    )
     return named.select("concept_id", "concept_name", "observations")
 
 
 def count_values(
-    records: Records, period: Period, *, questions: Sequence[str] = ("Albumin", "MCH", "Date of Operation", "Posture")
+    records: Records,
+    period: Period,
+    *,
+    questions: Sequence[str] = ("Albumin", "MCH", "Date of Operation", "Posture"),
 ) -> DataFrame:
     """How often each question has each shown value, be it an answer, a number, text or a date."""
-    return _answers(records, period, questions).groupBy("question", "value").agg(F.count("*").alias("observations"))
+    return (
+        _answers(records, period, questions)
+        .groupBy("question", "value")
+        .agg(F.count("*").alias("observations"))
+    )
 
 
 def inpatient_pressures(records: Records, period: Period) -> DataFrame:

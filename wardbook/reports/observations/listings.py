@@ -8,7 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.details import ANYWHERE, NO_DETAILS, Details, Setting, encounter_details, with_encounter_details
+from wardbook.clinical.details import (
+    ANYWHERE,
+    NO_DETAILS,
+    Details,
+    Setting,
+    encounter_details,
+    with_encounter_details,
+)
 from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.clinical.programs import while_enrolled
 from wardbook.clinical.visits import CLINIC_AND_PHARMACY
@@ -99,7 +106,7 @@ def list_observations_by_encounter(
     details: Details = NO_DETAILS,
     short_names: bool = True,
 ) -> DataFrame:
-    """One line per encounter, whose `cells` hold a heading and the values for each question answered in it."""
+    """One line per encounter, whose `cells` hold the heading and values of each question answered."""
     rows = setting.keep_enrolled(selection.rows(records, period), records, "person_id")
     headed = records.dictionary.describe(rows, "concept_id", how="inner", heading=display_name(short_names))
     own = ["encounter_id", "patient_id", "visit_id", "encounter_datetime"]
@@ -112,7 +119,9 @@ def list_observations_by_encounter(
 
 def search_notes(records: Records, phrases: Sequence[str]) -> DataFrame:
     """One row per live observation and phrase that occurs anywhere in its text, whatever the question."""
-    found = each_that_applies((mentions("value_text", phrase), F.lit(phrase)) for phrase in dict.fromkeys(phrases))
+    found = each_that_applies(
+        (mentions("value_text", phrase), F.lit(phrase)) for phrase in dict.fromkeys(phrases)
+    )
     hits = observations(records).where("value_text IS NOT NULL").withColumn("phrase", found)
     placed = hits.join(records.encounter.select("encounter_id", "visit_id"), "encounter_id", "left")
     return placed.select("obs_id", "phrase", "person_id", "concept_id", "obs_datetime", "visit_id")
@@ -123,7 +132,9 @@ def list_while_enrolled(
 ) -> DataFrame:
     """Each live observation once per program in which its patient was enrolled at the time."""
     own = ["person_id", "concept_id", "obs_datetime"]
-    clinical = observations(records).where(~records.dictionary.asks(*ignored_questions)).select("obs_id", *own)
+    clinical = (
+        observations(records).where(~records.dictionary.asks(*ignored_questions)).select("obs_id", *own)
+    )
     return while_enrolled(clinical, records, programs).select("obs_id", "program", "patient_program_id", *own)
 
 
@@ -143,13 +154,17 @@ def encounter_observation_sheet(
 
     Returns the lines with their cells as a list, a shape that does not depend on the data.
     """
-    lines = materialize(list_observations_by_encounter(Records(spark, data_dir), period, **STANDARD_FILTERS | options))
+    lines = materialize(
+        list_observations_by_encounter(Records(spark, data_dir), period, **STANDARD_FILTERS | options)
+    )
     publish(spread_cells(lines), output)
     return lines
 
 
 @job
-def note_mentions(spark: SparkSession, data_dir: str, phrases: Sequence[str] = ("INJ. TD", "INJ TD")) -> DataFrame:
+def note_mentions(
+    spark: SparkSession, data_dir: str, phrases: Sequence[str] = ("INJ. TD", "INJ TD")
+) -> DataFrame:
     """Search all free text in the record for phrases; by default, for tetanus injections."""
     return search_notes(Records(spark, data_dir), phrases)
 

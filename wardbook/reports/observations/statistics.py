@@ -32,7 +32,8 @@ def estimate_patients(summaries: DataFrame) -> DataFrame:
     Filter the summaries to any run of months first: sketches combine without counting a patient twice.
     """
     return summaries.cube("concept_id", "month").agg(
-        F.sum("observations").alias("observations"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients")
+        F.sum("observations").alias("observations"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients"),
     )
 
 
@@ -49,11 +50,15 @@ def estimate_percentiles(records: Records, *, accuracy: int = 1000) -> DataFrame
             F.percentile_approx("value_numeric", list(PERCENTILES.values()), accuracy).alias("estimates"),
         )
     )
-    return summary.withColumns({name: F.get("estimates", at) for at, name in enumerate(PERCENTILES)}).drop("estimates")
+    return summary.withColumns(
+        {name: F.get("estimates", at) for at, name in enumerate(PERCENTILES)}
+    ).drop("estimates")
 
 
 @job
-def approx_patients_per_question(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
+def approx_patients_per_question(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Store a summary of the patients per question and month, and estimate their numbers from it."""
     return estimate_patients(publish(summarize_patients(Records(spark, data_dir), **options), output))
 

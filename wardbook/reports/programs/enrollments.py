@@ -60,7 +60,9 @@ STANDARD_SNAPSHOT = {
     "program": HIV_PROGRAM,
     "in_period": fields_of(["Pulse", "Weight", "Systolic", "Temperature"]),
     "ever": fields_of({"height_ever": "Height", "temperature_ever": "Temperature"}),
-    "details": Details(patient=("identifier", "postal_code", "city_village"), patient_attributes=("caste", "education")),
+    "details": Details(
+        patient=("identifier", "postal_code", "city_village"), patient_attributes=("caste", "education")
+    ),
 }
 
 
@@ -79,9 +81,13 @@ def list_enrollments(
     The current state is the open one that started last. `all_states` gives a line for every live state.
     An enrollment without a state to show has one line with `entry_no` 0.
     """
-    is_listed = period.covers("date_enrolled") if new_only else period.overlaps("date_enrolled", "date_completed")
+    is_listed = (
+        period.covers("date_enrolled") if new_only else period.overlaps("date_enrolled", "date_completed")
+    )
     open_states = "filter(live_states, entry -> entry.end_date IS NULL)"
-    current_no = f"array_max(transform({open_states}, entry -> struct(entry.start_date, entry.entry_no))).entry_no"
+    current_no = (
+        f"array_max(transform({open_states}, entry -> struct(entry.start_date, entry.entry_no))).entry_no"
+    )
     shown = "live_states" if all_states else "filter(live_states, entry -> entry.entry_no = current_no)"
     lines = (
         with_live_states(enrollments(records, programs).where(is_listed))
@@ -120,7 +126,9 @@ def snapshot_patients(
     values = rows.groupBy(F.col("person_id").alias("patient_id")).agg(
         *latest_values(records, in_period, period.covers("obs_datetime")), *latest_values(records, ever)
     )
-    lines = details.add_patient(cohort.join(values, "patient_id", "left"), records, "patient_id", F.lit(period.end))
+    lines = details.add_patient(
+        cohort.join(values, "patient_id", "left"), records, "patient_id", F.lit(period.end)
+    )
     return details.arrange(lines, ["patient_id"], details.patient_columns, values.columns)
 
 
@@ -131,7 +139,12 @@ def audit_attributes(records: Records, *, rules: Sequence[AttributeRule] = ATTRI
         present, barred = is_filled(attribute(rule.name)), F.col("program").isin(*rule.excluded_from)
         cases = {"missing": F.lit(rule.required) & ~present & ~barred, "excluded": present & barred}
         for finding, condition in cases.items():
-            breaches.append((condition, F.struct(F.lit(rule.name).alias("attribute_name"), F.lit(finding).alias("finding"))))
+            breaches.append(
+                (
+                    condition,
+                    F.struct(F.lit(rule.name).alias("attribute_name"), F.lit(finding).alias("finding")),
+                )
+            )
     found = enrollments(records).withColumn("breach", each_that_applies(breaches))
     return found.select("patient_program_id", "breach.*", "patient_id", "program")
 
@@ -167,7 +180,9 @@ def program_gender_crosstab(
     """Write the distinct enrolled patients by sex and program, with totals that count nobody twice."""
     lines = report(Records(spark, data_dir), period)
     cells = crosstab_cells(lines, rows, [column], distinct, total_row=total_row, total_column=total_column)
-    return publish(crosstab_with_columns(cells, rows, column, by_column(values), total_column=total_column), output)
+    return publish(
+        crosstab_with_columns(cells, rows, column, by_column(values), total_column=total_column), output
+    )
 
 
 @job

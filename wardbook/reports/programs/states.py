@@ -23,18 +23,26 @@ def _states_held(records: Records, period: Period, program: str) -> DataFrame:
     return entries.where(period.overlaps("start_date", "end_date"))
 
 
-def count_patients_per_state(records: Records, period: Period, *, program: str = MALARIA_PROGRAM) -> DataFrame:
+def count_patients_per_state(
+    records: Records, period: Period, *, program: str = MALARIA_PROGRAM
+) -> DataFrame:
     """The distinct patients who held each state at some time in the period."""
     named = _states_held(records, period, program).where("state IS NOT NULL")
     return named.groupBy("state").agg(F.count_distinct("patient_id").alias("patients"))
 
 
 def list_patient_states(
-    records: Records, period: Period, *, program: str = MALARIA_PROGRAM, details: Details = Details(patient=IDENTITY)
+    records: Records,
+    period: Period,
+    *,
+    program: str = MALARIA_PROGRAM,
+    details: Details = Details(patient=IDENTITY),
 ) -> DataFrame:
     """One line per state held in the period, with its own dates. Age is taken at the state's start."""
     return details.arrange(
-        details.add_patient(_states_held(records, period, program), records, "patient_id", age_on="start_date"),
+        details.add_patient(
+            _states_held(records, period, program), records, "patient_id", age_on="start_date"
+        ),
         ["patient_program_id", "entry_no", "patient_id"],
         details.patient_columns,
         ["state", "start_date", "end_date"],
@@ -47,8 +55,12 @@ def count_transitions(records: Records, period: Period, *, program: str = MALARI
     An enrollment's states are in one row, so they are sorted and paired there, without a window.
     """
     dated = "filter(live_states, entry -> entry.state IS NOT NULL AND entry.start_date IS NOT NULL)"
-    in_order = f"sort_array(transform({dated}, entry -> struct(entry.start_date, entry.entry_no, entry.state)))"
-    with_earlier = "struct(get(history, place - 1).state AS from_state, entry.state AS to_state, entry.start_date)"
+    in_order = (
+        f"sort_array(transform({dated}, entry -> struct(entry.start_date, entry.entry_no, entry.state)))"
+    )
+    with_earlier = (
+        "struct(get(history, place - 1).state AS from_state, entry.state AS to_state, entry.start_date)"
+    )
     return (
         with_live_states(enrollments(records, [program]))
         .selectExpr("patient_id", f"{in_order} AS history")

@@ -20,7 +20,16 @@ from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
 # Where each visit type is printed. Other types and then the outpatient total come just before inpatients.
-DISPLAY_ORDER = {OUTPATIENT: 0, "Dental": 1, "NCD": 2, "Eye": 3, "ENT": 4, "Lab": 5, EMERGENCY: 6, INPATIENT: 9}
+DISPLAY_ORDER = {
+    OUTPATIENT: 0,
+    "Dental": 1,
+    "NCD": 2,
+    "Eye": 3,
+    "ENT": 4,
+    "Lab": 5,
+    EMERGENCY: 6,
+    INPATIENT: 9,
+}
 OTHER_TYPES_ORDER = 7
 OUTPATIENT_TOTAL = {"display_order": 8, "label": "Total OPD"}
 
@@ -61,7 +70,9 @@ def count_by_category(
     """
     visits = live_visits(records, started_in=period)
     if admitted_patients:
-        per_patient = admitted(visits, records).select("visit_type", "patient_id", F.lit(1).alias("count")).distinct()
+        per_patient = (
+            admitted(visits, records).select("visit_type", "patient_id", F.lit(1).alias("count")).distinct()
+        )
     else:
         per_patient = visits.groupBy("visit_type", "patient_id").count()
     described = with_patient(per_patient, records, "patient_id", attributes={"category": attribute})
@@ -102,4 +113,6 @@ def admissions_by_nationality(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
 ) -> DataFrame:
     """Write the admitted non-residents by visit type and nationality category."""
-    return publish(count_by_category(Records(spark, data_dir), period, admitted_patients=True, **options), output)
+    return publish(
+        count_by_category(Records(spark, data_dir), period, admitted_patients=True, **options), output
+    )

@@ -53,7 +53,11 @@ def list_visits(
     """The live visits with their 'start' or 'stop' in the period. Age is taken at the start."""
     visits = live_visits(records, visit_types, started_in=period if dated_by == "start" else None)
     lines = visits.where(period.covers(VISIT_DATES[dated_by])).select(
-        "visit_id", "patient_id", "visit_type", *VISIT_DATES.values(), *attribute_columns(details.visit_attributes)
+        "visit_id",
+        "patient_id",
+        "visit_type",
+        *VISIT_DATES.values(),
+        *attribute_columns(details.visit_attributes),
     )
     return details.arrange(details.add_patient(lines, records, "patient_id", age_on="date_started"))
 
@@ -91,18 +95,28 @@ def list_active_patients(records: Records) -> DataFrame:
     visits = live_visits(records).where("date_stopped IS NULL")
     visit = ["visit_id", "patient_id", "date_started"]
     seen_by = encounters_of(records, visits.select(*visit), "providers")
-    locations = records.broadcast_if_small(records.care_location.select("location_id", "name"), "care_location")
+    locations = records.broadcast_if_small(
+        records.care_location.select("location_id", "name"), "care_location"
+    )
     entries = stack(
         [
             visits.selectExpr("'all' AS list_name", "'' AS list_key", *visit),
-            seen_by.selectExpr("'provider' AS list_name", "explode(providers) AS list_key", *visit).distinct(),
-            visits.join(locations, "location_id").selectExpr("'location' AS list_name", "name AS list_key", *visit),
+            seen_by.selectExpr(
+                "'provider' AS list_name", "explode(providers) AS list_key", *visit
+            ).distinct(),
+            visits.join(locations, "location_id").selectExpr(
+                "'location' AS list_name", "name AS list_key", *visit
+            ),
         ]
     )
     keys = ["list_name", "list_key", "patient_id"]
-    lines = entries.groupBy(*keys).agg(F.count("*").alias("open_visits"), F.max("date_started").alias("latest_start"))
+    lines = entries.groupBy(*keys).agg(
+        F.count("*").alias("open_visits"), F.max("date_started").alias("latest_start")
+    )
     persons = live(patients(records)).selectExpr("person_id AS patient_id", "identifier", "patient_name")
-    return lines.join(persons, "patient_id").select(*keys, "identifier", "patient_name", "open_visits", "latest_start")
+    return lines.join(persons, "patient_id").select(
+        *keys, "identifier", "patient_name", "open_visits", "latest_start"
+    )
 
 
 @job

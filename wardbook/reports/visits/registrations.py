@@ -22,7 +22,9 @@ DEMOGRAPHICS = Details(
 def list_registrations(records: Records, period: Period, *, details: Details = DEMOGRAPHICS) -> DataFrame:
     """The live persons registered in the period, dead or alive, with their age at registration."""
     registered = live(patients(records, details.patient_attributes)).where(period.covers("date_created"))
-    lines = registered.withColumns({"registered_on": day_of("date_created"), "age": age_in_years("birthdate", "date_created")})
+    lines = registered.withColumns(
+        {"registered_on": day_of("date_created"), "age": age_in_years("birthdate", "date_created")}
+    )
     return details.arrange(lines, ["person_id", "registered_on"], details.patient_columns)
 
 

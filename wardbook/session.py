@@ -32,7 +32,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[..., _Result], calls: Sequence[tuple]) -> list[_Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[..., _Result], calls: Sequence[tuple]
+) -> list[_Result]:
     """Submit independent Spark work together, so that the last tasks of one piece leave no executor idle.
 
     Every call runs to its end. The first failure is then raised.

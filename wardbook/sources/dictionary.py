@@ -43,7 +43,7 @@ class Dictionary:
         self._ids: dict[str, list[int]] = {}
 
     def look_up(self, names: Iterable[str]) -> list[int]:
-        """The ids of the named concepts. Names are remembered, so asking for many at once saves Spark jobs."""
+        """The ids of the named concepts. They are remembered, so ask for all that you need at once."""
         wanted = {name.lower() for name in names}
         if new := sorted(wanted - self._ids.keys()):
             found = self._concepts.where(is_named(*new)).select(F.lower("full_name"), "concept_id").collect()
@@ -70,7 +70,13 @@ class Dictionary:
         return self.describe(rows, key, where=condition, how="left_semi")
 
     def describe(
-        self, rows: DataFrame, key: str, *, where: Column | None = None, how: str = "left", **columns: ColumnLike
+        self,
+        rows: DataFrame,
+        key: str,
+        *,
+        where: Column | None = None,
+        how: str = "left",
+        **columns: ColumnLike,
     ) -> DataFrame:
         """Add dictionary columns of the concept that `key` points to, as in `answer="full_name"`."""
         concepts = self._concepts if where is None else self._concepts.where(where)

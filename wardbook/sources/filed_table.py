@@ -1,9 +1,10 @@
 """A stored table whose parts can be replaced or merged into, safely against a stop at any point.
 
 Spark's overwrite mode deletes before it commits, and cannot write to files that it is reading. So a new
-version of a part is written beside the old one, as in `filed_month=2019-03-01/version=7-1f3a9c02`, and one small
-commit file then says which versions are current and how far the input has been applied. Until that file
-exists, readers and a restarted writer see the old table. Nothing is deleted. There is one writer at a time.
+version of a part is written beside the old one, as in `filed_month=2019-03-01/version=7-1f3a9c02`, and one
+small commit file then says which versions are current and how far the input has been applied. Until that
+file exists, readers and a restarted writer see the old table. Nothing is deleted. There is one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def by_month(moment: str) -> Filing:
 
 
 def whole_months(period: Period) -> list[str]:
-    """The parts that a period fills in a table filed by month. Replacing part of a month would lose the rest."""
+    """A period's parts in a table filed by month. Replacing half a month would lose the other half."""
     months = period.months()
     if not all(month.is_calendar_month for month in months):
         raise ValueError(f"{period.start} to {period.end} is not a run of whole months")
@@ -57,7 +58,12 @@ def is_filed_table(spark: SparkSession, folder: str) -> bool:
 
 class FiledTable:
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, filing: Filing, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        filing: Filing,
+        file_format: str = "parquet",
     ) -> None:
         self._spark = spark
         self._folder = Location(spark, folder)
@@ -73,12 +79,16 @@ class FiledTable:
     def folders(self) -> dict[str, str]:
         """The folder that now holds each part."""
         root, versions = str(self._folder), self._last_commit()["versions"]
-        return {part: f"{root}/{self._part_name}={part}/version={version}" for part, version in versions.items()}
+        return {
+            part: f"{root}/{self._part_name}={part}/version={version}" for part, version in versions.items()
+        }
 
     def last_written(self) -> list[str]:
         """The parts that the last commit wrote."""
         commit = self._last_commit()
-        return [part for part, version in commit["versions"].items() if version.startswith(f"{commit['number']}-")]
+        return [
+            part for part, version in commit["versions"].items() if version.startswith(f"{commit['number']}-")
+        ]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some parts of it. Later changes do not alter the DataFrame."""
@@ -88,7 +98,12 @@ class FiledTable:
         return read_report(self._spark, folders, self._schema, self._file_format)
 
     def replace(
-        self, rows: DataFrame, parts: Collection[str] = (), progress: Progress = None, *, rebalance: bool = True
+        self,
+        rows: DataFrame,
+        parts: Collection[str] = (),
+        progress: Progress = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Make `rows` the whole content of the listed parts, and of any other part that they fall into.
 
@@ -98,11 +113,15 @@ class FiledTable:
         last = self._last_commit()
         number = last["number"] + 1
         version = f"{number}-{uuid.uuid4().hex[:8]}"
-        filed = rows.select(*[rows[f"`{name}`"] for name in self._schema.names], self._part.alias(self._part_name))
+        filed = rows.select(
+            *[rows[f"`{name}`"] for name in self._schema.names], self._part.alias(self._part_name)
+        )
         if rebalance:
             filed = filed.hint("rebalance", self._part_name)
         writer = filed.withColumn("version", F.lit(version)).write.partitionBy(self._part_name, "version")
-        writer.options(**FORMAT_OPTIONS[self._file_format]).save(str(self._folder), self._file_format, "append")
+        writer.options(**FORMAT_OPTIONS[self._file_format]).save(
+            str(self._folder), self._file_format, "append"
+        )
 
         written = [part for part, _ in self._stored_versions(version)]
         kept = {part: older for part, older in last["versions"].items() if part not in parts}
@@ -111,7 +130,10 @@ class FiledTable:
         self._commit = commit
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        progress: Progress = None,
     ) -> None:
         """Replace each part that has changes by `combine(stored rows, changes)`. Other parts are not read."""
         if not self.folders():
@@ -125,9 +147,11 @@ class FiledTable:
             changes.unpersist()
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job. Ask while nothing is being written."""
+        """The folders no longer in use, for a retention job. Ask while nothing is being written."""
         current = self._last_commit()["versions"]
-        unused = [(part, version) for part, version in self._stored_versions("*") if current.get(part) != version]
+        unused = [
+            (part, version) for part, version in self._stored_versions("*") if current.get(part) != version
+        ]
         return [f"{self._folder}/{self._part_name}={part}/version={version}" for part, version in unused]
 
     def _stored_versions(self, pattern: str) -> list[tuple[str, str]]:

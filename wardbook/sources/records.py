@@ -35,17 +35,21 @@ def monthly_table(spark: SparkSession, data_dir: str, table: str) -> FiledTable:
 
 
 class Records:
-    """The tables under `data_dir`, each a Parquet file or folder `<table>.parquet` or a loaded table.
+    """The tables under `data_dir`, each a Parquet file or folder `<table>.parquet`, or a loaded table.
 
     A table is an attribute, as in `records.visit`, and is opened on first use with its declared schema.
-    `tables` supplies DataFrames in place of files, for example from a catalog or a database.
+    Of several folders, the first that has a table supplies it. `tables` supplies DataFrames in place of
+    files, for example from a metastore.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str | None = None, tables: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str | list[str] | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
-        self._data_dir = data_dir
+        self._folders = data_dir if isinstance(data_dir, list) else [data_dir] if data_dir else []
         self._tables = dict(tables or {})
         self._monthly: dict[str, FiledTable] = {}
         self._is_small = dict.fromkeys(self._tables, False)
@@ -57,17 +61,23 @@ class Records:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self._data_dir is None:
-                raise KeyError(f"there is no {name} table and no folder to read it from")
-            if name in DATED_BY and is_filed_table(self.spark, f"{self._data_dir}/{name}"):
-                self._monthly[name] = monthly_table(self.spark, self._data_dir, name)
+            folder = self._folder_of(name)
+            if name in DATED_BY and is_filed_table(self.spark, f"{folder}/{name}"):
+                self._monthly[name] = monthly_table(self.spark, folder, name)
                 self._tables[name] = self._monthly[name].read()
             else:
-                self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(table_path(self._data_dir, name))
+                self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
         return self._tables[name]
 
+    def _folder_of(self, name: str) -> str:
+        for folder in self._folders:
+            is_plain_table = Location(self.spark, table_path(folder, name)).exists()
+            if is_plain_table or is_filed_table(self.spark, f"{folder}/{name}"):
+                return folder
+        raise FileNotFoundError(f"there is no {name} table in {list(map(str, self._folders))}")
+
     def dated(self, name: str, period: Period | None) -> DataFrame:
-        """A fact table's rows of the period, or all for None. A loaded table's other months are not opened."""
+        """A fact table's rows of the period, or all for None. A loaded table opens only those months."""
         rows = self.table(name)
         if period is None:
             return rows
@@ -81,7 +91,7 @@ class Records:
         Above the limit, or when the size is unknown, Spark chooses the join as for any other table.
         """
         if table not in self._is_small:
-            size = Location(self.spark, table_path(self._data_dir, table)).size()
+            size = Location(self.spark, table_path(self._folder_of(table), table)).size()
             self._is_small[table] = size <= BROADCAST_LIMIT_BYTES
         return F.broadcast(rows) if self._is_small[table] else rows
 

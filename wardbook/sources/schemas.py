@@ -14,7 +14,8 @@ TABLES = {
         death_date timestamp_ntz, date_created timestamp_ntz, voided boolean,
         names array<struct<
             given_name string, middle_name string, family_name string, preferred boolean, voided boolean>>,
-        identifiers array<struct<identifier string, identifier_type string, preferred boolean, voided boolean>>,
+        identifiers array<struct<
+            identifier string, identifier_type string, preferred boolean, voided boolean>>,
         addresses array<struct<
             address1 string, address2 string, address3 string, city_village string, county_district string,
             postal_code string, preferred boolean, voided boolean>>,
@@ -64,7 +65,8 @@ TABLES = {
         beds array<struct<
             bed_id bigint, bed_number string,
             tags array<struct<name string, date_created timestamp_ntz, date_stopped timestamp_ntz>>>>""",
-    "growth_reference": "gender string, age double, p3 double, p15 double, p50 double, p85 double, p97 double",
+    "growth_reference": """
+        gender string, age double, p3 double, p15 double, p50 double, p85 double, p97 double""",
 }
 
 

@@ -34,7 +34,9 @@ def read_report(
     spark: SparkSession, folder: str | list[str], schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a written report with its declared schema. A damaged line is an error, not a row of nulls."""
-    reader = spark.read.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format], mode="FAILFAST")
+    reader = (
+        spark.read.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format], mode="FAILFAST")
+    )
     if file_format == "csv":
         # Null is written as nothing and '' as "". Spark reads both as null unless null has another spelling.
         reader = reader.option("nullValue", uuid.uuid4().hex)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.admissions import ADMISSION, TRANSFER, is_counted_discharge, is_live, is_undone_discharge
+from wardbook.clinical.admissions import (
+    ADMISSION,
+    TRANSFER,
+    is_counted_discharge,
+    is_live,
+    is_undone_discharge,
+)
 from wardbook.clinical.diagnoses import REPORTABLE_SET
 from wardbook.clinical.visits import live_visits
 from wardbook.functions.columns import each_that_applies
@@ -19,7 +25,9 @@ from wardbook.sources.scratch import output_folder
 from wardbook.streaming.arrivals import arriving, follow, is_applied, merging_into
 
 
-def keep_ward_movements(encounters: DataFrame, records: Records, folder: str, every: str | None = None) -> DataFrame:
+def keep_ward_movements(
+    encounters: DataFrame, records: Records, folder: str, every: str | None = None
+) -> DataFrame:
     """Follow a stream of encounters, and return the movements of live visits per date and location."""
     kinds = {
         "admissions": (is_live(ADMISSION), "encounter_datetime"),
@@ -34,7 +42,11 @@ def keep_ward_movements(encounters: DataFrame, records: Records, folder: str, ev
     changes = (
         encounters.withColumn("move", moves)
         .join(live_visits(records), "visit_id", "left_semi")
-        .selectExpr("move.movement_date", "location_id", *[f"bigint(move.kind = '{kind}') AS {kind}" for kind in kinds])
+        .selectExpr(
+            "move.movement_date",
+            "location_id",
+            *[f"bigint(move.kind = '{kind}') AS {kind}" for kind in kinds],
+        )
     )
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -46,7 +58,9 @@ def keep_ward_movements(encounters: DataFrame, records: Records, folder: str, ev
 
 
 def _per_patient(cases: DataFrame) -> DataFrame:
-    return cases.groupBy("obs_date", "diagnosis", "person_id").agg(F.sum("observations").alias("observations"))
+    return cases.groupBy("obs_date", "diagnosis", "person_id").agg(
+        F.sum("observations").alias("observations")
+    )
 
 
 def _per_diagnosis(patients: DataFrame) -> DataFrame:
@@ -62,8 +76,12 @@ def keep_diagnosis_counts(
     Distinct patients do not add up across batches. So `patients` remembers who had which diagnosis on which
     day, and the months that a batch touches are recounted from it into `counts`.
     """
-    listed = records.dictionary.describe(live(obs), "value_coded", where=is_member_of(set_name), how="inner", diagnosis="full_name")
-    cases = listed.selectExpr("date(obs_datetime) AS obs_date", "diagnosis", "person_id", "1L AS observations")
+    listed = records.dictionary.describe(
+        live(obs), "value_coded", where=is_member_of(set_name), how="inner", diagnosis="full_name"
+    )
+    cases = listed.selectExpr(
+        "date(obs_datetime) AS obs_date", "diagnosis", "person_id", "1L AS observations"
+    )
     patients = FiledTable(records.spark, f"{folder}/patients", cases.schema, by_month("obs_date"))
     counts = FiledTable(records.spark, f"{folder}/counts", _per_diagnosis(cases).schema, by_month("obs_date"))
     remember = merging_into(patients, _per_patient)
@@ -81,7 +99,11 @@ def keep_diagnosis_counts(
 
 @job
 def stream_ward_movements(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the daily admissions, transfers and discharges of each location current as encounters arrive."""
     encounters = arriving(spark, data_dir, "encounter", files_per_batch)
@@ -90,7 +112,11 @@ def stream_ward_movements(
 
 @job
 def stream_reportable_diagnoses(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the daily counts of reportable diagnoses and their patients current as observations arrive."""
     obs = arriving(spark, data_dir, "obs", files_per_batch)

@@ -23,7 +23,7 @@ def _last_saves(saves: DataFrame) -> DataFrame:
 
 
 def keep_current_results(saves: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Follow a stream of saves, keeping each result's last save and the time of its first. Returns the table."""
+    """Follow a stream of saves, and return each result's last save with the time of its first."""
     changes = saves.select("result_id", *_SAVED, F.col("lastupdated").alias("first_saved"))
     table = FiledTable(saves.sparkSession, folder, changes.schema, by_id_range("result_id"))
     follow(changes, merging_into(table, _last_saves), folder, every)
@@ -31,8 +31,12 @@ def keep_current_results(saves: DataFrame, folder: str, every: str | None = None
 
 
 def _with_status(news: DataFrame) -> DataFrame:
-    status = "CASE WHEN first_result_at IS NOT NULL THEN 'resulted' WHEN cancelled THEN 'cancelled' ELSE 'pending' END"
-    return news.withColumn("status", F.expr(status))
+    status = (
+        F.when(F.col("first_result_at").isNotNull(), "resulted")
+        .when(F.col("cancelled"), "cancelled")
+        .otherwise("pending")
+    )
+    return news.withColumn("status", status)
 
 
 def _all_that_is_known(news: DataFrame) -> DataFrame:
@@ -40,7 +44,9 @@ def _all_that_is_known(news: DataFrame) -> DataFrame:
     return _with_status(news.groupBy("order_id").agg(*known))
 
 
-def keep_order_statuses(orders: DataFrame, saves: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def keep_order_statuses(
+    orders: DataFrame, saves: DataFrame, folder: str, every: str | None = None
+) -> DataFrame:
     """Follow the order log and the saves, and return each laboratory order as pending, resulted or cancelled.
 
     Both streams become news about an order id. News that comes before its order waits in the table, unseen.
@@ -62,7 +68,11 @@ def keep_order_statuses(orders: DataFrame, saves: DataFrame, folder: str, every:
 
 @job
 def stream_lab_result_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep a table of current laboratory results from the laboratory's stream of saves."""
     saves = arriving(spark, data_dir, "lab_result", files_per_batch)
@@ -71,8 +81,14 @@ def stream_lab_result_upsert(
 
 @job
 def stream_pending_lab_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Track laboratory orders as pending, resulted or cancelled while orders and results arrive separately."""
-    orders, saves = (arriving(spark, data_dir, table, files_per_batch) for table in ("clinical_orders", "lab_result"))
+    """Track laboratory orders as pending, resulted or cancelled, from two separate streams."""
+    orders, saves = (
+        arriving(spark, data_dir, table, files_per_batch) for table in ("clinical_orders", "lab_result")
+    )
     return keep_order_statuses(orders, saves, output_folder(spark, output), every)
