@@ -1,7 +1,7 @@
 """SQL files, the catalog, the queue, bundles and the command line."""
 
 import json
-from datetime import date
+from datetime import date, time
 
 import pytest
 from pyspark.errors import ParseException
@@ -250,12 +250,13 @@ def test_the_run_command_passes_period_options_and_output(hospital, tmp_path):
     assert rows(hospital.spark.read.parquet(f"{tmp_path}/a")) == [(0, 1)]
     assert rows(hospital.spark.read.parquet(f"{tmp_path}/b"), "phrase") == [("FEVER",)]
     assert Records(hospital.spark, f"{tmp_path}/c").obs.count() == 1
-    with pytest.raises(SystemExit, match="2"):
-        main(["run", "note_mentions", *data, "--period", "2021-05-01", "2021-05-31"])
+    for mistake in (["--period", "2021-05-01", "2021-05-31"], ["--set", "frases=[]"]):
+        with pytest.raises(SystemExit, match="2"):
+            main(["run", "note_mentions", *data, *mistake])
 
 
 def test_the_list_command_and_option_values(capsys):
     assert main(["list"]) == 0
     assert "daily_census" in capsys.readouterr().out
-    written = ["today=2020-02-01", "corrected=true", "visits=3", "grain=week"]
-    assert [parse_option(text)[1] for text in written] == [date(2020, 2, 1), True, 3, "week"]
+    written = ["today=2020-02-01", "corrected=true", "visits=3", "grain=week", "cutoff=12:30"]
+    assert [parse_option(text)[1] for text in written] == [date(2020, 2, 1), True, 3, "week", time(12, 30)]

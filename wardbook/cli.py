@@ -7,7 +7,7 @@ import inspect
 import json
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +22,17 @@ from wardbook.session import build_session
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
+_ISO_SHAPES = {r"\d{4}-\d\d-\d\d": date, r"\d{4}-\d\d-\d\d[T ]\d\d:.*": datetime, r"\d\d:\d\d(:\d\d)?": time}
+
 
 def parse_option(text: str) -> tuple[str, object]:
     """NAME=VALUE, where the value is an ISO date or time, JSON, or else plain text."""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
-    if re.fullmatch(r"\d{4}-\d\d-\d\d", value):
-        return name, date.fromisoformat(value)
-    if re.match(r"\d{4}-\d\d-\d\d[T ]\d\d:", value):
-        return name, datetime.fromisoformat(value)
+    for shape, kind in _ISO_SHAPES.items():
+        if re.fullmatch(shape, value):
+            return name, kind.fromisoformat(value)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -64,11 +65,17 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         if "period" not in parameters:
             raise ValueError(f"{arguments.job} has no period")
         options["period"] = _period(arguments)
-    if "output" in parameters:
-        result = function(spark, arguments.data, output=arguments.output, **options)
-    else:
+    writes_itself = "output" in parameters
+    if writes_itself:
+        options["output"] = arguments.output
+    try:
         result = function(spark, arguments.data, **options)
-        result = publish(result, arguments.output) if arguments.output else result
+    except TypeError as error:
+        if not any(f"keyword argument {name!r}" in str(error) for name in options):
+            raise
+        raise ValueError(f"{arguments.job} has no such option: {error}") from error
+    if arguments.output and not writes_itself:
+        result = publish(result, arguments.output)
     _show(result, arguments)
     return 0
 

@@ -24,6 +24,14 @@ _PATIENT = {
     "clinical_orders": "patient_id",
 }
 
+# The column by which reports pick the rows of each table. Files are sorted by it.
+_KIND = {
+    "visit": "visit_type",
+    "encounter": "encounter_type",
+    "obs": "concept_id",
+    "clinical_orders": "order_type",
+}
+
 # Faults that a row of one table can have on its own, besides being at odds with its patient.
 _OWN_FAULTS = {
     "visit": {"ends_before_start": "date_stopped < date_started"},
@@ -89,7 +97,7 @@ def load_extracts(records: Records, folder: str, period: Period | None = None) -
         judged = records.dated(table, period).join(doubtful, F.expr(f"{_PATIENT[table]} = patient"), "left")
         rows = judged.withColumn("outcome", _outcome(table)).where((F.col("outcome") == LOADED) == is_loaded)
         # Extracts come in order of entry, so each task holds a month or two and the bulk needs no shuffle.
-        stored.replace(rows, months or stored.folders(), rebalance=not is_loaded)
+        stored.replace(rows, months or stored.folders(), rebalance=not is_loaded, cluster_by=[_KIND[table]])
 
     loaded = [(table, monthly_table(spark, folder, table), True) for table in DATED_BY]
     set_aside = [(table, quarantine_table(spark, folder, table), False) for table in DATED_BY]

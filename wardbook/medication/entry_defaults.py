@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical.orders import DRUG_ORDER
+from wardbook.functions.labels import recode
 from wardbook.jobs import job
 from wardbook.operators.filters import among, live
 from wardbook.sources.records import Records
@@ -16,33 +17,36 @@ from wardbook.sources.records import Records
 
 @dataclass(frozen=True)
 class MedicationDefaults:
-    """The drug forms that imply each dose unit and route, and the most doses a day for each duration unit."""
+    """The (dose unit, route) of each drug form, and the most doses a day for each longer duration unit."""
 
-    dose_units: Mapping[str, Sequence[str]]
-    routes: Mapping[str, Sequence[str]]
+    forms: Mapping[str, tuple[str | None, str | None]]
     duration_units: Mapping[str, float]
     usual_duration_unit: str
     instructions: str
 
 
+# What the prescribing screen fills in. Forms that are spread on the skin have no dose unit.
 STANDARD_DEFAULTS = MedicationDefaults(
-    dose_units={
-        "Teaspoon": ("Ayurvedic",),
-        "Capsule(s)": ("Capsule",),
-        "Tablet(s)": ("Tablet",),
-        "Drop": ("Drops",),
-        "Unit(s)": ("Food Supplement", "Granule", "Pessary"),
-        "Puff(s)": ("Inhaler", "Spray"),
-        "mg": ("Injection", "Powder"),
-        "ml": ("Liquid", "Solution", "Syrup"),
-    },
-    routes={
-        "Oral": ("Ayurvedic", "Capsule", "Food Supplement", "Granule", "Liquid", "Syrup", "Tablet"),
-        "Topical": ("Cream", "Drops", "Gel", "Jelly", "Lotion", "Ointment", "Powder", "Solution"),
-        "Inhalation": ("Inhaler",),
-        "Intravenous": ("Injection",),
-        "Per Vaginal": ("Pessary",),
-        "Nasal": ("Spray",),
+    forms={
+        "Ayurvedic": ("Teaspoon", "Oral"),
+        "Capsule": ("Capsule(s)", "Oral"),
+        "Cream": (None, "Topical"),
+        "Drops": ("Drop", "Topical"),
+        "Food Supplement": ("Unit(s)", "Oral"),
+        "Gel": (None, "Topical"),
+        "Granule": ("Unit(s)", "Oral"),
+        "Inhaler": ("Puff(s)", "Inhalation"),
+        "Injection": ("mg", "Intravenous"),
+        "Jelly": (None, "Topical"),
+        "Liquid": ("ml", "Oral"),
+        "Lotion": (None, "Topical"),
+        "Ointment": (None, "Topical"),
+        "Pessary": ("Unit(s)", "Per Vaginal"),
+        "Powder": ("mg", "Topical"),
+        "Solution": ("ml", "Topical"),
+        "Spray": ("Puff(s)", "Nasal"),
+        "Syrup": ("ml", "Oral"),
+        "Tablet": ("Tablet(s)", "Oral"),
     },
     duration_units={"Month(s)": 1 / 30, "Week(s)": 1 / 7},
     usual_duration_unit="Day(s)",
@@ -52,18 +56,15 @@ STANDARD_DEFAULTS = MedicationDefaults(
 
 def fill_defaults(drugs: DataFrame, defaults: MedicationDefaults = STANDARD_DEFAULTS) -> DataFrame:
     """Fill the null `dose_units`, `route`, `duration_unit` and `instructions` of flat drug rows. '' stays."""
-    form, doses = F.col("form"), F.col("doses_per_day")
     rarest_first = sorted(defaults.duration_units.items(), key=lambda unit: unit[1])
-    candidates = {
-        "dose_units": [F.when(form.isin(*forms), unit) for unit, forms in defaults.dose_units.items()],
-        "route": [F.when(form.isin(*forms), route) for route, forms in defaults.routes.items()],
-        "duration_unit": [
-            *[F.when(doses <= most, unit) for unit, most in rarest_first],
-            F.lit(defaults.usual_duration_unit),
-        ],
-        "instructions": [F.lit(defaults.instructions)],
+    durations = [F.when(F.col("doses_per_day") <= most, unit) for unit, most in rarest_first]
+    usual = {
+        "dose_units": recode("form", {form: unit for form, (unit, _) in defaults.forms.items()}),
+        "route": recode("form", {form: route for form, (_, route) in defaults.forms.items()}),
+        "duration_unit": F.coalesce(*durations, F.lit(defaults.usual_duration_unit)),
+        "instructions": F.lit(defaults.instructions),
     }
-    return drugs.withColumns({column: F.coalesce(column, *values) for column, values in candidates.items()})
+    return drugs.withColumns({column: F.coalesce(column, value) for column, value in usual.items()})
 
 
 @job

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +104,13 @@ class FiledTable:
         progress: Progress = None,
         *,
         rebalance: bool = True,
+        cluster_by: Sequence[str] = (),
     ) -> None:
         """Make `rows` the whole content of the listed parts, and of any other part that they fall into.
 
         Rebalancing gathers a small part into one file and spreads a large one over many tasks. It is a
-        shuffle, so turn it off for rows that already come in the order of their parts.
+        shuffle, so turn it off for rows that already come in the order of their parts. `cluster_by` sorts
+        each file, so that a filter on those columns can skip most of its pages.
         """
         last = self._last_commit()
         number = last["number"] + 1
@@ -118,10 +120,10 @@ class FiledTable:
         )
         if rebalance:
             filed = filed.hint("rebalance", self._part_name)
-        writer = filed.withColumn("version", F.lit(version)).write.partitionBy(self._part_name, "version")
-        writer.options(**FORMAT_OPTIONS[self._file_format]).save(
-            str(self._folder), self._file_format, "append"
-        )
+        levels = [self._part_name, "version"]
+        in_order = filed.withColumn("version", F.lit(version)).sortWithinPartitions(*levels, *cluster_by)
+        writer = in_order.write.partitionBy(*levels).options(**FORMAT_OPTIONS[self._file_format])
+        writer.save(str(self._folder), self._file_format, "append")
 
         written = [part for part, _ in self._stored_versions(version)]
         kept = {part: older for part, older in last["versions"].items() if part not in parts}
