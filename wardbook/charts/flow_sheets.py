@@ -109,15 +109,18 @@ def build_specimen_sheet(
     specimens = (
         read_groups(records, template, [dated_by], [collected_on])
         .where("collected_on IS NOT NULL")
-        .selectExpr("obs_id AS obs_group_id", "person_id", "collected_on")
+        .selectExpr("obs_id AS specimen_id", "person_id", "collected_on")
     )
-    members = with_shown_value(observations(records, shown.values()), records).drop("person_id")
-    rows = stack(
-        [
-            join_summary(members, specimens, "obs_group_id", "inner"),
-            specimens.withColumn("specimens", F.lit(1)),
-        ]
+    # The head takes part as a member of its own specimen, which counts the specimen even if it is empty.
+    is_head = records.dictionary.asks(template)
+    members = with_shown_value(observations(records, [template, *shown.values()]), records).select(
+        F.when(is_head, F.col("obs_id")).otherwise(F.col("obs_group_id")).alias("specimen_id"),
+        is_head.cast("int").alias("specimens"),
+        "obs_id",
+        "concept_id",
+        "value",
     )
+    rows = join_summary(members, specimens, "specimen_id", "inner")
     return widen(rows, records, ["person_id", "collected_on"], shown, summed=["specimens"])
 
 

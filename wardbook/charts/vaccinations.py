@@ -11,6 +11,7 @@ from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.ranking import latest_per_key, number_from_highest
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 
 DOSE = "Vaccination"
 DOSE_FIELDS = {
@@ -57,9 +58,8 @@ def highest_doses(records: Records) -> DataFrame:
 
 def ranked_doses(records: Records) -> DataFrame:
     """Every dose, with its `display_rank` from the patient's highest dose of that vaccine."""
-    ranked = number_from_highest(
-        doses(records), ["person_id", "vaccine"], "sequence_no", "dose_id", "display_rank"
-    )
+    given = materialize(doses(records))
+    ranked = number_from_highest(given, ["person_id", "vaccine"], "sequence_no", "dose_id", "display_rank")
     return ranked.select(
         "dose_id",
         "person_id",

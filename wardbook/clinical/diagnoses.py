@@ -6,13 +6,14 @@ return only wants it *active*, that is, not withdrawn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.clinical.observations import latest, observations, with_answer
 from wardbook.functions.columns import each_that_applies
 from wardbook.operators.joins import join_summary
 from wardbook.period import Period
+from wardbook.sources.dictionary import Dictionary
 from wardbook.sources.records import Records
 
 # The questions and answers of a diagnosis group.
@@ -39,6 +40,12 @@ def diagnoses(records: Records, period: Period | None = None) -> DataFrame:
     )
 
 
+def _withdraws(dictionary: Dictionary) -> Column:
+    """Whether a row withdraws its group's diagnosis: a voided revision mark, or a live status 'ruled out'."""
+    is_ruled_out = dictionary.asks(STATUS) & dictionary.answers(RULED_OUT)
+    return F.when(F.col("voided"), dictionary.asks(REVISED)).otherwise(is_ruled_out)
+
+
 def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFrame:
     """Per `obs_group_id` that has a say in it: `is_confirmed`, `is_active` and, if asked, `certainty`.
 
@@ -61,13 +68,10 @@ def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFra
     ruled_out, revised = dictionary.answers(RULED_OUT), dictionary.asks(REVISED)
     confirmations = F.count_if(live_member & dictionary.answers(CONFIRMED))
     objections = F.count_if(live_member & (ruled_out | (revised & dictionary.answers(TRUE))))
-    withdrawals = F.count_if(
-        (member & ~is_live & revised) | (live_member & dictionary.asks(STATUS) & ruled_out)
-    )
 
     verdicts = [
         (F.bool_or("as_head") & (confirmations > 0) & (objections == 0)).alias("is_confirmed"),
-        (withdrawals == 0).alias("is_active"),
+        (F.count_if(member & _withdraws(dictionary)) == 0).alias("is_active"),
     ]
     if with_certainty:
         rows = with_answer(rows, records)
@@ -81,6 +85,9 @@ def confirmed_diagnoses(records: Records, period: Period) -> DataFrame:
     return join_summary(diagnoses(records, period), confirmed, "obs_group_id", "left_semi")
 
 
-def still_active(rows: DataFrame, records: Records) -> DataFrame:
-    """The observations whose group, if they have one, has not been withdrawn."""
-    return join_summary(rows, group_verdicts(records).where("NOT is_active"), "obs_group_id", "left_anti")
+def with_activity(rows: DataFrame, records: Records) -> DataFrame:
+    """Add `is_active` alone to observations. This reads only the few rows that withdraw a diagnosis."""
+    dictionary = records.dictionary
+    withdrawals = records.obs.where(dictionary.asks(STATUS, REVISED) & _withdraws(dictionary))
+    withdrawn = withdrawals.selectExpr("obs_group_id", "false AS is_active").distinct()
+    return join_summary(rows, withdrawn, "obs_group_id").fillna({"is_active": True})

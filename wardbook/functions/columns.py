@@ -39,7 +39,9 @@ def holds(condition: ColumnLike) -> Column:
 
 def each_that_applies(cases: Iterable[tuple[Column, Column]]) -> Column:
     """One row for every (condition, value) whose condition holds, so that one scan feeds several lines."""
-    return F.explode(F.array_compact(F.array(*[F.when(condition, value) for condition, value in cases])))
+    nothing = F.array()
+    lists = [F.when(condition, F.array(value)).otherwise(nothing) for condition, value in cases]
+    return F.explode(F.concat(*lists))
 
 
 def aliased(columns: Mapping[str, ColumnLike]) -> list[Column]:

@@ -34,7 +34,7 @@ def number_from_highest(
     """Number all rows of each key from 1, by descending `by` with nulls last, then descending unique id.
 
     One window per key would sort a hot key in a single task. Instead, rows are numbered within blocks of
-    at most `block_size` ids, and only the blocks' sizes are added up per key.
+    at most `block_size` ids, and only the blocks' sizes are added up per key. The rows are read twice.
     """
     place = F.struct(*keys, by, F.expr(f"{row_id} div {block_size}").alias("ids"))
     blocked = rows.withColumn("block", place)

@@ -9,9 +9,11 @@ from wardbook.clinical.patients import with_patient
 from wardbook.clinical.programs import enrollments
 from wardbook.defaults import REPORTING_YEAR
 from wardbook.jobs import job
+from wardbook.operators.filters import among
 from wardbook.operators.joins import join_summary, side_by_side
 from wardbook.period import Period
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 from wardbook.sources.sinks import publish
 
 PROGRAMS = {"diabetes": "Diabetes", "hypertension": "Hypertension"}
@@ -40,9 +42,8 @@ def _follow_ups(records: Records, period: Period) -> DataFrame:
         .groupBy("episode_id", "person_id")
         .agg(*[F.count_if(dictionary.asks(form)).alias(disease) for disease, form in FOLLOW_UP_FORMS.items()])
     )
-    seen = with_patient(per_episode, records, "person_id", ["gender"]).where(
-        F.col("gender").isin(*SEXES.values())
-    )
+    with_sex = with_patient(per_episode, records, "person_id", ["gender"])
+    seen = materialize(among(with_sex, "gender", SEXES.values()))
 
     diabetes_episodes = seen.where("diabetes > 0").select("episode_id").distinct()
     followed = join_summary(enrollments(records), diabetes_episodes, "episode_id", "left_semi")

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.observations import observations
 from wardbook.defaults import REPORTING_YEAR
 from wardbook.functions.columns import by_column
 from wardbook.jobs import job
-from wardbook.operators.joins import side_by_side
 from wardbook.operators.reshape import as_lines
 from wardbook.period import Period
 from wardbook.sources.dictionary import is_member_of
@@ -26,35 +24,42 @@ ACCEPTANCE_FORM = "Eye PMT/Acceptance form"
 EYE_DISEASES = "Diseases of the Eye"
 
 
-def summarize_eye_clinic(records: Records, period: Period, *, corrected: bool = False) -> DataFrame:
-    """The purposes of visit and outcomes that occur, all cases, minor surgeries and eye diagnoses.
-
-    Acceptance forms count as follow-ups. As the summary has always been drawn up, these are all forms ever
-    filled, voided or not, and only if there is another follow-up. `corrected` takes the period's live ones.
-    """
+def _count_entries(records: Records, period: Period, corrected: bool) -> DataFrame:
+    """One row with all counts, from one scan. A purpose of visit counts only for a known person."""
     dictionary = records.dictionary
-    dictionary.look_up(
-        [PURPOSE, OUTCOME, MINOR_SURGERY, ACCEPTANCE_FORM, *PURPOSES.values(), *OUTCOMES.values()]
-    )
-
-    visits = observations(records, [PURPOSE], period).join(records.person, "person_id", "left_semi")
-    purposes = visits.agg(
-        *[F.count_if(dictionary.answers(answer)).alias(name) for name, answer in PURPOSES.items()]
-    )
-
+    questions = [PURPOSE, OUTCOME, MINOR_SURGERY, ACCEPTANCE_FORM]
+    dictionary.look_up([*questions, *PURPOSES.values(), *OUTCOMES.values()])
     current = ~F.col("voided") & period.covers("obs_datetime")
     counted = {
-        name: current & dictionary.asks(OUTCOME) & dictionary.answers(answer)
-        for name, answer in OUTCOMES.items()
+        name: current & dictionary.asks(question) & dictionary.answers(answer)
+        for question, answers in ((PURPOSE, PURPOSES), (OUTCOME, OUTCOMES))
+        for name, answer in answers.items()
     }
     counted["surgeries"] = current & dictionary.asks(MINOR_SURGERY)
     counted["diseases"] = current & F.col("is_eye_disease")
     counted["acceptances"] = dictionary.asks(ACCEPTANCE_FORM) & (current | F.lit(not corrected))
-    marked = dictionary.describe(
-        records.obs, "value_coded", where=is_member_of(EYE_DISEASES), is_eye_disease=F.lit(True)
+
+    visitor = F.when(dictionary.asks(PURPOSE), F.col("person_id")).alias("visitor")
+    per_visitor = (
+        dictionary.describe(records.obs, "value_coded", is_eye_disease=is_member_of(EYE_DISEASES))
+        .where(dictionary.asks(*questions) | F.col("is_eye_disease"))
+        .groupBy(visitor)
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+    )
+    return (
+        per_visitor.join(records.person.select("person_id"), F.expr("visitor = person_id"), "left")
+        .where("visitor IS NULL OR person_id IS NOT NULL")
+        .agg(*[F.sum(name).alias(name) for name in counted])
+        .fillna(0)
     )
-    others = marked.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
 
+
+def summarize_eye_clinic(records: Records, period: Period, *, corrected: bool = False) -> DataFrame:
+    """The purposes of visit and outcomes that occur, all cases, minor surgeries and eye diagnoses.
+
+    Acceptance forms count as follow-ups. As the summary has always been drawn up, these are all forms ever
+    filled, voided or not, and only if there is another follow-up. `corrected` takes the period's live ones.
+    """
     followups = F.expr(
         "followup + acceptances" if corrected else "if(followup > 0, followup + acceptances, 0)"
     )
@@ -66,9 +71,8 @@ def summarize_eye_clinic(records: Records, period: Period, *, corrected: bool =
         (4, "Total no. of Minor Surgeries", F.col("surgeries")),
         (5, "Total number of all disease patients", F.col("diseases")),
     ]
-    return as_lines(side_by_side(purposes, others), ["ordering", "label", "total"], lines).where(
-        "total IS NOT NULL"
-    )
+    counts = _count_entries(records, period, corrected)
+    return as_lines(counts, ["ordering", "label", "total"], lines).where("total IS NOT NULL")
 
 
 @job

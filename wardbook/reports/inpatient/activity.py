@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical import diagnoses
@@ -19,7 +19,7 @@ from wardbook.functions.dates import days_between
 from wardbook.functions.labels import Band
 from wardbook.functions.text import mentions
 from wardbook.jobs import job
-from wardbook.operators.joins import join_summary, side_by_side, stack
+from wardbook.operators.joins import join_summary, side_by_side
 from wardbook.operators.reshape import as_lines
 from wardbook.period import Period
 from wardbook.reports.inpatient.census import ward_traffic
@@ -77,38 +77,28 @@ def count_deliveries(
     return counts.where("all_ages > 0").drop("all_ages")
 
 
-def _tetanus_notes(records: Records, period: Period, corrected: bool) -> DataFrame:
+def _tetanus_flags(records: Records, is_current: Column, corrected: bool) -> dict[str, Column]:
     """Notes of an injection: `tetanus` ones count on an admitted visit, `tetanus_anywhere` on any."""
     dotted, plain = (mentions("value_text", phrase) for phrase in TETANUS_PHRASES)
-    is_note, current = (
-        records.dictionary.asks(CONSULTATION_NOTE), ~F.col("voided") & period.covers("obs_datetime")
-    )
+    is_note = records.dictionary.asks(CONSULTATION_NOTE)
     if corrected:
-        flags = {"tetanus": is_note & current & (dotted | plain), "tetanus_anywhere": F.lit(False)}
-    else:
-        flags = {"tetanus": current & plain, "tetanus_anywhere": is_note & dotted}
-    return (
-        records.obs.where(any_of(flags.values()))
-        .withColumns(flags)
-        .select("person_id", "encounter_id", *flags)
-    )
+        return {"tetanus": is_note & is_current & (dotted | plain), "tetanus_anywhere": F.lit(False)}
+    return {"tetanus": is_current & plain, "tetanus_anywhere": is_note & dotted}
 
 
 def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataFrame:
     """One row counting the distinct (patient, visit) pairs with an obstetric case, injection or abortion."""
-    kinds = {"obstetric": is_member_of(OBSTETRIC_SET), "abortions": is_named(ABORTION)}
-    answered = records.dictionary.describe(
-        observations(records, period=period),
-        "value_coded",
-        where=any_of(kinds.values()),
-        how="inner",
-        **kinds,
+    is_current = ~F.col("voided") & period.covers("obs_datetime")
+    answers = {"obstetric": is_member_of(OBSTETRIC_SET), "abortions": is_named(ABORTION)}
+    described = records.dictionary.describe(records.obs, "value_coded", **answers)
+    kinds = (
+        {kind: is_current & F.col(kind) for kind in answers} | _tetanus_flags(records, is_current, corrected)
     )
-    diagnosed = diagnoses.still_active(answered, records).select("person_id", "encounter_id", *kinds)
-    findings = stack([diagnosed, _tetanus_notes(records, period, corrected)])
+    cases = diagnoses.with_activity(described.where(any_of(kinds.values())).withColumns(kinds), records)
+    findings = cases.withColumns({kind: F.col(kind) & F.col("is_active") for kind in answers})
 
     encounters = records.encounter.where("visit_id IS NOT NULL").select("encounter_id", "visit_id")
-    flags = [F.bool_or(flag).alias(flag) for flag in (*kinds, "tetanus", "tetanus_anywhere")]
+    flags = [F.bool_or(kind).alias(kind) for kind in kinds]
     pairs = findings.join(encounters, "encounter_id").groupBy("person_id", "visit_id").agg(*flags)
     in_wards = admitted(live_visits(records), records, period).selectExpr("visit_id", "true AS admitted")
     return join_summary(pairs, in_wards, "visit_id").selectExpr(

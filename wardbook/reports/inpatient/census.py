@@ -87,51 +87,58 @@ def take_census(records: Records, period: Period) -> DataFrame:
 
 def take_census_each_day(records: Records, period: Period) -> DataFrame:
     """The census of every single day of the period, as running sums instead of one census per day."""
-    log = admission_log(records)
-    moves = each_that_applies(
-        [
-            (is_live(ADMISSION), F.expr("struct(encounter_datetime AS at, 1 AS admission, 0 AS discharge)")),
-            (is_undone_discharge(), F.expr("struct(date_voided AS at, 1 AS admission, 0 AS discharge)")),
-            (
-                is_counted_discharge(),
-                F.expr("struct(encounter_datetime AS at, 0 AS admission, 1 AS discharge)"),
-            ),
-        ]
-    )
-    traffic = log.select(moves.alias("move")).selectExpr(
-        "date(move.at) AS day", "move.admission", "move.discharge"
-    )
-    changes = stack([traffic, _overnight_changes(live(log))])
+    later_days = (
+        Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    spans = _patient_days(records).withColumn("closed_on", F.min("exit_day").over(later_days))
+    # Overnight admissions are open from the next morning until the patient's next discharge day is over.
+    changes = spans.selectExpr(
+        """stack(3,
+            day,           0L,         admission, discharge,
+            day + 1,       overnight,  0L,        0L,
+            closed_on + 1, -overnight, 0L,        0L
+        ) AS (day, previous, admission, discharge)"""
+    )
     days = daily_totals(changes, period, running=["previous"], daily=["admission", "discharge"])
     return days.selectExpr("day AS census_date", "previous", "admission", "discharge", _CLOSING_TOTAL)
 
 
-def _overnight_changes(log: DataFrame) -> DataFrame:
-    """How the number of open admissions, `previous`, changes from one `day` to the next.
+def _patient_days(records: Records) -> DataFrame:
+    """The log as one row per patient and `day`, so that the calendar bounds a window over a patient.
 
-    An admission with no later discharge that same day is open from the next morning until the patient's
-    next day with a discharge is over. Working in days bounds each patient's window by the calendar.
+    `overnight` counts the admissions that no later discharge of that day closed. `exit_day` is set if the
+    day has a live discharge.
     """
-    patient_day = ["patient_id", "day"]
-    log = log.withColumn("day", day_of("encounter_datetime"))
-    exits = (
-        log.where(is_live(DISCHARGE)).groupBy(*patient_day).agg(F.max("encounter_datetime").alias("last_out"))
-    )
-    entries = join_summary(log.where(is_live(ADMISSION)), exits, patient_day)
-    overnight = entries.where("last_out IS NULL OR last_out <= encounter_datetime").select(
-        *patient_day, "encounter_id"
-    )
-
-    days = (
-        stack([overnight, exits])
-        .groupBy(*patient_day)
-        .agg(F.count("encounter_id").alias("opened"), day_of(F.max("last_out")).alias("exit_day"))
-    )
-    later_days = (
-        Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    as_recorded = F.struct(
+        F.col("encounter_datetime").alias("at"),
+        is_live(ADMISSION).alias("admission"),
+        is_counted_discharge().alias("discharge"),
+        (~F.col("voided")).alias("is_live"),
+    )
+    as_undone = F.expr("struct(date_voided AS at, true AS admission, false AS discharge, false AS is_live)")
+    moves = each_that_applies([(F.lit(True), as_recorded), (is_undone_discharge(), as_undone)])
+    instants = (
+        admission_log(records)
+        .withColumn("move", moves)
+        .groupBy("patient_id", day_of("move.at").alias("day"), "move.at")
+        .agg(
+            F.count_if("move.admission").alias("admission"),
+            F.count_if("move.discharge").alias("discharge"),
+            F.expr("count_if(move.admission AND move.is_live) AS opens"),
+            F.expr("bool_or(move.discharge AND move.is_live) AS closes"),
+        )
+    )
+    last_out = F.max(F.expr("if(closes, at, NULL)")).over(Window.partitionBy("patient_id", "day"))
+    return (
+        instants.withColumn("last_out", last_out)
+        .groupBy("patient_id", "day")
+        .agg(
+            F.sum("admission").alias("admission"),
+            F.sum("discharge").alias("discharge"),
+            F.expr("sum(if(last_out > at, 0, opens)) AS overnight"),
+            day_of(F.max("last_out")).alias("exit_day"),
+        )
     )
-    spans = days.withColumn("closed_on", F.min("exit_day").over(later_days)).where("opened > 0")
-    return spans.selectExpr("stack(2, day + 1, opened, closed_on + 1, -opened) AS (day, previous)")
 
 
 def census_table(spark: SparkSession, folder: str) -> FiledTable:

@@ -6,13 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A file or folder, reached through Hadoop so that HDFS and object stores work like local disks."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, _HADOOP_PATH)(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
