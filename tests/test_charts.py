@@ -154,6 +154,11 @@ def test_an_enrollment_window_limits_orders_and_hides_other_active_ones(hospital
     within = build_sections(records, visits=1, enrolled_on=date(2019, 2, 1), completed_on=date(2019, 3, 1))
     assert rows(within, "section", "drug_name") == [("visit", "During")]
 
+    hospital.enrollment(patient, "TB Program", "2019-02-01 14:00", "2019-03-01")
+    hospital.enrollment(patient, "TB Program", "2019-01-20", "2019-02-10")
+    hospital.enrollment(hospital.person(), "TB Program", "2018-01-01")
+    assert rows(build_sections(hospital.records(), visits=1, program="TB Program")) == rows(within)
+
 
 @pytest.mark.parametrize(("active_only", "orders"), [(True, [(2,)]), (False, [(1,), (2,)])])
 def test_regimens_from_a_list_of_drugs(hospital, active_only, orders):

@@ -151,9 +151,10 @@ def test_learned_curves_can_replace_the_growth_table(spark, sample_dir, tmp_path
 
 
 @pytest.mark.parametrize(
-    "line", ["F,1,2,3,4,5", "F,1,2,3,,5,6", "F,1,2,3,heavy,5,6", ",1,2,3,4,5,6", "F,1,2,3,NaN,5,6"]
+    "line",
+    ["F,1,2,3,4,5", "F,1,2,3,,5,6", "F,1,2,3,heavy,5,6", ",1,2,3,4,5,6", "F,1,2,3,NaN,5,6", "F,0,2,3,4,5,6"],
 )
-def test_a_growth_file_with_a_bad_cell_is_refused(spark, tmp_path, line):
+def test_a_growth_file_with_a_bad_cell_or_a_conflict_is_refused(spark, tmp_path, line):
     file = tmp_path / "growth.csv"
     file.write_text(f"{HEADINGS}F,0,1,2,3,4,5\n{line}\n")
     with pytest.raises(SchemaError):

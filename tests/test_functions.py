@@ -24,6 +24,11 @@ def test_a_period_includes_all_of_its_first_and_last_day(spark):
     assert values_of(spark, Period.year(2019).covers, inputs) == [False, True, True, False]
 
 
+def test_a_period_can_span_the_whole_calendar(spark):
+    assert values_of(spark, Period(date.min, date.max).covers, [local_moment(datetime.max)]) == [True]
+    assert Period.month(9999, 12).months() == [Period.month(9999, 12)]
+
+
 def test_a_period_is_cut_at_month_ends():
     pieces = Period("2020-01-20", "2020-03-05").months()
     assert pieces == [

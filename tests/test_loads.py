@@ -106,6 +106,14 @@ def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospi
     assert tally.table.folders()["2019-01-01"] == january_folder
 
 
+def test_a_future_date_does_not_hide_later_changes_if_the_extract_time_is_given(hospital, tmp_path):
+    hospital.obs(None, "Smoker", answer="Yes", date_created="2091-01-05")
+    monthly_tally_refresh(hospital.spark, hospital.data_dir(), tmp_path, until=datetime(2020, 1, 1))
+    hospital.obs(None, "Smoker", answer="Yes", date_created="2020-01-05")
+    cells = monthly_tally_refresh(hospital.spark, hospital.data_dir(), tmp_path, until=datetime(2020, 2, 1))
+    assert rows(cells, "count_before", "count_after") == [(0, 1)]
+
+
 def test_a_stopped_refresh_applies_no_change_twice(spark, sample_dir, tmp_path):
     with stop_before_commit(after=1), pytest.raises(Interrupted):
         monthly_tally_refresh(spark, sample_dir, tmp_path)

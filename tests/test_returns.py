@@ -1,6 +1,8 @@
 """The visit, morbidity, clinic, imaging and laboratory returns on cases worked out by hand."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -76,7 +78,7 @@ def test_the_morbidity_sheet_on_age_and_the_last_day(hospital, corrected, expect
     infant = hospital.person(birthdate="2018-10-01")
     hospital.obs(hospital.contact(infant, at="2019-01-31 09:00"), "Coded Diagnosis", answer="Measles")
     sheet = sheets.fill_morbidity_sheets(
-        hospital.records(), JANUARY, diagnoses=["measles"], corrected=corrected
+        hospital.records(), [JANUARY], diagnoses=["measles"], corrected=corrected
     )
     assert rows(sheet, "day_5", "day_31", "total") == [expected]
 
@@ -84,8 +86,9 @@ def test_the_morbidity_sheet_on_age_and_the_last_day(hospital, corrected, expect
 def test_only_whole_months_get_a_morbidity_sheet(hospital):
     hospital.concept("Measles", member_of=["Reportable Diagnoses"])
     records = hospital.records()
-    assert sheets.fill_morbidity_sheets(records, Period("2019-01-02", "2019-01-31")).isEmpty()
-    across = sheets.fill_morbidity_sheets(records, Period("2019-01-02", "2019-03-30"))
+    others = [Period("2019-01-02", "2019-01-31"), Period("2019-03-01", "2019-04-30")]
+    assert sheets.fill_morbidity_sheets(records, others).isEmpty()
+    across = sheets.fill_morbidity_sheets(records, [*others, Period.month(2019, 2)])
     assert rows(across, "month", "diagnosis", "total") == [(date(2019, 2, 1), "Measles", 0)]
 
 
@@ -137,6 +140,17 @@ def test_old_acceptance_forms_count_as_eye_follow_ups(hospital, corrected, follo
     assert rows(summary, "ordering", "total") == [(1, followups), (2, followups), (4, 0), (5, 0)]
 
 
+def test_a_site_can_have_its_own_names_for_concepts_and_sets(hospital):
+    hospital.concept("Cataract", member_of=["Chapter VII"])
+    hospital.obs(hospital.contact(), "Small eye operation")
+    hospital.obs(hospital.contact(), "Coded Diagnosis", answer="Cataract")
+    data_dir = hospital.data_dir()
+    vocabulary = {"Eye, Minor Surgeries": "small eye operation", "diseases of the eye": "Chapter VII"}
+    Path(data_dir, "vocabulary.json").write_text(json.dumps(vocabulary))
+    summary = eye.eye_clinic_summary(hospital.spark, data_dir)
+    assert rows(summary, "ordering", "total") == [(2, 0), (4, 1), (5, 1)]
+
+
 def test_imaging_patients_count_once_per_date_and_add_up_over_months(hospital):
     patient = hospital.person()
     for day in ("2019-01-05", "2019-01-05", "2019-02-05"):

@@ -66,7 +66,7 @@ def test_reports_are_written_in_order_with_nulls_first(spark, sample_dir, tmp_pa
 
 
 def test_each_morbidity_sheet_has_its_own_folder(spark, small_dir, tmp_path):
-    morbidity_by_day(spark, small_dir, Period("2019-01-01", "2019-02-28"), tmp_path)
+    morbidity_by_day(spark, small_dir, Period("2019-01-01", "2019-02-28").months(), tmp_path)
     assert sorted(folder.name for folder in tmp_path.glob("month=*")) == [
         "month=2019-01-01",
         "month=2019-02-01",

@@ -27,7 +27,6 @@ from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.operators.joins import join_summary, stack
-from wardbook.sources.dictionary import is_listed
 from wardbook.sources.records import Records
 
 DIABETES_SHEET = {
@@ -65,7 +64,7 @@ def build_flow_sheet(
     is_filled = [F.col(column).isNotNull() for column in (*fields, *test_columns)]
 
     if drugs or drug_set:
-        listed = is_listed(drugs, drug_set)
+        listed = dictionary.is_listed(drugs, drug_set)
         prescribed = dictionary.describe(
             prescriptions(records), "concept_id", where=listed, how="inner", drug="full_name"
         )

@@ -61,10 +61,13 @@ def _list() -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     function, options = all_jobs()[arguments.job], dict(arguments.set)
     parameters = inspect.signature(function).parameters
-    if arguments.period:
-        if "period" not in parameters:
+    if period := _period(arguments):
+        if "months" in parameters:
+            options["months"] = period.months()
+        elif "period" in parameters:
+            options["period"] = period
+        else:
             raise ValueError(f"{arguments.job} has no period")
-        options["period"] = _period(arguments)
     writes_itself = "output" in parameters
     if writes_itself:
         options["output"] = arguments.output

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from wardbook.operators.filters import among, live
 from wardbook.operators.joins import join_summary
 from wardbook.period import Period
-from wardbook.sources.dictionary import is_listed
 from wardbook.sources.records import Records
 
 DRUG_ORDER = "Drug Order"
@@ -45,7 +44,7 @@ def prescriptions(records: Records, drugs: Sequence[str] = (), drug_set: str | N
     """
     orders = among(live(records.clinical_orders), "order_type", [DRUG_ORDER]).where(f"NOT {IS_CANCELLATION}")
     if drugs or drug_set:
-        orders = records.dictionary.keep(orders, "concept_id", is_listed(drugs, drug_set))
+        orders = records.dictionary.keep(orders, "concept_id", records.dictionary.is_listed(drugs, drug_set))
     drug_fields = ("dose", "dose_units", "route", "frequency", "start_date", "date_stopped")
     return orders.selectExpr(
         "order_id",

@@ -17,6 +17,11 @@ DAYS_PER_MONTH = 30.4375
 DAYS_PER_YEAR = 365.25
 
 
+def calendar_day(day: date) -> Column:
+    """A literal date. Unlike `F.lit`, this also takes the mistyped years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def local_moment(moment: date | datetime) -> Column:
     """A literal timestamp without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -55,37 +55,45 @@ class AnswerTally:
             _per_cell(obs.where(_counted_at(cut)), F.lit(1)), self.table.folders(), cut.isoformat()
         )
 
-    def refresh(self, obs: DataFrame) -> None:
-        """Apply what was entered or voided since the cut to its own months, and move the cut past it."""
+    def refresh(self, obs: DataFrame, until: datetime | None = None) -> None:
+        """Apply what was entered or voided since the cut to its own months, and move the cut to `until`.
+
+        Give the time at which the extract was taken. Without it, all changes apply and the cut moves past
+        the last one, so a row with a mistyped future date would hide the changes that come before it.
+        """
         cut = self.cut
         if cut is None:
             raise ValueError("the tally has not been started")
-        changed = obs.where(
-            (F.col("date_created") >= local_moment(cut)) | (F.col("date_voided") >= local_moment(cut))
-        )
-        (last_change,) = changed.agg(F.max(F.greatest("date_created", "date_voided"))).first()
-        if last_change is None:
-            return
-        changes = _per_cell(changed, (~F.col("voided")).cast("int") - _counted_at(cut).cast("int"))
-        next_cut = last_change + timedelta(microseconds=1)
-        self.table.merge(
-            changes, lambda stored, fresh: _summed(stored.unionByName(fresh)), next_cut.isoformat()
-        )
+        since = local_moment(cut)
+        changed = obs.where((F.col("date_created") >= since) | (F.col("date_voided") >= since))
+        if until is None:
+            (last_change,) = changed.agg(F.max(F.greatest("date_created", "date_voided"))).first()
+            until = last_change + timedelta(microseconds=1) if last_change else cut
+            counted = ~F.col("voided")
+        else:
+            counted = _counted_at(until)
+        if until > cut:
+            changes = _per_cell(changed, counted.cast("int") - _counted_at(cut).cast("int"))
+            self.table.merge(changes, lambda stored, new: _summed(stored.unionByName(new)), until.isoformat())
 
 
 @job
 def monthly_tally_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = datetime(2019, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut: datetime = datetime(2019, 12, 1),
+    until: datetime | None = None,
 ) -> DataFrame:
     """Bring a stored monthly tally of coded answers up to date, and show each cell before and after.
 
-    A folder that has no tally yet gets one as it stood at `cut`.
+    A folder that has no tally yet gets one as it stood at `cut`. `until` is the time of the extract.
     """
     obs, tally = Records(spark, data_dir).obs, AnswerTally(spark, output_folder(spark, output))
     if tally.cut is None:
         tally.start(obs, cut)
     before = tally.table.read().withColumnRenamed("answers", "count_before")
-    tally.refresh(obs)
+    tally.refresh(obs, until)
     after = tally.table.read().withColumnRenamed("answers", "count_after")
     counts = ["count_before", "count_after"]
     return (

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical.orders import prescriptions, runs_on
+from wardbook.clinical.programs import enrollments
 from wardbook.clinical.visits import encounters_of, recent_visits
 from wardbook.defaults import TODAY
 from wardbook.jobs import job
 from wardbook.operators.intervals import merge_continuous
+from wardbook.operators.joins import splittable
 from wardbook.sources.records import Records
 
 _TREATMENT = ("drug_name", "dose", "frequency")
@@ -31,24 +33,42 @@ def merge_into_courses(prescribed: DataFrame, within: Sequence[str] = ("patient_
     )
 
 
+def _running_while_enrolled(prescribed: DataFrame, records: Records, program: str) -> DataFrame:
+    """Enrollments are merged first, so a patient has no more of them than there are days."""
+    days = enrollments(records, [program]).selectExpr(
+        "patient_id AS member",
+        "patient_program_id",
+        "date(date_enrolled) AS since",
+        "date(date_completed) AS until",
+    )
+    proper = days.where("since <= coalesce(until, since)")
+    windows = merge_continuous(proper, ["member"], "since", "until", "patient_program_id")
+    overlap = "start_date <= coalesce(until, start_date) AND since <= coalesce(last_day, since)"
+    return prescribed.join(splittable(windows), F.expr(f"patient_id = member AND {overlap}"), "left_semi")
+
+
 def build_sections(
     records: Records,
     *,
     visits: int = 5,
     today: date = TODAY,
+    program: str | None = None,
     enrolled_on: date | None = None,
     completed_on: date | None = None,
 ) -> DataFrame:
     """The courses of each of a patient's latest visits, and the 'other_active' ones that run today.
 
-    Within a program, give its dates: only prescriptions that run between them are shown, and no others.
+    An enrollment window shows only the prescriptions that run within it, and no other active ones. It is
+    each patient's own time in a `program`, or the same dates for everybody.
     """
     recent = recent_visits(records, visits).selectExpr("visit_id", "date_started AS visit_start")
     prescribed = prescriptions(records).join(
         encounters_of(records, recent, voided_too=True), "encounter_id", "left"
     )
+    if program:
+        prescribed = _running_while_enrolled(prescribed, records, program)
     is_recent = F.col("visit_start").isNotNull()
-    is_shown = is_recent if enrolled_on or completed_on else is_recent | runs_on(today)
+    is_shown = is_recent if program or enrolled_on or completed_on else is_recent | runs_on(today)
     if enrolled_on:
         is_shown &= F.col("last_day").isNull() | (F.col("last_day") >= F.lit(enrolled_on))
     if completed_on:

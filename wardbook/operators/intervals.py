@@ -18,7 +18,7 @@ from wardbook.period import Period
 def day_spine(spark: SparkSession, period: Period) -> DataFrame:
     """One row per `day` of the period."""
     offsets = spark.range(0, period.days, 1, period.days // 100_000 + 1)
-    return offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("day"))
+    return offsets.select(F.date_add(period.first_day, F.col("id").cast("int")).alias("day"))
 
 
 def daily_totals(
@@ -31,8 +31,8 @@ def daily_totals(
     """
     measures = [*running, *daily]
     sums = [F.sum(measure).alias(measure) for measure in measures]
-    start = F.lit(period.start)
-    net = changes.where(F.col("day") <= F.lit(period.end)).groupBy("day").agg(*sums)
+    start = period.first_day
+    net = changes.where(F.col("day") < period.day_after).groupBy("day").agg(*sums)
 
     years = F.sequence(F.year(F.greatest("day", start)), F.lit(period.end.year))
     booked_on = F.greatest("day", start, F.make_date("year", F.lit(1), F.lit(1)))

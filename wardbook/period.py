@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnLike, as_column
+from wardbook.functions.dates import calendar_day
 
 
 def as_date(value: date | str) -> date:
@@ -45,13 +47,22 @@ class Period:
     def month(cls, year: int, month: int) -> Period:
         return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
 
+    @classmethod
+    def spanning(cls, periods: Collection[Period]) -> Period:
+        return cls(min(period.start for period in periods), max(period.end for period in periods))
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
     @property
-    def day_after(self) -> date:
-        return self.end + timedelta(days=1)
+    def first_day(self) -> Column:
+        return calendar_day(self.start)
+
+    @property
+    def day_after(self) -> Column:
+        """Left to Spark, whose calendar goes on after 9999-12-31."""
+        return F.date_add(calendar_day(self.end), 1)
 
     @property
     def is_calendar_month(self) -> bool:
@@ -59,18 +70,16 @@ class Period:
 
     def months(self) -> list[Period]:
         """The period cut at month ends. The first and the last piece may be part of a month."""
-        pieces, start = [], self.start
-        while start <= self.end:
-            pieces.append(Period(start, min(Period.month(start.year, start.month).end, self.end)))
-            start = pieces[-1].day_after
-        return pieces
+        first, last = (day.year * 12 + day.month - 1 for day in (self.start, self.end))
+        whole = [Period.month(number // 12, number % 12 + 1) for number in range(first, last + 1)]
+        return [Period(max(month.start, self.start), min(month.end, self.end)) for month in whole]
 
     def covers(self, moment: ColumnLike) -> Column:
         """Whether a date or timestamp is in the period, as a test that can be pushed into a scan."""
         moment = as_column(moment)
-        return (moment >= F.lit(self.start)) & (moment < F.lit(self.day_after))
+        return (moment >= self.first_day) & (moment < self.day_after)
 
     def overlaps(self, begins: ColumnLike, ends: ColumnLike) -> Column:
         """Whether an interval, still open if its end is null, shares a day with the period."""
         ends = as_column(ends)
-        return (as_column(begins) < F.lit(self.day_after)) & (ends.isNull() | (ends >= F.lit(self.start)))
+        return (as_column(begins) < self.day_after) & (ends.isNull() | (ends >= self.first_day))

@@ -78,9 +78,7 @@ class StatusLog:
 def _write(records: Records, plan: Plan, requests: Sequence[Request], folder: str) -> dict[Request, dict]:
     """Run a report once for all the requests, and send each line to the folder of every request it is for."""
     periods = [request.period for request in requests]
-    lines = plan.report(
-        records, Period(min(period.start for period in periods), max(period.end for period in periods))
-    )
+    lines = plan.report(records, Period.spanning(periods))
     if plan.dated_by:
         wanted_by = each_that_applies(
             (period.covers(plan.dated_by), F.lit(str(period))) for period in periods

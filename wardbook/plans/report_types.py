@@ -377,6 +377,12 @@ def _bundle(options: Options) -> Plan:
     return Plan(partial(bundle_reports, reports=reports))
 
 
+@_reads("morbiditySheet")
+def _morbidity_sheet(options: Options) -> Plan:
+    chosen = {"diagnoses": options.names("conceptNames"), "corrected": options.flag("corrected")}
+    return Plan(lambda records, period: sheets.fill_morbidity_sheets(records, period.months(), **chosen))
+
+
 @_reads("sql")
 def _sql_file(options: Options) -> Plan:
     return Plan(partial(run_sql_file, path=options.text("sqlPath")))
@@ -427,7 +433,6 @@ _SIMPLE_TYPES = {
         "dischargeTiming": census.count_discharges_by_time,
         "eyeClinic": eye.summarize_eye_clinic,
         "inpatientActivity": activity.draw_up_return,
-        "morbiditySheet": sheets.fill_morbidity_sheets,
         "ultrasoundCases": imaging.count_ultrasound_cases,
     },
 }

@@ -20,7 +20,7 @@ from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
-from wardbook.sources.dictionary import Dictionary, is_named
+from wardbook.sources.dictionary import Dictionary
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -72,7 +72,7 @@ def _last_recorded(records: Records, questions: Sequence[str]) -> DataFrame:
 
     Visits that started together are all the latest, and encounters at the same instant all count.
     """
-    in_use = is_named(*questions) & ~F.col("retired") & F.col("short_name").isNotNull()
+    in_use = records.dictionary.is_named(*questions) & ~F.col("retired") & F.col("short_name").isNotNull()
     recorded = records.dictionary.keep(observations(records, questions), "concept_id", in_use)
     last_visits = latest_per_key(live_visits(records), ["patient_id"], ["date_started"], ties=True)
     last_encounters = encounters_of(

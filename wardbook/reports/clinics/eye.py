@@ -10,7 +10,6 @@ from wardbook.functions.columns import by_column
 from wardbook.jobs import job
 from wardbook.operators.reshape import as_lines
 from wardbook.period import Period
-from wardbook.sources.dictionary import is_member_of
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -41,7 +40,7 @@ def _count_entries(records: Records, period: Period, corrected: bool) -> DataFra
 
     visitor = F.when(dictionary.asks(PURPOSE), F.col("person_id")).alias("visitor")
     per_visitor = (
-        dictionary.describe(records.obs, "value_coded", is_eye_disease=is_member_of(EYE_DISEASES))
+        dictionary.describe(records.obs, "value_coded", is_eye_disease=dictionary.is_member_of(EYE_DISEASES))
         .where(dictionary.asks(*questions) | F.col("is_eye_disease"))
         .groupBy(visitor)
         .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])

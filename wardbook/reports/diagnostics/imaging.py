@@ -18,7 +18,6 @@ from wardbook.jobs import job
 from wardbook.operators.joins import stack, zero_fill
 from wardbook.operators.reshape import day_of_month_grid, with_total
 from wardbook.period import Period
-from wardbook.sources.dictionary import is_member_of
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -83,7 +82,7 @@ def count_ultrasound_cases(records: Records, period: Period, *, corrected: bool
         )
     )
     parts = (
-        records.concept.where(is_member_of(ULTRASOUND_SET) & has_part)
+        records.concept.where(records.dictionary.is_member_of(ULTRASOUND_SET) & has_part)
         .selectExpr("short_name AS part")
         .distinct()
     )

@@ -21,7 +21,6 @@ from wardbook.operators.crosstab import crosstab_cells, crosstab_with_columns
 from wardbook.operators.filters import among
 from wardbook.operators.joins import splittable, zero_fill
 from wardbook.period import Period
-from wardbook.sources.dictionary import is_named
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -89,7 +88,7 @@ def list_patients_with_results(
     chosen = records.dictionary.describe(
         among(judged, "outcome", outcomes),
         "concept_id",
-        where=is_named(*tests),
+        where=records.dictionary.is_named(*tests),
         how="inner",
         test="full_name",
     )

@@ -23,7 +23,6 @@ from wardbook.operators.joins import join_summary, side_by_side
 from wardbook.operators.reshape import as_lines
 from wardbook.period import Period
 from wardbook.reports.inpatient.census import ward_traffic
-from wardbook.sources.dictionary import is_member_of, is_named
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -89,7 +88,10 @@ def _tetanus_flags(records: Records, is_current: Column, corrected: bool) -> dic
 def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataFrame:
     """One row counting the distinct (patient, visit) pairs with an obstetric case, injection or abortion."""
     is_current = ~F.col("voided") & period.covers("obs_datetime")
-    answers = {"obstetric": is_member_of(OBSTETRIC_SET), "abortions": is_named(ABORTION)}
+    answers = {
+        "obstetric": records.dictionary.is_member_of(OBSTETRIC_SET),
+        "abortions": records.dictionary.is_named(ABORTION),
+    }
     described = records.dictionary.describe(records.obs, "value_coded", **answers)
     kinds = (
         {kind: is_current & F.col(kind) for kind in answers} | _tetanus_flags(records, is_current, corrected)

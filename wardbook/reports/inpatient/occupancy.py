@@ -69,7 +69,7 @@ def _days_within(records: Records, period: Period, today: date) -> DataFrame:
     ended = spells.agg(F.max(F.coalesce(day_of("date_stopped"), F.lit(today))).alias("left_on"))
     came_on = day_of("date_started")
     free_from = F.when(F.col("left_on") == came_on, F.date_add(came_on, 1)).otherwise(F.col("left_on"))
-    inside = F.datediff(F.least(free_from, F.lit(period.day_after)), F.greatest(came_on, F.lit(period.start)))
+    inside = F.datediff(F.least(free_from, period.day_after), F.greatest(came_on, period.first_day))
     return ended.select("patient_id", inside.alias("stay_days")).where("stay_days > 0")
 
 

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from wardbook.clinical.diagnoses import REPORTABLE_SET
 from wardbook.clinical.patients import with_patient
-from wardbook.defaults import REPORTING_YEAR
+from wardbook.defaults import REPORTING_MONTHS
 from wardbook.functions.dates import day_of, month_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.operators.joins import stack
 from wardbook.operators.reshape import DAY_COLUMNS, day_of_month_grid
 from wardbook.period import Period
-from wardbook.sources.dictionary import is_member_of, is_named
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
 
@@ -24,19 +23,23 @@ CHILD_AGE_LIMIT = 5
 
 
 def fill_morbidity_sheets(
-    records: Records, period: Period, *, diagnoses: Sequence[str] = (), corrected: bool = False
+    records: Records, months: Sequence[Period], *, diagnoses: Sequence[str] = (), corrected: bool = False
 ) -> DataFrame:
-    """A sheet for each whole calendar month in the period. Part of a month gives no rows.
+    """A sheet for each of the months. A period that is not one whole calendar month gives no rows.
 
     The lines are the named `diagnoses`, else the members of the reportable set, used or not. An answer
     counts on the day of its encounter. As the sheet has always been filled, voided rows and all ages count,
     and a month ends at the first instant of its last day. `corrected` counts live rows of children under
     five, through the whole last day.
     """
-    months = [month.start for month in period.months() if month.is_calendar_month]
-    is_listed = is_named(*diagnoses) if diagnoses else is_member_of(REPORTABLE_SET)
+    first_days = [month.start for month in months if month.is_calendar_month]
+    is_listed = (
+        records.dictionary.is_named(*diagnoses)
+        if diagnoses
+        else records.dictionary.is_member_of(REPORTABLE_SET)
+    )
 
-    answers, encounters = records.obs, records.dated("encounter", period)
+    answers, encounters = records.obs, records.dated("encounter", Period.spanning(months))
     if corrected:
         answers, encounters = live(answers), live(encounters)
     else:
@@ -54,30 +57,38 @@ def fill_morbidity_sheets(
 
     blank_lines = records.concept.where(is_listed).select(
         F.col("full_name").alias("diagnosis"),
-        F.explode(F.lit(months).cast("array<date>")).alias("day"),
+        F.explode(F.lit(first_days).cast("array<date>")).alias("day"),
         F.lit(0).alias("count"),
     )
     counts = (
         stack([cases.groupBy("diagnosis", "day").count(), blank_lines]).withColumn("month", month_of("day"))
     )
     sheets = day_of_month_grid(
-        counts.where(F.col("month").isin(months)), ["month", "diagnosis"], "day", "count"
+        counts.where(F.col("month").isin(first_days)), ["month", "diagnosis"], "day", "count"
     )
     return sheets.withColumn("total", F.expr(" + ".join(DAY_COLUMNS)))
 
 
 @job
 def morbidity_by_day(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[Period] = REPORTING_MONTHS,
+    output: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Write the morbidity sheet of every whole month of a period, each in a folder of its own."""
-    sheets = fill_morbidity_sheets(Records(spark, data_dir), period, **options)
+    """Write the morbidity sheet of each month, reportable diagnoses by day, in a folder of its own."""
+    sheets = fill_morbidity_sheets(Records(spark, data_dir), months, **options)
     return publish(sheets, output, partition_by=["month"], order_by=["diagnosis"])
 
 
 @job
 def under_five_morbidity_by_day(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[Period] = REPORTING_MONTHS,
+    output: str | None = None,
+    **options,
 ) -> DataFrame:
     """Write the monthly morbidity sheets for children under five alone, from live rows and whole months."""
-    return morbidity_by_day(spark, data_dir, period, output, corrected=True, **options)
+    return morbidity_by_day(spark, data_dir, months, output, corrected=True, **options)

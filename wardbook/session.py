@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and small sets stay in the hash map for this many groups before the aggregate sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Reports share many stages. Keeping their compiled code saves a queue or a stream from warming up anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

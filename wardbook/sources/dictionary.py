@@ -8,7 +8,7 @@ as a class, a set or the name of an answer, is a join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +16,45 @@ from pyspark.sql import functions as F
 from wardbook.functions.columns import ColumnLike, aliased
 
 
-def is_named(*names: str) -> Column:
-    """Whether a dictionary row has one of these full names."""
-    return F.lower("full_name").isin([name.lower() for name in names])
-
-
-def is_member_of(set_name: str) -> Column:
-    """Whether a dictionary row is a direct member of the set."""
-    return F.exists("member_of", lambda parent: F.lower(parent) == set_name.lower())
-
-
-def is_listed(names: Sequence[str], set_name: str | None) -> Column:
-    """Whether a dictionary row has one of the names, or is a direct member of the set if there is one."""
-    return is_named(*names) | is_member_of(set_name) if set_name else is_named(*names)
-
-
 def display_name(prefer_short: bool = True) -> Column:
     """A dictionary row's short name if it is preferred and there is one, else the full name."""
     return F.coalesce("short_name", "full_name") if prefer_short else F.col("full_name")
 
 
 class Dictionary:
-    def __init__(self, concepts: DataFrame, for_join: Callable[[DataFrame], DataFrame]) -> None:
+    """`vocabulary` maps names that the reports use to the names that this site has for the same things."""
+
+    def __init__(
+        self, concepts: DataFrame, for_join: Callable[[DataFrame], DataFrame], vocabulary: Mapping[str, str]
+    ) -> None:
         self._concepts = concepts
         self._for_join = for_join
+        self._vocabulary = {usual.lower(): local.lower() for usual, local in vocabulary.items()}
         self._ids: dict[str, list[int]] = {}
 
+    def _as_stored(self, name: str) -> str:
+        return self._vocabulary.get(name.lower(), name.lower())
+
+    def is_named(self, *names: str) -> Column:
+        """Whether a dictionary row has one of these full names."""
+        return F.lower("full_name").isin([self._as_stored(name) for name in names])
+
+    def is_member_of(self, set_name: str) -> Column:
+        """Whether a dictionary row is a direct member of the set."""
+        return F.exists("member_of", lambda parent: F.lower(parent) == self._as_stored(set_name))
+
+    def is_listed(self, names: Sequence[str], set_name: str | None) -> Column:
+        """Whether a dictionary row has one of the names, or is a direct member of the set if there is one."""
+        return self.is_named(*names) | self.is_member_of(set_name) if set_name else self.is_named(*names)
+
     def look_up(self, names: Iterable[str]) -> list[int]:
         """The ids of the named concepts. They are remembered, so ask for all that you need at once."""
-        wanted = {name.lower() for name in names}
+        wanted = {self._as_stored(name) for name in names}
         if new := sorted(wanted - self._ids.keys()):
-            found = self._concepts.where(is_named(*new)).select(F.lower("full_name"), "concept_id").collect()
+            named = self._concepts.select(F.lower("full_name").alias("name"), "concept_id")
+            found = named.where(F.col("name").isin(new)).collect()
             for name in new:
-                self._ids[name] = [concept_id for full_name, concept_id in found if full_name == name]
+                self._ids[name] = [concept.concept_id for concept in found if concept.name == name]
         return sorted(concept_id for name in wanted for concept_id in self._ids[name])
 
     def asks(self, *questions: str) -> Column:

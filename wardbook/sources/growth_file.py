@@ -15,13 +15,15 @@ _HEADINGS = ("Gender", "Age", "3rd", "15th", "50th", "85th", "97th")
 
 
 def read_growth_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read the file in the shape of the `growth_reference` table. Refuse missing or non-numeric cells."""
+    """Read the file as a growth table. Refuse missing or non-numeric cells, and rows that conflict."""
     schema = ", ".join([f"{_HEADINGS[0]} string", *[f"`{heading}` double" for heading in _HEADINGS[1:]]])
     table = spark.read.csv(str(path), schema=schema, header=True, enforceSchema=False).toDF(*_COLUMNS)
     # A cell that is not a number is read as null, and NaN and infinity are not below infinity.
     is_number = [f"coalesce(abs({column}) < double('infinity'), false)" for column in _COLUMNS[1:]]
     if faulty := table.where(f"gender IS NULL OR NOT ({' AND '.join(is_number)})").first():
         raise SchemaError(f"{path} has a missing or non-numeric cell: {faulty.asDict()}")
+    if repeated := table.distinct().groupBy("gender", "age").count().where("count > 1").first():
+        raise SchemaError(f"{path} has different rows for {repeated.gender} at age {repeated.age}")
     return table
 
 

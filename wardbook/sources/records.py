@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
@@ -22,6 +23,9 @@ DATED_BY = {
     "clinical_orders": "date_created",
 }
 
+# An optional JSON object beside the tables, from the concept names that reports use to the site's own.
+VOCABULARY_FILE = "vocabulary.json"
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
@@ -97,7 +101,9 @@ class Records:
 
     @cached_property
     def dictionary(self) -> Dictionary:
-        return Dictionary(self.concept, lambda rows: self.broadcast_if_small(rows, "concept"))
+        files = [Location(self.spark, f"{folder}/{VOCABULARY_FILE}") for folder in self._folders]
+        vocabulary = next((json.loads(file.read_text()) for file in files if file.exists()), {})
+        return Dictionary(self.concept, lambda rows: self.broadcast_if_small(rows, "concept"), vocabulary)
 
 
 # A report with all its options chosen.

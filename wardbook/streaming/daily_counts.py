@@ -18,7 +18,6 @@ from wardbook.functions.columns import each_that_applies
 from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
-from wardbook.sources.dictionary import is_member_of
 from wardbook.sources.filed_table import FiledTable, by_month, by_year
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
@@ -77,7 +76,11 @@ def keep_diagnosis_counts(
     day, and the months that a batch touches are recounted from it into `counts`.
     """
     listed = records.dictionary.describe(
-        live(obs), "value_coded", where=is_member_of(set_name), how="inner", diagnosis="full_name"
+        live(obs),
+        "value_coded",
+        where=records.dictionary.is_member_of(set_name),
+        how="inner",
+        diagnosis="full_name",
     )
     cases = listed.selectExpr(
         "date(obs_datetime) AS obs_date", "diagnosis", "person_id", "1L AS observations"
