@@ -14,11 +14,12 @@ from wardbook.clinical.observations import observations, with_answer
 from wardbook.clinical.patients import with_patient
 from wardbook.clinical.visits import recent_visits
 from wardbook.defaults import REPORTING_YEAR
-from wardbook.operators.joins import join_summary
+from wardbook.operators.joins import join_summary, splittable
 from wardbook.sources.sinks import publish
 
-# Makes Spark treat a few megabytes as it treats terabytes.
+# Makes Spark treat a few megabytes as it treats terabytes, without the help of `build_session`.
 AS_IF_LARGE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -87,6 +88,13 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_summary(facts):
     assert "skew=true" not in adapted_plan(facts.join(summary, "person_id", "left").agg(distance))
 
 
+def test_a_hot_key_is_split_before_a_grouping_on_the_same_key(spark, sample_dir, facts):
+    joined = with_patient(facts, Records(spark, sample_dir), "person_id", ["gender"])
+    measures = F.max("id"), F.count("gender")
+    assert "skew=true" in adapted_plan(splittable(joined).groupBy("person_id").agg(*measures))
+    assert "skew=true" not in adapted_plan(joined.groupBy("person_id").agg(*measures))
+
+
 def test_recent_visits_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(
         r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(recent_visits(Records(spark, sample_dir), 5))

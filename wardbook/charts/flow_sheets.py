@@ -26,7 +26,7 @@ from wardbook.functions.columns import Labels, any_of, by_column
 from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
-from wardbook.operators.joins import join_summary, stack
+from wardbook.operators.joins import join_summary, splittable, stack
 from wardbook.sources.records import Records
 
 DIABETES_SHEET = {
@@ -79,7 +79,8 @@ def build_flow_sheet(
             cells.append(F.max_by("result", F.when(dictionary.asks(test), F.col("result_id"))).alias(column))
 
     lines, keys = _lines(records, visits, grain)
-    return stack(entries).join(lines, "encounter_id").groupBy(*keys).agg(*cells).where(any_of(is_filled))
+    placed = splittable(stack(entries).join(lines, "encounter_id"))
+    return placed.groupBy(*keys).agg(*cells).where(any_of(is_filled))
 
 
 def _lines(records: Records, visits: int, grain: str) -> tuple[DataFrame, list[str]]:

@@ -22,7 +22,7 @@ def fit_rising_quantiles(
     last_step: int,
     value: str,
     quantiles: Mapping[str, float],
-    support: int = 60,
+    support: int = 30,
 ) -> DataFrame:
     """Per string `group` and `step` from 0 to `last_step`: its `readings`, and quantiles that never fall.
 

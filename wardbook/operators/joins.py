@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 _KEEP_ALL_PARTITIONS = 1 << 24
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a table that was just grouped or joined by a key for a join in which that key may be hot.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put this between a join and a step on the same key, so that a hot key can still be split.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. This table
-    would be joined where it lies, and all facts of one key would meet in one task. `coalesce` merges
-    nothing here, but makes Spark forget how the table is partitioned.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
+    relies on how the result is partitioned. Otherwise all rows of one key meet in one task. `coalesce`
+    merges nothing here, but makes Spark forget the partitioning.
     """
-    return lookup.coalesce(_KEEP_ALL_PARTITIONS)
+    return rows.coalesce(_KEEP_ALL_PARTITIONS)
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

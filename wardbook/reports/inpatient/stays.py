@@ -29,7 +29,7 @@ from wardbook.defaults import REPORTING_YEAR, TODAY
 from wardbook.functions.dates import days_between, local_moment
 from wardbook.jobs import job
 from wardbook.operators.filters import live
-from wardbook.operators.joins import stack
+from wardbook.operators.joins import splittable, stack
 from wardbook.operators.ranking import latest_per_key, top_per_key
 from wardbook.period import Period
 from wardbook.sources.records import Records
@@ -105,7 +105,7 @@ def summarize_stays(records: Records, *, first_accessions: int = 1, last_accessi
     noted = with_answer(field_observations(records, SUMMARY_FIELDS, CODED_DIAGNOSIS), records)
     prescribed = prescriptions(records).select("encounter_id", "drug_name")
     visits = admitted(live_visits(records).select("visit_id"), records)
-    results = current_results(records).join(visits, "visit_id", "left_semi")
+    results = splittable(current_results(records).join(visits, "visit_id", "left_semi"))
     tested = edge_accessions(results, first_accessions, last_accessions)
     entries = stack(
         [

@@ -25,7 +25,7 @@ from wardbook.functions.entries import attribute, attribute_columns
 from wardbook.functions.text import is_filled
 from wardbook.jobs import job
 from wardbook.operators.crosstab import crosstab_cells, crosstab_with_columns
-from wardbook.operators.joins import join_summary
+from wardbook.operators.joins import join_summary, splittable
 from wardbook.period import Period
 from wardbook.sources.records import Records, Report
 from wardbook.sources.sinks import publish
@@ -122,7 +122,7 @@ def snapshot_patients(
     if only_while_enrolled:
         rows = while_enrolled(rows, records, [program], period.end)
     else:
-        rows = join_summary(rows, cohort.toDF("person_id"), "person_id", "left_semi")
+        rows = splittable(join_summary(rows, cohort.toDF("person_id"), "person_id", "left_semi"))
     values = rows.groupBy(F.col("person_id").alias("patient_id")).agg(
         *latest_values(records, in_period, period.covers("obs_datetime")), *latest_values(records, ever)
     )

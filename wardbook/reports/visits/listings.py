@@ -17,7 +17,7 @@ from wardbook.functions.text import spaced
 from wardbook.jobs import job
 from wardbook.operators.crosstab import crosstab_cells
 from wardbook.operators.filters import among, live
-from wardbook.operators.joins import join_summary, stack
+from wardbook.operators.joins import join_summary, splittable, stack
 from wardbook.period import Period
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
@@ -94,7 +94,7 @@ def list_active_patients(records: Records) -> DataFrame:
     """The live patients with an open visit, in three lists: 'all', by 'provider' and by 'location'."""
     visits = live_visits(records).where("date_stopped IS NULL")
     visit = ["visit_id", "patient_id", "date_started"]
-    seen_by = encounters_of(records, visits.select(*visit), "providers")
+    seen_by = splittable(encounters_of(records, visits.select(*visit), "providers"))
     locations = records.broadcast_if_small(
         records.care_location.select("location_id", "name"), "care_location"
     )

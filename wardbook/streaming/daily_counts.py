@@ -40,7 +40,7 @@ def keep_ward_movements(
     )
     changes = (
         encounters.withColumn("move", moves)
-        .join(live_visits(records), "visit_id", "left_semi")
+        .join(live_visits(records).select("visit_id"), "visit_id")
         .selectExpr(
             "move.movement_date",
             "location_id",
