@@ -12,23 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wardbook.sources.schemas import TABLES
-
-REQUIRED = {
-    "person": "person_id uuid dead date_created",
-    "visit": "visit_id uuid patient_id visit_type date_started",
-    "encounter": "encounter_id patient_id encounter_type encounter_datetime date_created",
-    "obs": "obs_id person_id concept_id obs_datetime date_created",
-    "clinical_orders": (
-        "order_id uuid patient_id encounter_id concept_id order_type order_action date_created"
-    ),
-    "patient_program": "patient_program_id patient_id program",
-    "lab_result": "result_id patient_id concept_id accession_id accession_time lastupdated",
-    "billing_document": "document_id kind fetched_at",
-    "appointment": "uuid patient_id start_utc end_utc kind status",
-    "concept": "concept_id full_name class_name datatype retired",
-    "care_location": "location_id name",
-}
+from wardbook.sources.schemas import REQUIRED, TABLES
 
 # Rows that agree in these columns are copies of each other.
 COPIES = {
@@ -123,7 +107,7 @@ def _damage_table(name, rows, schema, chance, rate):
             # Taking a neighbour's value makes ties, crossed links and groups with several of a question.
             source = rows[place - chance.randint(1, 3)] if chance.random() < rate else row
             row[field.name] = _damaged(
-                source[field.name], field, chance, rate, field.name in REQUIRED[name].split()
+                source[field.name], field, chance, rate, field.name in REQUIRED[name]
             )
 
 

@@ -1,7 +1,9 @@
 """Loading extracts, refreshing the tally, and copying tables out of a database."""
 
 import json
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -82,6 +84,17 @@ def test_a_faulty_extract_is_refused_before_anything_is_written(hospital, tmp_pa
     assert not list(tmp_path.iterdir())
 
 
+def test_an_extract_is_refused_if_one_of_its_files_lacks_a_required_column(hospital, tmp_path):
+    hospital.visit(hospital.person())
+    for file in Path(hospital.data_dir()).iterdir():
+        (tmp_path / file.name).mkdir()
+        shutil.copy(file, tmp_path / file.name / "first.parquet")
+    visits = pq.read_table(tmp_path / "visit.parquet")
+    pq.write_table(visits.drop_columns("date_started"), tmp_path / "visit.parquet" / "second.parquet")
+    with pytest.raises(SchemaError, match="date_started is missing in some rows"):
+        clinical_extract_load(hospital.spark, tmp_path)
+
+
 def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospital, tmp_path):
     def answer(day, entered=None):
         return hospital.obs(None, "Smoker", answer="Yes", at=day, date_created=entered or day)

@@ -190,7 +190,7 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
     (tmp_path / "catalog.json").write_text(json.dumps(catalog))
     requests = [{"report": report, "start": "2019-01-01", "end": end} for report, end in wanted]
     (tmp_path / "requests.json").write_text(json.dumps(requests))
-    command = ["queue", "--data", hospital.data_dir(), "--output", f"{tmp_path}/out"]
+    command = ["queue", "--data", hospital.data_dir(), "--output", f"{tmp_path}/out", "--format", "csv"]
     command += ["--catalog", f"{tmp_path}/catalog.json", "--requests", f"{tmp_path}/requests.json"]
 
     def outcomes():
@@ -207,6 +207,7 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
     query.write_text("SELECT visit_id FROM visit")
     assert main(command) == 0
     assert outcomes()[3] == ("done", 1)
+    assert [file.read_text() for file in tmp_path.glob("out/reports/mine/*/*/*.csv")] == ["visit_id\n1\n"]
 
 
 def test_a_bundle_writes_each_section_with_its_own_columns(hospital, tmp_path):

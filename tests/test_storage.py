@@ -17,6 +17,7 @@ from wardbook.reports.morbidity.sheets import morbidity_by_day
 from wardbook.reports.visits.counts import visit_counts
 from wardbook.sources.filed_table import FiledTable, by_id_range
 from wardbook.sources.files import Location
+from wardbook.sources.schemas import SchemaError
 from wardbook.sources.scratch import materialize, scratch_folder
 from wardbook.sources.sinks import publish
 
@@ -73,6 +74,13 @@ def test_each_morbidity_sheet_has_its_own_folder(spark, small_dir, tmp_path):
     ]
 
 
+def test_the_folder_name_chooses_the_format_and_csv_holds_lists_as_json(spark, tmp_path):
+    report = spark.sql("SELECT 1 AS id, array('a', 'b') AS drugs")
+    assert rows(publish(report, tmp_path / "sheet.csv")) == [(1, '["a","b"]')]
+    assert rows(publish(report, tmp_path / "sheet.json")) == [(1, ["a", "b"])]
+    assert sorted(file.suffix for file in tmp_path.glob("*/part-*")) == [".csv", ".json"]
+
+
 def test_a_report_is_not_written_over_other_files(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     with pytest.raises(FileExistsError):
@@ -122,6 +130,12 @@ def test_a_merge_inserts_updates_and_empties_only_its_parts(spark, tmp_path):
     assert table.superseded() == [earlier_folders["0"], earlier_folders["1"]]
 
 
+def test_a_table_is_not_opened_with_other_columns(spark, tmp_path):
+    add(spark, tmp_path, [(1, 1)], 0)
+    with pytest.raises(SchemaError, match="other columns"):
+        FiledTable(spark, tmp_path, "id bigint", by_id_range("id")).replace(spark.range(1))
+
+
 def test_a_merge_that_stops_before_its_commit_leaves_no_trace_in_the_table(spark, tmp_path):
     add(spark, tmp_path, [(1, 1)], 0)
     with stop_before_commit(), pytest.raises(Interrupted):

@@ -20,7 +20,7 @@ from wardbook.plans.report_queue import FAILED, work_through
 from wardbook.plans.report_types import report_types
 from wardbook.session import build_session
 from wardbook.sources.records import Records
-from wardbook.sources.sinks import publish
+from wardbook.sources.sinks import FORMAT_OPTIONS, publish
 
 _ISO_SHAPES = {r"\d{4}-\d\d-\d\d": date, r"\d{4}-\d\d-\d\d[T ]\d\d:.*": datetime, r"\d\d:\d\d(:\d\d)?": time}
 
@@ -97,7 +97,9 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _queue(spark: SparkSession, arguments: argparse.Namespace) -> int:
     catalog, requests = read_catalog(spark, arguments.catalog), read_requests(spark, arguments.requests)
-    statuses = work_through(Records(spark, arguments.data), catalog, requests, arguments.output)
+    statuses = work_through(
+        Records(spark, arguments.data), catalog, requests, arguments.output, arguments.format
+    )
     _show(statuses.orderBy("report", "start"), arguments)
     return 0 if statuses.where(statuses.status == FAILED).isEmpty() else 1
 
@@ -153,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     queue.add_argument(
         "--requests", required=True, metavar="FILE", help="the reports and periods wanted, as JSON"
     )
+    queue.add_argument("--format", choices=list(FORMAT_OPTIONS), default="parquet")
     queue.set_defaults(handler=_queue)
     return parser
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import any_of
 from wardbook.functions.dates import month_of
 from wardbook.jobs import job
 from wardbook.operators.joins import stack
@@ -12,7 +13,7 @@ from wardbook.period import Period
 from wardbook.session import concurrently
 from wardbook.sources.filed_table import FiledTable, by_month, whole_months
 from wardbook.sources.records import DATED_BY, Records, monthly_table, table_path
-from wardbook.sources.schemas import TABLES, check_schema
+from wardbook.sources.schemas import REQUIRED, TABLES, SchemaError, check_schema
 from wardbook.sources.scratch import materialize, output_folder
 
 LOADED = "loaded"
@@ -40,12 +41,18 @@ _OWN_FAULTS = {
 
 
 def check_extracts(spark: SparkSession, data_dir: str) -> None:
-    """Refuse the extracts if any of their files' columns is missing or of another type than declared."""
+    """Refuse the extracts if a column is missing, mistyped, or null where it is required.
+
+    A column that only some files lack reads as null. Parquet's statistics find nulls without a scan.
+    """
 
     def check(table: str) -> None:
-        check_schema(
-            table, spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table)).schema
-        )
+        rows = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table))
+        check_schema(table, rows.schema)
+        required = rows.select(*REQUIRED[table])
+        if faulty := required.where(any_of(map(F.isnull, required.columns))).first():
+            empty = [column for column, value in faulty.asDict().items() if value is None]
+            raise SchemaError(f"{table}: {', '.join(empty)} is missing in some rows")
 
     concurrently(spark, check, [(table,) for table in ("person", *DATED_BY)])
 
@@ -96,7 +103,7 @@ def load_extracts(records: Records, folder: str, period: Period | None = None) -
     def store(table: str, stored: FiledTable, is_loaded: bool) -> None:
         judged = records.dated(table, period).join(doubtful, F.expr(f"{_PATIENT[table]} = patient"), "left")
         rows = judged.withColumn("outcome", _outcome(table)).where((F.col("outcome") == LOADED) == is_loaded)
-        # Extracts come in order of entry, so each task holds a month or two and the bulk needs no shuffle.
+        # The bulk is not shuffled. Extracts in order of entry give each task a month or two to write.
         stored.replace(rows, months or stored.folders(), rebalance=not is_loaded, cluster_by=[_KIND[table]])
 
     loaded = [(table, monthly_table(spark, folder, table), True) for table in DATED_BY]

@@ -35,6 +35,7 @@ from wardbook.session import concurrently
 from wardbook.sources.files import Location
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
+from wardbook.sources.sinks import read_report, write_rows
 
 DONE, REJECTED, FAILED = "done", "rejected", "failed"
 
@@ -75,7 +76,9 @@ class StatusLog:
         return {Request(report, Period(start, end)) for report, start, end in done.collect()}
 
 
-def _write(records: Records, plan: Plan, requests: Sequence[Request], folder: str) -> dict[Request, dict]:
+def _write(
+    records: Records, plan: Plan, requests: Sequence[Request], folder: str, file_format: str
+) -> dict[Request, dict]:
     """Run a report once for all the requests, and send each line to the folder of every request it is for."""
     periods = [request.period for request in requests]
     lines = plan.report(records, Period.spanning(periods))
@@ -86,17 +89,15 @@ def _write(records: Records, plan: Plan, requests: Sequence[Request], folder: st
     else:
         wanted_by = F.lit(str(periods[0]))
     attempt = f"{folder}/reports/{snake_case(requests[0].report)}/attempt-{uuid.uuid4().hex[:12]}"
-    addressed = lines.withColumn("requested", wanted_by)
-    addressed.write.partitionBy("requested").parquet(attempt)
+    schema = write_rows(lines.withColumn("requested", wanted_by), attempt, file_format, ["requested"])
 
-    counts = dict(
-        records.spark.read.schema(addressed.schema).parquet(attempt).groupBy("requested").count().collect()
-    )
+    written = read_report(records.spark, attempt, schema, file_format)
+    counts = dict(written.groupBy("requested").count().collect())
     statuses = {}
     for request in requests:
         row_count, path = counts.get(str(request.period), 0), f"{attempt}/requested={request.period}"
         if not row_count:
-            lines.limit(0).write.parquet(path)
+            write_rows(lines.limit(0), path, file_format)
         statuses[request] = {"status": DONE, "row_count": row_count, "output_path": path}
     return statuses
 
@@ -110,7 +111,9 @@ def _runs(catalog: Catalog, requests: Sequence[Request]) -> list[list[Request]]:
     return runs
 
 
-def work_through(records: Records, catalog: Catalog, requests: Sequence[Request], folder: str) -> DataFrame:
+def work_through(
+    records: Records, catalog: Catalog, requests: Sequence[Request], folder: str, file_format: str = "parquet"
+) -> DataFrame:
     """Write the requests that are not done yet, and return the status of all of them.
 
     A request for a report that the catalog lacks or has wrong is rejected. One that Spark cannot compute
@@ -125,7 +128,7 @@ def work_through(records: Records, catalog: Catalog, requests: Sequence[Request]
             log.record(dict.fromkeys(run, {"status": REJECTED, "reason": reason}))
             return
         try:
-            statuses = _write(records, catalog.plans[report], run, folder)
+            statuses = _write(records, catalog.plans[report], run, folder, file_format)
         except (PySparkException, Py4JJavaError, ValueError, OSError) as error:
             _log.exception("report %s failed", report)
             statuses = dict.fromkeys(run, {"status": FAILED, "reason": str(error)})

@@ -75,9 +75,8 @@ def reconcile_admissions(
     known = patients(records).where("main_name IS NOT NULL AND identifier IS NOT NULL")
 
     given, family = "main_name.given_name", "main_name.family_name"
-    usual_name = F.when(F.col("is_advice"), F.concat(given, F.coalesce(family, F.lit("")))).otherwise(
-        spaced(given, family)
-    )
+    run_together = F.concat(given, F.coalesce(family, F.lit("")))
+    usual_name = F.when(F.col("is_advice"), run_together).otherwise(spaced(given, family))
     patient = {
         "identifier": "identifier",
         "age": F.round(days_between("birthdate", F.lit(today)) / DAYS_PER_YEAR).cast("int"),

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from wardbook.functions.dates import month_of
 from wardbook.period import Period
 from wardbook.sources.files import Location
-from wardbook.sources.sinks import FORMAT_OPTIONS, read_report
+from wardbook.sources.schemas import SchemaError
+from wardbook.sources.sinks import read_report, write_rows
 
 # What a table's folders are called, and the expression that says in which one a row lies.
 Filing = tuple[str, Column]
@@ -122,12 +123,16 @@ class FiledTable:
             filed = filed.hint("rebalance", self._part_name)
         levels = [self._part_name, "version"]
         in_order = filed.withColumn("version", F.lit(version)).sortWithinPartitions(*levels, *cluster_by)
-        writer = in_order.write.partitionBy(*levels).options(**FORMAT_OPTIONS[self._file_format])
-        writer.save(str(self._folder), self._file_format, "append")
+        write_rows(in_order, str(self._folder), self._file_format, levels)
 
         written = [part for part, _ in self._stored_versions(version)]
         kept = {part: older for part, older in last["versions"].items() if part not in parts}
-        commit = {"number": number, "progress": progress, "versions": kept | dict.fromkeys(written, version)}
+        commit = {
+            "number": number,
+            "progress": progress,
+            "schema": self._schema.simpleString(),
+            "versions": kept | dict.fromkeys(written, version),
+        }
         self._commit_file(number).create_text(json.dumps(commit))
         self._commit = commit
 
@@ -166,5 +171,8 @@ class FiledTable:
     def _last_commit(self) -> dict:
         if self._commit_file(self._commit["number"] + 1).exists():
             newest = (self._folder / _COMMITS).matching("*.json")[-1]
-            self._commit = json.loads(Location(self._spark, newest).read_text())
+            commit = json.loads(Location(self._spark, newest).read_text())
+            if commit["schema"] != self._schema.simpleString():
+                raise SchemaError(f"{self._folder} holds a table with other columns: {commit['schema']}")
+            self._commit = commit
         return self._commit

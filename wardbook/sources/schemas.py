@@ -69,6 +69,23 @@ TABLES = {
         gender string, age double, p3 double, p15 double, p50 double, p85 double, p97 double""",
 }
 
+# The plain columns that are never null. The lists of a row are never null either.
+REQUIRED = {
+    "person": "person_id uuid dead date_created voided".split(),
+    "visit": "visit_id uuid patient_id visit_type date_started voided".split(),
+    "encounter": "encounter_id patient_id encounter_type encounter_datetime date_created voided".split(),
+    "obs": "obs_id person_id concept_id obs_datetime date_created voided".split(),
+    "clinical_orders": (
+        "order_id uuid patient_id encounter_id concept_id order_type order_action date_created voided".split()
+    ),
+    "patient_program": "patient_program_id patient_id program voided".split(),
+    "lab_result": "result_id patient_id concept_id accession_id accession_time lastupdated".split(),
+    "billing_document": "document_id kind fetched_at".split(),
+    "appointment": "uuid patient_id start_utc end_utc kind status".split(),
+    "concept": "concept_id full_name class_name datatype retired".split(),
+    "care_location": "location_id name".split(),
+}
+
 
 class SchemaError(ValueError):
     """An input does not have the declared columns or values."""

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import output_folder
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
 _TIMESTAMP = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Spark's CSV defaults trim text, treat backslashes as escapes and cut timestamps to milliseconds.
@@ -30,6 +31,17 @@ FORMAT_OPTIONS = {
 }
 
 
+def write_rows(
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
+) -> StructType:
+    """Add the rows to a folder, and return the stored schema. CSV holds lists and structs as JSON text."""
+    if file_format == "csv":
+        nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED_TYPES)]
+        rows = rows.withColumns({name: F.to_json(name, _TIMESTAMP) for name in nested})
+    rows.write.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
+    return rows.schema
+
+
 def read_report(
     spark: SparkSession, folder: str | list[str], schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -49,11 +61,12 @@ def publish(
     *,
     order_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
+    file_format: str | None = None,
 ) -> DataFrame:
     """Write a report into a new or empty folder, or into a working folder, and return it as stored.
 
-    With `order_by` the files, taken in the order of their names, hold the rows in that order.
+    The format is Parquet unless one is given or the folder's name ends in .csv or .json. With `order_by`
+    the files, taken in the order of their names, hold the rows in that order.
     """
     spark = report.sparkSession
     folder = output_folder(spark, output)
@@ -61,6 +74,7 @@ def publish(
         raise FileExistsError(f"{folder} is not empty; a report needs a folder of its own")
     # Rows with equal sort keys would all go to one task. The hash lets Spark cut between them.
     rows = report.orderBy(*partition_by, *order_by, F.xxhash64(*report.columns)) if order_by else report
-    rows.write.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
-    stored = read_report(spark, folder, report.schema, file_format)
+    ending = folder.rstrip("/").rpartition(".")[2]
+    file_format = file_format or (ending if ending in FORMAT_OPTIONS else "parquet")
+    stored = read_report(spark, folder, write_rows(rows, folder, file_format, partition_by), file_format)
     return stored.select(*report.columns) if partition_by else stored
