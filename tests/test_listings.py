@@ -39,6 +39,7 @@ def test_visits_by_start_or_stop_and_of_any_type(hospital):
     assert rows(list_visits(records, JANUARY), "visit_id") == [(begun,)]
     assert rows(list_visits(records, JANUARY, dated_by="stop"), "visit_id") == [(ended,)]
     assert list_visits(records, JANUARY, visit_types=["OPD"]).isEmpty()
+    assert list_visits(records, JANUARY, visit_types="Eye").count() == 1
 
 
 def test_details_come_from_the_main_entries_and_never_add_rows(hospital):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.interruptions import Interrupted, stop_before_commit
 from wardbook import Period
+from wardbook.cli import main
 from wardbook.plans.export import NOTE_HEADINGS, MonthlyExport, report_export
 from wardbook.reports.inpatient.occupancy import length_of_stay
 from wardbook.reports.inpatient.worklist import admission_worklist
@@ -130,6 +131,20 @@ def test_a_merge_inserts_updates_and_empties_only_its_parts(spark, tmp_path):
     assert table.superseded() == [earlier_folders["0"], earlier_folders["1"]]
 
 
+def test_a_table_can_be_read_and_listed_without_knowing_its_columns(spark, tmp_path, capsys):
+    for batch in range(1, 6):
+        add(spark, tmp_path, [(1, 1)], batch)
+        table = FiledTable.for_reading(spark, tmp_path)
+        assert (table.progress, rows(table.read())) == (batch, [(1, batch)])
+
+    main(["table", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [table.folders()["0"]]
+    main(["table", str(tmp_path), "--superseded"])
+    assert len(capsys.readouterr().out.split()) == 4
+    with pytest.raises(FileNotFoundError):
+        FiledTable.for_reading(spark, tmp_path / "nothing")
+
+
 def test_a_table_is_not_opened_with_other_columns(spark, tmp_path):
     add(spark, tmp_path, [(1, 1)], 0)
     with pytest.raises(SchemaError, match="other columns"):

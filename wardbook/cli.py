@@ -19,6 +19,7 @@ from wardbook.plans.catalog import read_catalog, read_requests
 from wardbook.plans.report_queue import FAILED, work_through
 from wardbook.plans.report_types import report_types
 from wardbook.session import build_session
+from wardbook.sources.filed_table import FiledTable
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import FORMAT_OPTIONS, publish
 
@@ -104,6 +105,13 @@ def _queue(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if statuses.where(statuses.status == FAILED).isEmpty() else 1
 
 
+def _table(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    table = FiledTable.for_reading(spark, arguments.folder)
+    for folder in table.superseded() if arguments.superseded else sorted(table.folders().values()):
+        print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="the Spark master; leave it out under spark-submit")
@@ -157,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     queue.add_argument("--format", choices=list(FORMAT_OPTIONS), default="parquet")
     queue.set_defaults(handler=_queue)
+
+    table = commands.add_parser("table", parents=[session], help="print the current folders of a filed table")
+    table.add_argument("folder")
+    table.add_argument("--superseded", action="store_true", help="print the folders no longer in use instead")
+    table.set_defaults(handler=_table)
     return parser
 
 

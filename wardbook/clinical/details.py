@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardbook.clinical.patients import with_patient
 from wardbook.clinical.programs import enrolled_patients
 from wardbook.clinical.visits import live_visits
-from wardbook.functions.columns import ColumnLike, Labels, by_column
+from wardbook.functions.columns import ColumnLike, Labels, as_list, by_column
 from wardbook.functions.entries import attribute_columns
 from wardbook.operators.filters import live
 from wardbook.operators.joins import join_summary
@@ -85,7 +85,7 @@ def encounter_details(
 ) -> DataFrame:
     """The encounters that fit the setting: `encounter_id`, `columns`, and the provider and visit details."""
     if setting.location_tags:
-        tagged = records.care_location.where(F.arrays_overlap("tags", F.lit(list(setting.location_tags))))
+        tagged = records.care_location.where(F.arrays_overlap("tags", F.lit(as_list(setting.location_tags))))
         encounters = encounters.join(
             records.broadcast_if_small(tagged, "care_location"), "location_id", "left_semi"
         )

@@ -9,7 +9,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import Labels, by_column
+from wardbook.functions.columns import Labels, as_list, by_column
 from wardbook.functions.dates import timestamp_text
 from wardbook.functions.text import two_decimals
 from wardbook.operators.filters import live
@@ -23,7 +23,7 @@ def observations(
 ) -> DataFrame:
     """Live observations of these questions dated in the period. None stands for any."""
     rows = live(records.dated("obs", period))
-    return rows if questions is None else rows.where(records.dictionary.asks(*questions))
+    return rows if questions is None else rows.where(records.dictionary.asks(*as_list(questions)))
 
 
 def with_answer(rows: DataFrame, records: Records) -> DataFrame:

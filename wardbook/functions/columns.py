@@ -20,6 +20,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_list(names: Iterable[str]) -> list[str]:
+    """The names as a list. A single name stays whole instead of falling apart into letters."""
+    return [names] if isinstance(names, str) else list(names)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     conditions = list(conditions)
@@ -41,6 +46,8 @@ def each_that_applies(cases: Iterable[tuple[Column, Column]]) -> Column:
     """One row for every (condition, value) whose condition holds, so that one scan feeds several lines."""
     nothing = F.array()
     lists = [F.when(condition, F.array(value)).otherwise(nothing) for condition, value in cases]
+    if not lists:
+        raise ValueError("at least one rule, phrase or section is needed")
     return F.explode(F.concat(*lists))
 
 
@@ -71,4 +78,5 @@ def by_column(labels: Labels) -> dict[str, str]:
     """Column names mapped to labels, naming the columns after the labels where only those are given."""
     if isinstance(labels, Mapping):
         return dict(labels)
+    labels = as_list(labels)
     return dict(zip(unique_names(map(snake_case, labels)), labels))

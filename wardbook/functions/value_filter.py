@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from wardbook.functions.columns import ColumnLike, any_of, as_column
+from wardbook.functions.columns import ColumnLike, any_of, as_column, as_list
 
 _NUMBER = r"-?\d+(?:\.\d+)?"
 _RANGE = re.compile(rf"({_NUMBER})?\s*\.\.\s*({_NUMBER})?")
@@ -25,7 +25,7 @@ class ValueFilter:
     @classmethod
     def parse(cls, written: Sequence[str]) -> ValueFilter:
         ranges, literals = [], []
-        for text in written:
+        for text in as_list(written):
             if bounds := _RANGE.fullmatch(text.strip()):
                 low, high = float(bounds[1] or -math.inf), float(bounds[2] or math.inf)
                 if low > high:

@@ -7,6 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import as_list
+
 
 def live(rows: DataFrame, keep_reasons: Collection[str] = ()) -> DataFrame:
     """Drop voided rows, except those voided for one of the given reasons."""
@@ -17,4 +19,4 @@ def live(rows: DataFrame, keep_reasons: Collection[str] = ()) -> DataFrame:
 
 def among(rows: DataFrame, column: str, labels: Collection[str]) -> DataFrame:
     """Keep the rows with one of the labels. As in report definitions, an empty list is no filter."""
-    return rows.where(F.col(column).isin(*labels)) if labels else rows
+    return rows.where(F.col(column).isin(as_list(labels))) if labels else rows

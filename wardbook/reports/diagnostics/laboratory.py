@@ -12,7 +12,7 @@ from wardbook.clinical.labs import HAS_VALUE, current_results
 from wardbook.clinical.orders import LAB_ORDER, standing_orders
 from wardbook.clinical.patients import IDENTITY, with_patient
 from wardbook.defaults import REPORTING_YEAR
-from wardbook.functions.columns import by_column, holds
+from wardbook.functions.columns import as_list, by_column, holds
 from wardbook.functions.labels import SEX_GROUPS, sex_group
 from wardbook.functions.text import plain_number
 from wardbook.functions.value_filter import ValueFilter
@@ -88,7 +88,7 @@ def list_patients_with_results(
     chosen = records.dictionary.describe(
         among(judged, "outcome", outcomes),
         "concept_id",
-        where=records.dictionary.is_named(*tests),
+        where=records.dictionary.is_named(*as_list(tests)),
         how="inner",
         test="full_name",
     )
@@ -101,7 +101,7 @@ def ordered_tests(records: Records, period: Period, tests: Sequence[str] = ()) -
     """The standing laboratory orders created in the period, with the name of their `test`."""
     orders = standing_orders(records, [LAB_ORDER], period)
     if tests:
-        orders = orders.where(records.dictionary.asks(*tests))
+        orders = orders.where(records.dictionary.asks(*as_list(tests)))
     return records.dictionary.describe(orders, "concept_id", test="full_name")
 
 

@@ -33,11 +33,7 @@ def fill_morbidity_sheets(
     five, through the whole last day.
     """
     first_days = [month.start for month in months if month.is_calendar_month]
-    is_listed = (
-        records.dictionary.is_named(*diagnoses)
-        if diagnoses
-        else records.dictionary.is_member_of(REPORTABLE_SET)
-    )
+    is_listed = records.dictionary.is_listed(diagnoses, None if diagnoses else REPORTABLE_SET)
 
     answers, encounters = records.obs, records.dated("encounter", Period.spanning(months))
     if corrected:

@@ -12,7 +12,7 @@ from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.clinical.patients import with_patient
 from wardbook.clinical.visits import INPATIENT, WARD_AND_CLINIC, in_visits, live_visits
 from wardbook.defaults import REPORTING_YEAR
-from wardbook.functions.columns import all_of, any_of
+from wardbook.functions.columns import all_of, any_of, as_list
 from wardbook.functions.dates import day_of
 from wardbook.functions.labels import Band, band
 from wardbook.jobs import job
@@ -137,7 +137,7 @@ def count_by_class(records: Records, period: Period, *, classes: Sequence[str] =
     counts = (
         observations(records, period=period).groupBy("concept_id").agg(F.count("*").alias("observations"))
     )
-    in_class = F.col("class_name").isin(*classes)
+    in_class = F.col("class_name").isin(as_list(classes))
     named = records.dictionary.describe(
         counts, "concept_id", where=in_class, how="inner", concept_name="full_name"
     )

@@ -20,7 +20,7 @@ from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.clinical.programs import while_enrolled
 from wardbook.clinical.visits import CLINIC_AND_PHARMACY
 from wardbook.defaults import REPORTING_YEAR
-from wardbook.functions.columns import each_that_applies
+from wardbook.functions.columns import as_list, each_that_applies
 from wardbook.functions.text import mentions
 from wardbook.functions.value_filter import ValueFilter
 from wardbook.jobs import job
@@ -54,7 +54,9 @@ class Selection:
             wanted = ValueFilter.parse(self.values)
             rows = rows.where(wanted.in_range("value_numeric") | records.dictionary.answers(*wanted.literals))
         if self.classes:
-            rows = records.dictionary.keep(rows, "concept_id", F.col("class_name").isin(*self.classes))
+            rows = records.dictionary.keep(
+                rows, "concept_id", F.col("class_name").isin(as_list(self.classes))
+            )
         return with_shown_value(rows, records)
 
 
@@ -120,7 +122,7 @@ def list_observations_by_encounter(
 def search_notes(records: Records, phrases: Sequence[str]) -> DataFrame:
     """One row per live observation and phrase that occurs anywhere in its text, whatever the question."""
     found = each_that_applies(
-        (mentions("value_text", phrase), F.lit(phrase)) for phrase in dict.fromkeys(phrases)
+        (mentions("value_text", phrase), F.lit(phrase)) for phrase in dict.fromkeys(as_list(phrases))
     )
     hits = observations(records).where("value_text IS NOT NULL").withColumn("phrase", found)
     placed = hits.join(records.encounter.select("encounter_id", "visit_id"), "encounter_id", "left")

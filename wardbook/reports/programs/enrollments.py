@@ -139,12 +139,8 @@ def audit_attributes(records: Records, *, rules: Sequence[AttributeRule] = ATTRI
         present, barred = is_filled(attribute(rule.name)), F.col("program").isin(*rule.excluded_from)
         cases = {"missing": F.lit(rule.required) & ~present & ~barred, "excluded": present & barred}
         for finding, condition in cases.items():
-            breaches.append(
-                (
-                    condition,
-                    F.struct(F.lit(rule.name).alias("attribute_name"), F.lit(finding).alias("finding")),
-                )
-            )
+            breach = F.struct(F.lit(rule.name).alias("attribute_name"), F.lit(finding).alias("finding"))
+            breaches.append((condition, breach))
     found = enrollments(records).withColumn("breach", each_that_applies(breaches))
     return found.select("patient_program_id", "breach.*", "patient_id", "program")
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import ColumnLike, aliased
+from wardbook.functions.columns import ColumnLike, aliased, as_list
 
 
 def display_name(prefer_short: bool = True) -> Column:
@@ -45,7 +45,8 @@ class Dictionary:
 
     def is_listed(self, names: Sequence[str], set_name: str | None) -> Column:
         """Whether a dictionary row has one of the names, or is a direct member of the set if there is one."""
-        return self.is_named(*names) | self.is_member_of(set_name) if set_name else self.is_named(*names)
+        is_named = self.is_named(*as_list(names))
+        return is_named | self.is_member_of(set_name) if set_name else is_named
 
     def look_up(self, names: Iterable[str]) -> list[int]:
         """The ids of the named concepts. They are remembered, so ask for all that you need at once."""
@@ -67,6 +68,7 @@ class Dictionary:
 
     def spelled(self, key: str, names: Sequence[str]) -> Column:
         """Which of the named concepts `key` points to, spelled as the caller spells it."""
+        names = as_list(names)
         self.look_up(names)
         cases = [F.when(F.col(key).isin(self.look_up([name])), name) for name in names]
         return F.coalesce(*cases, F.lit(None).cast("string"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +58,20 @@ def is_filed_table(spark: SparkSession, folder: str) -> bool:
     return Location(spark, f"{folder}/{_COMMITS}").exists()
 
 
+def _commit_file(table: Location, number: int) -> Location:
+    return table / f"{_COMMITS}/{number:012d}.json"
+
+
+def _commit_after(table: Location, known: int) -> dict | None:
+    """The newest commit, if it is newer than a known one. A stream leaves too many to list them all."""
+    reach = 1
+    while _commit_file(table, known + reach).exists():
+        reach *= 2
+    numbers = range(known + 1, known + reach)
+    newer = bisect_left(numbers, True, key=lambda number: not _commit_file(table, number).exists())
+    return json.loads(_commit_file(table, known + newer).read_text()) if newer else None
+
+
 class FiledTable:
     def __init__(
         self,
@@ -73,6 +88,15 @@ class FiledTable:
         self._file_format = file_format
         self._commit = {"number": 0, "progress": None, "versions": {}}
 
+    @classmethod
+    def for_reading(cls, spark: SparkSession, folder: str) -> FiledTable:
+        """Open a stored table without knowing its columns or format. It cannot be written this way."""
+        commit = _commit_after(Location(spark, folder), 0)
+        if not commit:
+            raise FileNotFoundError(f"{folder} is not a filed table")
+        filing = commit["filed_by"], F.raise_error("the table was opened for reading").cast("string")
+        return cls(spark, folder, StructType.fromJson(commit["schema"]), filing, commit["format"])
+
     @property
     def progress(self) -> Progress:
         return self._last_commit()["progress"]
@@ -130,10 +154,12 @@ class FiledTable:
         commit = {
             "number": number,
             "progress": progress,
-            "schema": self._schema.simpleString(),
+            "schema": self._schema.jsonValue(),
+            "format": self._file_format,
+            "filed_by": self._part_name,
             "versions": kept | dict.fromkeys(written, version),
         }
-        self._commit_file(number).create_text(json.dumps(commit))
+        _commit_file(self._folder, number).create_text(json.dumps(commit))
         self._commit = commit
 
     def merge(
@@ -165,14 +191,10 @@ class FiledTable:
         paths = self._folder.matching(f"{self._part_name}=*/version={pattern}")
         return [tuple(name.partition("=")[2] for name in path.split("/")[-2:]) for path in paths]
 
-    def _commit_file(self, number: int) -> Location:
-        return self._folder / f"{_COMMITS}/{number:012d}.json"
-
     def _last_commit(self) -> dict:
-        if self._commit_file(self._commit["number"] + 1).exists():
-            newest = (self._folder / _COMMITS).matching("*.json")[-1]
-            commit = json.loads(Location(self._spark, newest).read_text())
-            if commit["schema"] != self._schema.simpleString():
-                raise SchemaError(f"{self._folder} holds a table with other columns: {commit['schema']}")
+        if commit := _commit_after(self._folder, self._commit["number"]):
+            columns = StructType.fromJson(commit["schema"]).simpleString()
+            if columns != self._schema.simpleString():
+                raise SchemaError(f"{self._folder} holds a table with other columns: {columns}")
             self._commit = commit
         return self._commit
