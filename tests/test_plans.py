@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import ParseException
@@ -145,6 +146,18 @@ def test_faulty_entries_are_explained(entry, complaint):
         read_plan(entry)
 
 
+def test_the_date_of_the_run_reaches_nested_reports(hospital):
+    hospital.contact(bed_stays=[{"bed_id": 1, "date_started": "2019-01-10"}])
+    entry = {"type": "concatenated", "config": {"reports": [{"name": "Stays", "type": "lengthOfStay"}]}}
+    report = read_plan(entry, today=date(2019, 1, 14)).report(hospital.records(), JANUARY)
+    assert rows(report, "stay_days") == [(4,)]
+
+
+def test_the_guide_describes_every_type():
+    guide = (Path(__file__).parents[1] / "docs" / "catalog.md").read_text()
+    assert [name for name in report_types() if f"`{name}`" not in guide] == []
+
+
 def test_a_faulty_entry_does_not_spoil_the_catalog(spark, tmp_path):
     catalog = read_catalog(spark, EXAMPLE_CATALOG)
     assert (list(catalog.plans), list(catalog.faults)) == (

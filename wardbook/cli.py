@@ -11,6 +11,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.defaults import TODAY
 from wardbook.jobs import all_jobs
 from wardbook.loads.database import extract_tables, read_sources
 from wardbook.loads.extracts import clinical_extract_load
@@ -97,7 +98,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _queue(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    catalog, requests = read_catalog(spark, arguments.catalog), read_requests(spark, arguments.requests)
+    catalog = read_catalog(spark, arguments.catalog, arguments.today)
+    requests = read_requests(spark, arguments.requests)
     statuses = work_through(
         Records(spark, arguments.data), catalog, requests, arguments.output, arguments.format
     )
@@ -164,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         "--requests", required=True, metavar="FILE", help="the reports and periods wanted, as JSON"
     )
     queue.add_argument("--format", choices=list(FORMAT_OPTIONS), default="parquet")
+    queue.add_argument("--today", type=date.fromisoformat, default=TODAY, help="for ages and open stays")
     queue.set_defaults(handler=_queue)
 
     table = commands.add_parser("table", parents=[session], help="print the current folders of a filed table")

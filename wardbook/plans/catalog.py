@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from wardbook.defaults import TODAY
 from wardbook.period import Period
 from wardbook.plans.options import CatalogError, Options
 from wardbook.plans.report_types import Plan, read_plan
@@ -31,12 +33,12 @@ class Request:
     period: Period
 
 
-def read_catalog(spark: SparkSession, path: str) -> Catalog:
+def read_catalog(spark: SparkSession, path: str, today: date = TODAY) -> Catalog:
     """Read an object that maps each report's key to its `type` and `config`, and check every entry."""
     catalog = Catalog()
     for key, entry in _read_json(spark, path, dict).items():
         try:
-            catalog.plans[key] = read_plan(entry)
+            catalog.plans[key] = read_plan(entry, today)
         except CatalogError as fault:
             catalog.faults[key] = str(fault)
     return catalog

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from typing import TypeVar
 
+from wardbook.defaults import TODAY
+
 _Choice = TypeVar("_Choice")
 _REQUIRED = object()
 
@@ -14,11 +17,15 @@ class CatalogError(ValueError):
 
 
 class Options:
-    """Hand-written catalogs often quote booleans and numbers, so those are accepted as text too."""
+    """Hand-written catalogs often quote booleans and numbers, so those are accepted as text too.
+
+    `today` is not written in the entry. It is the date of the run, for the reports that need one.
+    """
 
-    def __init__(self, written: object) -> None:
+    def __init__(self, written: object, today: date = TODAY) -> None:
         if not isinstance(written, dict):
             raise CatalogError(f"expected an object of options, not {written!r}")
+        self.today = today
         self._written = written
         self._asked: set[str] = set()
 

@@ -10,6 +10,7 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
+from datetime import date
 from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.defaults import TODAY
 from wardbook.functions.columns import each_that_applies, snake_case
 from wardbook.functions.dates import month_of
 from wardbook.jobs import job
@@ -148,11 +150,12 @@ def report_queue_run(
     output: str | None = None,
     catalog: str = EXAMPLE_CATALOG,
     requests: str = EXAMPLE_REQUESTS,
+    today: date = TODAY,
 ) -> DataFrame:
     """Write every requested report of a catalog that is not written yet, and list the requests' statuses."""
     statuses = work_through(
         Records(spark, data_dir),
-        read_catalog(spark, catalog),
+        read_catalog(spark, catalog, today),
         read_requests(spark, requests),
         output_folder(spark, output),
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from wardbook.clinical.details import Details, Setting
 from wardbook.clinical.forms import FORM_LEVELS
 from wardbook.clinical.observations import Kind, fields_of
 from wardbook.clinical.patients import ADDRESS_FIELDS, IDENTITY
+from wardbook.defaults import TODAY
 from wardbook.functions.columns import by_column, snake_case
 from wardbook.functions.labels import Band
 from wardbook.functions.value_filter import ValueFilter
@@ -78,10 +81,10 @@ _ID_COLUMNS = (
 _READERS: dict[str, Callable[[Options], Plan]] = {}
 
 
-def read_plan(entry: object) -> Plan:
+def read_plan(entry: object, today: date = TODAY) -> Plan:
     """The plan for an entry with a `type` and a `config`. Raises `CatalogError` if either is at fault."""
     header = Options(entry)
-    report_type, options = header.text("type"), Options(header.value("config", {}))
+    report_type, options = header.text("type"), Options(header.value("config", {}), today)
     if report_type not in _READERS:
         raise CatalogError(f"unknown report type {report_type!r}")
     if options.text("type", report_type) != report_type:
@@ -356,7 +359,7 @@ def _snapshot(options: Options) -> Plan:
 
 @_reads("aggregation")
 def _crosstab(options: Options) -> Plan:
-    inner = read_plan(options.value("report")).report
+    inner = read_plan(options.value("report"), options.today).report
     groups = ("rowGroups", "columnGroups", "distinctGroups")
     rows, columns, distinct = (_columns(options.names(group, required=True)) for group in groups)
     totals = {"total_row": options.flag("showTotalRow"), "total_column": options.flag("showTotalColumn")}
@@ -373,7 +376,10 @@ def _bundle(options: Options) -> Plan:
     entries = options.value("reports")
     if not (isinstance(entries, list) and entries):
         raise CatalogError("reports must list at least one report")
-    reports = [BundledReport(Options(entry).text("name"), read_plan(entry).report) for entry in entries]
+    reports = [
+        BundledReport(Options(entry).text("name"), read_plan(entry, options.today).report)
+        for entry in entries
+    ]
     return Plan(partial(bundle_reports, reports=reports))
 
 
@@ -388,12 +394,33 @@ def _sql_file(options: Options) -> Plan:
     return Plan(partial(run_sql_file, path=options.text("sqlPath")))
 
 
-def _without_options(report: Report, options: Options) -> Plan:
-    return Plan(report)
+@_reads("visitRegister")
+def _visit_register(options: Options) -> Plan:
+    return Plan(lambda records, period: visits.print_register(records))
 
 
-def _correctable(report: Callable[..., DataFrame], options: Options) -> Plan:
-    return Plan(partial(report, corrected=options.flag("corrected")))
+@_reads("childWelfareRegister")
+def _child_welfare_register(options: Options) -> Plan:
+    return Plan(lambda records, period: child_welfare.fill_register(records, today=options.today))
+
+
+@_reads("bedOccupancySeries")
+def _occupancy_series(options: Options) -> Plan:
+    chosen = {
+        "grain": options.choice("grain", {grain: grain for grain in ("month", *occupancy.GRAINS)}),
+        "corrected": options.flag("corrected"),
+        "today": options.today,
+    }
+    return Plan(lambda records, period: occupancy.occupancy_over_time(records, **chosen))
+
+
+def _fixed_return(report: Callable[..., DataFrame], options: Options) -> Plan:
+    """A return takes today's date if it needs one, and the option `corrected` if it has a corrected form."""
+    parameters = inspect.signature(report).parameters
+    chosen = {"today": options.today} if "today" in parameters else {}
+    if "corrected" in parameters:
+        chosen["corrected"] = options.flag("corrected")
+    return Plan(partial(report, **chosen))
 
 
 def _of_program(report: Callable[..., DataFrame], options: Options) -> Plan:
@@ -407,14 +434,11 @@ _SIMPLE_TYPES = {
         "PatientProgramReport": states.list_patient_states,
         "programStateTransitionReport": states.count_transitions,
     },
-    _without_options: {
+    _fixed_return: {
         "IpdOpdVisitCount": visit_counts.count_inpatient_and_outpatient_visits,
         "visitCounts": visit_counts.count_visits_by_type,
         "visitsByNationality": visit_counts.count_by_category,
         "admissionsByNationality": partial(visit_counts.count_by_category, admitted_patients=True),
-        "visitRegister": lambda records, period: visits.print_register(records),
-        "childWelfareRegister": lambda records, period: child_welfare.fill_register(records),
-        "bedOccupancySeries": lambda records, period: occupancy.occupancy_over_time(records),
         "indicatorTally": child_welfare.tally_indicators,
         "census": census.take_census,
         "lengthOfStay": occupancy.list_spells,
@@ -424,8 +448,6 @@ _SIMPLE_TYPES = {
         "imagingPatients": imaging.count_patients_by_day,
         "xrayOrders": imaging.count_xrays_by_region,
         "xrayFilms": imaging.count_films,
-    },
-    _correctable: {
         "TestCount": laboratory.count_results_per_test,
         "admissionWorklist": worklist.reconcile_admissions,
         "bedOccupancy": occupancy.occupancy_of_period,

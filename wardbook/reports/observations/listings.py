@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from wardbook.clinical.details import (
 from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.clinical.programs import while_enrolled
 from wardbook.clinical.visits import CLINIC_AND_PHARMACY
-from wardbook.defaults import REPORTING_YEAR
+from wardbook.defaults import REPORTING_YEAR, TODAY
 from wardbook.functions.columns import as_list, each_that_applies
 from wardbook.functions.text import mentions
 from wardbook.functions.value_filter import ValueFilter
@@ -130,14 +131,20 @@ def search_notes(records: Records, phrases: Sequence[str]) -> DataFrame:
 
 
 def list_while_enrolled(
-    records: Records, *, programs: Sequence[str] = (), ignored_questions: Sequence[str] = CLERICAL_QUESTIONS
+    records: Records,
+    *,
+    programs: Sequence[str] = (),
+    ignored_questions: Sequence[str] = CLERICAL_QUESTIONS,
+    today: date = TODAY,
 ) -> DataFrame:
     """Each live observation once per program in which its patient was enrolled at the time."""
     own = ["person_id", "concept_id", "obs_datetime"]
     clinical = (
         observations(records).where(~records.dictionary.asks(*ignored_questions)).select("obs_id", *own)
     )
-    return while_enrolled(clinical, records, programs).select("obs_id", "program", "patient_program_id", *own)
+    return while_enrolled(clinical, records, programs, today).select(
+        "obs_id", "program", "patient_program_id", *own
+    )
 
 
 @job
