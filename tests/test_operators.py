@@ -220,6 +220,7 @@ def test_crosstab_totals_are_counted_afresh(spark):
     report = spark.createDataFrame(lines, "sex string, program string, patient string")
     cells = crosstab_cells(report, ["sex"], ["program"], ["patient"], total_row=True, total_column=True)
 
+    assert cells.where("count IS NULL").isEmpty()
     table = crosstab_with_columns(cells, ["sex"], "program", {"tb": "tb", "hiv": "hiv"}, total_column=True)
     assert rows(table) == [
         (False, None, 1, 0, 1),

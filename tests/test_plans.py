@@ -14,9 +14,9 @@ from wardbook import Records
 from wardbook.cli import main, parse_option
 from wardbook.defaults import REPORTING_YEAR
 from wardbook.plans.bundle import BundledReport, report_bundle
-from wardbook.plans.catalog import EXAMPLE_CATALOG, read_catalog
+from wardbook.plans.catalog import EXAMPLE_CATALOG, Catalog, Request, read_catalog
 from wardbook.plans.options import CatalogError
-from wardbook.plans.report_queue import StatusLog, report_queue_run
+from wardbook.plans.report_queue import StatusLog, report_queue_run, work_through
 from wardbook.plans.report_types import read_plan, report_types
 from wardbook.plans.sql_file import EXAMPLE_FILE, bind_period, run_sql
 from wardbook.reports.programs.enrollments import program_gender_crosstab
@@ -102,7 +102,7 @@ def test_every_catalog_type_reports_something(spark, sample_dir, report_type):
     plan = read_plan({"type": report_type, "config": CONFIGS.get(report_type, {})})
     report = plan.report(Records(spark, sample_dir), REPORTING_YEAR)
     assert len({column.lower() for column in report.columns}) == len(report.columns)
-    assert plan.dated_by in (None, *report.columns)
+    assert {plan.dated_by, *plan.order_by} <= {None, *report.columns}
     assert report.collect()
 
 
@@ -223,6 +223,24 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
     assert [file.read_text() for file in tmp_path.glob("out/reports/mine/*/*/*.csv")] == ["visit_id\n1\n"]
 
 
+def test_queued_returns_and_crosstabs_are_written_in_print_order(hospital, tmp_path):
+    for gender, visit_type in (("M", "IPD"), ("F", "Eye"), ("F", "OPD")):
+        hospital.obs(hospital.contact(hospital.person(gender=gender), visit_type), "Pulse", 70)
+    groups = {"rowGroups": ["Gender"], "columnGroups": ["value"], "distinctGroups": ["identifier"]}
+    crosstab = {
+        "type": "aggregation",
+        "config": {"report": {"type": "observations"}, "showTotalRow": True} | groups,
+    }
+    catalog = Catalog({"counts": read_plan({"type": "visitCounts"}), "pulses": read_plan(crosstab)})
+    work_through(
+        hospital.records(), catalog, [Request(name, JANUARY) for name in catalog.plans], tmp_path, "csv"
+    )
+
+    counts, pulses = (next(tmp_path.glob(f"reports/{name}/*/*/*.csv")).read_text() for name in catalog.plans)
+    assert counts.splitlines()[1:] == ["0,General OPD,1", "3,Eye,1", "8,Total OPD,2", "9,IPD,1"]
+    assert pulses.splitlines() == ["is_total,gender,70.00", "false,F,2", "false,M,1", "true,,3"]
+
+
 def test_a_bundle_writes_each_section_with_its_own_columns(hospital, tmp_path):
     reports = [
         BundledReport(

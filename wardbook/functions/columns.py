@@ -55,6 +55,11 @@ def aliased(columns: Mapping[str, ColumnLike]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name made safe for expressions, since a heading may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def snake_case(label: str) -> str:
     """A column name for a label: 'Visit Status' gives visit_status, 'primaryContact' primary_contact."""
     words = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label)

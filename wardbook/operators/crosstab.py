@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import stack
@@ -23,20 +23,23 @@ def crosstab_cells(
     """One row per cell that occurs, with `count`, the number of distinct non-null `distinct` keys.
 
     Cells of the total row have `is_total` set, and those of the total column `is_line_total`. Totals are
-    counted afresh, not summed, so a patient who is in two cells counts once. The total row's corner is
-    there even if the report is empty.
+    counted afresh, not summed, so a patient who is in two cells counts once.
     """
     row_keys = [list(rows), []] if total_row else [list(rows)]
     column_keys = [list(columns), []] if total_column else [list(columns)]
     sets = [line + across for line in row_keys for across in column_keys]
-    cells = report.groupingSets(sets, *rows, *columns).agg(
+    return report.groupingSets(sets, *rows, *columns).agg(
         (F.grouping(rows[0]) == 1).alias("is_total"),
         (F.grouping(columns[0]) == 1).alias("is_line_total"),
         F.count_distinct(*distinct).alias("count"),
     )
-    if not total_row:
-        return cells
-    return stack([cells, report.sparkSession.range(0, 1, 1, 1).select(F.lit(True).alias("is_total"))])
+
+
+def _lines(cells: DataFrame, rows: Sequence[str], total_row: bool) -> GroupedData:
+    """The cells by line. A total row that was asked for appears even if there are no cells."""
+    if total_row:
+        cells = stack([cells, cells.sparkSession.range(0, 1, 1, 1).select(F.lit(True).alias("is_total"))])
+    return cells.groupBy("is_total", *rows)
 
 
 def crosstab_with_columns(
@@ -45,6 +48,7 @@ def crosstab_with_columns(
     column: str,
     values: Mapping[str, str],
     *,
+    total_row: bool = False,
     total_column: bool = False,
 ) -> DataFrame:
     """Lay cells out under known columns, given as names mapped to values of `column`. Empty cells are 0."""
@@ -52,10 +56,12 @@ def crosstab_with_columns(
     if total_column:
         conditions["total"] = F.col("is_line_total")
     counts = [F.max(F.when(condition, F.col("count"))).alias(name) for name, condition in conditions.items()]
-    return cells.groupBy("is_total", *rows).agg(*counts).fillna(0, list(conditions))
+    return _lines(cells, rows, total_row).agg(*counts).fillna(0, list(conditions))
 
 
-def crosstab_sheet(cells: DataFrame, rows: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def crosstab_sheet(
+    cells: DataFrame, rows: Sequence[str], columns: Sequence[str], *, total_row: bool = False
+) -> DataFrame:
     """Lay stored cells out with one column for each combination of column keys found in them."""
     keys = F.concat_ws(
         " / ", *[F.coalesce(F.col(column).cast("string"), F.lit("(none)")) for column in columns]
@@ -64,4 +70,4 @@ def crosstab_sheet(cells: DataFrame, rows: Sequence[str], columns: Sequence[str]
     cell = F.when(
         F.col("count").isNotNull(), F.struct(heading.alias("heading"), F.col("count").alias("value"))
     )
-    return spread_cells(cells.groupBy("is_total", *rows).agg(F.collect_list(cell).alias("cells")))
+    return spread_cells(_lines(cells, rows, total_row).agg(F.collect_list(cell).alias("cells")))

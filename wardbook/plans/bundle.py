@@ -14,7 +14,7 @@ from wardbook.clinical.observations import fields_of
 from wardbook.clinical.programs import HIV_PROGRAM
 from wardbook.clinical.visits import CLINIC_AND_PHARMACY
 from wardbook.defaults import REPORTING_YEAR
-from wardbook.functions.columns import snake_case
+from wardbook.functions.columns import aliased, quoted, snake_case
 from wardbook.jobs import job
 from wardbook.operators.joins import stack
 from wardbook.period import Period
@@ -80,11 +80,10 @@ def combine_sections(reports: Sequence[BundledReport], sections: Sequence[DataFr
     for number, (report, section) in enumerate(zip(reports, sections), start=1):
         row_id = (F.col(report.row_id) if report.row_id else F.lit(None)).cast("bigint")
         own = [column for column in section.columns if column not in shared and column != report.row_id]
-        cells = [
-            f"string(`{name}`) AS `{name}`" if len(types[name]) > 1 else f"`{name}`" for name in shared + own
-        ]
-        labels = F.lit(number).alias("section"), F.lit(report.title).alias("title"), row_id.alias("row_id")
-        labelled.append(section.select(*labels, *map(F.expr, cells)))
+        cells = {name: F.col(quoted(name)) for name in shared + own}
+        cells |= {name: cell.cast("string") for name, cell in cells.items() if len(types[name]) > 1}
+        labels = {"section": F.lit(number), "title": F.lit(report.title), "row_id": row_id}
+        labelled.append(section.select(*aliased(labels), *aliased(cells)))
     return stack(labelled)
 
 

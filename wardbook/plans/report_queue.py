@@ -37,7 +37,7 @@ from wardbook.session import concurrently
 from wardbook.sources.files import Location
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
-from wardbook.sources.sinks import read_report, write_rows
+from wardbook.sources.sinks import publish, read_report, write_rows
 
 DONE, REJECTED, FAILED = "done", "rejected", "failed"
 
@@ -78,30 +78,46 @@ class StatusLog:
         return {Request(report, Period(start, end)) for report, start, end in done.collect()}
 
 
-def _write(
-    records: Records, plan: Plan, requests: Sequence[Request], folder: str, file_format: str
-) -> dict[Request, dict]:
-    """Run a report once for all the requests, and send each line to the folder of every request it is for."""
-    periods = [request.period for request in requests]
+def _write_listing(
+    records: Records, plan: Plan, periods: Sequence[Period], attempt: str, file_format: str
+) -> dict[Period, int]:
+    """Run a listing once, send each line to the folder of every period it is in, and count the lines."""
     lines = plan.report(records, Period.spanning(periods))
-    if plan.dated_by:
-        wanted_by = each_that_applies(
-            (period.covers(plan.dated_by), F.lit(str(period))) for period in periods
-        )
-    else:
-        wanted_by = F.lit(str(periods[0]))
-    attempt = f"{folder}/reports/{snake_case(requests[0].report)}/attempt-{uuid.uuid4().hex[:12]}"
+    wanted_by = each_that_applies((period.covers(plan.dated_by), F.lit(str(period))) for period in periods)
     schema = write_rows(lines.withColumn("requested", wanted_by), attempt, file_format, ["requested"])
 
     written = read_report(records.spark, attempt, schema, file_format)
     counts = dict(written.groupBy("requested").count().collect())
-    statuses = {}
-    for request in requests:
-        row_count, path = counts.get(str(request.period), 0), f"{attempt}/requested={request.period}"
-        if not row_count:
-            write_rows(lines.limit(0), path, file_format)
-        statuses[request] = {"status": DONE, "row_count": row_count, "output_path": path}
-    return statuses
+    for period in periods:
+        if str(period) not in counts:
+            write_rows(lines.limit(0), _folder_of(attempt, period), file_format)
+    return {period: counts.get(str(period), 0) for period in periods}
+
+
+def _folder_of(attempt: str, period: Period) -> str:
+    return f"{attempt}/requested={period}"
+
+
+def _write(
+    records: Records, plan: Plan, requests: Sequence[Request], folder: str, file_format: str
+) -> dict[Request, dict]:
+    """Write the requests of one run into new folders, and return their statuses."""
+    report, periods = requests[0].report, [request.period for request in requests]
+    attempt = f"{folder}/reports/{snake_case(report)}/attempt-{uuid.uuid4().hex[:12]}"
+    if plan.dated_by:
+        counts = _write_listing(records, plan, periods, attempt, file_format)
+    else:
+        (period,) = periods
+        lines, path = plan.report(records, period), _folder_of(attempt, period)
+        counts = {period: publish(lines, path, order_by=plan.order_by, file_format=file_format).count()}
+    return {
+        Request(report, period): {
+            "status": DONE,
+            "row_count": count,
+            "output_path": _folder_of(attempt, period),
+        }
+        for period, count in counts.items()
+    }
 
 
 def _runs(catalog: Catalog, requests: Sequence[Request]) -> list[list[Request]]:

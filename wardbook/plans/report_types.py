@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -50,11 +50,12 @@ class Plan:
     """A report ready to run.
 
     `dated_by` is set if the period does nothing but filter that column of the result. One run can then
-    serve many periods.
+    serve many periods. Other reports may be printed in an order, `order_by`.
     """
 
     report: Report
     dated_by: str | None = None
+    order_by: Sequence[str] = ()
 
 
 # The band tables that a catalog can name. It may also list bands in place.
@@ -78,6 +79,20 @@ _ID_COLUMNS = (
     "entry_no",
 )
 
+# The order in which the lines of some returns are printed.
+_PRINT_ORDER = {
+    "admissionWorklist": ["ward"],
+    "eyeClinic": ["ordering", "label"],
+    "inpatientActivity": ["line_no"],
+    "lengthOfStay": ["admitted_at", "patient_id"],
+    "morbiditySheet": ["month", "diagnosis"],
+    "TestCount": ["department", "test"],
+    "ultrasoundCases": ["ordering", "part"],
+    "visitCounts": ["display_order", "label"],
+    "xrayFilms": ["ordering"],
+    "xrayOrders": ["ordering", "region"],
+}
+
 _READERS: dict[str, Callable[[Options], Plan]] = {}
 
 
@@ -91,7 +106,7 @@ def read_plan(entry: object, today: date = TODAY) -> Plan:
         raise CatalogError("the options name another type than the entry")
     plan = _READERS[report_type](options)
     options.refuse_others()
-    return plan
+    return replace(plan, order_by=_PRINT_ORDER.get(report_type, plan.order_by))
 
 
 def report_types() -> list[str]:
@@ -366,9 +381,9 @@ def _crosstab(options: Options) -> Plan:
 
     def crosstab(records: Records, period: Period) -> DataFrame:
         cells = crosstab_cells(inner(records, period), rows, columns, distinct, **totals)
-        return crosstab_sheet(materialize(cells), rows, columns)
+        return crosstab_sheet(materialize(cells), rows, columns, total_row=totals["total_row"])
 
-    return Plan(crosstab)
+    return Plan(crosstab, order_by=["is_total", *rows])
 
 
 @_reads("concatenated")
@@ -411,7 +426,9 @@ def _occupancy_series(options: Options) -> Plan:
         "corrected": options.flag("corrected"),
         "today": options.today,
     }
-    return Plan(lambda records, period: occupancy.occupancy_over_time(records, **chosen))
+    return Plan(
+        lambda records, period: occupancy.occupancy_over_time(records, **chosen), order_by=[chosen["grain"]]
+    )
 
 
 def _fixed_return(report: Callable[..., DataFrame], options: Options) -> Plan:

@@ -175,10 +175,9 @@ def program_gender_crosstab(
 ) -> DataFrame:
     """Write the distinct enrolled patients by sex and program, with totals that count nobody twice."""
     lines = report(Records(spark, data_dir), period)
-    cells = crosstab_cells(lines, rows, [column], distinct, total_row=total_row, total_column=total_column)
-    return publish(
-        crosstab_with_columns(cells, rows, column, by_column(values), total_column=total_column), output
-    )
+    totals = {"total_row": total_row, "total_column": total_column}
+    cells = crosstab_cells(lines, rows, [column], distinct, **totals)
+    return publish(crosstab_with_columns(cells, rows, column, by_column(values), **totals), output)
 
 
 @job

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.functions.columns import quoted
 from wardbook.functions.dates import month_of
 from wardbook.period import Period
 from wardbook.sources.files import Location
@@ -34,11 +35,11 @@ _COMMITS = "_commits"
 
 
 def by_year(moment: str) -> Filing:
-    return "filed_year", F.year(f"`{moment}`")
+    return "filed_year", F.year(quoted(moment))
 
 
 def by_month(moment: str) -> Filing:
-    return "filed_month", month_of(f"`{moment}`")
+    return "filed_month", month_of(quoted(moment))
 
 
 def whole_months(period: Period) -> list[str]:
@@ -140,9 +141,7 @@ class FiledTable:
         last = self._last_commit()
         number = last["number"] + 1
         version = f"{number}-{uuid.uuid4().hex[:8]}"
-        filed = rows.select(
-            *[rows[f"`{name}`"] for name in self._schema.names], self._part.alias(self._part_name)
-        )
+        filed = rows.select(*map(quoted, self._schema.names), self._part.alias(self._part_name))
         if rebalance:
             filed = filed.hint("rebalance", self._part_name)
         levels = [self._part_name, "version"]

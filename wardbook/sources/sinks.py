@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from wardbook.functions.columns import quoted
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import output_folder
 
@@ -72,9 +73,10 @@ def publish(
     folder = output_folder(spark, output)
     if output and Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty; a report needs a folder of its own")
-    # Rows with equal sort keys would all go to one task. The hash lets Spark cut between them.
-    rows = report.orderBy(*partition_by, *order_by, F.xxhash64(*report.columns)) if order_by else report
+    if order_by:
+        # Rows with equal sort keys would all go to one task. The hash lets Spark cut between them.
+        report = report.orderBy(*partition_by, *order_by, F.xxhash64(*map(quoted, report.columns)))
     ending = folder.rstrip("/").rpartition(".")[2]
     file_format = file_format or (ending if ending in FORMAT_OPTIONS else "parquet")
-    stored = read_report(spark, folder, write_rows(rows, folder, file_format, partition_by), file_format)
+    stored = read_report(spark, folder, write_rows(report, folder, file_format, partition_by), file_format)
     return stored.select(*report.columns) if partition_by else stored
