@@ -27,10 +27,12 @@ REFERRED_OUT = "Referral Form"
 
 
 def is_live(encounter_type: str) -> Column:
+    """Whether an encounter is of this type and not voided."""
     return (F.col("encounter_type") == encounter_type) & ~F.col("voided")
 
 
 def is_undone_discharge() -> Column:
+    """A discharge that was taken back. The reason decides, whatever the voided flag says."""
     return (F.col("encounter_type") == DISCHARGE) & holds(F.col("void_reason") == UNDO_DISCHARGE)
 
 

@@ -63,4 +63,5 @@ def runs_in(period: Period) -> Column:
 
 
 def runs_on(day: date) -> Column:
+    """Whether a prescription runs on that day, its first and last included."""
     return runs_in(Period(day, day))

@@ -38,4 +38,5 @@ def attribute(name: str) -> Column:
 
 
 def attribute_columns(names: Labels) -> list[Column]:
+    """One named column for each attribute."""
     return [attribute(name).alias(column) for column, name in by_column(names).items()]

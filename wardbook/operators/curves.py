@@ -49,7 +49,7 @@ def fit_rising_quantiles(
         shares = counts[near][order] / counts[near].sum()
         covered = shares.cumsum()
         place = np.searchsorted(covered, fractions)
-        # Scales round, so many readings tie. Stay just below a tie if that comes nearer to the fraction.
+        # Instruments are coarse, so readings tie. Stay just below a tie if that is nearer to the fraction.
         overshoots = covered[place] - fractions > shares[place] / 2
         return scaled[order][place] - 0.005 * overshoots
 

@@ -29,6 +29,8 @@ class Catalog:
 
 @dataclass(frozen=True, order=True)
 class Request:
+    """A catalog entry, by its key, wanted for one period."""
+
     report: str
     period: Period
 

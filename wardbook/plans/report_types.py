@@ -110,6 +110,7 @@ def read_plan(entry: object, today: date = TODAY) -> Plan:
 
 
 def report_types() -> list[str]:
+    """The names that an entry can have as its `type`."""
     return sorted(_READERS, key=str.lower)
 
 

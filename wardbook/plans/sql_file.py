@@ -53,6 +53,7 @@ def run_sql(records: Records, period: Period, *, sql: str) -> DataFrame:
 
 
 def run_sql_file(records: Records, period: Period, *, path: str) -> DataFrame:
+    """Run the query in a file, which may lie on any file system that Spark can read."""
     return run_sql(records, period, sql=Location(records.spark, path).read_text())
 
 

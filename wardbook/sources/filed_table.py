@@ -74,6 +74,8 @@ def _commit_after(table: Location, known: int) -> dict | None:
 
 
 class FiledTable:
+    """The table in `folder`. `filing` must be a function of a row's key, with few values and never null."""
+
     def __init__(
         self,
         spark: SparkSession,
