@@ -20,6 +20,7 @@ Job = Callable[..., DataFrame]
 _Job = TypeVar("_Job", bound=Job)
 
 _PACKAGE = Path(__file__).parent
+_JOB_PACKAGES = ("billing", "charts", "loads", "medication", "plans", "reports", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -30,9 +31,10 @@ def job(function: _Job) -> _Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job on the hospital's records, by name."""
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.walk_packages([str(_PACKAGE / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
