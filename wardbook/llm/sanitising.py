@@ -29,6 +29,7 @@ from wardbook.llm.batches import Columns, map_texts
 from wardbook.llm.identifiers import CLUE, Mention, find_identifiers
 from wardbook.llm.tables import row_key, spread, stored_for_lookup, texts_of, unused_name
 from wardbook.llm.words import split_words
+from wardbook.operators.joins import join_summary
 from wardbook.sources.scratch import materialize
 
 _MENTIONING = "key struct<id: bigint, hash: bigint>, entities array<string>, terms array<bigint>"
@@ -102,9 +103,8 @@ def _with_revealing_terms(docs: DataFrame, name: str, policy: Policy) -> DataFra
     texts = spread(texts_of(docs))
     mentioning = materialize(_entities_and_terms(texts, policy))
     key = unused_name(docs, "row_key")
-    lists = mentioning.select("key", F.col("key.hash").alias("text")).join(
-        _revealing_terms(texts, mentioning, policy), "text"
-    )
+    keys = mentioning.select("key", F.col("key.hash").alias("text"))
+    lists = join_summary(keys, _revealing_terms(texts, mentioning, policy), "text", "inner")
     lists = lists.select(F.col("key").alias(key), F.col("revealing").alias(name)).dropDuplicates([key])
     lists = stored_for_lookup(lists, 4 * F.size(name) + 2)
     return spread(docs).join(lists, row_key() == F.col(key), "left").drop(key)
@@ -137,8 +137,9 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) ->
     subjects = mentions.groupBy("entity").agg(
         F.bit_xor("text").alias("subject"), F.sum("copies").alias("with_subject"), support
     )
-    mentions = mentions.join(subjects.where(is_supported), "entity").select("text", "subject", "with_subject")
-    contexts = materialize(mentions.distinct().join(distinct_texts.drop("entities"), "text"))
+    mentions = join_summary(mentions, subjects.where(is_supported), "entity", "inner")
+    mentions = mentions.select("text", "subject", "with_subject").distinct()
+    contexts = materialize(mentions.join(distinct_texts.drop("entities"), "text"))
     contexts = contexts.withColumn("term", F.explode("terms")).drop("terms")
     pairs = contexts.groupBy("subject", "with_subject", "term").agg(F.sum("copies").alias("with_both"), support)
     pairs = materialize(pairs.where(is_supported))
@@ -146,7 +147,7 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) ->
     prior = F.col("with_subject") / max(1, texts.count())
     disclosure = F.try_divide(F.log(F.col("with_both") / F.col("with_term") / prior), F.log(1 / prior))
     revealing = (
-        pairs.join(_document_frequencies(texts, pairs.select("term").distinct()), "term")
+        join_summary(pairs, _document_frequencies(texts, pairs.select("term").distinct()), "term", "inner")
         .select("subject", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     )

@@ -25,6 +25,7 @@ from wardbook.llm.batches import Batches, Columns, map_partitions, text_batches
 from wardbook.llm.seekable import FrameReader, FrameWriter
 from wardbook.llm.shared_files import create_file, folder_uri, open_file
 from wardbook.llm.tables import stored_for_lookup
+from wardbook.operators.joins import join_summary
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import materialize
 
@@ -141,7 +142,7 @@ def _revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     large = materialize(pages.where(F.octet_length("text") >= revisit_bytes).select("key.*"))
     responses = large.groupBy("digest").agg(F.max("page_id").alias("response_page"), F.count("*").alias("n"))
     revisits = (
-        large.join(responses.where("n > 1"), "digest")
+        join_summary(large, responses.where("n > 1"), "digest", "inner")
         .where(~F.equal_null("page_id", "response_page"))
         .select(F.struct("page_id", "digest").alias("key"), "response_page")
     )
