@@ -40,7 +40,9 @@ def map_partitions(
         for columns in task(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    # `mapInArrow` would take a dot in a column's name for a field of a struct.
+    plain_names = [name if name.isidentifier() else f"column {place}" for place, name in enumerate(rows.columns)]
+    return rows.toDF(*plain_names).mapInArrow(run, schema)
 
 
 def map_texts(
