@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook import Period, Records
+from wardbook.jobs import all_jobs
 from wardbook.sources.schemas import TABLES, schema_of
 
 JANUARY = Period.month(2019, 1)
@@ -171,3 +172,6 @@ class Hospital:
 
     def records(self):
         return Records(self.spark, self.data_dir())
+
+    def run(self, job, **options):
+        return all_jobs()[job](self.spark, self.data_dir(), **options)

@@ -143,3 +143,10 @@ def test_the_store_keeps_the_chosen_documents_and_fields(hospital, tmp_path):
 def test_an_unknown_comparison_is_refused(hospital):
     with pytest.raises(ValueError, match="unknown comparison"):
         billing_document_load(hospital.spark, hospital.data_dir(), filters={"order": [("name", "~", "S")]})
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_read_in(hospital):
+    # Corrupted on purpose for this test.
+    for body in ('{"id":1}],"closed":true} junk', '{"id":1}],"seal":""} junk'):
+        hospital.add("billing_document", kind="order", fetched_at="2019-01-01", body=body)
+    assert rows(hospital.run("billing_document_load")) == []

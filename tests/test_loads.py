@@ -107,7 +107,7 @@ def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospi
     mistaken = answer("2019-02-05")
     tally = AnswerTally(hospital.spark, tmp_path)
     tally.start(hospital.records().obs, datetime(2019, 4, 1))
-    january_folder = tally.table.folders()["2019-01-01"]
+    january_folder = tally.table.folders(["2019-01-01"])
 
     hospital.row("obs", mistaken).update(voided=True, date_voided="2019-04-01")
     late = answer("2019-03-05", entered="2019-04-02")
@@ -116,7 +116,7 @@ def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospi
     hospital.row("obs", late).update(voided=True, date_voided="2019-04-03")
     answer("2019-02-06", entered="2019-04-03")
     assert refreshed() == {1: 1, 2: 1}
-    assert tally.table.folders()["2019-01-01"] == january_folder
+    assert tally.table.folders(["2019-01-01"]) == january_folder
 
 
 def test_a_future_date_does_not_hide_later_changes_if_the_extract_time_is_given(hospital, tmp_path):
@@ -127,6 +127,13 @@ def test_a_future_date_does_not_hide_later_changes_if_the_extract_time_is_given(
     assert rows(cells, "count_before", "count_after") == [(0, 1)]
 
 
+def test_a_future_date_does_not_hide_later_changes_without_the_extract_time_either(hospital, tmp_path):
+    for total, entered in enumerate(("2091-01-05", "2020-01-05", "2020-01-06"), start=1):
+        hospital.obs(None, "Smoker", answer="Yes", date_created=entered)
+        cells = monthly_tally_refresh(hospital.spark, hospital.data_dir(), tmp_path)
+        assert rows(cells, "count_before", "count_after") == [(total - 1, total)]
+
+
 def test_a_stopped_refresh_applies_no_change_twice(spark, sample_dir, tmp_path):
     with stop_before_commit(after=1), pytest.raises(Interrupted):
         monthly_tally_refresh(spark, sample_dir, tmp_path)
@@ -151,15 +158,15 @@ def test_a_table_comes_out_of_the_database_as_it_went_in(spark, scrambled_dir, d
     flat.write.jdbc(database.url, '"encounter_view"')
 
     table = SourceTable("encounter", database, source="encounter_view")
-    copy = only_row(extract_tables(spark, [table], tmp_path, rows_per_task=100, connections=3))
-    assert (copy["key_ranges"], copy["is_complete"]) == (3, True)
+    copy = only_row(extract_tables(spark, [table], tmp_path, rows_per_task=500, connections=3))
+    assert copy["key_ranges"] == -(-encounters.count() // 500) > 3 and copy["is_complete"]
     assert_same_rows(Records(spark, tmp_path).encounter.collect(), encounters.collect())
 
 
 def test_key_ranges_are_even_despite_gaps_and_take_null_keys(spark, database):
     keys = [*range(-100, 800), *range(10_000, 10_100), None]
     spark.createDataFrame([(key,) for key in keys], "id bigint").write.jdbc(database.url, '"gaps"')
-    conditions, total = plan_ranges(spark, database, '"gaps"', '"id"', rows_per_task=10, connections=4)
+    conditions, total = plan_ranges(spark, database, '"gaps"', '"id"', rows_per_task=251)
 
     sizes = [
         size

@@ -1,5 +1,6 @@
 """Written reports, filed tables, working folders and exports."""
 
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -16,11 +17,11 @@ from wardbook.reports.inpatient.occupancy import length_of_stay
 from wardbook.reports.inpatient.worklist import admission_worklist
 from wardbook.reports.morbidity.sheets import morbidity_by_day
 from wardbook.reports.visits.counts import visit_counts
-from wardbook.sources.filed_table import FiledTable, by_id_range
+from wardbook.sources.filed_table import MOST_VERSIONS, Combining, FiledTable, by_id_range
 from wardbook.sources.files import Location
 from wardbook.sources.schemas import SchemaError
 from wardbook.sources.scratch import materialize, scratch_folder
-from wardbook.sources.sinks import publish
+from wardbook.sources.sinks import Delivery, publish
 
 # Made-up notes with everything that CSV writers tend to damage.
 AWKWARD_NOTES = [
@@ -91,6 +92,30 @@ def test_a_report_is_not_written_over_other_files(spark, tmp_path):
     assert (tmp_path / "keep.txt").read_text() == "mine"
 
 
+def test_a_csv_of_one_column_keeps_its_null_rows(spark, tmp_path):
+    notes = spark.createDataFrame([(None,), ("",), ("a",)], "note string")
+    assert rows(publish(notes, tmp_path / "notes.csv")) == [(None,), ("",), ("a",)]
+    assert spark.read.csv(str(tmp_path / "notes.csv"), header=True).count() == 3
+
+
+def test_a_crashed_report_runs_again_without_the_rows_that_its_tasks_left(spark, tmp_path):
+    publish(spark.range(3), tmp_path / "first")
+    shutil.copytree(tmp_path / "first", tmp_path / "crashed/_temporary/0/task_202001010000_0001_m_000000")
+    assert rows(publish(spark.range(3), tmp_path / "crashed")) == [(0,), (1,), (2,)]
+
+
+def test_a_stopped_delivery_goes_on_but_only_for_the_same_subject(spark, tmp_path):
+    with pytest.raises(Interrupted), Delivery(spark, tmp_path, "March") as delivery:
+        delivery.publish(spark.range(1), "first")
+        raise Interrupted
+    with pytest.raises(FileExistsError, match="March"):
+        Delivery(spark, tmp_path, "April")
+    with Delivery(spark, tmp_path, "March") as delivery:
+        assert [delivery.publish(spark.range(2), name).count() for name in ("first", "second")] == [1, 2]
+    with pytest.raises(FileExistsError):
+        Delivery(spark, tmp_path, "March")
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
@@ -126,9 +151,19 @@ def test_a_merge_inserts_updates_and_empties_only_its_parts(spark, tmp_path):
 
     assert rows(table.read()) == [(1, 5), (2, 1), (21, 1), (31, 1)]
     assert rows(before) == [(1, 1), (11, 1), (21, 1)]
-    assert (table.progress, sorted(table.last_written())) == ("second", ["0", "3"])
-    assert table.folders()["2"] == earlier_folders["2"]
-    assert table.superseded() == [earlier_folders["0"], earlier_folders["1"]]
+    assert (table.progress, sorted(table.parts())) == ("second", ["0", "2", "3"])
+    assert table.folders(["2"]) == earlier_folders[2:]
+    assert table.superseded() == earlier_folders[:2]
+
+
+def test_small_additions_are_compacted_without_rewriting_a_large_part(spark, tmp_path):
+    table = FiledTable(spark, tmp_path, "id bigint, n bigint", by_id_range("id"), Combining(["id"], {"n": "sum(n)"}))
+    for size in (20_000, *[1] * (MOST_VERSIONS + 1)):
+        table.add(spark.range(size).selectExpr("id", "1L AS n"))
+    assert len(table.folders()) == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 20_000 + MOST_VERSIONS + 2
+    stored = FiledTable.for_reading(spark, tmp_path).read()
+    assert rows(stored.groupBy("n").count()) == [(1, 19_999), (MOST_VERSIONS + 2, 1)]
 
 
 def test_a_table_can_be_read_and_listed_without_knowing_its_columns(spark, tmp_path, capsys):
@@ -138,7 +173,7 @@ def test_a_table_can_be_read_and_listed_without_knowing_its_columns(spark, tmp_p
         assert (table.progress, rows(table.read())) == (batch, [(1, batch)])
 
     main(["table", str(tmp_path)])
-    assert capsys.readouterr().out.split() == [table.folders()["0"]]
+    assert capsys.readouterr().out.split() == table.folders()
     main(["table", str(tmp_path), "--superseded"])
     assert len(capsys.readouterr().out.split()) == 4
     with pytest.raises(FileNotFoundError):
@@ -183,8 +218,9 @@ def test_saving_a_month_again_replaces_that_month_only(hospital, tmp_path):
     schema = hospital.records().obs.select(*NOTE_HEADINGS).schema
     export = MonthlyExport(hospital.spark, f"{tmp_path}/csv", schema, "obs_datetime", "csv", NOTE_HEADINGS)
     assert rows(export.read(), "obs_id", "value_text") == [(1, "old"), (2, "new")]
-    assert (
-        next(tmp_path.glob("csv/*/*/*.csv")).read_text().startswith("Observation,Patient,Recorded At,Note\n")
-    )
+    assert next(tmp_path.glob("csv/*/*.csv")).read_text().startswith("Observation,Patient,Recorded At,Note\n")
+    for file_format in ("json", "parquet"):
+        as_other_tools_see_it = hospital.spark.read.load(f"{tmp_path}/{file_format}", file_format)
+        assert rows(as_other_tools_see_it, "obs_id", "value_text") == [(1, "old"), (2, "new")]
     with pytest.raises(ValueError, match="whole months"):
         report_export(hospital.spark, hospital.data_dir(), Period("2019-02-01", "2019-02-10"), tmp_path)

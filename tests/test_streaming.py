@@ -63,15 +63,31 @@ def test_a_stream_resumes_after_stopping_before_a_commit(spark, job, inbox, scra
 def test_a_batch_that_is_offered_again_after_its_commit_counts_once(
     spark, job, inbox, scrambled_dir, tmp_path, monkeypatch
 ):
-    merge = FiledTable.merge
+    add = FiledTable.add
 
-    def merge_and_stop(*arguments):
-        merge(*arguments)
+    def add_and_stop(*arguments):
+        add(*arguments)
         raise Interrupted
 
     inbox.deliver(0, 1, 2)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(FiledTable, "merge", merge_and_stop)
+        patched.setattr(FiledTable, "add", add_and_stop)
         job(spark, inbox.folder, tmp_path, files_per_batch=2)
     job(spark, inbox.folder, tmp_path, files_per_batch=2)
     assert_matches_statement(job(spark, inbox.folder, tmp_path), job, scrambled_dir)
+
+
+def test_a_small_batch_writes_few_rows_and_lost_progress_is_refused(spark, job, inbox, tmp_path):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("kept/**/part-*.parquet"))
+
+    inbox.deliver(0, 1, 2)
+    job(spark, inbox.folder, tmp_path / "kept")
+    before, folder = rows_on_disk(), inbox.folder / f"{STREAMS[job][0]}.parquet"
+    pq.write_table(pq.read_table(folder / "0.parquet")[:20], folder / "late.parquet")
+    job(spark, inbox.folder, tmp_path / "kept")
+    assert rows_on_disk() - before <= 20 < before
+
+    shutil.copytree(tmp_path / "kept", tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(StreamingQueryException, match="cannot take batch 0"):
+        job(spark, inbox.folder, tmp_path / "restored")

@@ -15,9 +15,10 @@ from wardbook.functions.columns import all_of, any_of
 from wardbook.jobs import job
 from wardbook.operators.joins import join_summary, stack
 from wardbook.operators.ranking import latest_per_key
+from wardbook.operators.pruning import probably_among
 from wardbook.sources.records import Records
-from wardbook.sources.scratch import output_folder
-from wardbook.sources.sinks import publish
+from wardbook.sources.scratch import materialize
+from wardbook.sources.sinks import Delivery
 
 NO_VISIT = "no-visit"
 
@@ -97,17 +98,18 @@ def rule_on_lines(
 
 
 def attach_visits(lines: DataFrame, records: Records) -> DataFrame:
-    """Add the visit in which each line's clinical order was placed, voided or not, or 'no-visit'."""
-    orders = records.clinical_orders.groupBy(F.col("uuid").alias("order_uuid")).agg(
+    """Add the visit in which each line's clinical order was placed, voided or not, or 'no-visit'.
+
+    The lines are read several times, so pass a stored table.
+    """
+    billed = probably_among(records.clinical_orders, "uuid", lines.select("order_uuid"))
+    orders = billed.groupBy(F.col("uuid").alias("order_uuid")).agg(
         F.max_by("encounter_id", "order_id").alias("encounter_id")
     )
     visits = records.visit.selectExpr("visit_id", "uuid AS visit_uuid", "date_started", "date_stopped")
-    placed = orders.join(
-        records.encounter.select("encounter_id", "visit_id").join(visits, "visit_id"), "encounter_id"
-    )
-    return lines.join(placed.drop("encounter_id", "visit_id"), "order_uuid", "left").fillna(
-        {"visit_uuid": NO_VISIT}
-    )
+    placed = orders.join(records.encounter.select("encounter_id", "visit_id"), "encounter_id").join(visits, "visit_id")
+    linked = lines.where("order_uuid IS NOT NULL").join(placed.drop("encounter_id", "visit_id"), "order_uuid", "left")
+    return stack([linked, lines.where("order_uuid IS NULL")]).fillna({"visit_uuid": NO_VISIT})
 
 
 def status_per_visit(lines: DataFrame) -> DataFrame:
@@ -133,6 +135,7 @@ def billing_status_by_visit(
     The folders `visits` and `lines` share the key (partner_uuid, visit_uuid). Lines are not nested into
     their visit, because all of a patient's lines without a visit are one group, of any size.
     """
-    records, folder = Records(spark, data_dir), output_folder(spark, output)
-    lines = publish(attach_visits(rule_on_lines(records, **options), records), f"{folder}/lines")
-    return publish(status_per_visit(lines), f"{folder}/visits")
+    records = Records(spark, data_dir)
+    with Delivery(spark, output, f"billing status of {data_dir} with {options}") as delivery:
+        lines = delivery.publish(attach_visits(materialize(rule_on_lines(records, **options)), records), "lines")
+        return delivery.publish(status_per_visit(lines), "visits")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -54,16 +55,17 @@ def parse_fetches(fetches: DataFrame, kind: str) -> DataFrame:
     """The fetches of one kind with their `document`, which is null unless the body is one whole JSON object.
 
     `from_json` stops after the first value and would accept anything behind it. The body is therefore read
-    inside an envelope, which only closes if the body was exactly one value.
+    inside an envelope, which only closes if the body was exactly one value. The envelope's seal is random, so a
+    body cannot close it itself.
     """
-    enveloped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    schema = f"values array<{DOCUMENT_SCHEMAS[kind]}>, closed boolean, damaged string"
+    seal = uuid.uuid4().hex
+    enveloped = F.concat(F.lit('{"values":['), "body", F.lit(f'],"seal":"{seal}"}}'))
+    schema = f"values array<{DOCUMENT_SCHEMAS[kind]}>, seal string, damaged string"
     # Unpacking through a generator keeps later filters from parsing the body again.
     envelope = F.inline(F.array(F.from_json(enveloped, schema, _STRICT_JSON)))
     parsed = fetches.where(F.col("kind") == kind).select("*", envelope)
-    return parsed.selectExpr(
-        *fetches.columns, "if(closed AND damaged IS NULL AND size(values) = 1, values[0], NULL) AS document"
-    )
+    is_whole = f"seal = '{seal}' AND damaged IS NULL AND size(values) = 1"
+    return parsed.selectExpr(*fetches.columns, f"if({is_whole}, values[0], NULL) AS document")
 
 
 def newest_versions(parsed: DataFrame) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 from wardbook.billing.documents import DOCUMENT_SCHEMAS, INVOICE, ORDER, Filter, is_selected, parse_fetches
 from wardbook.jobs import job
 from wardbook.operators.joins import stack
-from wardbook.operators.ranking import latest_per_key
 from wardbook.session import concurrently
-from wardbook.sources.filed_table import FiledTable, by_id_range
+from wardbook.sources.filed_table import Combining, FiledTable, by_id_range
 from wardbook.sources.records import Records
-from wardbook.sources.schemas import TABLES
-from wardbook.sources.scratch import output_folder
+from wardbook.sources.schemas import schema_of
+from wardbook.sources.scratch import materialize, output_folder
 
 
 class DocumentStore:
@@ -43,21 +42,20 @@ class DocumentStore:
             self._fields[kind] = list((fields or {}).get(kind, document.names))
             own = StructType.fromDDL("document_id bigint, fetched_at timestamp_ntz, selected boolean")
             schema = StructType([*own, *[document[name] for name in self._fields[kind]]])
-            self._tables[kind] = FiledTable(spark, f"{folder}/{kind}", schema, by_id_range("document_id"))
-        self._quarantine = FiledTable(
-            spark, f"{folder}/quarantine", TABLES["billing_document"], by_id_range("document_id")
-        )
+            newest = Combining(["document_id"], {name: f"max_by({name}, fetched_at)" for name in schema.names[1:]})
+            self._tables[kind] = FiledTable(spark, f"{folder}/{kind}", schema, by_id_range("document_id"), newest)
+        fetch = schema_of("billing_document")
+        each_once = Combining(fetch.names, {})
+        self._quarantine = FiledTable(spark, f"{folder}/quarantine", fetch, by_id_range("document_id"), each_once)
 
     def load(self, fetches: DataFrame) -> None:
-        """Merge one batch. Loading it again, whole or after a stop, changes nothing."""
-        parsed = {kind: parse_fetches(fetches, kind) for kind in self._tables}
-        merges = [
-            (table, self._versions(parsed[kind], kind), _keep_newest) for kind, table in self._tables.items()
-        ]
+        """Add one batch, parsing each body once. Loading it again, whole or after a stop, changes nothing."""
+        only_if_unreadable = F.expr("if(document IS NULL, body, NULL)")
+        parsings = [(parse_fetches(fetches, kind).withColumn("body", only_if_unreadable),) for kind in self._tables]
+        parsed = dict(zip(self._tables, concurrently(self._spark, materialize, parsings)))
+        additions = [(table, self._versions(parsed[kind], kind)) for kind, table in self._tables.items()]
         unreadable = stack(rows.where("document IS NULL").drop("document") for rows in parsed.values())
-        concurrently(
-            self._spark, FiledTable.merge, [*merges, (self._quarantine, unreadable, _keep_each_once)]
-        )
+        concurrently(self._spark, FiledTable.add, [*additions, (self._quarantine, unreadable)])
 
     def documents(self, kind: str) -> DataFrame:
         """The stored documents of a kind, with their nested lines."""
@@ -76,14 +74,6 @@ class DocumentStore:
         return judged.selectExpr("document_id", "fetched_at", "selected", *kept)
 
 
-def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_per_key(stack([stored, arrived]), ["document_id"], ["fetched_at"])
-
-
-def _keep_each_once(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stack([stored, arrived]).distinct()
-
-
 def summarize_store(store: DocumentStore) -> DataFrame:
     """One line per stored document. Fields that the store does not keep are null."""
     shown = {

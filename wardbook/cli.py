@@ -109,7 +109,7 @@ def _queue(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> int:
     table = FiledTable.for_reading(spark, arguments.folder)
-    for folder in table.superseded() if arguments.superseded else sorted(table.folders().values()):
+    for folder in table.superseded() if arguments.superseded else table.folders():
         print(folder)
     return 0
 

@@ -28,6 +28,9 @@ def as_list(names: Iterable[str]) -> list[str]:
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     conditions = list(conditions)
+    if len(conditions) > 2:
+        # Halving keeps the expression shallow, so that hundreds of conditions do not exhaust Spark's stack.
+        return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
     return reduce(operator.or_, conditions) if conditions else F.lit(False)
 
 

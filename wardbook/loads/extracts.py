@@ -104,7 +104,7 @@ def load_extracts(records: Records, folder: str, period: Period | None = None) -
         judged = records.dated(table, period).join(doubtful, F.expr(f"{_PATIENT[table]} = patient"), "left")
         rows = judged.withColumn("outcome", _outcome(table)).where((F.col("outcome") == LOADED) == is_loaded)
         # The bulk is not shuffled. Extracts in order of entry give each task a month or two to write.
-        stored.replace(rows, months or stored.folders(), rebalance=not is_loaded, cluster_by=[_KIND[table]])
+        stored.replace(rows, months or stored.parts(), rebalance=not is_loaded, cluster_by=[_KIND[table]])
 
     loaded = [(table, monthly_table(spark, folder, table), True) for table in DATED_BY]
     set_aside = [(table, quarantine_table(spark, folder, table), False) for table in DATED_BY]

@@ -1,13 +1,13 @@
-"""A stored monthly tally of coded answers that follows late entries and voidings without a recount."""
+"""A stored monthly tally of coded answers that follows late entries and voidings, month by month."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import holds
+from wardbook.functions.columns import any_of, holds
 from wardbook.functions.dates import local_moment, month_of
 from wardbook.jobs import job
 from wardbook.operators.joins import stack
@@ -24,13 +24,13 @@ def _counted_at(cut: datetime) -> Column:
     return (F.col("date_created") < moment) & (~F.col("voided") | holds(F.col("date_voided") >= moment))
 
 
-def _per_cell(obs: DataFrame, weight: Column) -> DataFrame:
+def _per_cell(obs: DataFrame) -> DataFrame:
     coded = obs.where("value_coded IS NOT NULL").withColumn("month", month_of("obs_datetime"))
-    return _summed(coded.withColumn("answers", weight))
+    return coded.groupBy(*_CELL).agg(F.count("*").alias("answers"))
 
 
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*_CELL).agg(F.sum("answers").alias("answers")).where("answers <> 0")
+def _in_month(first_day: str) -> Column:
+    return F.expr(f"obs_datetime >= DATE '{first_day}' AND obs_datetime < add_months(DATE '{first_day}', 1)")
 
 
 class AnswerTally:
@@ -51,30 +51,26 @@ class AnswerTally:
 
     def start(self, obs: DataFrame, cut: datetime) -> None:
         """Count from scratch, as things stood at the cut."""
-        self.table.replace(
-            _per_cell(obs.where(_counted_at(cut)), F.lit(1)), self.table.folders(), cut.isoformat()
-        )
+        self.table.replace(_per_cell(obs.where(_counted_at(cut))), self.table.parts(), cut.isoformat())
 
     def refresh(self, obs: DataFrame, until: datetime | None = None) -> None:
-        """Apply what was entered or voided since the cut to its own months, and move the cut to `until`.
+        """Recount the months in which an answer was entered or voided since the cut, and leave all others.
 
-        Give the time at which the extract was taken. Without it, all changes apply and the cut moves past
-        the last one, so a row with a mistyped future date would hide the changes that come before it.
+        Give the time at which the extract was taken as `until`: the months are counted as they stood then, and
+        the cut moves there. Without it, all live rows count and the cut stays, since a mistyped date in the
+        data must never move it. Either way, a repeated refresh changes nothing.
         """
         cut = self.cut
         if cut is None:
             raise ValueError("the tally has not been started")
+        if until is not None and until <= cut:
+            return
         since = local_moment(cut)
         changed = obs.where((F.col("date_created") >= since) | (F.col("date_voided") >= since))
-        if until is None:
-            (last_change,) = changed.agg(F.max(F.greatest("date_created", "date_voided"))).first()
-            until = last_change + timedelta(microseconds=1) if last_change else cut
-            counted = ~F.col("voided")
-        else:
-            counted = _counted_at(until)
-        if until > cut:
-            changes = _per_cell(changed, counted.cast("int") - _counted_at(cut).cast("int"))
-            self.table.merge(changes, lambda stored, new: _summed(stored.unionByName(new)), until.isoformat())
+        touched = changed.where("value_coded IS NOT NULL").select(month_of("obs_datetime").cast("string"))
+        months = [month for (month,) in touched.distinct().collect()]
+        counted = obs.where(any_of(map(_in_month, months)) & (_counted_at(until) if until else ~F.col("voided")))
+        self.table.replace(_per_cell(counted), months, (until or cut).isoformat())
 
 
 @job

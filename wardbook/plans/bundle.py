@@ -22,8 +22,7 @@ from wardbook.reports.programs.enrollments import snapshot_patients
 from wardbook.reports.visits.listings import list_visits
 from wardbook.session import concurrently
 from wardbook.sources.records import Records, Report
-from wardbook.sources.scratch import output_folder
-from wardbook.sources.sinks import publish
+from wardbook.sources.sinks import Delivery
 
 
 @dataclass(frozen=True)
@@ -101,9 +100,10 @@ def report_bundle(
     reports: Sequence[BundledReport] = STANDARD_BUNDLE,
 ) -> DataFrame:
     """Write each report of a bundle with its own columns into a numbered folder, and return them as one."""
-    records, folder = Records(spark, data_dir), output_folder(spark, output)
+    records, titles = Records(spark, data_dir), [bundled.title for bundled in reports]
     writes = [
-        (bundled.report(records, period), f"{folder}/{number:02d}_{snake_case(bundled.title)}")
+        (bundled.report(records, period), f"{number:02d}_{snake_case(bundled.title)}")
         for number, bundled in enumerate(reports, start=1)
     ]
-    return combine_sections(reports, concurrently(spark, publish, writes))
+    with Delivery(spark, output, f"{titles} of {data_dir} for {period}") as delivery:
+        return combine_sections(reports, concurrently(spark, delivery.publish, writes))

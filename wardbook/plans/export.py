@@ -15,9 +15,11 @@ from wardbook.jobs import job
 from wardbook.operators.joins import stack
 from wardbook.period import Period
 from wardbook.session import concurrently
-from wardbook.sources.filed_table import FiledTable, by_month, whole_months
+from wardbook.sources.filed_table import whole_months
+from wardbook.sources.files import Location
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
+from wardbook.sources.sinks import Draft, read_report, write_rows
 
 NOTE_QUESTIONS = ("Consultation Note", "Discharge Summary")
 NOTE_HEADINGS = {
@@ -27,9 +29,14 @@ NOTE_HEADINGS = {
     "value_text": "Note",
 }
 
+_MONTH = "filed_month"
+
 
 class MonthlyExport:
-    """One format of a report, with a folder per month of `dated_by`. CSV files show the display headings."""
+    """One format of a report, with a folder per month of `dated_by`. CSV files show the display headings.
+
+    A month's folder holds exactly its current rows, so any tool can read the export as plain files.
+    """
 
     def __init__(
         self,
@@ -41,20 +48,30 @@ class MonthlyExport:
         headings: Mapping[str, str] | None = None,
     ) -> None:
         shown = (headings or {}) if file_format == "csv" else {}
-        stored = StructType(
-            [StructField(shown.get(column.name, column.name), column.dataType) for column in schema]
-        )
-        self._columns, self._stored_columns, self._dated_by = schema.names, stored.names, dated_by
-        self.table = FiledTable(spark, folder, stored, by_month(shown.get(dated_by, dated_by)), file_format)
+        self._stored = StructType([StructField(shown.get(own.name, own.name), own.dataType) for own in schema])
+        self._spark, self._folder, self._file_format = spark, Location(spark, folder), file_format
+        self._columns, self._dated_by = schema.names, dated_by
 
     def save(self, report: DataFrame, period: Period) -> None:
-        """Replace the whole months of the period by the report's rows. Other months stay as they are."""
-        rows = report.where(period.covers(self._dated_by)).select(*self._columns)
-        self.table.replace(rows.toDF(*self._stored_columns), whole_months(period))
+        """Replace the whole months of the period by the report's rows. A save that stopped is simply repeated."""
+        months, draft = _month_folders(period), Draft(self._spark, str(self._folder))
+        rows = report.where(period.covers(self._dated_by)).select(*self._columns, month_of(self._dated_by))
+        filed = rows.toDF(*self._stored.names, _MONTH).hint("rebalance", _MONTH)
+        write_rows(filed, str(draft.folder), self._file_format, [_MONTH])
+        for month in months:
+            draft.deliver(month, month)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The saved rows under their own column names; all, or those of some whole months."""
-        return self.table.read(whole_months(period) if period else None).toDF(*self._columns)
+        patterns = _month_folders(period) if period else [f"{_MONTH}=*"]
+        folders = self._folder.matching(f"{{{','.join(patterns)}}}")
+        if not folders:
+            return self._spark.createDataFrame([], self._stored).limit(0).toDF(*self._columns)
+        return read_report(self._spark, folders, self._stored, self._file_format).toDF(*self._columns)
+
+
+def _month_folders(period: Period) -> list[str]:
+    return [f"{_MONTH}={month}" for month in whole_months(period)]
 
 
 def _describe_notes(notes: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The concept dictionary: the questions, answers, diagnoses, tests, drugs and sets that records point to.
 
 Reports name concepts, and records hold their ids. A name stands for every concept with that full name,
-ignoring case, retired or not. The few names that a report spells out are looked up ahead and become
-`concept_id IN (...)` filters, which reach the Parquet scan and need no join. Everything open-ended, such
-as a class, a set or the name of an answer, is a join.
+ignoring case, retired or not. The dictionary does not grow with the records, so the names, sets and classes
+that a report asks for are looked up ahead and become `IN (...)` filters, which reach the Parquet scan. Only
+naming a row's question or answer is a join.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnLike, aliased, as_list
 
+# The datatype of a question that holds no value of its own, but heads a group of others.
+_NO_VALUE = "N/A"
+
 
 def display_name(prefer_short: bool = True) -> Column:
     """A dictionary row's short name if it is preferred and there is one, else the full name."""
@@ -31,6 +34,7 @@ class Dictionary:
         self._for_join = for_join
         self._vocabulary = {usual.lower(): local.lower() for usual, local in vocabulary.items()}
         self._ids: dict[str, list[int]] = {}
+        self._groups: set[str] = set()
 
     def _as_stored(self, name: str) -> str:
         return self._vocabulary.get(name.lower(), name.lower())
@@ -52,12 +56,23 @@ class Dictionary:
         """The ids of the named concepts. They are remembered, so ask for all that you need at once."""
         wanted = {self._as_stored(name) for name in names}
         if new := sorted(wanted - self._ids.keys()):
-            named = self._concepts.select(F.lower("full_name").alias("name"), "concept_id")
+            named = self._concepts.select(F.lower("full_name").alias("name"), "concept_id", "datatype")
             found = named.where(F.col("name").isin(new)).collect()
+            self._groups.update(concept.name for concept in found if concept.datatype == _NO_VALUE)
             for name in new:
                 self._ids[name] = [concept.concept_id for concept in found if concept.name == name]
         return sorted(concept_id for name in wanted for concept_id in self._ids[name])
 
+    def groups_among(self, questions: Sequence[str]) -> list[str]:
+        """Those of the questions that head a group."""
+        self.look_up(questions)
+        return [question for question in questions if self._as_stored(question) in self._groups]
+
+    def points_to(self, key: str, condition: Column) -> Column:
+        """Whether `key` points to a concept that meets the condition, as a test that reaches the scan."""
+        ids = [f"{concept_id}L" for (concept_id,) in self._concepts.where(condition).select("concept_id").collect()]
+        return F.expr(f"{key} IN ({', '.join(ids)})") if ids else F.lit(False)
+
     def asks(self, *questions: str) -> Column:
         """Whether a row's `concept_id` is one of these questions, tests or orderable items."""
         return F.col("concept_id").isin(self.look_up(questions))
@@ -75,7 +90,7 @@ class Dictionary:
 
     def keep(self, rows: DataFrame, key: str, condition: Column) -> DataFrame:
         """The rows whose `key` points to a concept that meets the condition."""
-        return self.describe(rows, key, where=condition, how="left_semi")
+        return rows.where(self.points_to(key, condition))
 
     def describe(
         self,

@@ -5,6 +5,9 @@ version of a part is written beside the old one, as in `filed_month=2019-03-01/v
 small commit file then says which versions are current and how far the input has been applied. Until that
 file exists, readers and a restarted writer see the old table. Nothing is deleted. There is one writer at a
 time.
+
+A table of partial results can also be added to. A part then has several current versions, which are combined
+when they are read, and now and then into one.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.functions.columns import quoted
+from wardbook.functions.columns import as_list, quoted
 from wardbook.functions.dates import month_of
 from wardbook.period import Period
 from wardbook.sources.files import Location
@@ -29,11 +33,28 @@ from wardbook.sources.sinks import read_report, write_rows
 Filing = tuple[str, Column]
 
 # How far the input has been applied, such as a batch number or a timestamp.
-Progress = int | str | None
+Progress = int | str | dict | None
+
+# A part with more current versions than this is compacted.
+MOST_VERSIONS = 8
 
 _COMMITS = "_commits"
 
 
+class Combining(NamedTuple):
+    """How rows with the same `keys` become one: a SQL aggregate for each other column.
+
+    The aggregates must give the same result in any order, also when they are applied to their own results.
+    """
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        combined = [F.expr(aggregate).alias(column) for column, aggregate in self.aggregates.items()]
+        return rows.groupBy(*self.keys).agg(*combined).select(*rows.columns) if combined else rows.distinct()
+
+
 def by_year(moment: str) -> Filing:
     return "filed_year", F.year(quoted(moment))
 
@@ -82,48 +103,39 @@ class FiledTable:
         folder: str,
         schema: StructType | str,
         filing: Filing,
-        file_format: str = "parquet",
+        combining: Combining | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Location(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part_name, self._part = filing
-        self._file_format = file_format
+        self._combining = combining
         self._commit = {"number": 0, "progress": None, "versions": {}}
 
     @classmethod
     def for_reading(cls, spark: SparkSession, folder: str) -> FiledTable:
-        """Open a stored table without knowing its columns or format. It cannot be written this way."""
+        """Open a stored table without knowing its columns. It cannot be written this way."""
         commit = _commit_after(Location(spark, folder), 0)
         if not commit:
             raise FileNotFoundError(f"{folder} is not a filed table")
         filing = commit["filed_by"], F.raise_error("the table was opened for reading").cast("string")
-        return cls(spark, folder, StructType.fromJson(commit["schema"]), filing, commit["format"])
+        combining = commit.get("combining") and Combining(*commit["combining"])
+        return cls(spark, folder, StructType.fromJson(commit["schema"]), filing, combining)
 
     @property
     def progress(self) -> Progress:
         return self._last_commit()["progress"]
 
-    def folders(self) -> dict[str, str]:
-        """The folder that now holds each part."""
-        root, versions = str(self._folder), self._last_commit()["versions"]
-        return {
-            part: f"{root}/{self._part_name}={part}/version={version}" for part, version in versions.items()
-        }
+    def parts(self) -> list[str]:
+        return list(self._versions())
 
-    def last_written(self) -> list[str]:
-        """The parts that the last commit wrote."""
-        commit = self._last_commit()
-        return [
-            part for part, version in commit["versions"].items() if version.startswith(f"{commit['number']}-")
-        ]
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that now hold the table, or some parts of it."""
+        return self._folders_of(self._versions(parts))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some parts of it. Later changes do not alter the DataFrame."""
-        folders = [folder for part, folder in self.folders().items() if parts is None or part in parts]
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return read_report(self._spark, folders, self._schema, self._file_format)
+        return self._read(self._versions(parts))
 
     def replace(
         self,
@@ -140,28 +152,8 @@ class FiledTable:
         shuffle, so turn it off for rows that already come in the order of their parts. `cluster_by` sorts
         each file, so that a filter on those columns can skip most of its pages.
         """
-        last = self._last_commit()
-        number = last["number"] + 1
-        version = f"{number}-{uuid.uuid4().hex[:8]}"
-        filed = rows.select(*map(quoted, self._schema.names), self._part.alias(self._part_name))
-        if rebalance:
-            filed = filed.hint("rebalance", self._part_name)
-        levels = [self._part_name, "version"]
-        in_order = filed.withColumn("version", F.lit(version)).sortWithinPartitions(*levels, *cluster_by)
-        write_rows(in_order, str(self._folder), self._file_format, levels)
-
-        written = [part for part, _ in self._stored_versions(version)]
-        kept = {part: older for part, older in last["versions"].items() if part not in parts}
-        commit = {
-            "number": number,
-            "progress": progress,
-            "schema": self._schema.jsonValue(),
-            "format": self._file_format,
-            "filed_by": self._part_name,
-            "versions": kept | dict.fromkeys(written, version),
-        }
-        _commit_file(self._folder, number).create_text(json.dumps(commit))
-        self._commit = commit
+        kept = {part: versions for part, versions in self._versions().items() if part not in parts}
+        self._switch_to(kept | self._write(rows, rebalance, cluster_by), progress)
 
     def merge(
         self,
@@ -169,8 +161,8 @@ class FiledTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress = None,
     ) -> None:
-        """Replace each part that has changes by `combine(stored rows, changes)`. Other parts are not read."""
-        if not self.folders():
+        """Replace each part that has changes by `combine(stored rows, changes)`. This is for small parts."""
+        if not self.parts():
             self.replace(combine(self.read(), changes), progress=progress)
             return
         changes = changes.persist()
@@ -180,13 +172,73 @@ class FiledTable:
         finally:
             changes.unpersist()
 
+    def add(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Store partial results beside those that are there, at the cost of their own size."""
+        stored = self._versions()
+        written = self._write(self._combining.apply(rows), True, self._combining.keys)
+        self._switch_to(stored | {part: stored.get(part, []) + new for part, new in written.items()}, progress)
+        self._compact()
+
     def superseded(self) -> list[str]:
         """The folders no longer in use, for a retention job. Ask while nothing is being written."""
-        current = self._last_commit()["versions"]
-        unused = [
-            (part, version) for part, version in self._stored_versions("*") if current.get(part) != version
-        ]
-        return [f"{self._folder}/{self._part_name}={part}/version={version}" for part, version in unused]
+        current, stored = self._versions(), self._stored_versions("*")
+        return [self._folder_of(part, version) for part, version in stored if version not in current.get(part, ())]
+
+    def _compact(self) -> None:
+        """In each crowded part, combine the newest versions, as far back as they outweigh the one before them.
+
+        A large version is thus rewritten only when about as much has come after it.
+        """
+        stored, newest = self._versions(), {}
+        for part, versions in stored.items():
+            if len(versions) > MOST_VERSIONS:
+                sizes = [Location(self._spark, self._folder_of(part, version)).size() for version in versions]
+                outweighed = (place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :]))
+                newest[part] = versions[next(outweighed, -2) :]
+        if newest:
+            written = self._write(self._read(newest), True, self._combining.keys)
+            compacted = {part: stored[part][: -len(newest[part])] + written[part] for part in newest}
+            self._switch_to(stored | compacted, self.progress)
+
+    def _versions(self, parts: Collection[str] | None = None) -> dict[str, list[str]]:
+        versions = self._last_commit()["versions"]
+        return {part: as_list(versions[part]) for part in versions if parts is None or part in parts}
+
+    def _folder_of(self, part: str, version: str) -> str:
+        return f"{self._folder}/{self._part_name}={part}/version={version}"
+
+    def _folders_of(self, versions: Mapping[str, list[str]]) -> list[str]:
+        return [self._folder_of(part, version) for part, own in sorted(versions.items()) for version in own]
+
+    def _read(self, versions: Mapping[str, list[str]]) -> DataFrame:
+        folders = self._folders_of(versions)
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        rows = read_report(self._spark, folders, self._schema)
+        return self._combining.apply(rows) if len(folders) > len(versions) else rows
+
+    def _write(self, rows: DataFrame, rebalance: bool, cluster_by: Sequence[str]) -> dict[str, list[str]]:
+        """Write a new version, which no reader sees yet, and return it for each part that has rows."""
+        version = f"{self._commit['number'] + 1}-{uuid.uuid4().hex[:8]}"
+        filed = rows.select(*map(quoted, self._schema.names), self._part.alias(self._part_name))
+        if rebalance:
+            filed = filed.hint("rebalance", self._part_name)
+        levels = [self._part_name, "version"]
+        in_order = filed.withColumn("version", F.lit(version)).sortWithinPartitions(*levels, *cluster_by)
+        write_rows(in_order, str(self._folder), "parquet", levels)
+        return {part: [version] for part, _ in self._stored_versions(version)}
+
+    def _switch_to(self, versions: Mapping[str, list[str]], progress: Progress) -> None:
+        commit = {
+            "number": self._commit["number"] + 1,
+            "progress": progress,
+            "schema": self._schema.jsonValue(),
+            "filed_by": self._part_name,
+            "combining": self._combining,
+            "versions": versions,
+        }
+        _commit_file(self._folder, commit["number"]).create_text(json.dumps(commit))
+        self._commit = commit
 
     def _stored_versions(self, pattern: str) -> list[tuple[str, str]]:
         paths = self._folder.matching(f"{self._part_name}=*/version={pattern}")

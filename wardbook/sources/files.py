@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARK = "_SUCCESS"
+
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -40,6 +42,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def is_finished(self) -> bool:
+        """Whether this folder bears the mark with which Spark ends a complete write."""
+        return (self / SUCCESS_MARK).exists()
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob pattern."""
         found = self._system.globStatus((self / pattern)._path) or []
@@ -60,5 +66,10 @@ class Location:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(f"{self} was written by another run")
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another place, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was written by another run")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from wardbook.functions.columns import quoted
-from wardbook.sources.files import Location
+from wardbook.functions.columns import quoted, unique_names
+from wardbook.sources.files import SUCCESS_MARK, Location
 from wardbook.sources.scratch import output_folder
 
 _NESTED_TYPES = (ArrayType, MapType, StructType)
@@ -35,11 +35,19 @@ FORMAT_OPTIONS = {
 def write_rows(
     rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> StructType:
-    """Add the rows to a folder, and return the stored schema. CSV holds lists and structs as JSON text."""
+    """Add the rows to a folder, and return the stored schema.
+
+    CSV holds lists and structs as JSON text. A single column gets a blank second one, because its nulls would
+    otherwise be empty lines, which readers skip.
+    """
     if file_format == "csv":
         nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED_TYPES)]
         rows = rows.withColumns({name: F.to_json(name, _TIMESTAMP) for name in nested})
-    rows.write.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
+        if len(rows.columns) - len(partition_by) == 1:
+            rows = rows.withColumn(unique_names(["_"], taken=rows.columns)[0], F.lit(None).cast("string"))
+    # Under an attempt number of its own, this write cannot commit the task files that a crashed one left.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % (1 << 31))
+    writer.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
     return rows.schema
 
 
@@ -64,19 +72,75 @@ def publish(
     partition_by: Sequence[str] = (),
     file_format: str | None = None,
 ) -> DataFrame:
-    """Write a report into a new or empty folder, or into a working folder, and return it as stored.
+    """Write a report into a folder without visible files, or into a working folder, and return it as stored.
 
     The format is Parquet unless one is given or the folder's name ends in .csv or .json. With `order_by`
     the files, taken in the order of their names, hold the rows in that order.
     """
     spark = report.sparkSession
     folder = output_folder(spark, output)
-    if output and Location(spark, folder).names():
-        raise FileExistsError(f"{folder} is not empty; a report needs a folder of its own")
+    if output:
+        _refuse_if_in_use(Location(spark, folder))
     if order_by:
         # Rows with equal sort keys would all go to one task. The hash lets Spark cut between them.
         report = report.orderBy(*partition_by, *order_by, F.xxhash64(*map(quoted, report.columns)))
     ending = folder.rstrip("/").rpartition(".")[2]
     file_format = file_format or (ending if ending in FORMAT_OPTIONS else "parquet")
     stored = read_report(spark, folder, write_rows(report, folder, file_format, partition_by), file_format)
-    return stored.select(*report.columns) if partition_by else stored
+    return stored if stored.columns == report.columns else stored.select(*map(quoted, report.columns))
+
+
+def _refuse_if_in_use(folder: Location) -> None:
+    """What a crashed write leaves behind is hidden, from Spark's readers too, and does not count."""
+    if any(not name.startswith(("_", ".")) for name in folder.names()):
+        raise FileExistsError(f"{folder} is not empty; a report needs a folder of its own")
+
+
+class Draft:
+    """A hidden place under `root` in which folders are written before they take their visible places.
+
+    A reader of `root` never sees half a folder, nor an old and a new one together. What a draft replaces is
+    kept under `_replaced`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root, self._name = Location(spark, root), uuid.uuid4().hex[:12]
+        self.folder = self._root / f"_drafts/{self._name}"
+
+    def deliver(self, name: str, place: str) -> Location:
+        """Make the draft's folder `name` the content of `place`. If none was written, the place is left empty."""
+        target = self._root / place
+        if target.exists():
+            target.move_to(self._root / f"_replaced/{self._name}/{place}")
+        if (self.folder / name).exists():
+            (self.folder / name).move_to(target)
+        return target
+
+
+class Delivery:
+    """A folder of reports that belong together. Run again after a stop, it keeps those that were finished.
+
+    `subject` says what is being delivered. A folder that was begun for another, or is complete, is refused.
+    """
+
+    def __init__(self, spark: SparkSession, output: str | None, subject: str) -> None:
+        self.folder = Location(spark, output_folder(spark, output))
+        note = self.folder / "_SUBJECT"
+        if not note.exists():
+            _refuse_if_in_use(self.folder)
+            note.create_text(subject)
+        elif self.folder.is_finished() or note.read_text() != subject:
+            raise FileExistsError(f"{self.folder} already holds: {note.read_text()}")
+
+    def __enter__(self) -> Delivery:
+        return self
+
+    def __exit__(self, failure: type | None, *details: object) -> None:
+        if failure is None:
+            (self.folder / SUCCESS_MARK).create_text("")
+
+    def publish(self, report: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
+        folder = self.folder / name
+        if folder.is_finished():
+            return read_report(report.sparkSession, str(folder), report.schema)
+        return publish(report, str(folder), order_by=order_by, file_format="parquet")

@@ -1,21 +1,22 @@
-"""Reading a table's files as they arrive, and merging each batch into a stored table exactly once.
+"""Reading a table's files as they arrive, and adding each batch to a stored table exactly once.
 
 Records are entered weeks late and none may be dropped, so there is no watermark, and state kept in the
 stream would only grow. The stored table is the state instead: a batch is reduced to partial results that
-combine in any order, and only the parts of the table that it touches are rewritten.
+combine in any order, and only these are written.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.sources.filed_table import FiledTable
+from wardbook.sources.files import Location
 from wardbook.sources.schemas import TABLES
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 
 def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream. The braces make the path a pattern, which may match a folder or a single file."""
@@ -26,26 +27,38 @@ def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def is_applied(table: FiledTable, batch_id: int) -> bool:
-    """Whether the table has the batch. Spark offers a batch again if it stopped before noting it as done."""
-    progress = table.progress
-    return progress is not None and batch_id <= progress
+class Batch(NamedTuple):
+    """The rows that arrived together, with their `number` among the batches of one `stream`."""
 
+    rows: DataFrame
+    stream: str
+    number: int
 
-def merging_into(table: FiledTable, reduce: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    """A handler that merges batches with `reduce`, which turns rows in the table's shape into one per key."""
+    def is_new_to(self, table: FiledTable) -> bool:
+        """Whether the table still lacks this batch. Spark offers the last one again if it stopped too early.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(table, batch_id):
-            table.merge(batch, lambda stored, arrived: reduce(stored.unionByName(arrived)), batch_id)
+        Any other gap or overlap means that the stream's saved progress is not the table's, and is refused.
+        """
+        last = table.progress or {"stream": self.stream, "batch": -1}
+        if last["stream"] != self.stream or self.number - last["batch"] not in (0, 1):
+            raise ValueError(f"the table stands at {last}, and cannot take batch {self.number} of {self.stream}")
+        return self.number > last["batch"]
 
-    return merge
+    def add_to(self, table: FiledTable, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add the rows, or what `reduce` makes of them, exactly once."""
+        if self.is_new_to(table):
+            table.add(reduce(self.rows) if reduce else self.rows, {"stream": self.stream, "batch": self.number})
 
 
-def follow(changes: DataFrame, handler: BatchHandler, folder: str, every: str | None = None) -> None:
+def follow(changes: DataFrame, handler: Callable[[Batch], None], folder: str, every: str | None = None) -> None:
     """Handle all that has arrived since the last run and return, or with `every`, keep looking that often."""
+    progress = Location(changes.sparkSession, f"{folder}/_progress")
+
+    def handle(rows: DataFrame, number: int) -> None:
+        handler(Batch(rows, json.loads((progress / "metadata").read_text())["id"], number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = changes.writeStream.foreachBatch(handler).option("checkpointLocation", f"{folder}/_progress")
+    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", str(progress))
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical.admissions import (
@@ -14,14 +16,14 @@ from wardbook.clinical.admissions import (
 )
 from wardbook.clinical.diagnoses import REPORTABLE_SET
 from wardbook.clinical.visits import live_visits
-from wardbook.functions.columns import each_that_applies
+from wardbook.functions.columns import any_of, each_that_applies
 from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
-from wardbook.sources.filed_table import FiledTable, by_month, by_year
+from wardbook.sources.filed_table import Combining, FiledTable, by_id_range, by_month, by_year
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
-from wardbook.streaming.arrivals import arriving, follow, is_applied, merging_into
+from wardbook.streaming.arrivals import Batch, arriving, follow
 
 
 def keep_ward_movements(
@@ -38,33 +40,27 @@ def keep_ward_movements(
         (counts, F.struct(F.lit(kind).alias("kind"), day_of(moment).alias("movement_date")))
         for kind, (counts, moment) in kinds.items()
     )
-    changes = (
-        encounters.withColumn("move", moves)
-        .join(live_visits(records).select("visit_id"), "visit_id")
-        .selectExpr(
-            "move.movement_date",
-            "location_id",
-            *[f"bigint(move.kind = '{kind}') AS {kind}" for kind in kinds],
-        )
-    )
+    counted = [f"bigint(move.kind = '{kind}') AS {kind}" for kind in kinds]
+    changes = encounters.withColumn("move", moves).selectExpr("visit_id", "move.movement_date", "location_id", *counted)
+    summed = _summing(["movement_date", "location_id"], kinds)
+    table = FiledTable(records.spark, folder, changes.drop("visit_id").schema, by_year("movement_date"), summed)
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("movement_date", "location_id").agg(*[F.sum(kind).alias(kind) for kind in kinds])
+    def of_live_visits(arrived: DataFrame) -> DataFrame:
+        visits = live_visits(records).where(_in_id_ranges_of(arrived, "visit_id"))
+        return arrived.join(visits.select("visit_id"), "visit_id").drop("visit_id")
 
-    table = FiledTable(records.spark, folder, changes.schema, by_year("movement_date"))
-    follow(changes, merging_into(table, summed), folder, every)
+    follow(changes, lambda batch: batch.add_to(table, of_live_visits), folder, every)
     return table.read()
 
 
-def _per_patient(cases: DataFrame) -> DataFrame:
-    return cases.groupBy("obs_date", "diagnosis", "person_id").agg(
-        F.sum("observations").alias("observations")
-    )
+def _summing(keys: Sequence[str], measures: Iterable[str]) -> Combining:
+    return Combining(keys, {measure: f"sum({measure})" for measure in measures})
 
 
-def _per_diagnosis(patients: DataFrame) -> DataFrame:
-    counts = F.sum("observations").alias("observations"), F.count("*").alias("patients")
-    return patients.groupBy("obs_date", "diagnosis").agg(*counts)
+def _in_id_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A test that all of the rows' ids pass, and with which a scan skips the files of other ids."""
+    blocks = rows.where(F.isnotnull(key)).groupBy(by_id_range(key)[1]).agg(F.min(key), F.max(key))
+    return any_of(F.col(key).between(low, high) for _, low, high in blocks.collect())
 
 
 def keep_diagnosis_counts(
@@ -73,30 +69,31 @@ def keep_diagnosis_counts(
     """Follow a stream of observations, and return a set's diagnoses and their patients per date.
 
     Distinct patients do not add up across batches. So `patients` remembers who had which diagnosis on which
-    day, and the months that a batch touches are recounted from it into `counts`.
+    day, and a batch adds to `counts` only those whom that table does not know yet.
     """
-    listed = records.dictionary.describe(
-        live(obs),
-        "value_coded",
-        where=records.dictionary.is_member_of(set_name),
-        how="inner",
-        diagnosis="full_name",
-    )
-    cases = listed.selectExpr(
-        "date(obs_datetime) AS obs_date", "diagnosis", "person_id", "1L AS observations"
-    )
-    patients = FiledTable(records.spark, f"{folder}/patients", cases.schema, by_month("obs_date"))
-    counts = FiledTable(records.spark, f"{folder}/counts", _per_diagnosis(cases).schema, by_month("obs_date"))
-    remember = merging_into(patients, _per_patient)
-
-    def remember_and_recount(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(counts, batch_id):
-            return
-        remember(batch, batch_id)
-        months = patients.last_written()
-        counts.replace(_per_diagnosis(patients.read(months)), months, batch_id)
-
-    follow(cases, remember_and_recount, folder, every)
+    dictionary, case = records.dictionary, ["obs_date", "diagnosis", "person_id"]
+    listed = dictionary.keep(live(obs), "value_coded", dictionary.is_member_of(set_name))
+    named = dictionary.describe(listed, "value_coded", diagnosis="full_name")
+    cases = named.withColumn("obs_date", day_of("obs_datetime")).select(*case)
+    filing = by_month("obs_date")
+    patients = FiledTable(records.spark, f"{folder}/patients", cases.schema, filing, Combining(case, {}))
+    schema = "obs_date date, diagnosis string, observations bigint, patients bigint"
+    summed = _summing(case[:2], ["observations", "patients"])
+    counts = FiledTable(records.spark, f"{folder}/counts", schema, filing, summed)
+
+    def increments(arrived: DataFrame) -> DataFrame:
+        days = dict(arrived.select(F.col("obs_date").cast("string"), filing[1].cast("string")).distinct().collect())
+        on_those_days = F.col("obs_date").isin([day_of(F.lit(day)) for day in days])
+        known = patients.read(set(days.values())).where(on_those_days)
+        per_patient = arrived.groupBy(*case).count().join(known.withColumn("is_known", F.lit(True)), case, "left")
+        return per_patient.selectExpr(*case[:2], "count AS observations", "bigint(is_known IS NULL) AS patients")
+
+    def count_and_remember(batch: Batch) -> None:
+        # In this order, a batch that is offered again is never compared with its own patients.
+        batch.add_to(counts, increments)
+        batch.add_to(patients)
+
+    follow(cases, count_and_remember, folder, every)
     return counts.read()
 
 

@@ -9,41 +9,28 @@ from wardbook.clinical.labs import HAS_VALUE
 from wardbook.clinical.orders import IS_CANCELLATION, LAB_ORDER
 from wardbook.jobs import job
 from wardbook.operators.joins import stack
-from wardbook.sources.filed_table import FiledTable, by_id_range
+from wardbook.sources.filed_table import Combining, FiledTable, by_id_range
 from wardbook.sources.scratch import output_folder
-from wardbook.streaming.arrivals import arriving, follow, merging_into
+from wardbook.streaming.arrivals import arriving, follow
 
 _SAVED = ("order_id", "patient_id", "concept_id", "value", "abnormal", "lastupdated")
+_LAST_SAVE = Combining(
+    ["result_id"], {name: f"max_by({name}, lastupdated)" for name in _SAVED} | {"first_saved": "min(first_saved)"}
+)
 
-
-def _last_saves(saves: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*_SAVED), "lastupdated").alias("last")
-    results = saves.groupBy("result_id").agg(last, F.min("first_saved").alias("first_saved"))
-    return results.select("result_id", "last.*", "first_saved")
+_STATUS = "if(min(first_result_at) IS NOT NULL, 'resulted', if(min(cancelled), 'cancelled', 'pending'))"
+_FACTS = ("patient_id", "ordered_at", "cancelled", "first_result_at")
+_ALL_THAT_IS_KNOWN = Combining(["order_id"], {fact: f"min({fact})" for fact in _FACTS} | {"status": _STATUS})
 
 
 def keep_current_results(saves: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Follow a stream of saves, and return each result's last save with the time of its first."""
     changes = saves.select("result_id", *_SAVED, F.col("lastupdated").alias("first_saved"))
-    table = FiledTable(saves.sparkSession, folder, changes.schema, by_id_range("result_id"))
-    follow(changes, merging_into(table, _last_saves), folder, every)
+    table = FiledTable(saves.sparkSession, folder, changes.schema, by_id_range("result_id"), _LAST_SAVE)
+    follow(changes, lambda batch: batch.add_to(table), folder, every)
     return table.read()
 
 
-def _with_status(news: DataFrame) -> DataFrame:
-    status = (
-        F.when(F.col("first_result_at").isNotNull(), "resulted")
-        .when(F.col("cancelled"), "cancelled")
-        .otherwise("pending")
-    )
-    return news.withColumn("status", status)
-
-
-def _all_that_is_known(news: DataFrame) -> DataFrame:
-    known = [F.min(fact).alias(fact) for fact in ("patient_id", "ordered_at", "cancelled", "first_result_at")]
-    return _with_status(news.groupBy("order_id").agg(*known))
-
-
 def keep_order_statuses(
     orders: DataFrame, saves: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
@@ -59,10 +46,10 @@ def keep_order_statuses(
         f"if({IS_CANCELLATION}, true, NULL) AS cancelled",
     )
     from_laboratory = saves.where(HAS_VALUE).selectExpr("order_id", "lastupdated AS first_result_at")
-    news = _with_status(stack([from_log, from_laboratory]).where("order_id IS NOT NULL"))
+    news = stack([from_log, from_laboratory]).where("order_id IS NOT NULL").selectExpr("*", "string(NULL) AS status")
 
-    table = FiledTable(orders.sparkSession, folder, news.schema, by_id_range("order_id"))
-    follow(news, merging_into(table, _all_that_is_known), folder, every)
+    table = FiledTable(orders.sparkSession, folder, news.schema, by_id_range("order_id"), _ALL_THAT_IS_KNOWN)
+    follow(news, lambda batch: batch.add_to(table), folder, every)
     return table.read().where("ordered_at IS NOT NULL").drop("cancelled")
 
 
