@@ -67,10 +67,8 @@ def test_merged_ranges_are_the_runs_of_covered_days(spark, chance):
     assert_same_rows(merge_continuous(dated, ["key"], "first", "last", "id").collect(), expected)
 
 
-@pytest.mark.parametrize(
-    "span", [Period("2018-01-01", "2020-12-31"), Period.month(2019, 6), Period.year(1990)]
-)
-def test_events_get_the_least_covering_interval_whatever_the_span(spark, chance, span):
+@pytest.mark.parametrize("slices", [1, 3, 16])
+def test_events_get_the_least_covering_interval_however_time_is_sliced(spark, chance, slices):
     moments = [datetime(2019, 1, 1) + timedelta(hours=12 * chance.randint(0, 800)) for _ in range(150)]
     events = [(number, chance.choice([1, 1, 2, 3]), chance.choice(moments)) for number in range(300)]
     intervals = [
@@ -98,7 +96,7 @@ def test_events_get_the_least_covering_interval_whatever_the_span(spark, chance,
         moment="at",
         group="kind",
         interval_id="id",
-        span=span,
+        slices=slices,
     )
     assert_same_rows(found.collect(), [(*event, number) for event, number in least.items()])
 
@@ -212,7 +210,12 @@ def test_cells_list_values_once_in_order_and_spread_under_any_heading(spark):
     sheet = spread_cells(lines)
     assert sheet.columns == ["id", "W", "a.`b'", "w_2"]
     assert rows(sheet) == [(1, "", None, "b,a"), (2, None, "c", None), (3, None, None, None)]
-    assert spread_cells(lines, widest=2).columns == ["id", "cells"]
+
+
+def test_a_sheet_has_a_column_for_each_of_thousands_of_headings(spark):
+    answers = spark.range(2500).selectExpr("id % 2 AS line", "string(id) AS heading", "string(-id) AS value", "id")
+    even, odd = sorted(spread_cells(gather_cells(answers, ["line"], order="id")).collect())
+    assert len(even) == 2501 and (even["2498"], even["2499"], odd["2499"]) == ("-2498", None, "-2499")
 
 
 def test_crosstab_totals_are_counted_afresh(spark):

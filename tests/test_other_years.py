@@ -34,7 +34,7 @@ MOVED_OPTIONS = {
     "monthly_tally_refresh": {"cut": datetime(2019, 12, 1) + SHIFT},
     "morbidity_by_day": {"months": PERIOD["period"].months()},
     "morbidity_referrals": PERIOD,
-    "observations_during_enrollment": LATER_TODAY,
+    "observations_during_enrollment": {},
     "open_admissions": LATER_TODAY,
     "patient_profiles": LATER_TODAY,
     "program_snapshot": PERIOD,

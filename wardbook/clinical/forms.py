@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.clinical.observations import observations, with_answer
+from wardbook.clinical.observations import Kind, observations, with_answer
+from wardbook.functions.columns import any_of, as_list
+from wardbook.operators.pruning import Cohort
+from wardbook.period import Period
 from wardbook.sources.records import Records
 
-# How deep the entry screens nest a form.
+# How deep the entry screens nest a form. Listings with fixed columns read no deeper.
 FORM_LEVELS = 3
 
 
@@ -30,16 +33,33 @@ def read_groups(
     return groups.where("person_id IS NOT NULL").withColumnRenamed("head_id", "obs_id")
 
 
-def under_ancestors(rows: DataFrame, records: Records, levels: int = FORM_LEVELS) -> DataFrame:
-    """Each observation once per ancestor up to `levels` above it, as `form_id`, through live parents only.
+def members_of(forms: DataFrame, fields: DataFrame, records: Records, levels: int | None = None) -> DataFrame:
+    """Each of the observations in `fields` once per form above it, with the columns of `forms`.
 
-    The ancestor itself is not checked: join the result to the forms that you want.
+    `forms` names its heads in `form_id`. A field lies at most `levels` below its head, or for None at any
+    depth, and is reached through live parents only. The search goes down from the heads, a level at a time,
+    so other forms are scanned but never shuffled. A head that lies on a loop is below itself.
     """
-    links = observations(records).where("obs_group_id IS NOT NULL").select("obs_id", "obs_group_id")
-    ancestors = [f"ancestor_{level}" for level in range(1, levels + 1)]
-    climbed = rows.where("obs_group_id IS NOT NULL").withColumnRenamed("obs_group_id", ancestors[0])
-    for lower, upper in zip(ancestors, ancestors[1:]):
-        # A row that has reached the top stays there, which avoids a crowd of null keys in the next join.
-        with_parent = climbed.join(links.toDF(lower, upper), lower, "left")
-        climbed = with_parent.withColumn(upper, F.coalesce(upper, lower))
-    return climbed.withColumn("form_id", F.explode(F.array_distinct(F.array(*ancestors)))).drop(*ancestors)
+    links = observations(records).select("obs_id", "obs_group_id")
+    parents = [Cohort.of(forms.withColumn("obs_group_id", F.col("form_id")))]
+    while parents[-1].size and len(parents) != levels:
+        children = parents[-1].join(links, "obs_group_id").where("obs_id <> form_id")
+        parents.append(Cohort.of(children.drop("obs_group_id").withColumnRenamed("obs_id", "obs_group_id")))
+    return Cohort.union(parents).join(fields, "obs_group_id")
+
+
+def answers_to(records: Records, questions: Sequence[str], period: Period | None = None) -> DataFrame:
+    """The period's live observations of the questions, each once, where a group stands for its members.
+
+    A group is a question that the dictionary gives no type of value. Its members are the observations that
+    hold a value at any depth below one of its live heads of the period.
+    """
+    dictionary, questions = records.dictionary, as_list(questions)
+    groups = dictionary.groups_among(questions)
+    if not groups:
+        return observations(records, questions, period)
+    has_value = any_of(F.isnotnull(kind.value) for kind in (Kind.CODE, Kind.NUMBER, Kind.TEXT, Kind.MOMENT))
+    named = observations(records, questions, period).where(has_value | ~dictionary.asks(*groups))
+    others = observations(records, period=period).where(has_value & ~dictionary.asks(*questions))
+    heads = observations(records, groups, period).selectExpr("obs_id AS form_id")
+    return named.unionByName(members_of(heads, others, records).drop("form_id").dropDuplicates(["obs_id"]))

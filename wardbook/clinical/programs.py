@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.defaults import TODAY
 from wardbook.operators.filters import among, live
 from wardbook.operators.intervals import within_intervals
-from wardbook.period import Period
 from wardbook.sources.records import Records
 
 HIV_PROGRAM = "HIV Program"
 TB_PROGRAM = "TB Program"
 MALARIA_PROGRAM = "Malaria Program"
 
-_YEARS_MATCHED_BY_MONTH = 10
-
 
 def enrollments(records: Records, programs: Collection[str] = ()) -> DataFrame:
     """Live enrollments in these programs, or in any if none is given."""
@@ -38,13 +33,10 @@ def with_live_states(rows: DataFrame) -> DataFrame:
     return rows.withColumn("live_states", F.array_compact(F.expr(live_or_null)))
 
 
-def while_enrolled(
-    rows: DataFrame, records: Records, programs: Collection[str] = (), today: date = TODAY
-) -> DataFrame:
+def while_enrolled(rows: DataFrame, records: Records, programs: Collection[str] = ()) -> DataFrame:
     """Each observation once per `program` that its patient was enrolled in at that instant.
 
-    `patient_program_id` is the least of the enrollments that cover it. `today` does not change the result:
-    it says which years hold most observations and are worth matching month by month.
+    `patient_program_id` is the least of the enrollments that cover it.
     """
     intervals = enrollments(records, programs).selectExpr(
         "patient_id AS person_id",
@@ -60,5 +52,4 @@ def while_enrolled(
         moment="obs_datetime",
         group="program",
         interval_id="patient_program_id",
-        span=Period(date(today.year - _YEARS_MATCHED_BY_MONTH, 1, 1), today),
     )

@@ -89,6 +89,15 @@ form_member AS (
     SELECT a.obs_group_id, 3, c.*
     FROM live_obs a JOIN live_obs b ON b.obs_group_id = a.obs_id JOIN live_obs c ON c.obs_group_id = b.obs_id
 ),
+-- The other live observations at any depth below a live head, reached through live parents.
+descendant AS (
+    WITH RECURSIVE below AS (
+        SELECT obs_id AS head_id, obs_id FROM obs WHERE NOT voided
+        UNION
+        SELECT b.head_id, o.obs_id FROM below b JOIN obs o ON o.obs_group_id = b.obs_id AND NOT o.voided
+    )
+    SELECT b.head_id, o.* FROM below b JOIN live_obs o USING (obs_id) WHERE b.head_id <> b.obs_id
+),
 confirmed_diagnosis AS (
     SELECT d.* FROM live_obs d
     JOIN live_obs head ON head.obs_id = d.obs_group_id AND head.asked = 'visit diagnoses'

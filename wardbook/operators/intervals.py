@@ -1,7 +1,7 @@
 """Operators on time intervals.
 
-Each one reduces its input to days or months before it uses a window, so a window's partition is bounded
-by the calendar however many rows one key has.
+Each one cuts its input into days or slices of time before it uses a window, so no window has to hold all rows
+of a key, however many it has.
 """
 
 from __future__ import annotations
@@ -85,55 +85,85 @@ def within_intervals(
     moment: str,
     group: str,
     interval_id: str,
-    span: Period,
+    slices: int = 16,
 ) -> DataFrame:
     """Each event once per `group` in which an interval of its key covers it, with the least such interval.
 
     `intervals` has `begins` and `ends`, both included; a null end never comes.
 
-    The intervals are first cut at month ends and freed of overlaps. An event then matches one segment per
-    group at most, in a join on key and month, which spreads a hot key. `span` only tunes this: all time
-    before it counts as one month, and all time after it as another.
+    Time is cut into `slices` in which equally many intervals begin, and within a slice the intervals are freed
+    of overlaps. An event then matches one segment per group at most, in a join on key and slice, which spreads
+    a hot key. No interval is ever paired with another.
     """
+    shares = [number / slices for number in range(slices)]
+    cuts = intervals.select(F.percentile_approx("begins", shares).cast("array<string>")).first()[0] or []
 
-    def month_bucket(column: str) -> Column:
-        before, after = span.start.year * 12 + span.start.month - 1, span.end.year * 12 + span.end.month + 1
-        return F.expr(
-            f"greatest(least(year(date({column})) * 12 + month(date({column})), {after}), {before})"
-        )
+    def slice_of(column: str) -> Column:
+        cases = [f"WHEN {column} < timestamp_ntz '{cut}' THEN {number}" for number, cut in enumerate(cuts)]
+        return F.expr(f"CASE {' '.join(cases)} ELSE {len(cuts)} END") if cuts else F.lit(0)
 
-    series, month = [key, "month_bucket", group], F.col("month_bucket")
+    series = [key, "time_slice", group]
+    own_edges = [F.when(slice_of(edge) == F.col("time_slice"), F.col(edge)).alias(edge) for edge in ("begins", "ends")]
     pieces = (
         intervals.where("begins <= coalesce(ends, begins)")
-        .withColumn("month_bucket", F.explode(F.sequence(month_bucket("begins"), month_bucket("ends"))))
-        .groupBy(
-            *series,
-            *[F.when(month_bucket(edge) == month, F.col(edge)).alias(edge) for edge in ("begins", "ends")],
-        )
-        .agg(F.min(interval_id).alias(interval_id))
+        .withColumn("time_slice", F.explode(F.sequence(slice_of("begins"), slice_of("ends"))))
+        .groupBy(*series, *own_edges)
+        .agg(F.min(interval_id).alias("least"))
     )
-    segments = _without_overlaps(pieces, series, interval_id)
-    matched = join_summary(
-        events.withColumn("month_bucket", month_bucket(moment)), segments, series[:2], "inner"
-    )
-    covered = matched.where(f"(since IS NULL OR since <= {moment}) AND (until IS NULL OR {moment} < until)")
-    return covered.select(*events.columns, group, interval_id)
+    bundles = _bundled(_without_overlaps(pieces, series), series)
+    matched = join_summary(events.withColumn("time_slice", slice_of(moment)), bundles, series[:2], "inner")
+    covers = "({0}since IS NULL OR {0}since <= {1}) AND ({0}until IS NULL OR {1} < {0}until)"
+    covering = f"explode(filter(segments, s -> {covers.format('s.', moment)}).least) AS {interval_id}"
+    return matched.where(covers.format("", moment)).select(*events.columns, group, F.expr(covering))
 
 
-def _without_overlaps(pieces: DataFrame, series: list[str], interval_id: str) -> DataFrame:
-    """Segments from `since` up to `until`, each with the least interval on it. Null edges are the month's."""
-    # A piece that fills its month hides every piece with a greater id, which is nearly all on a crowded key.
-    fills_month = F.col("begins").isNull() & F.col("ends").isNull()
-    filling = F.min(F.when(fills_month, F.col(interval_id))).over(Window.partitionBy(*series))
-    visible = pieces.withColumn("filling", filling).where(f"filling IS NULL OR {interval_id} <= filling")
+def _without_overlaps(pieces: DataFrame, series: list[str]) -> DataFrame:
+    """Segments, numbered by `place`, from `since` up to `until`, each with the `least` piece on it.
 
+    Null edges are the slice's own. A piece covers a run of places, which is cut into aligned blocks whose sizes
+    are powers of two. Each block keeps its least piece and hands it to its places, so n pieces cost n log n.
+    """
     edges = "if(ends IS NULL, array(begins), array(begins, ends + INTERVAL 1 MICROSECOND))"
-    covers = "(begins IS NULL OR begins <= since) AND (ends IS NULL OR since IS NULL OR since <= ends)"
+    in_series = Window.partitionBy(*series)
+    own_end = F.lead("place").over(Window.partitionBy(*series, "begins", "ends").orderBy("is_end"))
+    runs = (
+        pieces.selectExpr("*", f"posexplode({edges}) AS (is_end, since)")
+        .withColumn("place", F.dense_rank().over(in_series.orderBy("since")))
+        .withColumn("stop", F.coalesce(own_end, F.max("place").over(in_series) + 1))
+        .withColumn("stop", F.expr("if(is_end = 1, place, stop)"))
+    )
+    # Besides its blocks, every edge yields a block of one place that carries only the edge's time.
+    blocks = (
+        runs.selectExpr("*", "explode(sequence(0, int(log2(stop - place + 1)))) AS level")
+        .selectExpr("*", "shiftright(place - 1, level) + 1 AS low", "shiftright(stop, level) AS high")
+        .selectExpr(
+            *series,
+            "level",
+            """stack(3,
+                level = 0,                   place,    NULL,  since,
+                low < high AND low % 2 = 1,  low,      least, NULL,
+                low < high AND high % 2 = 1, high - 1, least, NULL
+            ) AS (is_used, block, least, since)""",
+        )
+    )
+    kept = F.min("least").alias("least"), F.max("since").alias("since")
+    places = "explode(sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1))"
     return (
-        visible.selectExpr(*series, f"explode({edges}) AS since")
-        .join(visible, series)
-        .groupBy(*series, "since")
-        .agg(F.expr(f"min({interval_id}) FILTER (WHERE {covers}) AS {interval_id}"))
-        .withColumn("until", F.lead("since").over(Window.partitionBy(*series).orderBy("since")))
-        .where(f"{interval_id} IS NOT NULL")
+        blocks.where("is_used")
+        .groupBy(*series, "level", "block")
+        .agg(*kept)
+        .withColumn("place", F.expr(places))
+        .groupBy(*series, "place")
+        .agg(*kept)
+        .withColumn("until", F.lead("since").over(in_series.orderBy("place")))
+        .where("least IS NOT NULL")
+    )
+
+
+def _bundled(segments: DataFrame, series: list[str]) -> DataFrame:
+    """Lists of neighbouring `segments`. Among n, an event then looks at about sqrt(n) lists and searches one."""
+    return segments.groupBy(*series, F.floor(F.sqrt("place")).alias("bundle")).agg(
+        F.min_by("since", "place").alias("since"),
+        F.max_by("until", "place").alias("until"),
+        F.collect_list(F.struct("since", "until", "least")).alias("segments"),
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +10,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.columns import each_that_applies, unique_names
 
 DAY_COLUMNS = tuple(f"day_{day}" for day in range(1, 32))
-WIDEST_SHEET = 2000
-
-_log = logging.getLogger(__name__)
 
 
 def day_of_month_grid(counts: DataFrame, keys: Sequence[str], day: str, measure: str) -> DataFrame:
@@ -97,17 +93,12 @@ def _entries_in_order(*fields: str) -> Column:
     return F.sort_array(F.collect_list(entry)).alias("entries")
 
 
-def spread_cells(rows: DataFrame, cells: str = "cells", widest: int = WIDEST_SHEET) -> DataFrame:
-    """Replace a list of (heading, value) cells by one column for each heading found in the data.
+def spread_cells(rows: DataFrame, cells: str = "cells") -> DataFrame:
+    """Replace a list of (heading, value) cells by one column for each heading found, however many there are.
 
-    The rows are read once to find the headings, so pass a stored table. With more than `widest` headings
-    no tool would open the sheet, and the rows keep their cells as a list.
+    The rows are read once to find the headings, so pass a stored table.
     """
-    found = rows.select(F.explode(f"{cells}.heading")).distinct().limit(widest + 1).collect()
-    if len(found) > widest:
-        _log.warning("more than %d headings: the cells stay in one list column", widest)
-        return rows
-    headings = sorted(heading for (heading,) in found)
+    headings = sorted(heading for (heading,) in rows.select(F.explode(f"{cells}.heading")).distinct().collect())
     fixed = [column for column in rows.columns if column != cells]
     by_heading = rows.withColumn(cells, F.map_from_entries(cells))
     values = [F.try_element_at(cells, F.lit(heading)) for heading in headings]

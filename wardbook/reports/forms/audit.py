@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical.details import ANYWHERE, Details, with_encounter_details
-from wardbook.clinical.forms import under_ancestors
+from wardbook.clinical.forms import members_of
 from wardbook.clinical.observations import Kind, observations
 from wardbook.functions.columns import any_of, holds, snake_case
 from wardbook.jobs import job
@@ -58,10 +58,8 @@ def audit_forms(
         verdicts |= {enabled: holds(enabled) | exempt, filled: holds(filled)}
         breaches.append(F.col(filled) & ~F.col(enabled))
 
-    fields = (
-        under_ancestors(observations(records, questions), records, levels).groupBy("form_id").agg(*findings)
-    )
-    judged = forms.join(fields, "form_id", "left").withColumns(verdicts)
+    fields = members_of(forms.select("form_id"), observations(records, questions), records, levels)
+    judged = forms.join(fields.groupBy("form_id").agg(*findings), "form_id", "left").withColumns(verdicts)
     return judged.select("form_id", "person_id", *verdicts, any_of(breaches).alias("violation"))
 
 

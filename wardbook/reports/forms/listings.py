@@ -1,7 +1,8 @@
 """Filled forms as flat lines.
 
 A listing that is given `questions` has a column for each. Without them it has `cells`, a heading and the
-values of every question that was answered, which `spread_cells` turns into columns.
+values of every question that was answered, which `spread_cells` turns into columns. Fields count at any
+depth below their form, unless `levels` is given.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from wardbook.clinical.details import (
     encounter_details,
     with_encounter_details,
 )
-from wardbook.clinical.forms import FORM_LEVELS, under_ancestors
+from wardbook.clinical.forms import FORM_LEVELS, members_of
 from wardbook.clinical.observations import observations, widen, with_shown_value
 from wardbook.clinical.patients import IDENTITY
 from wardbook.defaults import REPORTING_YEAR
@@ -27,6 +28,7 @@ from wardbook.functions.columns import Labels, by_column
 from wardbook.jobs import job
 from wardbook.operators.filters import among, live
 from wardbook.operators.joins import stack
+from wardbook.operators.pruning import probably_among
 from wardbook.operators.reshape import gather_cells, spread_cells
 from wardbook.period import Period
 from wardbook.sources.dictionary import display_name
@@ -38,6 +40,7 @@ ENCOUNTER_DATES = {"encounter": "encounter_datetime", "entry": "date_created"}
 
 VITALS_LISTING = {
     "forms": ("Vitals",),
+    "levels": FORM_LEVELS,
     "questions": ("Pulse", "Temperature", "RR", "SPO2", "Systolic", "Diastolic", "Posture"),
     "details": Details(patient=("identifier",), visit=("visit_type",)),
 }
@@ -54,6 +57,7 @@ NAMED_FORM_LISTING = {
 }
 TUBERCULOSIS_INTAKE_LISTING = {
     "template": "Tuberculosis Intake Template",
+    "levels": FORM_LEVELS,
     "questions": {
         "weight": "Weight",
         "site": "Tuberculosis, Site",
@@ -63,16 +67,17 @@ TUBERCULOSIS_INTAKE_LISTING = {
 }
 TUBERCULOSIS_COMPLETIONS = {
     "template": "Tuberculosis Outcome Template",
+    "levels": FORM_LEVELS,
     "questions": ("Tuberculosis, Treatment Completion Date",),
     "details": Details(patient=IDENTITY),
 }
 
 
-def _contents(forms: DataFrame, records: Records, questions: Labels, levels: int) -> DataFrame:
+def _contents(forms: DataFrame, records: Records, questions: Labels, levels: int | None) -> DataFrame:
     """The fields below the forms with their form's columns, and a blank row per form so that none is lost."""
     fields = with_shown_value(observations(records, by_column(questions).values() or None), records)
     filled = fields.where("value IS NOT NULL").select("obs_id", "obs_group_id", "concept_id", "value")
-    return stack([under_ancestors(filled, records, levels).join(forms, "form_id"), forms])
+    return stack([members_of(forms, filled, records, levels), forms])
 
 
 def _flatten(
@@ -94,7 +99,7 @@ def list_forms(
     *,
     forms: Sequence[str],
     questions: Labels = (),
-    levels: int = FORM_LEVELS,
+    levels: int | None = None,
     setting: Setting = ANYWHERE,
     details: Details = NO_DETAILS,
     short_names: bool = True,
@@ -141,7 +146,7 @@ def list_template_encounters(
     template: str,
     questions: Labels = (),
     dated_by: str = "encounter",
-    levels: int = FORM_LEVELS,
+    levels: int | None = None,
     setting: Setting = ANYWHERE,
     details: Details = NO_DETAILS,
     short_names: bool = True,
@@ -151,11 +156,12 @@ def list_template_encounters(
     The period applies to the date of the 'encounter' or to that of its 'entry'.
     """
     records.dictionary.look_up([template, *by_column(questions).values()])
+    encounters = live(records.encounter).where(period.covers(ENCOUNTER_DATES[dated_by]))
     heads = observations(records, [template]).selectExpr("obs_id AS form_id", "encounter_id")
+    heads = probably_among(heads, "encounter_id", encounters.select("encounter_id"))
     filled = _flatten(
         _contents(heads, records, questions, levels), records, ["encounter_id"], questions, short_names
     )
-    encounters = live(records.encounter).where(period.covers(ENCOUNTER_DATES[dated_by]))
     return details.arrange(
         _per_encounter(filled, encounters, records, setting, details),
         ["encounter_id", "patient_id", "encounter_datetime"],
@@ -178,14 +184,14 @@ def list_patients_by_date(
     *,
     template: str,
     questions: Sequence[str],
-    levels: int = FORM_LEVELS,
+    levels: int | None = None,
     details: Details = NO_DETAILS,
 ) -> DataFrame:
     """Each patient and date in the period that answers one of the questions within a live template."""
     records.dictionary.look_up([template, *questions])
     dates = observations(records, questions).where(period.covers("value_datetime"))
     templates = observations(records, [template]).select(F.col("obs_id").alias("form_id"))
-    in_template = under_ancestors(dates, records, levels).join(templates, "form_id", "left_semi")
+    in_template = members_of(templates, dates, records, levels)
     lines = in_template.selectExpr("person_id", "date(value_datetime) AS completion_date").distinct()
     return details.arrange(details.add_patient(lines, records, "person_id", age_on="completion_date"))
 

@@ -1,7 +1,7 @@
 -- The live encounters entered in 2019 that hold a Vitals form, with a cell per heading.
 WITH shown_once AS (
     SELECT t.encounter_id, m.heading, m.shown, min(m.obs_id) AS first_id
-    FROM live_obs t JOIN form_member m ON m.form_id = t.obs_id
+    FROM live_obs t JOIN descendant m ON m.head_id = t.obs_id
     WHERE t.asked = 'vitals' AND m.heading IS NOT NULL AND m.shown IS NOT NULL
     GROUP BY ALL
 ),

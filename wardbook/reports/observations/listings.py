@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,11 @@ from wardbook.clinical.details import (
     encounter_details,
     with_encounter_details,
 )
+from wardbook.clinical.forms import answers_to
 from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.clinical.programs import while_enrolled
 from wardbook.clinical.visits import CLINIC_AND_PHARMACY
-from wardbook.defaults import REPORTING_YEAR, TODAY
+from wardbook.defaults import REPORTING_YEAR
 from wardbook.functions.columns import as_list, each_that_applies
 from wardbook.functions.text import mentions
 from wardbook.functions.value_filter import ValueFilter
@@ -40,8 +40,8 @@ CLERICAL_QUESTIONS = ("REGISTRATION FEES", "COMMENTS", "Patient file")
 class Selection:
     """Which observations a listing takes. An empty list is no filter.
 
-    `classes` are those of the question. `values` are ranges of numbers, such as '0..20' or '100..', and
-    names of answers.
+    A group among the `questions` stands for its members. `classes` are those of the question. `values` are
+    ranges of numbers, such as '0..20' or '100..', and names of answers.
     """
 
     questions: Sequence[str] = ()
@@ -50,7 +50,7 @@ class Selection:
 
     def rows(self, records: Records, period: Period) -> DataFrame:
         """The selected live observations dated in the period, with their shown `value`."""
-        rows = observations(records, self.questions or None, period)
+        rows = answers_to(records, self.questions, period) if self.questions else observations(records, period=period)
         if self.values:
             wanted = ValueFilter.parse(self.values)
             rows = rows.where(wanted.in_range("value_numeric") | records.dictionary.answers(*wanted.literals))
@@ -135,16 +135,13 @@ def list_while_enrolled(
     *,
     programs: Sequence[str] = (),
     ignored_questions: Sequence[str] = CLERICAL_QUESTIONS,
-    today: date = TODAY,
 ) -> DataFrame:
     """Each live observation once per program in which its patient was enrolled at the time."""
     own = ["person_id", "concept_id", "obs_datetime"]
     clinical = (
         observations(records).where(~records.dictionary.asks(*ignored_questions)).select("obs_id", *own)
     )
-    return while_enrolled(clinical, records, programs, today).select(
-        "obs_id", "program", "patient_program_id", *own
-    )
+    return while_enrolled(clinical, records, programs).select("obs_id", "program", "patient_program_id", *own)
 
 
 @job

@@ -120,7 +120,7 @@ def snapshot_patients(
     timeless = records.dictionary.asks(*[field.question for field in ever.values()])
     rows = rows.where(timeless | period.covers("obs_datetime"))
     if only_while_enrolled:
-        rows = while_enrolled(rows, records, [program], period.end)
+        rows = while_enrolled(rows, records, [program])
     else:
         rows = splittable(join_summary(rows, cohort.toDF("person_id"), "person_id", "left_semi"))
     values = rows.groupBy(F.col("person_id").alias("patient_id")).agg(

@@ -15,11 +15,12 @@ from wardbook.functions.dates import date_text, time_text
 from wardbook.functions.entries import attribute_columns
 from wardbook.functions.text import spaced
 from wardbook.jobs import job
-from wardbook.operators.crosstab import crosstab_cells
+from wardbook.operators.crosstab import crosstab_cells, crosstab_sheet
 from wardbook.operators.filters import among, live
 from wardbook.operators.joins import join_summary, splittable, stack
 from wardbook.period import Period
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 from wardbook.sources.sinks import publish
 
 REGISTRATION = "REG"
@@ -131,11 +132,12 @@ def visit_listing(
 def visit_status_crosstab(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, output: str | None = None, **options
 ) -> DataFrame:
-    """Write the distinct patients of the visit listing by sex and visit status."""
+    """Write the distinct patients of the visit listing by sex, with a column per status. Returns the cells."""
     needed = {"details": Details(patient=("identifier", "gender"), visit_attributes=("Visit Status",))}
     visits = list_visits(Records(spark, data_dir), period, **STANDARD_LISTING | needed | options)
-    cells = crosstab_cells(visits, ["gender"], ["visit_status"], ["identifier"])
-    return publish(cells.selectExpr("gender", "visit_status", "count AS patients"), output)
+    cells = materialize(crosstab_cells(visits, ["gender"], ["visit_status"], ["identifier"]))
+    publish(crosstab_sheet(cells, ["gender"], ["visit_status"]).drop("is_total"), output)
+    return cells.selectExpr("gender", "visit_status", "count AS patients")
 
 
 @job
