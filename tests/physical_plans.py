@@ -2,6 +2,8 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 from pyspark.sql import DataFrameWriter
@@ -32,3 +34,23 @@ def recording_written_plans():
 
 def unscalable_steps(plans):
     return [step for step, pattern in _UNSCALABLE.items() if any(re.search(pattern, plan) for plan in plans)]
+
+
+def shuffled_records(spark, action):
+    """The action's result, and the records that its tasks wrote to shuffles, from an event log of its own."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("test", jvm.scala.Option.empty(), place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = "".join(file.read_text() for file in Path(folder).rglob("[!.]*") if file.is_file())
+    return result, sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events)))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.forms import read_groups
+from wardbook.clinical.forms import answers_to, read_groups
 from wardbook.clinical.labs import HAS_VALUE, current_results
 from wardbook.clinical.observations import (
     Field,
@@ -28,6 +28,7 @@ from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.operators.joins import join_summary, splittable, stack
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 
 DIABETES_SHEET = {
     "fields": fields_of(["Weight", "Height", "Systolic", "Diastolic"])
@@ -56,11 +57,13 @@ def build_flow_sheet(
     """One line per 'encounter' or 'visit' with anything to show, over each patient's latest visits.
 
     A line has the latest value of each field, the prescribed drugs that are named or in the set, and the
-    last filled result of each test that was ordered there.
+    last filled result of each test that was ordered there. A field that names a group gives a column for
+    each member question found.
     """
     dictionary, test_columns = records.dictionary, by_column(tests)
     dictionary.look_up([*[field.question for field in fields.values()], *test_columns.values()])
-    entries, cells = [field_observations(records, fields)], latest_values(records, fields)
+    answers, fields = _with_members(records, fields)
+    entries, cells = [answers], latest_values(records, fields)
     is_filled = [F.col(column).isNotNull() for column in (*fields, *test_columns)]
 
     if drugs or drug_set:
@@ -72,7 +75,7 @@ def build_flow_sheet(
         cells.append(F.sort_array(F.collect_set("drug")).alias("drugs"))
         is_filled.append(F.size("drugs") > 0)
     if tests:
-        results = current_results(records).where(HAS_VALUE).where(dictionary.asks(*test_columns.values()))
+        results = current_results(records, F.expr(HAS_VALUE) & dictionary.asks(*test_columns.values()))
         ordered = results.join(live(records.clinical_orders).select("order_id", "encounter_id"), "order_id")
         entries.append(ordered.selectExpr("encounter_id", "concept_id", "result_id", "value AS result"))
         for column, test in test_columns.items():
@@ -83,6 +86,21 @@ def build_flow_sheet(
     return placed.groupBy(*keys).agg(*cells).where(any_of(is_filled))
 
 
+def _with_members(records: Records, fields: Mapping[str, Field]) -> tuple[DataFrame, Mapping[str, Field]]:
+    """The observations that fill the fields, and the fields with each group replaced by what it holds."""
+    questions = [field.question for field in fields.values()]
+    groups = records.dictionary.groups_among(questions)
+    if not groups:
+        return field_observations(records, fields), fields
+    answers = materialize(with_shown_value(answers_to(records, questions), records))
+    asked = records.concept.join(answers.select("concept_id").distinct(), "concept_id", "left_semi")
+    found = {name.lower(): name for (name,) in sorted(asked.select("full_name").collect())}
+    members = [name for lowered, name in found.items() if lowered not in map(str.lower, questions)]
+    valueless = [group for group in groups if members and group.lower() not in found]
+    kept = {column: field for column, field in fields.items() if field.question not in valueless}
+    return answers, fields_of(members, Kind.SHOWN) | kept
+
+
 def _lines(records: Records, visits: int, grain: str) -> tuple[DataFrame, list[str]]:
     """The live encounters of recent visits, and those of their columns that identify a line."""
     recent = recent_visits(records, visits)

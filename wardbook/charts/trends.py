@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.observations import observations
+from wardbook.clinical.forms import answers_to
 from wardbook.clinical.visits import in_visits, live_visits, recent_visits
 from wardbook.jobs import job
 from wardbook.sources.records import Records
@@ -24,12 +24,16 @@ TREND_QUESTIONS = (
 
 
 def _readings(records: Records, questions: Sequence[str], visits: DataFrame) -> DataFrame:
-    """The numbers taken in these visits. Each is a `reading` that sorts by time and then by id."""
-    numbers = observations(records, questions).where("value_numeric IS NOT NULL")
+    """The numbers taken in these visits. Each is a `reading` that sorts by time and then by id.
+
+    A group stands for its members, which go by their full names.
+    """
+    numbers = answers_to(records, questions).where("value_numeric IS NOT NULL")
+    numbers = records.dictionary.describe(numbers, "concept_id", how="inner", member="full_name")
     return in_visits(numbers, records, visits.select("visit_id", "patient_id")).select(
         "visit_id",
         "patient_id",
-        records.dictionary.spelled("concept_id", questions).alias("question"),
+        F.coalesce(records.dictionary.spelled("concept_id", questions), "member").alias("question"),
         F.struct("obs_datetime", "obs_id", "value_numeric").alias("reading"),
     )
 

@@ -68,12 +68,12 @@ def stays(records: Records) -> DataFrame:
     return splittable(live_visits(records).select("visit_id", "patient_id").join(spans, "visit_id"))
 
 
-def admissions_open_on(records: Records, day: date) -> DataFrame:
-    """Live admissions before the day that no strictly later discharge of the patient closed before it.
+def admissions_open_on(log: DataFrame, day: date) -> DataFrame:
+    """The log's live admissions before the day that no strictly later discharge of the patient closed before it.
 
     Only each patient's last discharge matters, so admissions are never paired with all discharges.
     """
-    log = live(admission_log(records)).where(F.col("encounter_datetime") < F.lit(day))
+    log = live(log).where(F.col("encounter_datetime") < F.lit(day))
     last_out = (
         log.where(is_live(DISCHARGE)).groupBy("patient_id").agg(F.max("encounter_datetime").alias("last_out"))
     )

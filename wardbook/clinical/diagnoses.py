@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardbook.clinical.observations import latest, observations, with_answer
 from wardbook.functions.columns import each_that_applies
 from wardbook.operators.joins import join_summary
+from wardbook.operators.pruning import probably_among
 from wardbook.period import Period
 from wardbook.sources.dictionary import Dictionary
 from wardbook.sources.records import Records
@@ -34,10 +35,8 @@ REPORTABLE_SET = "Reportable Diagnoses"
 def diagnoses(records: Records, period: Period | None = None) -> DataFrame:
     """Live observations whose answer is of class Diagnosis, with that answer's name as `diagnosis`."""
     is_diagnosis = F.col("class_name") == "Diagnosis"
-    rows = observations(records, period=period)
-    return records.dictionary.describe(
-        rows, "value_coded", where=is_diagnosis, how="inner", diagnosis="full_name"
-    )
+    rows = records.dictionary.keep(observations(records, period=period), "value_coded", is_diagnosis)
+    return records.dictionary.describe(rows, "value_coded", diagnosis="full_name")
 
 
 def _withdraws(dictionary: Dictionary) -> Column:
@@ -46,11 +45,12 @@ def _withdraws(dictionary: Dictionary) -> Column:
     return F.when(F.col("voided"), dictionary.asks(REVISED)).otherwise(is_ruled_out)
 
 
-def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFrame:
+def group_verdicts(records: Records, wanted: DataFrame | None = None, *, with_certainty: bool = False) -> DataFrame:
     """Per `obs_group_id` that has a say in it: `is_confirmed`, `is_active` and, if asked, `certainty`.
 
     Confirmed: the head is live, and the live rows confirm the diagnosis and neither rule it out nor mark
     it revised. Active: there is no voided revision mark and no live status that rules it out.
+    If the ids of the `wanted` groups are given, few others are aggregated.
     """
     dictionary = records.dictionary
     dictionary.look_up(VOCABULARY)
@@ -63,6 +63,9 @@ def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFra
 
     roles = each_that_applies([(heads, F.lit(True)), (remarks, F.lit(False))])
     rows = records.obs.where(heads | remarks).withColumn("as_head", roles)
+    rows = rows.withColumn("obs_group_id", F.expr("if(as_head, obs_id, obs_group_id)"))
+    if wanted is not None:
+        rows = probably_among(rows, "obs_group_id", wanted)
     member = ~F.col("as_head")
     live_member = member & is_live
     ruled_out, revised = dictionary.answers(RULED_OUT), dictionary.asks(REVISED)
@@ -76,13 +79,14 @@ def group_verdicts(records: Records, *, with_certainty: bool = False) -> DataFra
     if with_certainty:
         rows = with_answer(rows, records)
         verdicts.append(latest("answer", live_member & dictionary.asks(CERTAINTY)).alias("certainty"))
-    return rows.groupBy(F.expr("if(as_head, obs_id, obs_group_id)").alias("obs_group_id")).agg(*verdicts)
+    return rows.groupBy("obs_group_id").agg(*verdicts)
 
 
 def confirmed_diagnoses(records: Records, period: Period) -> DataFrame:
     """The confirmed diagnoses dated in the period. The rest of the group may have any date."""
-    confirmed = group_verdicts(records).where("is_confirmed")
-    return join_summary(diagnoses(records, period), confirmed, "obs_group_id", "left_semi")
+    cases = diagnoses(records, period)
+    confirmed = group_verdicts(records, cases.select("obs_group_id")).where("is_confirmed")
+    return join_summary(cases, confirmed, "obs_group_id", "left_semi")
 
 
 def with_activity(rows: DataFrame, records: Records) -> DataFrame:

@@ -2,14 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardbook.operators.ranking import latest_per_key
+from wardbook.operators.joins import stack
+from wardbook.operators.pruning import Cohort, probably_among
+from wardbook.operators.ranking import latest_per_key, top_per_key
+from wardbook.period import Period
 from wardbook.sources.records import Records
 
 HAS_VALUE = "value <> ''"
 
+# The columns by which the samples of a visit are ordered.
+SAMPLE = ("accession_time", "accession_id")
 
-def current_results(records: Records) -> DataFrame:
-    """The last save of each result. Filter afterwards, so that an earlier save never stands in for it."""
-    return latest_per_key(records.lab_result, ["result_id"], ["lastupdated"])
+
+def current_results(records: Records, where: Column | None = None) -> DataFrame:
+    """The last save of each result, if it meets `where`. An earlier save never stands in for it."""
+    if where is None:
+        return _last_saves(records.lab_result)
+    return _last_saves_of(records, records.lab_result.where(where)).where(where)
+
+
+def current_results_of(records: Records, cohort: Cohort, key: str) -> DataFrame:
+    """The current results that match a cohort of visits or orders on `key`, with the cohort's columns."""
+    return cohort.join(_last_saves_of(records, cohort.select(key).join(records.lab_result, key)), key)
+
+
+def results_last_saved_in(records: Records, period: Period) -> DataFrame:
+    """The current results that were saved in the period. No earlier save can replace one of them."""
+    since_then = records.lab_result.where(F.col("lastupdated") >= period.first_day)
+    return _last_saves(since_then).where(period.covers("lastupdated"))
+
+
+def edge_accessions(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """The rows of each visit's `first` earliest and `last` latest samples; twice if a sample is among both."""
+    from_start = top_per_key(rows, ["visit_id"], SAMPLE, first, ties=True)
+    from_end = top_per_key(rows, ["visit_id"], [F.desc(column) for column in SAMPLE], last, ties=True)
+    return stack([from_start, from_end]).drop("rank")
+
+
+def _last_saves_of(records: Records, candidates: DataFrame) -> DataFrame:
+    """Rank all saves of the results that have one among the candidates, and few others."""
+    return _last_saves(probably_among(records.lab_result, "result_id", candidates.select("result_id")))
+
+
+def _last_saves(saves: DataFrame) -> DataFrame:
+    return latest_per_key(saves, ["result_id"], ["lastupdated"])

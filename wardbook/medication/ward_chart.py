@@ -16,6 +16,7 @@ from wardbook.functions.dates import day_of
 from wardbook.jobs import job
 from wardbook.operators.joins import join_summary
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 from wardbook.sources.sinks import publish
 
 # The frequencies that list the days of the week on which a drug is given.
@@ -49,9 +50,9 @@ def build_charts(
         day_of("date_started").alias("visit_begins"),
         F.coalesce(day_of("date_stopped"), F.lit(today)).alias("visit_ends"),
     )
-    orders = in_visits(
-        prescriptions(records).where("drug_name IS NOT NULL"), records, visits, voided_too=True
-    )
+    named = prescriptions(records).where("drug_name IS NOT NULL")
+    charted = ["drug_name", "frequency", "start_date", "date_stopped", "last_day"]
+    orders = materialize(in_visits(named, records, visits, voided_too=True).select(*visits.columns, *charted))
 
     first, last = F.greatest("start_date", "visit_begins"), F.least("last_day", "visit_ends")
     due = _is_due(weekday_frequencies)

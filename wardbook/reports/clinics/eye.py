@@ -35,19 +35,18 @@ def _count_entries(records: Records, period: Period, corrected: bool) -> DataFra
         for name, answer in answers.items()
     }
     counted["surgeries"] = current & dictionary.asks(MINOR_SURGERY)
-    counted["diseases"] = current & F.col("is_eye_disease")
+    counted["diseases"] = current & dictionary.points_to("value_coded", dictionary.is_member_of(EYE_DISEASES))
     counted["acceptances"] = dictionary.asks(ACCEPTANCE_FORM) & (current | F.lit(not corrected))
 
     visitor = F.when(dictionary.asks(PURPOSE), F.col("person_id")).alias("visitor")
     per_visitor = (
-        dictionary.describe(records.obs, "value_coded", is_eye_disease=dictionary.is_member_of(EYE_DISEASES))
-        .where(dictionary.asks(*questions) | F.col("is_eye_disease"))
+        records.obs.where((current & dictionary.asks(*questions)) | counted["diseases"] | counted["acceptances"])
         .groupBy(visitor)
         .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
     )
     return (
         per_visitor.join(records.person.select("person_id"), F.expr("visitor = person_id"), "left")
-        .where("visitor IS NULL OR person_id IS NOT NULL")
+        .withColumns({purpose: F.when(F.isnotnull("person_id"), F.col(purpose)) for purpose in PURPOSES})
         .agg(*[F.sum(name).alias(name) for name in counted])
         .fillna(0)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical.details import ANYWHERE, NO_DETAILS, Details, Setting, with_encounter_details
-from wardbook.clinical.labs import HAS_VALUE, current_results
+from wardbook.clinical.labs import HAS_VALUE, current_results, current_results_of, results_last_saved_in
 from wardbook.clinical.orders import LAB_ORDER, standing_orders
 from wardbook.clinical.patients import IDENTITY, with_patient
 from wardbook.defaults import REPORTING_YEAR
@@ -20,6 +20,7 @@ from wardbook.jobs import job
 from wardbook.operators.crosstab import crosstab_cells, crosstab_with_columns
 from wardbook.operators.filters import among
 from wardbook.operators.joins import splittable, zero_fill
+from wardbook.operators.pruning import Cohort
 from wardbook.period import Period
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
@@ -51,9 +52,8 @@ def count_results_per_test(records: Records, period: Period, *, corrected: bool
     is_choice = F.col("result_type") == CHOICE
     is_positive = F.col("abnormal") if corrected else ~F.col("abnormal")
     counts = (
-        current_results(records)
+        results_last_saved_in(records, period)
         .where(HAS_VALUE)
-        .where(period.covers("lastupdated"))
         .groupBy("concept_id")
         .agg(
             F.count("*").alias("total_count"),
@@ -81,17 +81,10 @@ def list_patients_with_results(
     details: Details = Details(patient=IDENTITY),
 ) -> DataFrame:
     """The current, filled and judged results of samples taken in the period; 'normal' or 'abnormal' ones."""
-    results = current_results(records).where(f"{HAS_VALUE} AND abnormal IS NOT NULL")
-    judged = results.where(period.covers("accession_time")).selectExpr(
-        "*", "if(abnormal, 'abnormal', 'normal') AS outcome"
-    )
-    chosen = records.dictionary.describe(
-        among(judged, "outcome", outcomes),
-        "concept_id",
-        where=records.dictionary.is_named(*as_list(tests)),
-        how="inner",
-        test="full_name",
-    )
+    is_judged = F.expr(f"{HAS_VALUE} AND abnormal IS NOT NULL")
+    is_wanted = is_judged & period.covers("accession_time") & records.dictionary.asks(*as_list(tests))
+    judged = current_results(records, is_wanted).selectExpr("*", "if(abnormal, 'abnormal', 'normal') AS outcome")
+    chosen = records.dictionary.describe(among(judged, "outcome", outcomes), "concept_id", test="full_name")
     lines = details.add_patient(chosen, records, "patient_id", age_on="accession_time")
     result = ["test", "accession_time", "value", "outcome"]
     return details.arrange(lines, ["result_id", "patient_id"], details.patient_columns, result)
@@ -123,7 +116,8 @@ def list_lab_orders(
     orders = ordered_tests(records, period, tests).selectExpr(
         "order_id", "patient_id", "encounter_id", "test", "date_created AS ordered_at"
     )
-    results = current_results(records).select(
+    ordered = Cohort.of(orders)
+    results = current_results_of(records, ordered.select("order_id"), "order_id").select(
         "result_id",
         "order_id",
         "abnormal",
@@ -134,7 +128,7 @@ def list_lab_orders(
     if values:
         wanted = ValueFilter.parse(values)
         results = results.where(wanted.in_range("result_value") | F.col("result_text").isin(*wanted.literals))
-    lines = splittable(orders).join(results, "order_id", "inner" if values else "left")
+    lines = ordered.rows.join(splittable(results), "order_id", "inner" if values else "left")
     if not referred_out:
         lines = lines.where(~holds("referred_out"))
 

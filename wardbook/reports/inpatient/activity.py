@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clinical import diagnoses
-from wardbook.clinical.admissions import admitted
+from wardbook.clinical.admissions import admission_log, admitted
 from wardbook.clinical.beds import bed_spells
 from wardbook.clinical.observations import observations
 from wardbook.clinical.visits import EMERGENCY, live_visits
@@ -92,11 +92,12 @@ def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataF
         "obstetric": records.dictionary.is_member_of(OBSTETRIC_SET),
         "abortions": records.dictionary.is_named(ABORTION),
     }
-    described = records.dictionary.describe(records.obs, "value_coded", **answers)
-    kinds = (
-        {kind: is_current & F.col(kind) for kind in answers} | _tetanus_flags(records, is_current, corrected)
-    )
-    cases = diagnoses.with_activity(described.where(any_of(kinds.values())).withColumns(kinds), records)
+    kinds = {kind: is_current & records.dictionary.points_to("value_coded", answers[kind]) for kind in answers}
+    kinds |= _tetanus_flags(records, is_current, corrected)
+    # A search of text cannot reach the scan, and would keep the other tests from it. This wider test can.
+    may_hold_phrase = F.isnotnull("value_text") & (is_current | records.dictionary.asks(CONSULTATION_NOTE))
+    scanned = records.obs.where(may_hold_phrase | any_of(kinds[kind] for kind in answers))
+    cases = diagnoses.with_activity(scanned.where(any_of(kinds.values())).withColumns(kinds), records)
     findings = cases.withColumns({kind: F.col(kind) & F.col("is_active") for kind in answers})
 
     encounters = records.encounter.where("visit_id IS NOT NULL").select("encounter_id", "visit_id")
@@ -150,9 +151,8 @@ def draw_up_return(
 ) -> DataFrame:
     """All twelve lines: the clinical ones, the census figures, and patient days (null without any stay)."""
     patient_days = bed_spells(records, period, today).agg(F.sum("stay_days").alias("patient_days"))
-    return _as_return(
-        [*_case_totals(records, period, corrected), ward_traffic(records, period), patient_days]
-    )
+    traffic = ward_traffic(admission_log(records), records, period)
+    return _as_return([*_case_totals(records, period, corrected), traffic, patient_days])
 
 
 @job

@@ -33,13 +33,14 @@ from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
 from wardbook.sources.filed_table import FiledTable, by_year
 from wardbook.sources.records import Records
-from wardbook.sources.scratch import output_folder
+from wardbook.sources.scratch import materialize, output_folder
 from wardbook.sources.sinks import publish
 
 _CLOSING_TOTAL = "previous + admission - discharge AS total"
+_MOVEMENT = ("patient_id", "encounter_type", "encounter_datetime", "voided", "date_voided", "void_reason")
 
 
-def ward_traffic(records: Records, period: Period) -> DataFrame:
+def ward_traffic(log: DataFrame, records: Records, period: Period) -> DataFrame:
     """One row with the period's `admission`, `discharge`, `refer_in`, `refer_out` and `death` counts.
 
     An undone discharge counts as a discharge when it happened and as an admission when it was undone.
@@ -47,7 +48,7 @@ def ward_traffic(records: Records, period: Period) -> DataFrame:
     """
     returned = is_undone_discharge() & period.covers("date_voided")
     in_period = period.covers("encounter_datetime")
-    movements = admission_log(records).select(
+    movements = log.select(
         "patient_id",
         is_live(ADMISSION).alias("was_admitted"),
         (~F.col("voided")).alias("was_inpatient"),
@@ -78,8 +79,9 @@ def ward_traffic(records: Records, period: Period) -> DataFrame:
 
 def take_census(records: Records, period: Period) -> DataFrame:
     """The admissions carried over into the period, its traffic, and the closing total."""
-    carried_over = admissions_open_on(records, period.start).agg(F.count("*").alias("previous"))
-    census = side_by_side(carried_over, ward_traffic(records, period))
+    log = materialize(admission_log(records).select(*_MOVEMENT))
+    carried_over = admissions_open_on(log, period.start).agg(F.count("*").alias("previous"))
+    census = side_by_side(carried_over, ward_traffic(log, records, period))
     return census.selectExpr(
         "previous", "admission", "refer_in", "discharge", "refer_out", "death", _CLOSING_TOTAL
     )
@@ -159,7 +161,7 @@ def list_open_admissions(records: Records, today: date) -> DataFrame:
         latest_per_key(open_stays, ["visit_id"], ["date_started", "bed_id"]).select("visit_id", "bed_id")
     )
     admissions = with_ward(
-        join_summary(admissions_open_on(records, today), current_beds, "visit_id"), records
+        join_summary(admissions_open_on(admission_log(records), today), current_beds, "visit_id"), records
     )
     return admissions.selectExpr(
         "encounter_id", "patient_id", "visit_id", "encounter_datetime AS admitted_at", "bed_number", "ward"

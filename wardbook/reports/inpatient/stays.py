@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.clinical.admissions import ADMISSION, admitted, is_live, stays
+from wardbook.clinical.admissions import ADMISSION, DISCHARGE, admission_log, is_live, stays
 from wardbook.clinical.beds import with_ward
 from wardbook.clinical.details import NO_DETAILS, Details
 from wardbook.clinical.diagnoses import CODED_DIAGNOSIS
-from wardbook.clinical.labs import current_results
+from wardbook.clinical.labs import SAMPLE, current_results_of, edge_accessions
 from wardbook.clinical.observations import (
     Field,
     Kind,
@@ -24,13 +24,14 @@ from wardbook.clinical.observations import (
 )
 from wardbook.clinical.orders import prescriptions
 from wardbook.clinical.patients import with_patient
-from wardbook.clinical.visits import in_visits, live_visits
+from wardbook.clinical.visits import in_visits
 from wardbook.defaults import REPORTING_YEAR, TODAY
 from wardbook.functions.dates import days_between, local_moment
 from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.operators.joins import splittable, stack
-from wardbook.operators.ranking import latest_per_key, top_per_key
+from wardbook.operators.pruning import Cohort
+from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
 from wardbook.sources.records import Records
 from wardbook.sources.sinks import publish
@@ -75,41 +76,38 @@ def list_inpatients(
 
 
 def describe_admissions(records: Records, *, today: date = TODAY) -> DataFrame:
-    """Each patient's latest stay: its dates, its nights so far, who admitted, and the bed taken last."""
-    admissions = records.encounter.where(is_live(ADMISSION))
-    first_admissions = top_per_key(admissions, ["visit_id"], ["encounter_datetime", "encounter_id"])
-    taken = live(records.encounter).selectExpr("visit_id", "inline(bed_stays)")
-    last_beds = latest_per_key(taken, ["visit_id"], ["date_started", "bed_id"])
-    described = (
-        latest_per_key(stays(records), ["patient_id"], ["admitted_at", "visit_id"])
-        .join(first_admissions.selectExpr("visit_id", "providers AS admitted_by"), "visit_id")
-        .join(last_beds.select("visit_id", "bed_id"), "visit_id", "left")
-        .withColumn("nights", days_between("admitted_at", F.coalesce("discharged_at", local_moment(today))))
+    """Each patient's latest live admission: its dates, its nights so far, who admitted, and the bed taken last.
+
+    The admission ends with its visit's first live discharge that is strictly later.
+    """
+    log = live(admission_log(records))
+    admissions = log.where(is_live(ADMISSION)).selectExpr(
+        "patient_id", "visit_id", "encounter_id", "encounter_datetime AS admitted_at", "providers AS admitted_by"
+    )
+    latest = Cohort.of(latest_per_key(admissions, ["patient_id"], ["admitted_at", "encounter_id"]).drop("encounter_id"))
+    in_visit = latest.join(live(records.encounter).drop("patient_id"), "visit_id")
+    closes = is_live(DISCHARGE) & (F.col("encounter_datetime") > F.col("admitted_at"))
+    described = splittable(in_visit).groupBy(*latest.rows.columns).agg(
+        F.min(F.when(closes, F.col("encounter_datetime"))).alias("discharged_at"),
+        F.expr("max(array_max(transform(bed_stays, stay -> struct(stay.date_started, stay.bed_id)))).bed_id AS bed_id"),
     )
-    stay = ["patient_id", "visit_id", "admitted_at", "discharged_at", "nights", "admitted_by"]
+    nights = days_between("admitted_at", F.coalesce("discharged_at", local_moment(today))).alias("nights")
+    stay = ["patient_id", "visit_id", "admitted_at", "discharged_at", nights, "admitted_by"]
     return with_ward(described, records).select(*stay, "bed_number", "ward")
 
 
-def edge_accessions(results: DataFrame, first: int, last: int) -> DataFrame:
-    """The tests (`concept_id`) of each visit's `first` earliest and `last` latest samples; some twice."""
-    sample = ["accession_time", "accession_id"]
-    tests = results.select("visit_id", *sample, "concept_id").distinct()
-    from_start = top_per_key(tests, ["visit_id"], sample, first, ties=True)
-    from_end = top_per_key(tests, ["visit_id"], [F.desc(column) for column in sample], last, ties=True)
-    return stack([from_start, from_end]).select("visit_id", "concept_id")
-
-
 def summarize_stays(records: Records, *, first_accessions: int = 1, last_accessions: int = 1) -> DataFrame:
     """For every admitted visit: dates, weight on arrival and leaving, notes, diagnoses, drugs and tests."""
-    dictionary = records.dictionary
+    dictionary, cohort = records.dictionary, Cohort.of(stays(records))
+    visits = cohort.select("visit_id")
     noted = with_answer(field_observations(records, SUMMARY_FIELDS, CODED_DIAGNOSIS), records)
     prescribed = prescriptions(records).select("encounter_id", "drug_name")
-    visits = admitted(live_visits(records).select("visit_id"), records)
-    results = splittable(current_results(records).join(visits, "visit_id", "left_semi"))
-    tested = edge_accessions(results, first_accessions, last_accessions)
+    encounters = visits.join(live(records.encounter).select("encounter_id", "visit_id"), "visit_id")
+    tests = splittable(current_results_of(records, visits, "visit_id")).select("visit_id", *SAMPLE, "concept_id")
+    tested = edge_accessions(tests.distinct(), first_accessions, last_accessions)
     entries = stack(
         [
-            in_visits(stack([noted, prescribed]), records, visits),
+            stack([noted, prescribed]).join(encounters, "encounter_id"),
             dictionary.describe(tested, "concept_id", test="full_name").select("visit_id", "test"),
         ]
     )
@@ -126,7 +124,7 @@ def summarize_stays(records: Records, *, first_accessions: int = 1, last_accessi
         *latest_values(records, SUMMARY_FIELDS),
         *[F.sort_array(F.collect_set(item)).alias(name) for name, item in lists.items()],
     )
-    summaries = stays(records).join(per_visit, "visit_id", "left")
+    summaries = cohort.rows.join(per_visit, "visit_id", "left")
     return with_patient(summaries, records, "patient_id", ["identifier", "patient_name"]).select(
         "visit_id",
         "identifier",

@@ -14,6 +14,7 @@ from wardbook.functions.dates import day_of, month_of
 from wardbook.jobs import job
 from wardbook.operators.filters import live
 from wardbook.operators.joins import stack
+from wardbook.operators.pruning import probably_among
 from wardbook.operators.reshape import DAY_COLUMNS, day_of_month_grid
 from wardbook.period import Period
 from wardbook.sources.records import Records
@@ -35,14 +36,15 @@ def fill_morbidity_sheets(
     first_days = [month.start for month in months if month.is_calendar_month]
     is_listed = records.dictionary.is_listed(diagnoses, None if diagnoses else REPORTABLE_SET)
 
-    answers, encounters = records.obs, records.dated("encounter", Period.spanning(months))
+    answers = records.dictionary.keep(records.obs, "value_coded", is_listed)
+    encounters = records.dated("encounter", Period.spanning(months))
     if corrected:
         answers, encounters = live(answers), live(encounters)
     else:
         encounters = encounters.where(F.col("encounter_datetime") <= F.last_day(day_of("encounter_datetime")))
-    listed = records.dictionary.describe(
-        answers, "value_coded", where=is_listed, how="inner", diagnosis="full_name"
-    )
+    # The encounter dates an answer, so only the encounters' ids can keep other years out of the join.
+    answers = probably_among(answers, "encounter_id", encounters.select("encounter_id"))
+    listed = records.dictionary.describe(answers, "value_coded", diagnosis="full_name")
     cases = listed.join(
         encounters.select("encounter_id", day_of("encounter_datetime").alias("day")), "encounter_id"
     )
