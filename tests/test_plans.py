@@ -4,18 +4,21 @@ import json
 from datetime import date, time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
-from tests.compare import assert_same_rows, only_row, rows, run_duckdb
+from tests.compare import assert_same_rows, comparable, only_row, rows, run_duckdb
 from tests.hospital import JANUARY
 from tests.interruptions import Interrupted, stop_before_commit
 from wardbook import Records
 from wardbook.cli import main, parse_option
 from wardbook.defaults import REPORTING_YEAR
+from wardbook.jobs import all_jobs, sql_statement
 from wardbook.plans.bundle import BundledReport, report_bundle
 from wardbook.plans.catalog import EXAMPLE_CATALOG, Catalog, Request, read_catalog
-from wardbook.plans.options import CatalogError
+from wardbook.plans.catalog_run import catalog_report_run
+from wardbook.plans.options import CatalogError, Context
 from wardbook.plans.report_queue import StatusLog, report_queue_run, work_through
 from wardbook.plans.report_types import read_plan, report_types
 from wardbook.plans.sql_file import EXAMPLE_FILE, bind_period, run_sql
@@ -149,7 +152,7 @@ def test_faulty_entries_are_explained(entry, complaint):
 def test_the_date_of_the_run_reaches_nested_reports(hospital):
     hospital.contact(bed_stays=[{"bed_id": 1, "date_started": "2019-01-10"}])
     entry = {"type": "concatenated", "config": {"reports": [{"name": "Stays", "type": "lengthOfStay"}]}}
-    report = read_plan(entry, today=date(2019, 1, 14)).report(hospital.records(), JANUARY)
+    report = read_plan(entry, Context(today=date(2019, 1, 14))).report(hospital.records(), JANUARY)
     assert rows(report, "stay_days") == [(4,)]
 
 
@@ -187,6 +190,42 @@ def test_a_stopped_queue_resumes_and_writes_exactly_the_requested_lines(spark, s
         assert len(written) == status.row_count
         lines += [(status.report, status.month, line[0]) for line in written]
     assert_same_rows(lines, run_duckdb(scrambled_dir, REQUESTED_LINES)[1])
+    assert sum(spark.read.parquet(str(report)).count() for report in tmp_path.glob("reports/*")) == len(lines)
+
+
+def statement_of_entry(name):
+    """Each entry of the standard catalog is the job of its name, but for three."""
+    same_as = {"lab_sql": "lab_test_counts", "started_visits": "visit_listing"}
+    sql = sql_statement(all_jobs()[same_as.get(name, name)])
+    if name == "started_visits":
+        return f"{sql.rpartition('WHERE')[0]} WHERE year(date_started) = 2019)"
+    if name == "obs_count_report":
+        return f"{sql} WHERE question IN ('Chief Complaint', 'Systolic', 'Diastolic')"
+    return sql
+
+
+def test_the_standard_catalog_delivers_the_rows_of_its_jobs_and_accounts_for_them(spark, scrambled_dir, tmp_path):
+    account, expected = catalog_report_run(spark, scrambled_dir, output=tmp_path), []
+    folders = list(tmp_path.glob("*/"))
+    for folder in folders:
+        columns, lines = run_duckdb(scrambled_dir, statement_of_entry(folder.name))
+        written = pq.read_table(folder)
+        assert written.column_names == columns, folder.name
+        assert_same_rows(written.to_pylist(), lines)
+        for column, values in zip(columns, zip(*map(comparable, lines))):
+            expected.append((folder.name, column, len(values), values.count(None), len(set(values) - {None})))
+    assert len(folders) == 29
+    assert_same_rows(account.collect(), expected)
+
+
+def test_a_catalog_run_accounts_for_an_empty_report_and_refuses_a_faulty_entry(hospital, tmp_path):
+    catalog = tmp_path / "catalog.json"
+    entry = {"type": "frequencies", "config": {"conceptNames": ["Pulse"]}}
+    catalog.write_text(json.dumps({"$typeAliases": {"frequencies": "ObsValueCount"}, "Pulses": entry}))
+    columns = ("observations", "question", "value")
+    assert rows(hospital.run("catalog_report_run", catalog=catalog)) == [("Pulses", name, 0, 0, 0) for name in columns]
+    with pytest.raises(CatalogError, match="paperLedger"):
+        hospital.run("catalog_report_run", catalog=EXAMPLE_CATALOG)
 
 
 def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_path):
@@ -220,7 +259,7 @@ def test_the_queue_command_goes_on_past_a_failure_and_retries_it(hospital, tmp_p
     query.write_text("SELECT visit_id FROM visit")
     assert main(command) == 0
     assert outcomes()[3] == ("done", 1)
-    assert [file.read_text() for file in tmp_path.glob("out/reports/mine/*/*/*.csv")] == ["visit_id\n1\n"]
+    assert [file.read_text() for file in tmp_path.glob("out/reports/mine/*/*.csv")] == ["visit_id\n1\n"]
 
 
 def test_queued_returns_and_crosstabs_are_written_in_print_order(hospital, tmp_path):
@@ -236,7 +275,7 @@ def test_queued_returns_and_crosstabs_are_written_in_print_order(hospital, tmp_p
         hospital.records(), catalog, [Request(name, JANUARY) for name in catalog.plans], tmp_path, "csv"
     )
 
-    counts, pulses = (next(tmp_path.glob(f"reports/{name}/*/*/*.csv")).read_text() for name in catalog.plans)
+    counts, pulses = (next(tmp_path.glob(f"reports/{name}/*/*.csv")).read_text() for name in catalog.plans)
     assert counts.splitlines()[1:] == ["0,General OPD,1", "3,Eye,1", "8,Total OPD,2", "9,IPD,1"]
     assert pulses.splitlines() == ["is_total,gender,70.00", "false,F,2", "false,M,1", "true,,3"]
 
@@ -252,7 +291,7 @@ def test_a_bundle_writes_each_section_with_its_own_columns(hospital, tmp_path):
     ]
     bundle = report_bundle(hospital.spark, hospital.data_dir(), JANUARY, tmp_path, reports)
     assert rows(bundle) == [(1, "Zebra", 7, "1.5", None), (2, "Ant", None, "x", 31)]
-    written = {folder.name: hospital.spark.read.parquet(str(folder)).columns for folder in tmp_path.iterdir()}
+    written = {folder.name: hospital.spark.read.parquet(str(folder)).columns for folder in tmp_path.glob("*/")}
     assert written == {"01_zebra": ["id", "value"], "02_ant": ["value", "days"]}
 
 

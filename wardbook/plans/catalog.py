@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import zlib
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
@@ -10,14 +10,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from wardbook.defaults import TODAY
+from wardbook.functions.columns import snake_case
 from wardbook.period import Period
-from wardbook.plans.options import CatalogError, Options
+from wardbook.plans.options import CatalogError, Context, Options, read_json
 from wardbook.plans.report_types import Plan, read_plan
 from wardbook.sources.files import Location
 
 EXAMPLE_CATALOG = f"file://{Path(__file__).resolve().with_name('example_catalog.json')}"
 EXAMPLE_REQUESTS = f"file://{Path(__file__).resolve().with_name('example_requests.json')}"
 
+_DEFINITIONS = ("$typeAliases", "$ageGroups", "$rangeGroups")
+
 
 @dataclass
 class Catalog:
@@ -36,11 +39,18 @@ class Request:
 
 
 def read_catalog(spark: SparkSession, path: str, today: date = TODAY) -> Catalog:
-    """Read an object that maps each report's key to its `type` and `config`, and check every entry."""
-    catalog = Catalog()
-    for key, entry in _read_json(spark, path, dict).items():
+    """Read an object that maps each report's key to its `type` and `config`, and check every entry.
+
+    The keys `$typeAliases`, `$ageGroups` and `$rangeGroups` hold definitions for all entries instead.
+    """
+    entries, catalog = read_json(spark, path, dict), Catalog()
+    definitions = [entries.pop(key, {}) for key in _DEFINITIONS]
+    if not all(isinstance(definition, dict) for definition in definitions):
+        raise CatalogError(f"each of {_DEFINITIONS} must be a JSON object")
+    context = Context(today, *definitions, folder=Location(spark, path).qualified().rpartition("/")[0])
+    for key, entry in entries.items():
         try:
-            catalog.plans[key] = read_plan(entry, today)
+            catalog.plans[key] = read_plan(entry, context)
         except CatalogError as fault:
             catalog.faults[key] = str(fault)
     return catalog
@@ -49,7 +59,7 @@ def read_catalog(spark: SparkSession, path: str, today: date = TODAY) -> Catalog
 def read_requests(spark: SparkSession, path: str) -> list[Request]:
     """Read a list of `report`, `start` and `end`. With `monthly`, each month is a request of its own."""
     requests = []
-    for entry in map(Options, _read_json(spark, path, list)):
+    for entry in map(Options, read_json(spark, path, list)):
         report, period = entry.text("report"), Period(entry.text("start"), entry.text("end"))
         requests += [
             Request(report, part) for part in (period.months() if entry.flag("monthly") else [period])
@@ -58,11 +68,6 @@ def read_requests(spark: SparkSession, path: str) -> list[Request]:
     return list(dict.fromkeys(requests))
 
 
-def _read_json(spark: SparkSession, path: str, shape: type) -> dict | list:
-    try:
-        content = json.loads(Location(spark, path).read_text())
-    except json.JSONDecodeError as error:
-        raise CatalogError(f"{path} is not JSON: {error}") from error
-    if not isinstance(content, shape):
-        raise CatalogError(f"{path} must hold a JSON {'object' if shape is dict else 'list'}")
-    return content
+def folder_name(key: str) -> str:
+    """A report's folder. Keys that differ only in case or punctuation still get different ones."""
+    return key if key and snake_case(key) == key else f"{snake_case(key)}-{zlib.crc32(key.encode()):08x}"

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from typing import TypeVar
 
+from pyspark.sql import SparkSession
+
 from wardbook.defaults import TODAY
+from wardbook.functions.columns import by_column
+from wardbook.sources.files import Location
 
 _Choice = TypeVar("_Choice")
 _REQUIRED = object()
@@ -16,16 +22,28 @@ class CatalogError(ValueError):
     """A catalog, one of its entries or a request is not well formed."""
 
 
-class Options:
-    """Hand-written catalogs often quote booleans and numbers, so those are accepted as text too.
+@dataclass(frozen=True)
+class Context:
+    """What the entries of one catalog share: the date of the run, and what the catalog defines once.
 
-    `today` is not written in the entry. It is the date of the run, for the reports that need one.
+    `type_aliases` maps the site's names for report types to the library's. The groups map names to lists of
+    bands, as written. Paths that are not absolute start from `folder`.
     """
 
-    def __init__(self, written: object, today: date = TODAY) -> None:
+    today: date = TODAY
+    type_aliases: Mapping[str, str] = field(default_factory=dict)
+    age_groups: Mapping[str, object] = field(default_factory=dict)
+    range_groups: Mapping[str, object] = field(default_factory=dict)
+    folder: str = "."
+
+
+class Options:
+    """Hand-written catalogs often quote booleans and numbers, so those are accepted as text too."""
+
+    def __init__(self, written: object, context: Context = Context()) -> None:
         if not isinstance(written, dict):
             raise CatalogError(f"expected an object of options, not {written!r}")
-        self.today = today
+        self.context = context
         self._written = written
         self._asked: set[str] = set()
 
@@ -48,8 +66,10 @@ class Options:
             raise CatalogError(f"{name} must be true or false, not {value!r}")
         return value == "true"
 
-    def count(self, name: str, default: int) -> int:
-        value = str(self.value(name, default)).strip()
+    def count(self, name: str, default: int | None = None) -> int | None:
+        if self.value(name, None) is None:
+            return default
+        value = str(self.value(name)).strip()
         if not value.isdecimal() or int(value) < 1:
             raise CatalogError(f"{name} must be a whole number from 1, not {value!r}")
         return int(value)
@@ -62,6 +82,13 @@ class Options:
             raise CatalogError(f"{name} must name at least one")
         return tuple(value)
 
+    def labels(self, name: str, *, required: bool = False) -> dict[str, str]:
+        """Names that become columns, by column: a list of names, or an object from column names to names."""
+        value = self.value(name, [])
+        if isinstance(value, dict):
+            return dict(zip(value, Options({name: list(value.values())}).names(name, required=required)))
+        return by_column(self.names(name, required=required))
+
     def choice(self, name: str, choices: Mapping[str, _Choice]) -> _Choice:
         """What the written word stands for. The first choice is the default."""
         value = self.text(name, next(iter(choices)))
@@ -73,3 +100,14 @@ class Options:
         """A misspelled filter would silently widen a report, so options that nobody asked for are errors."""
         if unknown := self._written.keys() - self._asked:
             raise CatalogError(f"unknown options {sorted(unknown)}")
+
+
+def read_json(spark: SparkSession, path: str, shape: type) -> dict | list:
+    """The content of a JSON file, which must be a `dict` or a `list` as `shape` says."""
+    try:
+        content = json.loads(Location(spark, path).read_text())
+    except json.JSONDecodeError as error:
+        raise CatalogError(f"{path} is not JSON: {error}") from error
+    if not isinstance(content, shape):
+        raise CatalogError(f"{path} must hold a JSON {'object' if shape is dict else 'list'}")
+    return content

@@ -1,7 +1,7 @@
 """Working through requested reports, so that a stopped run can be started again.
 
-A request counts as done only once a status that names its folder has been stored. Every attempt writes to
-new folders, so whatever a stopped attempt left behind is never named, and the next attempt takes its place.
+A request counts as done only once a status that names its folder has been stored. Every attempt writes a hidden
+draft, which then takes the request's place under `reports`. That tree therefore holds each line once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.defaults import TODAY
-from wardbook.functions.columns import each_that_applies, snake_case
+from wardbook.functions.columns import each_that_applies
 from wardbook.functions.dates import month_of
 from wardbook.jobs import job
 from wardbook.operators.ranking import latest_per_key
@@ -29,6 +29,7 @@ from wardbook.plans.catalog import (
     EXAMPLE_REQUESTS,
     Catalog,
     Request,
+    folder_name,
     read_catalog,
     read_requests,
 )
@@ -37,7 +38,7 @@ from wardbook.session import concurrently
 from wardbook.sources.files import Location
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import output_folder
-from wardbook.sources.sinks import publish, read_report, write_rows
+from wardbook.sources.sinks import Draft, publish, read_report, write_rows
 
 DONE, REJECTED, FAILED = "done", "rejected", "failed"
 
@@ -73,8 +74,12 @@ class StatusLog:
         lines = self._spark.read.json(str(self._folder), self._SCHEMA)
         return latest_per_key(lines, ["report", "start", "end"], ["run"])
 
-    def finished(self) -> set[Request]:
-        done = self.read().where(F.col("status") == DONE).select("report", "start", "end")
+    def of(self, requests: Sequence[Request]) -> DataFrame:
+        asked_for = [f"{request.report}_{request.period}" for request in requests]
+        return self.read().where(F.concat_ws("_", "report", "start", "end").isin(asked_for)).drop("run")
+
+    def finished(self, requests: Sequence[Request]) -> set[Request]:
+        done = self.of(requests).where(F.col("status") == DONE).select("report", "start", "end")
         return {Request(report, Period(start, end)) for report, start, end in done.collect()}
 
 
@@ -90,34 +95,31 @@ def _write_listing(
     counts = dict(written.groupBy("requested").count().collect())
     for period in periods:
         if str(period) not in counts:
-            write_rows(lines.limit(0), _folder_of(attempt, period), file_format)
+            write_rows(lines.limit(0), f"{attempt}/{_folder_of(period)}", file_format)
     return {period: counts.get(str(period), 0) for period in periods}
 
 
-def _folder_of(attempt: str, period: Period) -> str:
-    return f"{attempt}/requested={period}"
+def _folder_of(period: Period) -> str:
+    return f"requested={period}"
 
 
 def _write(
     records: Records, plan: Plan, requests: Sequence[Request], folder: str, file_format: str
 ) -> dict[Request, dict]:
-    """Write the requests of one run into new folders, and return their statuses."""
+    """Write the requests of one run, put them in their places, and return their statuses."""
     report, periods = requests[0].report, [request.period for request in requests]
-    attempt = f"{folder}/reports/{snake_case(report)}/attempt-{uuid.uuid4().hex[:12]}"
+    draft = Draft(records.spark, folder)
     if plan.dated_by:
-        counts = _write_listing(records, plan, periods, attempt, file_format)
+        counts = _write_listing(records, plan, periods, str(draft.folder), file_format)
     else:
         (period,) = periods
-        lines, path = plan.report(records, period), _folder_of(attempt, period)
+        lines, path = plan.report(records, period), str(draft.folder / _folder_of(period))
         counts = {period: publish(lines, path, order_by=plan.order_by, file_format=file_format).count()}
-    return {
-        Request(report, period): {
-            "status": DONE,
-            "row_count": count,
-            "output_path": _folder_of(attempt, period),
-        }
-        for period, count in counts.items()
-    }
+    statuses = {}
+    for period, count in counts.items():
+        place = draft.deliver(_folder_of(period), f"reports/{folder_name(report)}/{_folder_of(period)}")
+        statuses[Request(report, period)] = {"status": DONE, "row_count": count, "output_path": str(place)}
+    return statuses
 
 
 def _runs(catalog: Catalog, requests: Sequence[Request]) -> list[list[Request]]:
@@ -152,11 +154,10 @@ def work_through(
             statuses = dict.fromkeys(run, {"status": FAILED, "reason": str(error)})
         log.record(statuses)
 
-    finished = log.finished()
+    finished = log.finished(requests)
     pending = [request for request in requests if request not in finished]
     concurrently(records.spark, serve, [(run,) for run in _runs(catalog, pending)])
-    asked_for = [f"{request.report}_{request.period}" for request in requests]
-    return log.read().where(F.concat_ws("_", "report", "start", "end").isin(asked_for)).drop("run")
+    return log.of(requests)
 
 
 @job

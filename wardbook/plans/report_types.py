@@ -5,25 +5,22 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wardbook.clinical.details import Details, Setting
-from wardbook.clinical.forms import FORM_LEVELS
-from wardbook.clinical.observations import Kind, fields_of
+from wardbook.clinical.observations import Field, Kind, fields_of
 from wardbook.clinical.patients import ADDRESS_FIELDS, IDENTITY
-from wardbook.defaults import TODAY
-from wardbook.functions.columns import by_column, snake_case
+from wardbook.functions.columns import snake_case
 from wardbook.functions.labels import Band
 from wardbook.functions.value_filter import ValueFilter
 from wardbook.medication.listings import list_prescriptions
-from wardbook.operators.crosstab import crosstab_cells, crosstab_sheet
+from wardbook.operators.crosstab import crosstab_cells, crosstab_sheet, crosstab_with_columns
 from wardbook.operators.reshape import spread_cells
 from wardbook.period import Period
 from wardbook.plans.bundle import BundledReport, bundle_reports
-from wardbook.plans.options import CatalogError, Options
+from wardbook.plans.options import CatalogError, Context, Options
 from wardbook.plans.sql_file import run_sql_file
 from wardbook.reports.clinics import child_welfare, chronic, eye
 from wardbook.reports.diagnostics import imaging, laboratory
@@ -58,7 +55,7 @@ class Plan:
     order_by: Sequence[str] = ()
 
 
-# The band tables that a catalog can name. It may also list bands in place.
+# The band tables that every catalog can name. It may define more, or list bands in place.
 AGE_GROUPS = {"All Ages": observation_counts.ALL_AGES, "Haemoglobin": observation_counts.HAEMOGLOBIN_AGES}
 RANGE_GROUPS = {"Haemoglobin": observation_counts.HAEMOGLOBIN_BANDS}
 
@@ -96,13 +93,14 @@ _PRINT_ORDER = {
 _READERS: dict[str, Callable[[Options], Plan]] = {}
 
 
-def read_plan(entry: object, today: date = TODAY) -> Plan:
+def read_plan(entry: object, context: Context = Context()) -> Plan:
     """The plan for an entry with a `type` and a `config`. Raises `CatalogError` if either is at fault."""
     header = Options(entry)
-    report_type, options = header.text("type"), Options(header.value("config", {}), today)
+    written_type, options = header.text("type"), Options(header.value("config", {}), context)
+    report_type = str(context.type_aliases.get(written_type, written_type))
     if report_type not in _READERS:
         raise CatalogError(f"unknown report type {report_type!r}")
-    if options.text("type", report_type) != report_type:
+    if options.text("type", written_type) != written_type:
         raise CatalogError("the options name another type than the entry")
     plan = _READERS[report_type](options)
     options.refuse_others()
@@ -133,9 +131,9 @@ def _details(options: Options, *, of_visit: bool = False) -> Details:
         raise CatalogError(f"unknown address fields {sorted(unknown)}")
     return Details(
         patient=(*(IDENTITY if options.flag("showPatientInfo", True) else ()), *address),
-        patient_attributes=options.names("patientAttributes") + options.names("personAttributes"),
+        patient_attributes=options.labels("patientAttributes") | options.labels("personAttributes"),
         visit=_VISIT_INFO if of_visit and options.flag("showVisitInfo") else (),
-        visit_attributes=options.names("visitAttributes") if of_visit else (),
+        visit_attributes=options.labels("visitAttributes") if of_visit else (),
         providers=of_visit and options.flag("showProvider"),
         exclude=(
             *(() if options.flag("forDataAnalysis") else _ID_COLUMNS),
@@ -159,6 +157,10 @@ def _of_observations(options: Options) -> dict:
     return _in_context(options) | {"short_names": short_names}
 
 
+def _of_forms(options: Options) -> dict:
+    return _of_observations(options) | {"questions": options.labels("conceptNames")}
+
+
 def _values(options: Options) -> tuple[str, ...]:
     values = options.names("conceptValuesToFilter")
     try:
@@ -168,8 +170,16 @@ def _values(options: Options) -> tuple[str, ...]:
     return values
 
 
-def _bands(options: Options, name: str, known: Mapping[str, Sequence[Band]]) -> Sequence[Band]:
+def _age_bands(options: Options) -> Sequence[Band]:
+    return _bands(options, "ageGroupName", options.context.age_groups, AGE_GROUPS)
+
+
+def _bands(
+    options: Options, name: str, defined: Mapping[str, object], known: Mapping[str, Sequence[Band]]
+) -> Sequence[Band]:
     written = options.value(name, "")
+    if isinstance(written, str):
+        written = defined.get(written, written)
     if not (isinstance(written, list) and written):
         return options.choice(name, known)
     try:
@@ -188,8 +198,14 @@ def _listing(report: Callable[..., DataFrame], date_column: str | None, **option
     )
 
 
+def _fields(options: Options, questions: Mapping[str, str]) -> dict[str, Field]:
+    return fields_of(questions, options.choice("conceptValueType", {"shown": Kind.SHOWN, "number": Kind.NUMBER}))
+
+
 def _sheet(report: Callable[..., DataFrame], **options) -> Plan:
-    """A report whose `cells` are printed as one column per question found."""
+    """A report with a column for each of its `questions`, or else for each question found."""
+    if options.get("questions"):
+        return Plan(partial(report, **options))
     return Plan(lambda records, period: spread_cells(materialize(report(records, period, **options))))
 
 
@@ -215,16 +231,14 @@ def _observations(options: Options) -> Plan:
 def _forms(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"obsDate": None})
     names = options.names("formNamesToFilter", required=True)
-    levels = options.count("maxConceptSetLevels", FORM_LEVELS)
-    return _sheet(forms.list_forms, forms=names, levels=levels, **_of_observations(options))
+    levels = options.count("maxConceptSetLevels")
+    return _sheet(forms.list_forms, forms=names, levels=levels, **_of_forms(options))
 
 
 @_reads("formBuilder")
 def _named_forms(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"obsDate": None})
-    return _sheet(
-        forms.list_named_forms, form_names=options.names("formNamesToFilter"), **_of_observations(options)
-    )
+    return _sheet(forms.list_named_forms, form_names=options.names("formNamesToFilter"), **_of_forms(options))
 
 
 @_reads("obsTemplate")
@@ -235,8 +249,8 @@ def _template(options: Options) -> Plan:
         dated_by=options.choice(
             "applyDateRangeFor", {"encounterDate": "encounter", "encounterCreateDate": "entry"}
         ),
-        levels=options.count("maxConceptSetLevels", FORM_LEVELS),
-        **_of_observations(options),
+        levels=options.count("maxConceptSetLevels"),
+        **_of_forms(options),
     )
 
 
@@ -248,6 +262,7 @@ def _patients_by_date(options: Options) -> Plan:
         "completion_date",
         template=template,
         questions=questions,
+        levels=options.count("maxConceptSetLevels"),
         details=_details(options),
     )
 
@@ -260,19 +275,15 @@ def _answer_count(options: Options) -> Plan:
         closed_visits_only=options.flag("countOnlyClosedVisits"),
         once_per_patient=options.flag("countOncePerPatient"),
     )
-    return Plan(
-        partial(
-            observation_counts.count_answers, counts=[count], ages=_bands(options, "ageGroupName", AGE_GROUPS)
-        )
-    )
+    return Plan(partial(observation_counts.count_answers, counts=[count], ages=_age_bands(options)))
 
 
 @_reads("NumericConceptValuesCount")
 def _range_count(options: Options) -> Plan:
     chosen = {
         "questions": options.names("conceptNames", required=True),
-        "values": _bands(options, "rangeGroupName", RANGE_GROUPS),
-        "ages": _bands(options, "ageGroupName", AGE_GROUPS),
+        "values": _bands(options, "rangeGroupName", options.context.range_groups, RANGE_GROUPS),
+        "ages": _age_bands(options),
         "once_per_patient": options.flag("countOncePerPatient"),
     }
     return Plan(partial(observation_counts.count_by_range, **chosen))
@@ -302,7 +313,7 @@ def _inpatients(options: Options) -> Plan:
     dated_by = options.choice(
         "filterBy", {"Date of Admission": "admission", "Date of Discharge": "discharge"}
     )
-    chosen = {"fields": fields_of(options.names("conceptNames"), Kind.SHOWN), "details": _details(options)}
+    chosen = {"fields": _fields(options, options.labels("conceptNames")), "details": _details(options)}
     return _listing(stays.list_inpatients, stays.STAY_DATES[dated_by], dated_by=dated_by, **chosen)
 
 
@@ -361,13 +372,13 @@ def _enrollments(options: Options) -> Plan:
 @_reads("obsCannedReport")
 def _snapshot(options: Options) -> Plan:
     options.choice("applyDateRangeFor", {"ObsRecording": None})
-    ever = {
-        f"{column}_ever": name for column, name in by_column(options.names("visitIndependentConcept")).items()
-    }
+    ever = options.labels("visitIndependentConcept")
+    if isinstance(options.value("visitIndependentConcept", []), list):
+        ever = {f"{column}_ever": name for column, name in ever.items()}
     chosen = {
         "program": options.text("enrolledProgram"),
-        "in_period": fields_of(options.names("conceptNames", required=True), Kind.SHOWN),
-        "ever": fields_of(ever, Kind.SHOWN),
+        "in_period": _fields(options, options.labels("conceptNames", required=True)),
+        "ever": _fields(options, ever),
         "only_while_enrolled": options.flag("showObsOnlyForProgramDuration"),
     }
     return Plan(partial(enrollments.snapshot_patients, **chosen, details=_details(options)))
@@ -375,13 +386,18 @@ def _snapshot(options: Options) -> Plan:
 
 @_reads("aggregation")
 def _crosstab(options: Options) -> Plan:
-    inner = read_plan(options.value("report"), options.today).report
+    inner = read_plan(options.value("report"), options.context).report
     groups = ("rowGroups", "columnGroups", "distinctGroups")
     rows, columns, distinct = (_columns(options.names(group, required=True)) for group in groups)
     totals = {"total_row": options.flag("showTotalRow"), "total_column": options.flag("showTotalColumn")}
+    values = options.labels("columnValues")
+    if values and len(columns) > 1:
+        raise CatalogError("columnValues needs a single column group")
 
     def crosstab(records: Records, period: Period) -> DataFrame:
         cells = crosstab_cells(inner(records, period), rows, columns, distinct, **totals)
+        if values:
+            return crosstab_with_columns(cells, rows, columns[0], values, **totals)
         return crosstab_sheet(materialize(cells), rows, columns, total_row=totals["total_row"])
 
     return Plan(crosstab, order_by=["is_total", *rows])
@@ -393,8 +409,8 @@ def _bundle(options: Options) -> Plan:
     if not (isinstance(entries, list) and entries):
         raise CatalogError("reports must list at least one report")
     reports = [
-        BundledReport(Options(entry).text("name"), read_plan(entry, options.today).report)
-        for entry in entries
+        BundledReport(header.text("name"), read_plan(entry, options.context).report, header.text("rowId", ""))
+        for entry, header in zip(entries, map(Options, entries))
     ]
     return Plan(partial(bundle_reports, reports=reports))
 
@@ -407,7 +423,9 @@ def _morbidity_sheet(options: Options) -> Plan:
 
 @_reads("sql")
 def _sql_file(options: Options) -> Plan:
-    return Plan(partial(run_sql_file, path=options.text("sqlPath")))
+    path = options.text("sqlPath")
+    is_absolute = path.startswith("/") or ":/" in path
+    return Plan(partial(run_sql_file, path=path if is_absolute else f"{options.context.folder}/{path}"))
 
 
 @_reads("visitRegister")
@@ -417,7 +435,7 @@ def _visit_register(options: Options) -> Plan:
 
 @_reads("childWelfareRegister")
 def _child_welfare_register(options: Options) -> Plan:
-    return Plan(lambda records, period: child_welfare.fill_register(records, today=options.today))
+    return Plan(lambda records, period: child_welfare.fill_register(records, today=options.context.today))
 
 
 @_reads("bedOccupancySeries")
@@ -425,7 +443,7 @@ def _occupancy_series(options: Options) -> Plan:
     chosen = {
         "grain": options.choice("grain", {grain: grain for grain in ("month", *occupancy.GRAINS)}),
         "corrected": options.flag("corrected"),
-        "today": options.today,
+        "today": options.context.today,
     }
     return Plan(
         lambda records, period: occupancy.occupancy_over_time(records, **chosen), order_by=[chosen["grain"]]
@@ -435,7 +453,7 @@ def _occupancy_series(options: Options) -> Plan:
 def _fixed_return(report: Callable[..., DataFrame], options: Options) -> Plan:
     """A return takes today's date if it needs one, and the option `corrected` if it has a corrected form."""
     parameters = inspect.signature(report).parameters
-    chosen = {"today": options.today} if "today" in parameters else {}
+    chosen = {"today": options.context.today} if "today" in parameters else {}
     if "corrected" in parameters:
         chosen["corrected"] = options.flag("corrected")
     return Plan(partial(report, **chosen))
