@@ -28,6 +28,7 @@ from wardbook.llm.tables import running_total, spread, texts_of
 from wardbook.llm.tokenizing import TOKENIZER_BATCH_BYTES, SharedTokenizer
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import materialize
+from wardbook.sources.sinks import publish
 
 _SHARDS = "shard int, name string, id_type string, n_documents bigint, n_null_ids bigint, n_tokens bigint"
 _SHARDS_PER_BLOCK = 4096
@@ -68,9 +69,7 @@ def write_token_files(
     ordered = encoded.repartitionById(len(last_ids) + 1, "shard").sortWithinPartitions(*encoded.columns)
     written = materialize(map_partitions(ordered, write, _SHARDS))
     block = F.floor(F.col("shard") / _SHARDS_PER_BLOCK)
-    manifest = running_total(written, "base", F.col("n_tokens"), [], block, ["shard"])
-    manifest.write.parquet(f"{folder}/manifest", mode="append")
-    return read_manifest(spark, folder)
+    return publish(running_total(written, "base", F.col("n_tokens"), [], block, ["shard"]), f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

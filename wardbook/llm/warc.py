@@ -28,6 +28,7 @@ from wardbook.llm.tables import stored_for_lookup
 from wardbook.operators.joins import join_summary
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import materialize
+from wardbook.sources.sinks import publish
 
 _INDEX = "record_id string, page_id bigint, bundle string, frame int, offset bigint, length bigint"
 _RECORDS = "record_id string, page_id bigint, url string, record_type string, refers_to string, payload binary"
@@ -87,8 +88,7 @@ def write_archive(
                         break
                 writer.finish()
 
-    map_partitions(records, write, _INDEX).write.parquet(f"{folder}/index", mode="append")
-    return read_index(spark, folder)
+    return publish(map_partitions(records, write, _INDEX), f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
