@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook import build_session
 from wardbook.llm.decontamination import drop_contaminated
@@ -69,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     root, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
         folder = f"{root}/{number}-{name}"
-        if not (Location(spark, folder) / "_SUCCESS").exists():
+        if not Location(spark, folder).is_finished():
             publish(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(folder)
     return docs
