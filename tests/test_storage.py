@@ -92,10 +92,11 @@ def test_a_report_is_not_written_over_other_files(spark, tmp_path):
     assert (tmp_path / "keep.txt").read_text() == "mine"
 
 
-def test_a_csv_of_one_column_keeps_its_null_rows(spark, tmp_path):
-    notes = spark.createDataFrame([(None,), ("",), ("a",)], "note string")
-    assert rows(publish(notes, tmp_path / "notes.csv")) == [(None,), ("",), ("a",)]
-    assert spark.read.csv(str(tmp_path / "notes.csv"), header=True).count() == 3
+@pytest.mark.parametrize(("data_type", "values"), [("string", [None, "", "a"]), ("bigint", [None, 1, 2])])
+def test_a_csv_of_one_column_keeps_its_null_rows(spark, tmp_path, data_type, values):
+    lines = [(value,) for value in values]
+    assert rows(publish(spark.createDataFrame(lines, f"only {data_type}"), tmp_path / "lines.csv")) == lines
+    assert spark.read.csv(str(tmp_path / "lines.csv"), header=True).count() == 3
 
 
 def test_a_crashed_report_runs_again_without_the_rows_that_its_tasks_left(spark, tmp_path):

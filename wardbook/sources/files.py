@@ -59,11 +59,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode("utf-8"))
+
+    def create_bytes(self, content: bytes) -> None:
         """Make a new file that appears whole or not at all. An existing file is never replaced."""
         draft = Location(self._spark, self._path.getParent()) / f".draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from wardbook.functions.columns import quoted, unique_names
 from wardbook.sources.files import SUCCESS_MARK, Location
@@ -37,30 +37,32 @@ def write_rows(
 ) -> StructType:
     """Add the rows to a folder, and return the stored schema.
 
-    CSV holds lists and structs as JSON text. A single column gets a blank second one, because its nulls would
-    otherwise be empty lines, which readers skip.
+    CSV holds lists and structs as JSON text. In a single column, a null would be an empty line, which readers
+    skip. So it is written as "", or where that stands for empty text, the column gets a blank second one.
     """
+    # Under an attempt number of its own, this write cannot commit the task files that a crashed one left.
+    options = FORMAT_OPTIONS[file_format] | {"mapreduce.job.application.attempt.id": uuid.uuid4().int % (1 << 31)}
     if file_format == "csv":
         nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED_TYPES)]
         rows = rows.withColumns({name: F.to_json(name, _TIMESTAMP) for name in nested})
-        if len(rows.columns) - len(partition_by) == 1:
+        stored_types = [data_type for name, data_type in rows.dtypes if name not in partition_by]
+        if stored_types == ["string"]:
             rows = rows.withColumn(unique_names(["_"], taken=rows.columns)[0], F.lit(None).cast("string"))
-    # Under an attempt number of its own, this write cannot commit the task files that a crashed one left.
-    writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % (1 << 31))
-    writer.save(folder, file_format, "append", list(partition_by) or None, **FORMAT_OPTIONS[file_format])
+        elif len(stored_types) == 1:
+            options["nullValue"] = '""'
+    rows.write.save(folder, file_format, "append", list(partition_by) or None, **options)
     return rows.schema
 
 
 def read_report(
-    spark: SparkSession, folder: str | list[str], schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, folder: str | list[str], schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a written report with its declared schema. A damaged line is an error, not a row of nulls."""
-    reader = (
-        spark.read.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format], mode="FAILFAST")
-    )
+    reader = spark.read.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format], mode="FAILFAST")
     if file_format == "csv":
         # Null is written as nothing and '' as "". Spark reads both as null unless null has another spelling.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
+        null, has_text = uuid.uuid4().hex, any(isinstance(field.dataType, StringType) for field in schema)
+        reader = reader.options(nullValue=null, emptyValue="" if has_text else null)
     return reader.load(folder)
 
 
