@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardbook.llm.arrays import run_offsets, slabs
-from wardbook.llm.shared_files import create_file, new_folder
+from wardbook.llm.shared_files import full_uri
+from wardbook.sources.files import Location
+from wardbook.sources.scratch import scratch_folder
 
 # Array code needs some tens of bytes per byte of text, so this keeps a worker under about 100 MB.
 BATCH_BYTES = 1 << 20
@@ -82,10 +85,11 @@ def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need be installed only where the job starts."""
     if spark.sparkContext in _SUPPLIED_CONTEXTS or not _LIBRARY.is_dir():
         return
-    folder = new_folder(spark)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    with create_file(path) as file, zipfile.ZipFile(file, "w", strict_timestamps=False) as archive:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.write(module, module.relative_to(_LIBRARY.parent))
-    spark.sparkContext.addPyFile(path)
+    shared = Location(spark, f"{scratch_folder(spark)}.zip")
+    shared.create_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(full_uri(spark, str(shared)))
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)

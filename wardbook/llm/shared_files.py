@@ -17,20 +17,14 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from wardbook.sources.files import Location
-from wardbook.sources.scratch import output_folder
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The folder as a full URI, which means the same on every machine."""
-    return quote(Location(spark, folder).qualified(), safe="/:@")
-
-
-def new_folder(spark: SparkSession, output: str | None = None) -> str:
-    """The URI of the folder that the caller named, else of a new one under `spark.checkpoint.dir`."""
-    return folder_uri(spark, output_folder(spark, output))
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that means the same on every machine."""
+    return quote(Location(spark, path).qualified(), safe="/:@")
 
 
 @contextmanager

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import binary_column, flat_bytes, run_offsets, slabs
 from wardbook.llm.batches import Batches, Columns, map_partitions, map_texts
-from wardbook.llm.shared_files import create_file, folder_uri, map_array
+from wardbook.llm.shared_files import create_file, full_uri, map_array
 from wardbook.llm.tables import running_total, spread, texts_of
 from wardbook.llm.tokenizing import TOKENIZER_BATCH_BYTES, SharedTokenizer
 from wardbook.sources.files import Location
@@ -50,7 +50,7 @@ def write_token_files(
     spark, docs = docs.sparkSession, spread(texts_of(docs))
     if Location(spark, folder).matching("manifest/*.parquet"):
         raise FileExistsError(f"{folder} already holds a token stream")
-    uri, tokenizer = folder_uri(spark, folder), SharedTokenizer(spark, tokenizer_file)
+    uri, tokenizer = full_uri(spark, folder), SharedTokenizer(spark, tokenizer_file)
     id_type = tokenizer.open().id_type
     last_ids = _shard_limits(docs, shards or docs.rdd.getNumPartitions() or 1)
 
@@ -81,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `token_ids` holds little-endian unsigned 32-bit integers, whatever width the files have.
     """
-    uri, manifest = folder_uri(spark, folder), read_manifest(spark, folder)
+    uri, manifest = full_uri(spark, folder), read_manifest(spark, folder)
 
     def read(batches: Batches) -> Iterator[Columns]:
         for shard in (row for batch in batches for row in batch.to_pylist()):

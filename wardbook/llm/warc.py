@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardbook.defaults import TODAY
 from wardbook.llm.batches import Batches, Columns, map_partitions, text_batches
 from wardbook.llm.seekable import FrameReader, FrameWriter
-from wardbook.llm.shared_files import create_file, folder_uri, open_file
+from wardbook.llm.shared_files import create_file, full_uri, open_file
 from wardbook.llm.tables import stored_for_lookup
 from wardbook.operators.joins import join_summary
 from wardbook.sources.files import Location
@@ -61,7 +61,7 @@ def write_archive(
     spark = pages.sparkSession
     if Location(spark, folder).matching("index/*.parquet"):
         raise FileExistsError(f"{folder} already holds an archive")
-    uri, timestamp = folder_uri(spark, folder), f"{captured:%Y-%m-%dT%H:%M:%SZ}"
+    uri, timestamp = full_uri(spark, folder), f"{captured:%Y-%m-%dT%H:%M:%SZ}"
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     key = F.struct(F.col("page_id").cast("bigint").alias("page_id"), F.sha1(html).alias("digest"))
     pages = pages.select(key.alias("key"), F.col("url").cast("string"), html.alias("text"))
@@ -100,7 +100,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has a null payload, and `refers_to` holds the record id of its response.
     """
-    uri = folder_uri(spark, folder)
+    uri = full_uri(spark, folder)
 
     def read(batches: Batches) -> Iterator[Columns]:
         for bundle in (name for batch in batches for name in batch["bundle"].to_pylist()):
@@ -119,7 +119,7 @@ def fetch_records(record_ids: DataFrame, folder: str) -> DataFrame:
     Only the frames that hold them are read, each once.
     """
     spark = record_ids.sparkSession
-    uri = folder_uri(spark, folder)
+    uri = full_uri(spark, folder)
 
     def fetch(batches: Batches) -> Iterator[Columns]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
