@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import join_summary
 from wardbook.sources.scratch import materialize
 
 
@@ -19,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
     edges = materialize(downward.where("node != root").distinct())
     while not _are_stars(edges):
-        lifted = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
+        lifted = join_summary(edges, _least_neighbours(edges).toDF("root", "least"), "root")
         lifted = lifted.select("node", F.coalesce("least", "root").alias("root"))
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        gathered = lifted.join(_least_neighbours(lifted), "node").select(moved, "least")
+        gathered = join_summary(lifted, _least_neighbours(lifted), "node", "inner").select(moved, "least")
         edges = materialize(gathered.toDF("node", "root").distinct())
     return edges.union(edges.select("root").distinct().select("root", "root"))
 

@@ -22,6 +22,7 @@ from wardbook.llm.candidates import candidate_groups, distance_limit
 from wardbook.llm.linking import link_rows
 from wardbook.llm.tables import match_rows, texts_of
 from wardbook.llm.words import HASH_BASE, is_visible, split_words
+from wardbook.operators.joins import join_summary
 from wardbook.sources.scratch import materialize
 
 TREE_DEPTH = 8
@@ -85,7 +86,7 @@ class ShingleSimilarity:
         prefix = F.call_function("shiftrightunsigned", F.col("path"), 8 * (TREE_DEPTH - shortest))
         leaves = leaves.select(F.xxhash64("tree", prefix).alias("bucket"), "node", "tree")
         branching = leaves.groupBy("bucket").count().where("count > 1")
-        entries = leaves.join(branching, "bucket", "left_semi").join(nodes, "node")
+        entries = join_summary(leaves, branching, "bucket", "left_semi").join(nodes, "node")
         path = F.col("codes")[F.col("tree")]
         entries = entries.select("bucket", "node", "sketch", path.alias("path"))
         # Labels that differ agree in each of their two bits by chance.

@@ -23,6 +23,7 @@ from wardbook.llm.batches import BATCH_BYTES, Batches, Columns, map_partitions,
 from wardbook.llm.components import connected_components, unite
 from wardbook.llm.tables import row_key, spread, stored_for_lookup
 from wardbook.llm.tiles import MEETING, arrange_meetings, own_tile, tile_count
+from wardbook.operators.joins import join_summary
 from wardbook.sources.scratch import materialize
 
 # The number of members from which the centre of a large group is estimated. Any centre gives exact results.
@@ -123,7 +124,7 @@ def _verify(seats: DataFrame, contents: DataFrame, measure: Measure) -> DataFram
         F.min(F.when(is_core, F.col("node"))).alias("core_node"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
     )
-    seats = materialize(seats.join(groups, "group"))
+    seats = materialize(join_summary(seats, groups, "group", "inner"))
 
     def compare(batches: Batches) -> Iterator[Columns]:
         for batch, offsets in whole_groups(batches, MEETING):
@@ -176,4 +177,4 @@ def _classes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     members = materialize(members)
     first_node = F.min_by("node", F.struct(F.isnull("id"), "id", "digest"))
     classes = members.groupBy("root").agg(F.min("id").alias("class_id"), first_node.alias("first_node"))
-    return members.select("root", "node", "links").join(classes, "root")
+    return join_summary(members.select("root", "node", "links"), classes, "root", "inner")
