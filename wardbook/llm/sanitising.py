@@ -147,7 +147,7 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) ->
     prior = F.col("with_subject") / max(1, texts.count())
     disclosure = F.try_divide(F.log(F.col("with_both") / F.col("with_term") / prior), F.log(1 / prior))
     revealing = (
-        join_summary(pairs, _document_frequencies(texts, pairs.select("term").distinct()), "term", "inner")
+        join_summary(pairs, _document_frequencies(texts), "term", "inner")
         .select("subject", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     )
@@ -160,8 +160,8 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) ->
     )
 
 
-def _document_frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """How many of all documents hold each of the terms."""
+def _document_frequencies(texts: DataFrame) -> DataFrame:
+    """How many of all documents hold each term. A task shuffles one count per distinct term."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"].to_pylist(), str.isalnum)
@@ -170,8 +170,7 @@ def _document_frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
         return counts["term"].combine_chunks(), counts["text_count_distinct"].combine_chunks()
 
     tallies = map_texts(texts.select("text"), tally, "term bigint, documents bigint")
-    wanted = tallies.join(stored_for_lookup(terms, 1), "term", "left_semi")
-    return wanted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    return tallies.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
 def _mentions(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, str, list[Mention]]]:
