@@ -10,7 +10,7 @@ import zstandard
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import prose
-from wardbook.llm import queries
+from wardbook.llm.__main__ import main
 from wardbook.llm.seekable import FrameReader, FrameWriter
 from wardbook.llm.warc import fetch_records, read_archive, write_archive
 
@@ -83,7 +83,9 @@ def test_the_job_describes_every_page_by_its_full_payload(spark, tmp_path):
     for page, _, html in PAGES:
         payload, kind = (html or "").encode(), ("revisit", 45) if page in (41, 43, None) else ("response", None)
         expected.append((page, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
-    assert_same_rows(queries.web_archive(spark, str(tmp_path)).collect(), expected)
+    main(["web_archive", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/result")).collect(), expected)
+    assert list(tmp_path.glob("out/files/*.warc.zst"))
 
 
 def test_no_pages_give_an_empty_archive_which_is_not_written_twice(spark, tmp_path):
