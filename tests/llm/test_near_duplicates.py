@@ -86,7 +86,9 @@ def test_texts_get_the_links_and_classes_of_brute_force(spark, small_dir):
 def test_a_family_of_near_copies_costs_no_more_than_its_size(spark, meeting_rows):
     family = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(80, 1)), "id").alias("text"))
     assert rows(near_duplicate_classes(family).groupBy("class_id", "n_links").count()) == [(0, 19_999, 20_000)]
-    assert sum(meeting_rows) < 20_000
+    screened, verified = meeting_rows
+    leaves = 20_000 * ShingleSimilarity().trees
+    assert screened < leaves / 10 and verified == 0
 
 
 def test_the_forest_stops_shortening_once_it_has_the_recall():
