@@ -88,15 +88,15 @@ def _tetanus_flags(records: Records, is_current: Column, corrected: bool) -> dic
 def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataFrame:
     """One row counting the distinct (patient, visit) pairs with an obstetric case, injection or abortion."""
     is_current = ~F.col("voided") & period.covers("obs_datetime")
+    dictionary = records.dictionary
     answers = {
-        "obstetric": records.dictionary.is_member_of(OBSTETRIC_SET),
-        "abortions": records.dictionary.is_named(ABORTION),
+        "obstetric": dictionary.points_to("value_coded", dictionary.is_member_of(OBSTETRIC_SET)),
+        "abortions": dictionary.answers(ABORTION),
     }
-    kinds = {kind: is_current & records.dictionary.points_to("value_coded", answers[kind]) for kind in answers}
-    kinds |= _tetanus_flags(records, is_current, corrected)
+    kinds = {kind: is_current & answers[kind] for kind in answers} | _tetanus_flags(records, is_current, corrected)
     # A search of text cannot reach the scan, and would keep the other tests from it. This wider test can.
-    may_hold_phrase = F.isnotnull("value_text") & (is_current | records.dictionary.asks(CONSULTATION_NOTE))
-    scanned = records.obs.where(may_hold_phrase | any_of(kinds[kind] for kind in answers))
+    may_count = any_of([*answers.values(), F.isnotnull("value_text")])
+    scanned = records.obs.where(may_count & (is_current | dictionary.asks(CONSULTATION_NOTE)))
     cases = diagnoses.with_activity(scanned.where(any_of(kinds.values())).withColumns(kinds), records)
     findings = cases.withColumns({kind: F.col(kind) & F.col("is_active") for kind in answers})
 
@@ -113,7 +113,7 @@ def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataF
 
 def _case_totals(records: Records, period: Period, corrected: bool) -> list[DataFrame]:
     dictionary = records.dictionary
-    dictionary.look_up([DELIVERY, CONSULTATION_NOTE, SURGERY_DATE, ABSCONDED, *diagnoses.VOCABULARY])
+    dictionary.look_up([DELIVERY, CONSULTATION_NOTE, SURGERY_DATE, ABSCONDED, ABORTION, *diagnoses.VOCABULARY])
     happened, recorded = period.covers("value_datetime"), period.covers("obs_datetime")
     dated_events = observations(records, [SURGERY_DATE, ABSCONDED]).agg(
         F.count_if(dictionary.asks(SURGERY_DATE) & happened).alias("surgeries"),
