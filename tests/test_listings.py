@@ -178,8 +178,10 @@ def test_a_form_takes_fields_within_its_depth_through_live_parents(hospital):
     empty = hospital.obs(encounter, "Vitals")
     records = hospital.records()
 
-    chosen = list_forms(records, JANUARY, forms=["Vitals"], questions=["Pulse"])
+    chosen = list_forms(records, JANUARY, forms=["Vitals"], questions=["Pulse"], levels=3)
     assert rows(chosen, "form_id", "pulse") == [(form, "1.00,2.00,3.00"), (empty, None)]
+    at_any_depth = list_forms(records, JANUARY, forms=["Vitals"], questions=["Pulse"])
+    assert rows(at_any_depth, "form_id", "pulse") == [(form, "1.00,2.00,3.00,4.00"), (empty, None)]
     found = list_forms(records, JANUARY, forms=["Vitals"], levels=1)
     assert rows(found, "form_id", "cells") == [(form, [("Pulse", "1.00")]), (empty, [])]
 
