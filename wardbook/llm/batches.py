@@ -27,6 +27,9 @@ Batches = Iterable[pa.RecordBatch]
 # One Arrow array, numpy array or list per column of a result.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4_000_000
+
 _LIBRARY = Path(__file__).parents[1]
 _SUPPLIED_CONTEXTS: weakref.WeakSet = weakref.WeakSet()
 
@@ -34,14 +37,23 @@ _SUPPLIED_CONTEXTS: weakref.WeakSet = weakref.WeakSet()
 def map_partitions(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Run `task` over the batches of each partition, and cast the columns that it yields to `schema`."""
-    _supply_library(rows.sparkSession)
+    """Run `task` over the batches of each partition, and cast the columns that it yields to `schema`.
+
+    Unless the session has a setting of its own, Spark is told to hand over 4 MB at a time. Its default of 64 MB
+    would be held several times over by every task, outside the heap.
+    """
+    spark = rows.sparkSession
+    _supply_library(spark)
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(_TRANSFER_BYTES)))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # Workers outlive tasks. With one allocator, Arrow and numpy reuse each other's memory and give it back.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in task(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        pa.system_memory_pool().release_unused()
 
     # `mapInArrow` would take a dot in a column's name for a field of a struct.
     plain_names = [name if name.isidentifier() else f"column {place}" for place, name in enumerate(rows.columns)]

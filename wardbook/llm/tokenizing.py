@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from wardbook.llm.arrays import binary_column, flat_bytes, offsets_of
 
 # Larger batches repeat more of their words, and tokenizing needs little memory per byte.
-TOKENIZER_BATCH_BYTES = 4 << 20
+TOKENIZER_BATCH_BYTES = 2 << 20
 CACHE_BYTES = 32 << 20
 
 _LIBRARY_CALL_SIZE = 512
