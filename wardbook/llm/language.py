@@ -67,7 +67,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to the columns `text` and `lang`, by `steps` steps of backpropagation through time.
 
-    It sees one excerpt of each of at most `rows_per_language` rows per language and `sample_rows` in all.
+    It sees one excerpt of each of about `rows_per_language` rows per language, and of `sample_rows` at most.
     They are drawn from the whole table by a hash of `doc_id` and text, so the same rows give the same model.
     Unless given, each direction has two `units` per language, but no fewer than 8 and no more than 128.
     Rows without a language or without a letter teach nothing; with no others, the model knows no language.
@@ -75,11 +75,15 @@ def train_language_model(
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    largest_languages = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
+    # The draw stands for a place among the language's rows, so no language has to be sorted in one task.
+    place = (draw / 2.0**64 + 0.5) * F.col("count")
     sample = (
-        labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        .select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= rows_per_language)
+        usable.join(F.broadcast(largest_languages), "lang")
+        .where(place < rows_per_language)
+        .select(place.alias("place"), F.col("lang").cast("string"), excerpt.alias("excerpt"))
+        .distinct()
         .orderBy("place", "lang")
         .limit(sample_rows)
         .collect()
