@@ -14,7 +14,7 @@ from tests.physical_plans import recording_written_plans, unscalable_steps
 from wardbook.llm import candidates, linking, tiles
 from wardbook.llm.components import connected_components
 from wardbook.llm.embeddings import CosineSimilarity, near_duplicate_vectors
-from wardbook.llm.jaccard import ShingleSimilarity, near_duplicate_classes
+from wardbook.llm.jaccard import ShingleSimilarity, drop_near_duplicates, near_duplicate_classes
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -83,6 +83,15 @@ def test_texts_get_the_links_and_classes_of_brute_force(spark, small_dir):
     assert not unscalable_steps(plans)
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    text = prose(60, 1)
+    staying = [(1, text), (None, "no id"), (7, None), (7, None), (8, " ")]
+    going = [(1, text), (None, text), (2, f"{text} tail"), (None, "no id")]
+    docs = documents(spark, [*staying, *going, (5, "same id"), (5, "SAME ID")], clashing=True)
+    kept = drop_near_duplicates(docs).withColumn("text", F.lower("text"))
+    assert rows(kept) == rows(documents(spark, [*staying, (5, "same id")], clashing=True))
+
+
 def test_a_family_of_near_copies_costs_no_more_than_its_size(spark, meeting_rows):
     family = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(80, 1)), "id").alias("text"))
     assert rows(near_duplicate_classes(family).groupBy("class_id", "n_links").count()) == [(0, 19_999, 20_000)]

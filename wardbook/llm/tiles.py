@@ -53,4 +53,8 @@ def arrange_meetings(members: DataFrame, carried: Sequence[str], order: Sequence
         "node",
         *carried,
     )
-    return seats.repartition(*MEETING).sortWithinPartitions(*MEETING, *order)
+    # A group's meetings are dealt out in turn. Hashing each would leave several of the largest in one task.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting_number = "bigint(high_tile) * (high_tile + 1) div 2 + low_tile"
+    partition = F.expr(f"int(pmod(hash(`group`) + {meeting_number}, {partitions}))")
+    return seats.repartitionById(partitions, partition).sortWithinPartitions(*MEETING, *order)
