@@ -20,8 +20,8 @@ from wardbook.llm.shared_files import full_uri
 from wardbook.sources.files import Location
 from wardbook.sources.scratch import scratch_folder
 
-# Array code needs some tens of bytes per byte of text, so this keeps a worker under about 100 MB.
-BATCH_BYTES = 1 << 20
+# Array code needs some tens of bytes per byte of text, so this keeps its working memory under about 50 MB.
+BATCH_BYTES = 1 << 19
 
 Batches = Iterable[pa.RecordBatch]
 # One Arrow array, numpy array or list per column of a result.

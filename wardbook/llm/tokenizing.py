@@ -23,7 +23,7 @@ from wardbook.llm.arrays import binary_column, flat_bytes, offsets_of
 
 # Larger batches repeat more of their words, and tokenizing needs little memory per byte.
 TOKENIZER_BATCH_BYTES = 2 << 20
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 22 << 20
 
 _LIBRARY_CALL_SIZE = 512
 _SENTENCE_MARKS = ".,;:!?"
@@ -103,16 +103,17 @@ class PreTokenCache:
 
     def __init__(self, encode: _Encode, id_type: str, limit_bytes: int) -> None:
         self._encode, self._limit_bytes = encode, limit_bytes
-        self._keys = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(np.dtype(id_type))))
+        self._keys = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(np.dtype(id_type))))
         self._uses = np.zeros(0, np.int32)
 
     @property
     def nbytes(self) -> int:
         return self._keys.nbytes + self._ids.nbytes
 
-    def look_up(self, distinct: pa.Array) -> pa.LargeListArray:
+    def look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct pre-tokens. Those not known yet are encoded and remembered."""
+        distinct = distinct.cast(pa.binary())
         asked_as = pc.index_in(self._keys, value_set=distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
         places = np.full(len(distinct), -1)
@@ -124,10 +125,12 @@ class PreTokenCache:
         found = self._ids.take(places)
         while self.nbytes > self._limit_bytes and len(self._keys):
             self._forget_rarest_third()
+        # Each copy of the growing arrays is too large for the gap that the last one left.
+        pa.default_memory_pool().release_unused()
         return found
 
     def _add(self, keys: pa.Array) -> None:
-        texts = keys.cast(pa.large_string())
+        texts = keys.cast(pa.string())
         calls = (texts[at : at + _LIBRARY_CALL_SIZE] for at in range(0, len(texts), _LIBRARY_CALL_SIZE))
         encoded = [pa.array(self._encode(call.to_pylist()), self._ids.type) for call in calls]
         self._keys = pa.concat_arrays([self._keys, keys])
