@@ -88,7 +88,8 @@ def test_odd_turns_are_read_back_unchanged(spark):
         (1, 0, None, None),
         *[(1, 2, "assistant", "twice\n")] * 2,
         (1, 2, "a+b %\n", "tie"),
-        (2, 0, "assistant", prose(100_000, 1)),
+        (2, 0, "assistant", prose(100_000, 1, "ab😀\n")),
+        (2, 1, "assistant", "after many pages"),
         (None, 0, "assistant", ""),
     ]
     digests = queries.format_and_digest(spark.createDataFrame(turns, TURNS).withColumn("score", F.lit("extra")))

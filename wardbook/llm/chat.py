@@ -23,21 +23,24 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 _MESSAGE = ["conv_id", "message_id"]
-_BRANCH = ["conv_id", "branch", "leaf_id", "score"]
+_BRANCH = ["conv_id", "branch"]
+_CHOICE = [*_BRANCH, "leaf_id", "score"]
 _PASSES_TO_ANY_DEPTH = 63
+_AFTER_ALL_TURNS = (1 << 63) - 1
+_PAGE = 1024
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Read rows of (`conv_id`, `turn`, `role`, `text`) as trees in which each row replies to the one before.
+def format_turns(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """Format rows of (`conv_id`, `turn`, `role`, `text`) as trees in which each turn replies to the one before.
 
-    Every row is a message, repeated ones too. Null turns come last, and ties go by role and then by text,
-    where null counts as empty.
+    The result is that of `format_conversations`. Every row is written, repeated ones too. Null turns come last,
+    and the rows of one turn go by role and then by text.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    links = {"message_id": number, "parent_id": F.nullifzero(number - 1), "score": F.lit(0.0)}
-    return turns.withColumns(links).drop("turn")
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_AFTER_ALL_TURNS))
+    contents = _with_contents(turns, turn.alias("message_id"))
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = contents.select(*_MESSAGE).distinct().withColumns({"parent_id": before, "score": F.lit(0.0)})
+    return _render(_chosen_paths(links, 1).join(contents, _MESSAGE), loss_roles)
 
 
 def format_conversations(
@@ -55,19 +58,11 @@ def format_conversations(
     score, role and text counts. Messages without an id, and those in or below a loop, are on no path. Other
     columns are ignored, and an empty table gives no rows.
     """
-    messages = messages.where(F.isnotnull("message_id")).select(
-        # Inside a struct, null equals null in a join.
-        F.struct("conv_id").alias("conv_id"),
-        "message_id",
-        "parent_id",
-        F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
+    messages = _with_contents(messages.where(F.isnotnull("message_id")), "message_id", "parent_id", score)
     links = _least_per_message(messages, "parent_id", "score")
-    *jumps, paths = _climb(materialize(links))
-    steps = _spell_out(_best_leaves(paths, jumps[0], branches), jumps)
     contents = _least_per_message(messages, "parent_id", "score", "role", "text").drop("parent_id", "score")
-    return _render(steps.join(contents, _MESSAGE), loss_roles).withColumn("conv_id", F.col("conv_id.conv_id"))
+    return _render(_chosen_paths(links, branches).join(contents, _MESSAGE), loss_roles)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -82,9 +77,20 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """All text that the loss covers, unescaped and with nothing between the turns."""
-    parts = F.transform(loss_spans, lambda s: unescape(formatted.substr(s["start"] + 1, s["end"] - s["start"])))
-    return F.array_join(parts, "")
+    """All text that the loss covers, unescaped and with nothing between the turns.
+
+    Finding a code point means reading up to it, so the text is first cut into pages, and a span reads only its own.
+    """
+
+    def covered(pages: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / _PAGE).cast("int") for edge in ("start", "end"))
+        own_pages = F.array_join(F.transform(F.sequence(first, last), lambda page: F.get(pages, page)), "")
+        return unescape(own_pages.substr(span["start"] % _PAGE + 1, span["end"] - span["start"]))
+
+    # As the only element of a list, the pages are made once and not once per span.
+    paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}"), 0))
+    parts = F.transform(paged, lambda pages: F.transform(loss_spans, lambda span: covered(pages, span)))
+    return F.array_join(parts[0], "")
 
 
 def escape(text: Column) -> Column:
@@ -95,11 +101,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
+def _with_contents(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """The conversation's id is put into a struct, in which null equals null in a join."""
+    contents = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    return messages.select(F.struct("conv_id").alias("conv_id"), *columns, *contents)
+
+
 def _least_per_message(messages: DataFrame, *columns: str) -> DataFrame:
     least = messages.groupBy(*_MESSAGE).agg(F.min(F.struct(*columns)).alias("least"))
     return least.select(*_MESSAGE, "least.*")
 
 
+def _chosen_paths(links: DataFrame, branches: int | None) -> DataFrame:
+    *jumps, paths = _climb(materialize(links))
+    return _spell_out(_best_leaves(paths, jumps[0], branches), jumps)
+
+
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Double the stretch of path above each message until it reaches a root, and return every pass.
 
@@ -144,25 +161,25 @@ def _best_leaves(paths: DataFrame, links: DataFrame, branches: int | None) -> Da
 
 def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """One row per message of each path, with its `position`. Every jump, longest first, doubles the rows."""
-    steps = leaves.select(*_BRANCH, F.col("leaf_id").alias("message_id"), F.col("n_turns").alias("position"))
+    steps = leaves.select(*_CHOICE, F.col("leaf_id").alias("message_id"), F.col("n_turns").alias("position"))
     for power, jump in reversed(list(enumerate(jumps))):
         ancestors = jump.where(F.isnotnull("parent_id")).select(*_MESSAGE, "parent_id")
         higher = F.struct(F.col("parent_id").alias("message_id"), (F.col("position") - 2**power).alias("position"))
         both = F.inline(F.array(F.struct("message_id", "position"), higher))
-        steps = steps.join(ancestors, _MESSAGE, "left").select(*_BRANCH, both).where("position > 0")
+        steps = steps.join(ancestors, _MESSAGE, "left").select(*_CHOICE, both).where("position > 0")
     return steps
 
 
 def _render(steps: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    head, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), F.col("body")
-    turn = F.concat(head, body, F.lit(TURN_END))
-    so_far = Window.partitionBy(*_BRANCH).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length(turn)).over(so_far) - len(TURN_END)
-    span = F.struct((end - F.length(body)).alias("start"), end.alias("end"))
-    turns = steps.withColumn("body", escape(F.col("text"))).select(
-        *_BRANCH, "position", turn.alias("turn"), F.when(F.col("role").isin(*loss_roles), span).alias("span")
-    )
-    return turns.groupBy(*_BRANCH).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
+    body = F.col("body")
+    turn = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), body, F.lit(TURN_END))
+    so_far = Window.partitionBy(*_BRANCH).orderBy("position", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    # Escaping comes after the shuffle, which would otherwise carry each text in both forms.
+    turns = steps.repartition(*_BRANCH).withColumn("body", escape(F.col("text")))
+    turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - len(TURN_END))
+    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
+    formatted = turns.groupBy(*_CHOICE).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("end", turn.alias("turn"))))["turn"], "").alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_spans"),
     )
+    return formatted.withColumn("conv_id", F.col("conv_id.conv_id"))

@@ -36,7 +36,7 @@ def formatted_chats(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def format_and_digest(turns: DataFrame, output: str | None = None) -> DataFrame:
     """Write the conversations of a table of turns to `output`, and describe each from what was written."""
-    written = publish(chat.format_conversations(chat.chain_turns(turns)), output)
+    written = publish(chat.format_turns(turns), output)
     parsed = written.select(
         "conv_id",
         chat.parse_turns(F.col("text")).alias("turns"),
