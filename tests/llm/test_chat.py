@@ -1,17 +1,19 @@
 """Reply trees against a plain walk, and the template's round trip. All chat turns here are made up."""
 
 import hashlib
+import io
 import random
 import re
 from collections import defaultdict
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import prose, sample_rows
-from tests.physical_plans import plan_of, recording_written_plans, unscalable_steps
+from tests.physical_plans import plan_of, recording_written_plans, shuffled_records, unscalable_steps
 from wardbook.llm import queries
-from wardbook.llm.chat import escape, format_conversations, parse_turns, unescape
+from wardbook.llm.chat import escape, format_conversations, format_turns, parse_turns, unescape
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -58,9 +60,10 @@ def test_the_best_branches_of_random_trees(spark):
         branches = [path for path in paths if path[-1] not in parents]
         branches.sort(key=lambda path: (-sum(scores[message] for message in path) / len(path), -len(path), path[-1]))
         expected += [(conv_id, rank, list(map(str, path))) for rank, path in enumerate(branches[:3], start=1)]
-    formatted = format_conversations(spark.createDataFrame(messages, MESSAGES), branches=3)
+    with recording_written_plans() as plans:
+        formatted = format_conversations(spark.createDataFrame(messages, MESSAGES), branches=3)
     assert spoken(formatted) == expected
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(formatted))
+    assert re.search(r"WindowGroupLimit .* Partial", "".join(plans))
 
 
 def test_loops_orphans_repeats_and_nulls(spark):
@@ -97,6 +100,28 @@ def test_odd_turns_are_read_back_unchanged(spark):
     assert queries.format_and_digest(spark.createDataFrame([], TURNS)).collect() == []
 
 
+def chains(spark, lengths):
+    turns = [(conv_id, turn, "user", str(turn)) for conv_id, length in enumerate(lengths) for turn in range(length)]
+    return spark.createDataFrame(turns, TURNS)
+
+
+def test_chains_around_each_power_of_two_are_whole_and_their_texts_are_shuffled_once(spark):
+    formatted = format_turns(chains(spark, range(1, 10)))
+    assert spoken(formatted) == [(conv_id, 1, list(map(str, range(conv_id + 1)))) for conv_id in range(9)]
+    with redirect_stdout(io.StringIO()) as plan:
+        formatted.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan.getvalue())) == 1
+
+
+def test_a_long_conversation_takes_no_others_through_its_passes(spark):
+    short = [2] * 5000
+    alone, with_long = (
+        shuffled_records(spark, lambda: format_turns(chains(spark, lengths)).count())[1]
+        for lengths in (short, [*short, 33])
+    )
+    assert with_long < 1.05 * alone
+
+
 def test_the_sample_conversations_are_formatted_without_python(spark, small_dir):
     with recording_written_plans() as plans:
         digests = queries.formatted_chats(spark, small_dir)

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import join_summary, stack
 from wardbook.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
@@ -34,13 +35,18 @@ def format_turns(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -
     """Format rows of (`conv_id`, `turn`, `role`, `text`) as trees in which each turn replies to the one before.
 
     The result is that of `format_conversations`. Every row is written, repeated ones too. Null turns come last,
-    and the rows of one turn go by role and then by text.
+    and the rows of one turn go by role and then by text. Each text is shuffled once.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_AFTER_ALL_TURNS))
     contents = _with_contents(turns, turn.alias("message_id"))
-    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    links = contents.select(*_MESSAGE).distinct().withColumns({"parent_id": before, "score": F.lit(0.0)})
-    return _render(_chosen_paths(links, 1).join(contents, _MESSAGE), loss_roles)
+    conversation = Window.partitionBy("conv_id")
+    link = {
+        "parent_id": F.lag("message_id").over(conversation.orderBy("message_id")),
+        "score": F.lit(0.0),
+        "replies": F.count("*").over(conversation) - 1,
+    }
+    links = contents.select(*_MESSAGE).distinct().withColumns(link)
+    return _render(_gather_only_paths(_chosen_paths(links, 1), contents), loss_roles)
 
 
 def format_conversations(
@@ -61,8 +67,10 @@ def format_conversations(
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
     messages = _with_contents(messages.where(F.isnotnull("message_id")), "message_id", "parent_id", score)
     links = _least_per_message(messages, "parent_id", "score")
+    replies = links.groupBy("conv_id").agg(F.count("parent_id").alias("replies"))
+    links = join_summary(links, replies, "conv_id", "inner")
     contents = _least_per_message(messages, "parent_id", "score", "role", "text").drop("parent_id", "score")
-    return _render(_chosen_paths(links, branches).join(contents, _MESSAGE), loss_roles)
+    return _render(_chosen_paths(links, branches).join(contents, _MESSAGE).repartition(*_BRANCH), loss_roles)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -113,8 +121,9 @@ def _least_per_message(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def _chosen_paths(links: DataFrame, branches: int | None) -> DataFrame:
-    *jumps, paths = _climb(materialize(links))
-    return _spell_out(_best_leaves(paths, jumps[0], branches), jumps)
+    *jumps, last = _climb(materialize(links))
+    paths = stack([last, *(jump.where(F.col("replies") < 2**power) for power, jump in enumerate(jumps))])
+    return _spell_out(materialize(_best_leaves(paths, jumps[0], branches)), jumps)
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
@@ -122,16 +131,18 @@ def _climb(links: DataFrame) -> list[DataFrame]:
 
     After pass k, `parent_id` is the ancestor 2**k steps up, or null once the stretch includes the root, and
     `score` and `n_turns` are sums over the stretch. Each pass is stored, so a lost executor costs one at most.
+    A tree with under 2**k `replies` is then done and joins no later pass, so a deep tree costs the others nothing.
     """
     passes, climbing = [links.withColumn("n_turns", F.lit(1).cast("bigint"))], None
-    for _ in range(_PASSES_TO_ANY_DEPTH):
-        known = passes[-1]
+    for power in range(_PASSES_TO_ANY_DEPTH):
+        known = passes[-1].where(F.col("replies") >= 2**power)
         above = known.select("conv_id", F.col("message_id").alias("parent_id"), F.struct("*").alias("above"))
         extended = (
             known.where(F.isnotnull("parent_id"))
             .join(above, ["conv_id", "parent_id"], "left")
             .select(
                 *_MESSAGE,
+                "replies",
                 "above.parent_id",
                 (F.col("score") + F.zeroifnull("above.score")).alias("score"),
                 (F.col("n_turns") + F.zeroifnull("above.n_turns")).alias("n_turns"),
@@ -160,22 +171,35 @@ def _best_leaves(paths: DataFrame, links: DataFrame, branches: int | None) -> Da
 
 
 def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """One row per message of each path, with its `position`. Every jump, longest first, doubles the rows."""
-    steps = leaves.select(*_CHOICE, F.col("leaf_id").alias("message_id"), F.col("n_turns").alias("position"))
+    """One row per message of each path, with its `position`. Every jump, longest first, doubles the rows.
+
+    A path takes part from the longest jump that fits into it.
+    """
+    ends = leaves.select(*_CHOICE, F.col("leaf_id").alias("message_id"), F.col("n_turns").alias("position"))
+    steps = ends.limit(0)
     for power, jump in reversed(list(enumerate(jumps))):
+        steps = steps.union(ends.where(F.col("position").between(2**power + 1, 2 ** (power + 1))))
         ancestors = jump.where(F.isnotnull("parent_id")).select(*_MESSAGE, "parent_id")
         higher = F.struct(F.col("parent_id").alias("message_id"), (F.col("position") - 2**power).alias("position"))
         both = F.inline(F.array(F.struct("message_id", "position"), higher))
         steps = steps.join(ancestors, _MESSAGE, "left").select(*_CHOICE, both).where("position > 0")
-    return steps
+    return steps.union(ends.where("position = 1"))
+
+
+def _gather_only_paths(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """Where a tree is one path, its texts go straight to the task that writes it and meet their steps there."""
+    step = F.struct("branch", "leaf_id", "score", "position").alias("step")
+    together = stack([steps.select(*_MESSAGE, step), contents]).repartition("conv_id")
+    placed = together.withColumn("step", F.first("step", ignorenulls=True).over(Window.partitionBy(*_MESSAGE)))
+    return placed.where(F.isnotnull("text")).select("conv_id", "step.*", "role", "text")
 
 
 def _render(steps: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    """The steps of a path come in one partition, so no shuffle carries a text both plain and escaped."""
     body = F.col("body")
     turn = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), body, F.lit(TURN_END))
     so_far = Window.partitionBy(*_BRANCH).orderBy("position", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    # Escaping comes after the shuffle, which would otherwise carry each text in both forms.
-    turns = steps.repartition(*_BRANCH).withColumn("body", escape(F.col("text")))
+    turns = steps.withColumn("body", escape(F.col("text")))
     turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - len(TURN_END))
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
     formatted = turns.groupBy(*_CHOICE).agg(
