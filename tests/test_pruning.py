@@ -47,6 +47,10 @@ def test_the_cohort_is_built_once(spark, small_dir, name):
     assert len(scans(spark, small_dir, name, "visit")) == 1
 
 
+def test_surgeries_absconders_and_deliveries_share_a_scan(spark, small_dir):
+    assert len(scans(spark, small_dir, "inpatient_case_counts", "obs")) == 3
+
+
 def test_other_forms_years_and_tests_add_no_shuffled_records(hospital):
     def fill(at, form, test):
         contact = hospital.contact(at=at)

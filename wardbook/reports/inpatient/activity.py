@@ -59,12 +59,11 @@ RETURN_LINES = {
 }
 
 
-def _deliveries(records: Records, period: Period, bands: Sequence[Band]) -> DataFrame:
-    """The delivery records of women who are not past the last band, with the mother's `age_days`."""
+def _with_maternal_age(rows: DataFrame, records: Records, bands: Sequence[Band]) -> DataFrame:
+    """Add `age_days` to observations. It is null unless they are of a woman who is not past the last band."""
     women = records.person.where("gender = 'F'").select("person_id", "birthdate")
-    rows = observations(records, [DELIVERY], period).join(women, "person_id")
-    ages = rows.select(days_between("birthdate", "obs_datetime").alias("age_days"))
-    return ages.where(F.col("age_days") < max(band.high for band in bands))
+    age, limit = days_between("birthdate", "obs_datetime"), max(band.high for band in bands)
+    return rows.join(women, "person_id", "left").withColumn("age_days", F.when(age < limit, age))
 
 
 def count_deliveries(
@@ -72,7 +71,8 @@ def count_deliveries(
 ) -> DataFrame:
     """One row with a column per band of the mother's age in days, or no row if there were no deliveries."""
     per_band = [F.count_if(band.holds("age_days")).alias(band.label) for band in bands]
-    counts = _deliveries(records, period, bands).agg(*per_band, F.count("*").alias("all_ages"))
+    deliveries = _with_maternal_age(observations(records, [DELIVERY], period), records, bands)
+    counts = deliveries.agg(*per_band, F.count("age_days").alias("all_ages"))
     return counts.where("all_ages > 0").drop("all_ages")
 
 
@@ -111,17 +111,22 @@ def _cases_per_visit(records: Records, period: Period, corrected: bool) -> DataF
     )
 
 
-def _case_totals(records: Records, period: Period, corrected: bool) -> list[DataFrame]:
-    dictionary = records.dictionary
-    dictionary.look_up([DELIVERY, CONSULTATION_NOTE, SURGERY_DATE, ABSCONDED, ABORTION, *diagnoses.VOCABULARY])
+def _dated_events(records: Records, period: Period) -> DataFrame:
+    """One row counting the period's surgeries, absconders and deliveries, from one scan."""
+    asks = records.dictionary.asks
     happened, recorded = period.covers("value_datetime"), period.covers("obs_datetime")
-    dated_events = observations(records, [SURGERY_DATE, ABSCONDED]).agg(
-        F.count_if(dictionary.asks(SURGERY_DATE) & happened).alias("surgeries"),
-        F.count_if(dictionary.asks(ABSCONDED) & (happened | recorded)).alias("absconded"),
+    events = observations(records, [SURGERY_DATE, ABSCONDED, DELIVERY]).where(happened | recorded)
+    return _with_maternal_age(events, records, MATERNAL_AGE_BANDS).agg(
+        F.count_if(asks(SURGERY_DATE) & happened).alias("surgeries"),
+        F.count_if(asks(ABSCONDED)).alias("absconded"),
+        F.count_if(asks(DELIVERY) & recorded & F.isnotnull("age_days")).alias("deliveries"),
     )
+
+
+def _case_totals(records: Records, period: Period, corrected: bool) -> list[DataFrame]:
+    records.dictionary.look_up([DELIVERY, CONSULTATION_NOTE, SURGERY_DATE, ABSCONDED, ABORTION, *diagnoses.VOCABULARY])
     return [
-        dated_events,
-        _deliveries(records, period, MATERNAL_AGE_BANDS).agg(F.count("*").alias("deliveries")),
+        _dated_events(records, period),
         live_visits(records, [EMERGENCY], period).agg(F.count("*").alias("emergencies")),
         _cases_per_visit(records, period, corrected),
     ]
