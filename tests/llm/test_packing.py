@@ -1,6 +1,8 @@
 """Packing: every piece gets one place, sequences have no gaps, and hardly any are wasted."""
 
 import math
+import multiprocessing
+import subprocess
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,6 +74,20 @@ def test_best_fit_on_a_histogram_equals_best_fit_piece_by_piece(lengths):
     assert [batch.room for batch in best_fit([], Counter(lengths), 50) for _ in range(batch.count)] == sorted(rooms)
 
 
+def plan_after_forking():
+    """Starting a Spark session forks in this way."""
+    subprocess.run(["true"], preexec_fn=lambda: None, check=True)
+    plan_batches(dict.fromkeys(range(1, 2049), 3), 2048, 512, 1 / 16)
+
+
+def test_planning_ends_in_a_process_that_has_forked(monkeypatch):
+    monkeypatch.setenv("OPENBLAS_NUM_THREADS", "8")
+    process = multiprocessing.get_context("spawn").Process(target=plan_after_forking, daemon=True)
+    process.start()
+    process.join(timeout=60)
+    assert process.exitcode == 0
+
+
 def test_the_configurations_solve_the_worst_case_of_best_fit():
     histogram = {510: 600, 270: 600, 260: 600, 230: 1200}
     assert sequences(best_fit([], histogram, 1000)) == 1100

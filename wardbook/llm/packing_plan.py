@@ -75,8 +75,7 @@ def optimise_configurations(demands: Mapping[int, int], capacity: int) -> list[t
     sizes, wanted = np.array(list(demands)), np.array(list(demands.values()))
     # Equal demands would tie the ratio test at almost every pivot.
     perturbed = wanted + np.random.default_rng(0).uniform(0, 0.01, len(sizes))
-    basis = _greedy_basis(sizes, perturbed, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = _greedy_basis(sizes, perturbed, capacity)
     amounts, fewest = inverse @ perturbed, sizes @ perturbed / capacity
     for _ in range(_PRICING_PASSES):
         prices = inverse.sum(axis=0)
@@ -110,10 +109,16 @@ def optimise_configurations(demands: Mapping[int, int], capacity: int) -> list[t
     return chosen
 
 
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """A first solution: fill with the longest sizes left, until one of them is used up, and so on."""
+def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first solution: fill with the longest sizes left, until one of them is used up, and so on.
+
+    Returns the configurations, and the inverse that turns demands into their amounts. No later configuration
+    holds a size that is used up, so the inverse follows by substitution. `np.linalg.inv` must not be used for it:
+    with OpenBLAS 0.3.30 it deadlocks in a process that has forked, as one that started a Spark session has.
+    """
     basis, left = np.zeros((len(sizes), len(sizes)), np.int64), demands.copy()
-    for configuration in basis:
+    inverse = np.zeros(basis.shape)
+    for row, configuration in enumerate(basis):
         room = capacity
         while (fitting := np.where((left > 0) & (sizes <= room), sizes, 0)).any():
             configuration[fitting.argmax()] += 1
@@ -122,7 +127,10 @@ def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.n
         scarcest = used[(left[used] / configuration[used]).argmin()]
         left -= left[scarcest] / configuration[scarcest] * configuration
         left[scarcest] = 0
-    return basis
+        earlier = np.flatnonzero(basis[:row, scarcest])
+        inverse[row, scarcest] = 1
+        inverse[row] = (inverse[row] - basis[earlier, scarcest] @ inverse[earlier]) / configuration[scarcest]
+    return basis, inverse
 
 
 def _most_valuable_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
