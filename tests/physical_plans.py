@@ -37,7 +37,13 @@ def unscalable_steps(plans):
 
 
 def shuffled_records(spark, action):
-    """The action's result, and the records that its tasks wrote to shuffles, from an event log of its own."""
+    """The action's result, and the records that its tasks wrote to shuffles."""
+    result, written = task_figures(spark, action, "Shuffle Records Written")
+    return result, sum(written)
+
+
+def task_figures(spark, action, metric):
+    """The action's result, and a metric of each of its tasks, from an event log of its own."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     with TemporaryDirectory() as folder:
         place = jvm.java.net.URI(Path(folder).as_uri())
@@ -53,4 +59,4 @@ def shuffled_records(spark, action):
             context.removeSparkListener(log)
             log.stop()
         events = "".join(file.read_text() for file in Path(folder).rglob("[!.]*") if file.is_file())
-    return result, sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events)))
+    return result, list(map(int, re.findall(rf'"{metric}":(\d+)', events)))

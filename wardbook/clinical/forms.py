@@ -45,7 +45,7 @@ def members_of(forms: DataFrame, fields: DataFrame, records: Records, levels: in
     while parents[-1].size and len(parents) != levels:
         children = parents[-1].join(links, "obs_group_id").where("obs_id <> form_id")
         parents.append(Cohort.of(children.drop("obs_group_id").withColumnRenamed("obs_id", "obs_group_id")))
-    return Cohort.union(parents).join(fields, "obs_group_id")
+    return Cohort.union(parents).join(fields, "obs_group_id", drawn_from=links)
 
 
 def answers_to(records: Records, questions: Sequence[str], period: Period | None = None) -> DataFrame:

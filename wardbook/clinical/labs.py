@@ -26,7 +26,8 @@ def current_results(records: Records, where: Column | None = None) -> DataFrame:
 
 def current_results_of(records: Records, cohort: Cohort, key: str) -> DataFrame:
     """The current results that match a cohort of visits or orders on `key`, with the cohort's columns."""
-    return cohort.join(_last_saves_of(records, cohort.select(key).join(records.lab_result, key)), key)
+    saves = _last_saves_of(records, cohort.select(key).join(records.lab_result, key))
+    return cohort.join(saves, key, drawn_from=records.lab_result)
 
 
 def results_last_saved_in(records: Records, period: Period) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import stack
+from wardbook.operators.sizing import Sample, fits_the_cores, spread
 from wardbook.sources.scratch import materialize
 
 # The 64-bit words in each tier of a filter. Only those in use are stored, so it never has more rows.
@@ -58,8 +59,23 @@ class Cohort(NamedTuple):
     def select(self, *columns: str) -> Cohort:
         return Cohort(self.rows.select(*columns), self.size)
 
-    def join(self, facts: DataFrame, key: str) -> DataFrame:
-        """The facts that match on `key`, with the cohort's columns. The other facts are not shuffled."""
+    def join(self, facts: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
+        """The facts that match on `key`, with the cohort's columns. The other facts are not shuffled.
+
+        A large cohort is joined in as many tasks as it and its facts need. That is judged by a sample of the
+        facts, or of the table that costly facts are `drawn_from`. Adaptive execution cannot split those tasks,
+        so hot keys get a join of their own, which it can.
+        """
         if self.size <= BROADCAST_ROWS:
             return facts.join(F.broadcast(self.rows), key)
-        return probably_among(facts, key, self.rows.select(key)).join(self.rows, key)
+        candidates = probably_among(facts, key, self.rows.select(key))
+        if fits_the_cores(self.rows, self.size):
+            return candidates.join(self.rows, key)
+
+        sample = Sample.of((facts if drawn_from is None else drawn_from).select(key).dropna())
+        size = self.size + sample.matches(self.rows)
+        hot = F.broadcast(sample.frequent())
+        joined = spread(candidates.join(hot, key, "left_anti"), size, key).join(spread(self.rows, size, key), key)
+        if hot.isEmpty():
+            return joined
+        return joined.union(facts.join(hot, key, "left_semi").join(self.rows.join(hot, key, "left_semi"), key))

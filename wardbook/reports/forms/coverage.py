@@ -11,6 +11,7 @@ from wardbook.clinical.forms import members_of
 from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.defaults import REPORTING_YEAR
 from wardbook.jobs import job
+from wardbook.operators.sizing import count_distinct_each, distinct_rows, spread
 from wardbook.period import Period
 from wardbook.sources.records import Records
 
@@ -28,21 +29,24 @@ def count_members(records: Records, period: Period, *, groups: Sequence[str] = (
     heads = observations(records, groups or None, period)
     heads = heads.selectExpr("obs_id AS form_id", "concept_id AS group_concept_id")
     # Most observations have nothing below them. Where no group is named, they must not start a search.
-    parents = observations(records).selectExpr("obs_group_id AS form_id").distinct()
-    searched = heads if groups else heads.join(parents, "form_id", "left_semi")
+    searched = heads if groups else _with_children(heads, records)
     values = with_shown_value(observations(records), records).where("value IS NOT NULL")
-    pairs = (
-        members_of(searched, values, records)
-        .where("obs_id <> form_id")
-        .groupBy(_PAIR[0], F.col("concept_id").alias(_PAIR[1]))
-        .agg(*[F.count_distinct(counted).alias(figure) for figure, counted in _FIGURES.items()])
-        .join(heads.groupBy(_PAIR[0]).agg(F.count("*").alias("heads")), _PAIR[0])
-    )
+    members = members_of(searched, values, records).where("obs_id <> form_id")
+    pairs = count_distinct_each(members.withColumnRenamed("concept_id", _PAIR[1]), _PAIR, _FIGURES)
+    pairs = pairs.join(heads.groupBy(_PAIR[0]).agg(F.count("*").alias("heads")), _PAIR[0])
     named = records.dictionary.describe(pairs, _PAIR[0], group_name="full_name")
     named = records.dictionary.describe(named, _PAIR[1], member_name="full_name")
     return named.select(*_PAIR, "group_name", "member_name", "heads", *_FIGURES)
 
 
+def _with_children(heads: DataFrame, records: Records) -> DataFrame:
+    """The heads that a live observation names as its parent."""
+    # An observation can come to the join twice: as a head, and as a child that names one.
+    size = 2 * records.obs.count()
+    parents = distinct_rows(observations(records).selectExpr("obs_group_id AS form_id").dropna(), size)
+    return spread(heads, size, "form_id").join(parents, "form_id", "left_semi")
+
+
 @job
 def group_member_coverage(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, **options) -> DataFrame:
     """Resolve every group question to its members, and count how completely each member is filled in."""
