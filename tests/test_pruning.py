@@ -10,6 +10,7 @@ from tests.hospital import JANUARY
 from tests.physical_plans import plan_of, recording_written_plans, shuffled_records
 from tests.test_scale import as_if_large
 from wardbook import Records
+from wardbook.clinical.diagnoses import confirmed_diagnoses
 from wardbook.jobs import all_jobs
 from wardbook.operators import pruning
 from wardbook.operators.intervals import within_intervals
@@ -42,11 +43,36 @@ def test_every_scan_is_filtered(spark, small_dir, name, table, pushed):
     assert found and all(re.search(pushed, filters) for filters in found)
 
 
-@pytest.mark.parametrize("name", ["daily_census", "discharge_summaries"])
+@pytest.mark.parametrize("name", ["daily_census", "discharge_summaries", "inpatient_listing"])
 def test_the_cohort_is_built_once(spark, small_dir, name):
     assert len(scans(spark, small_dir, name, "visit")) == 1
 
 
+@pytest.mark.parametrize("name", ["vitals_form_listing", "template_encounter_listing"])
+def test_heads_and_fields_of_forms_are_each_looked_for_once(spark, small_dir, name):
+    assert sum("concept_id" in filters for filters in scans(spark, small_dir, name, "obs")) == 2
+
+
+def test_diagnoses_and_their_groups_are_each_looked_for_once(spark, small_dir):
+    assert len(scans(spark, small_dir, "diagnosis_count", "obs")) == 2
+
+
+def test_stored_heads_and_diagnoses_keep_null_links_repeated_ids_and_empty_forms(hospital):
+    contact = hospital.contact()
+    empty, repeated = hospital.obs(None, "Vitals"), hospital.obs(contact, "Vitals")
+    hospital.obs(contact, "Vitals", obs_id=repeated)
+    hospital.obs(contact, "Pulse", 70, group=repeated)
+    hospital.obs(contact, "Pulse", 99)
+    group = hospital.diagnosis(contact, "Gout")
+    hospital.obs(None, "Coded Diagnosis", answer="Gout", group=group, obs_id=group + 1)
+    hospital.obs(contact, "Coded Diagnosis", answer="Gout")
+    records = hospital.records()
+    forms = list_forms(records, JANUARY, forms=["Vitals"], questions=["Pulse"])
+    assert rows(forms, "form_id", "pulse") == [(empty, None), (repeated, "70.00")]
+    cases = confirmed_diagnoses(records, JANUARY)
+    assert rows(cases, "encounter_id", "diagnosis") == [(None, "Gout"), (contact, "Gout")]
+
+
 def test_surgeries_absconders_and_deliveries_share_a_scan(spark, small_dir):
     assert len(scans(spark, small_dir, "inpatient_case_counts", "obs")) == 3
 

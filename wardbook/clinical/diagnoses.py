@@ -16,6 +16,7 @@ from wardbook.operators.pruning import probably_among
 from wardbook.period import Period
 from wardbook.sources.dictionary import Dictionary
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 
 # The questions and answers of a diagnosis group.
 GROUP_HEAD = "Visit Diagnoses"
@@ -83,8 +84,12 @@ def group_verdicts(records: Records, wanted: DataFrame | None = None, *, with_ce
 
 
 def confirmed_diagnoses(records: Records, period: Period) -> DataFrame:
-    """The confirmed diagnoses dated in the period. The rest of the group may have any date."""
+    """The patient, encounter and name of each confirmed diagnosis dated in the period.
+
+    The rest of the group may have any date. The cases choose the groups and then meet them, so they are stored.
+    """
     cases = diagnoses(records, period)
+    cases = materialize(cases.select("obs_group_id", "person_id", "encounter_id", "diagnosis"))
     confirmed = group_verdicts(records, cases.select("obs_group_id")).where("is_confirmed")
     return join_summary(cases, confirmed, "obs_group_id", "left_semi")
 

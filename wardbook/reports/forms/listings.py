@@ -28,7 +28,7 @@ from wardbook.functions.columns import Labels, by_column
 from wardbook.jobs import job
 from wardbook.operators.filters import among, live
 from wardbook.operators.joins import stack
-from wardbook.operators.pruning import probably_among
+from wardbook.operators.pruning import Cohort, probably_among
 from wardbook.operators.reshape import gather_cells, spread_cells
 from wardbook.period import Period
 from wardbook.sources.dictionary import display_name
@@ -77,7 +77,8 @@ def _contents(forms: DataFrame, records: Records, questions: Labels, levels: int
     """The fields below the forms with their form's columns, and a blank row per form so that none is lost."""
     fields = with_shown_value(observations(records, by_column(questions).values() or None), records)
     filled = fields.where("value IS NOT NULL").select("obs_id", "obs_group_id", "concept_id", "value")
-    return stack([members_of(forms, filled, records, levels), forms])
+    heads = Cohort.of(forms)
+    return stack([members_of(heads, filled, records, levels), heads.rows])
 
 
 def _flatten(

@@ -34,6 +34,7 @@ from wardbook.operators.pruning import Cohort
 from wardbook.operators.ranking import latest_per_key
 from wardbook.period import Period
 from wardbook.sources.records import Records
+from wardbook.sources.scratch import materialize
 from wardbook.sources.sinks import publish
 
 STAY_DATES = {"admission": "admitted_at", "discharge": "discharged_at"}
@@ -66,6 +67,8 @@ def list_inpatients(
     """The stays with their 'admission' or 'discharge' in the period, and each stay's latest `fields`."""
     listed = stays(records).where(period.covers(STAY_DATES[dated_by]))
     if fields:
+        # The stays choose their observations, and then take their values.
+        listed = materialize(listed)
         during_stay = in_visits(field_observations(records, fields), records, listed.select("visit_id"))
         values = during_stay.groupBy("visit_id").agg(*latest_values(records, fields))
         lines = listed.join(values, "visit_id", "left")
