@@ -73,6 +73,17 @@ def test_stored_heads_and_diagnoses_keep_null_links_repeated_ids_and_empty_forms
     assert rows(cases, "encounter_id", "diagnosis") == [(None, "Gout"), (contact, "Gout")]
 
 
+def test_deeper_forms_cost_the_coverage_report_no_further_scan(hospital):
+    def scans_with_depth(depth):
+        group = None
+        for level in range(depth):
+            group = hospital.obs(None, f"Level {level}", group=group)
+        hospital.obs(None, "Pulse", 70, group=group)
+        return len(scans(hospital.spark, hospital.data_dir(), "group_member_coverage", "obs"))
+
+    assert 0 < scans_with_depth(1) == scans_with_depth(4)
+
+
 def test_surgeries_absconders_and_deliveries_share_a_scan(spark, small_dir):
     assert len(scans(spark, small_dir, "inpatient_case_counts", "obs")) == 3
 

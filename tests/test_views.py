@@ -66,6 +66,25 @@ def test_group_member_coverage(vitals):
     assert rows(vitals.run("group_member_coverage", groups=["loop"]), "member_name") == [("Back",)]
 
 
+def test_coverage_with_parents_of_other_dates_repeated_ids_and_nulls(hospital):
+    form = hospital.obs(None, "Form", group=999)
+    earlier = hospital.obs(None, "Section", "note", group=form, at="2018-01-01")
+    undated = hospital.obs(None, "Part", group=earlier, obs_datetime=None)
+    pulse = hospital.obs(None, "Pulse", 70, group=undated)
+    hospital.obs(None, "Pulse", 71, group=undated, obs_id=pulse, person_id=None)
+    hospital.obs(None, "Pulse", 72, group=undated, obs_id=None)
+    hospital.obs(None, "Twin", obs_id=form)
+    hospital.obs(None, "Form", obs_id=None)
+    hospital.obs(None, "Pulse", 73, group=hospital.obs(None, "Form"), voided=True)
+    hospital.obs(None, "Pulse", 74, group=hospital.obs(None, "Form", concept_id=None))
+    assert rows(hospital.run("group_member_coverage").drop("group_concept_id", "member_concept_id")) == [
+        ("Form", "Pulse", 3, 1, 1, 1, 2),
+        ("Form", "Section", 3, 1, 1, 1, 1),
+        ("Twin", "Pulse", 1, 1, 1, 1, 2),
+        ("Twin", "Section", 1, 1, 1, 1, 1),
+    ]
+
+
 def test_observation_panels(vitals):
     for question, value in (("Weight", 60), ("WEIGHT", 61), ("Weight", None)):
         vitals.obs(1, question, value)

group_member_coverage: search only through observations with children

Symptom: Every level of the search scanned all of obs, and carried each plain value along as a possible parent.
Evidence: With 3.9M observations: 70,678,036 rows read, 11 scans of obs, 63 stages, 292 MB shuffled, 848 CPU seconds a GB, 93 MB peak task memory. The last join took 3.06M possible parents.
Fix: The join that picks the heads with children now picks the inner groups too, and is stored. The levels read that table instead of obs, so deeper forms add no scan of obs.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 963 -> 762 s, shuffle 3.14 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.20 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 3519 -> 2545 s, shuffle 18.30 -> 12.79 GB, spill 0.00 -> 0.00 GB, read 22.34 -> 13.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1038 -> 843 s, shuffle 3.18 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -33,20 +33,29 @@ def read_groups(
     return groups.where("person_id IS NOT NULL").withColumnRenamed("head_id", "obs_id")
 
 
-def members_of(forms: DataFrame | Cohort, fields: DataFrame, records: Records, levels: int | None = None) -> DataFrame:
+def members_of(
+    forms: DataFrame | Cohort,
+    fields: DataFrame,
+    records: Records,
+    levels: int | None = None,
+    *,
+    through: DataFrame | None = None,
+) -> DataFrame:
     """Each of the observations in `fields` once per form above it, with the columns of `forms`.
 
     `forms` names its heads in `form_id`. A field lies at most `levels` below its head, or for None at any
     depth, and is reached through live parents only. The search goes down from the heads, a level at a time,
     so other forms are scanned but never shuffled. A head that lies on a loop is below itself.
 
-    The search stores the heads. To use them again without finding them again, pass them as a cohort.
+    The search stores the heads. To use them again without finding them again, pass them as a cohort. A caller
+    that has stored the live observations with children can have the search go `through` those alone.
     """
     links = observations(records).select("obs_id", "obs_group_id")
+    steps = links if through is None else through.select(*links.columns)
     heads = forms if isinstance(forms, Cohort) else Cohort.of(forms)
     parents = [Cohort(heads.rows.withColumn("obs_group_id", F.col("form_id")), heads.size)]
     while parents[-1].size and len(parents) != levels:
-        children = parents[-1].join(links, "obs_group_id").where("obs_id <> form_id")
+        children = parents[-1].join(steps, "obs_group_id").where("obs_id <> form_id")
         parents.append(Cohort.of(children.drop("obs_group_id").withColumnRenamed("obs_id", "obs_group_id")))
     return Cohort.union(parents).join(fields, "obs_group_id", drawn_from=links)
 
