@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_statement, assert_same_rows, only_row, rows
 from tests.hospital import JANUARY
 from tests.interruptions import Interrupted, stop_before_commit
+from tests.physical_plans import task_figures
 from wardbook import Period, Records
 from wardbook.loads.database import Database, SourceTable, extract_tables, plan_ranges, read_sources
 from wardbook.loads.extracts import clinical_extract_load, quarantine_table
@@ -95,6 +96,25 @@ def test_an_extract_is_refused_if_one_of_its_files_lacks_a_required_column(hospi
         clinical_extract_load(hospital.spark, tmp_path)
 
 
+@pytest.mark.parametrize("period", [None, JANUARY])
+@pytest.mark.parametrize("column", ["person_id", "obs_datetime", "date_created"])
+def test_a_required_null_of_any_month_is_refused_before_anything_is_written(hospital, tmp_path, column, period):
+    contact = hospital.contact()
+    hospital.obs(contact, "Pulse", 70)
+    hospital.obs(contact, "Pulse", 71, at="2019-03-01", **{column: None})
+    with pytest.raises(SchemaError, match=f"obs: {column} is missing in some rows"):
+        clinical_extract_load(hospital.spark, hospital.data_dir(), period, tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_full_load_makes_no_needless_pass_over_the_facts(hospital):
+    contact, facts = hospital.contact(), 1000
+    for _ in range(facts):
+        hospital.obs(contact, "Pulse", 70)
+    _, read = task_figures(hospital.spark, lambda: hospital.run("clinical_extract_load"), "Records Read")
+    assert sum(read) // facts == 3
+
+
 def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospital, tmp_path):
     def answer(day, entered=None):
         return hospital.obs(None, "Smoker", answer="Yes", at=day, date_created=entered or day)

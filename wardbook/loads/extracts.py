clinical_extract_load: look for required nulls in the load's first pass

Symptom: The search for nulls in required columns was meant to use Parquet statistics, but it read every fact row just before the load read them again.
Evidence: With 5.3M fact rows: 26,578,344 rows read, 4 scans of each fact table, 42 stages, 8.2 MB shuffled, 117.5 MB peak task memory. The search alone read 5,285,288 fact rows.
Fix: A full load notes incomplete rows in the pass that finds each patient's first date, and refuses them with the same message before anything is written. A load of a period still searches the whole extract.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 721 -> 678 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.02 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2339 -> 2271 s, shuffle 0.57 -> 0.61 GB, spill 6.90 -> 8.25 GB, read 19.54 -> 12.06 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 691 -> 506 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.11 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -40,23 +40,32 @@ _OWN_FAULTS = {
 }
 
 
-def check_extracts(spark: SparkSession, data_dir: str) -> None:
+def check_extracts(spark: SparkSession, data_dir: str, *, scan_facts: bool = True) -> None:
     """Refuse the extracts if a column is missing, mistyped, or null where it is required.
 
-    A column that only some files lack reads as null. Parquet's statistics find nulls without a scan.
+    A column that only some files lack reads as null. Finding nulls takes a scan, because Spark uses no Parquet
+    statistics of local timestamps. Without `scan_facts`, those of the fact tables are left to `load_extracts`.
     """
 
     def check(table: str) -> None:
         rows = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table))
         check_schema(table, rows.schema)
-        required = rows.select(*REQUIRED[table])
-        if faulty := required.where(any_of(map(F.isnull, required.columns))).first():
-            empty = [column for column, value in faulty.asDict().items() if value is None]
-            raise SchemaError(f"{table}: {', '.join(empty)} is missing in some rows")
+        if scan_facts or table not in DATED_BY:
+            _refuse_incomplete(table, rows)
 
     concurrently(spark, check, [(table,) for table in ("person", *DATED_BY)])
 
 
+def _is_incomplete(table: str) -> Column:
+    return any_of(map(F.isnull, REQUIRED[table]))
+
+
+def _refuse_incomplete(table: str, rows: DataFrame) -> None:
+    if faulty := rows.select(*REQUIRED[table]).where(_is_incomplete(table)).first():
+        empty = [column for column, value in faulty.asDict().items() if value is None]
+        raise SchemaError(f"{table}: {', '.join(empty)} is missing in some rows")
+
+
 def quarantine_table(spark: SparkSession, folder: str, table: str) -> FiledTable:
     """The rows of a table that were set aside, each with its `outcome`."""
     return FiledTable(
@@ -69,15 +78,23 @@ def _doubtful_patients(records: Records, period: Period | None) -> DataFrame:
 
     There are normally few, so the wide fact rows can be judged against them without being shuffled. They
     are stored first, so that Spark knows their size when it chooses the join.
+
+    This pass sees every row of the load before any is stored, so it also refuses a null in a required column.
     """
     dated = stack(
-        records.dated(table, period).selectExpr(f"{_PATIENT[table]} AS patient", f"{moment} AS at")
+        records.dated(table, period)
+        .withColumn("is_incomplete", _is_incomplete(table))
+        .selectExpr(f"{_PATIENT[table]} AS patient", f"{moment} AS at", "is_incomplete")
         for table, moment in DATED_BY.items()
     )
-    first_seen = dated.groupBy("patient").agg(F.min("at").alias("at"))
+    first_seen = dated.groupBy("patient").agg(F.min("at").alias("at"), F.bool_or("is_incomplete").alias("has_nulls"))
     persons = records.person.selectExpr("person_id AS patient", "birthdate", "false AS is_unknown")
     described = first_seen.join(persons, "patient", "left").fillna({"is_unknown": True})
-    return materialize(described.where("is_unknown OR at < birthdate").drop("at"))
+    doubtful = materialize(described.where("is_unknown OR at < birthdate OR has_nulls").drop("at"))
+    if not doubtful.where("has_nulls").isEmpty():
+        for table in DATED_BY:
+            _refuse_incomplete(table, records.dated(table, period))
+    return doubtful.drop("has_nulls")
 
 
 def _outcome(table: str) -> Column:
@@ -129,7 +146,8 @@ def clinical_extract_load(
     spark: SparkSession, data_dir: str, period: Period | None = None, output: str | None = None
 ) -> DataFrame:
     """Check the clinical extracts, file them by month, set impossible rows aside, and count them all."""
-    check_extracts(spark, data_dir)
+    # The load finds the nulls in the rows that it takes. Only a period leaves rows that need a scan of their own.
+    check_extracts(spark, data_dir, scan_facts=period is not None)
     folder = output_folder(spark, output)
     load_extracts(Records(spark, data_dir), folder, period)
     return summarize_load(spark, folder)
