@@ -18,6 +18,7 @@ from wardbook import Period, Records
 from wardbook.loads.database import Database, SourceTable, extract_tables, plan_ranges, read_sources
 from wardbook.loads.extracts import clinical_extract_load, quarantine_table
 from wardbook.loads.tally import AnswerTally, monthly_tally_refresh
+from wardbook.sources.records import monthly_table
 from wardbook.sources.schemas import SchemaError
 
 
@@ -107,12 +108,38 @@ def test_a_required_null_of_any_month_is_refused_before_anything_is_written(hosp
     assert not list(tmp_path.iterdir())
 
 
-def test_a_full_load_makes_no_needless_pass_over_the_facts(hospital):
+def test_a_full_load_reads_the_facts_once_to_judge_and_once_to_store(hospital):
     contact, facts = hospital.contact(), 1000
     for _ in range(facts):
         hospital.obs(contact, "Pulse", 70)
     _, read = task_figures(hospital.spark, lambda: hospital.run("clinical_extract_load"), "Records Read")
-    assert sum(read) // facts == 3
+    assert sum(read) // facts == 2
+
+
+def test_repeated_ids_and_null_dates_are_stored_as_they_are_and_apart_from_quarantined_rows(hospital, tmp_path):
+    born, undated = hospital.person(birthdate="2019-01-05"), hospital.person(birthdate=None)
+    for _ in range(2):
+        hospital.visit(undated, visit_id=1)
+        hospital.visit(born, started="2018-12-31", visit_id=2)
+    hospital.visit(born, date_stopped="2019-01-09", visit_id=3)
+    hospital.visit(999, visit_id=4)
+    hospital.run("clinical_extract_load", output=tmp_path)
+
+    set_aside = quarantine_table(hospital.spark, tmp_path, "visit").read()
+    outcomes = [(2, "before_birth"), (2, "before_birth"), (3, "ends_before_start"), (4, "unknown_patient")]
+    assert rows(set_aside, "visit_id", "outcome") == outcomes
+    visible = hospital.spark.read.parquet(str(tmp_path / "visit")).drop("filed_month", "version")
+    assert rows(visible, "visit_id") == [(1,), (1,)]
+    assert_same_rows(visible.union(set_aside.drop("outcome")).collect(), hospital.records().visit.collect())
+    assert quarantine_table(hospital.spark, tmp_path, "obs").read().isEmpty()
+
+
+def test_the_working_copy_of_quarantined_rows_is_listed_for_retention(hospital, tmp_path):
+    hospital.visit(hospital.person())
+    unknown = hospital.visit(999)
+    hospital.run("clinical_extract_load", output=tmp_path)
+    (unused,) = monthly_table(hospital.spark, tmp_path, "visit").superseded()
+    assert rows(hospital.spark.read.parquet(unused), "visit_id") == [(unknown,)]
 
 
 def test_the_tally_follows_late_entries_and_voidings_refresh_after_refresh(hospital, tmp_path):

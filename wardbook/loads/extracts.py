@@ -117,15 +117,15 @@ def load_extracts(records: Records, folder: str, period: Period | None = None) -
     months = whole_months(period) if period else None
     doubtful = _doubtful_patients(records, period)
 
-    def store(table: str, stored: FiledTable, is_loaded: bool) -> None:
+    def store(table: str) -> None:
+        loaded, quarantine = monthly_table(spark, folder, table), quarantine_table(spark, folder, table)
         judged = records.dated(table, period).join(doubtful, F.expr(f"{_PATIENT[table]} = patient"), "left")
-        rows = judged.withColumn("outcome", _outcome(table)).where((F.col("outcome") == LOADED) == is_loaded)
+        rows = judged.withColumn("outcome", _outcome(table))
         # The bulk is not shuffled. Extracts in order of entry give each task a month or two to write.
-        stored.replace(rows, months or stored.parts(), rebalance=not is_loaded, cluster_by=[_KIND[table]])
+        set_aside = loaded.sift(rows, "outcome", LOADED, months or loaded.parts(), cluster_by=[_KIND[table]])
+        quarantine.replace(set_aside, months or quarantine.parts(), cluster_by=[_KIND[table]])
 
-    loaded = [(table, monthly_table(spark, folder, table), True) for table in DATED_BY]
-    set_aside = [(table, quarantine_table(spark, folder, table), False) for table in DATED_BY]
-    concurrently(spark, store, loaded + set_aside)
+    concurrently(spark, store, [(table,) for table in DATED_BY])
 
 
 def summarize_load(spark: SparkSession, folder: str) -> DataFrame:

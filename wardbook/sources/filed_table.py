clinical_extract_load: judge rows once for the table and its quarantine

Symptom: Each fact table was read with all its columns, joined and judged twice: once for the loaded rows, and once for the few that go into quarantine.
Evidence: With 5.3M fact rows: 21,293,056 rows read, 3 scans of each fact table, 34 stages, 8.8 MB shuffled, 117.5 MB peak task memory. The quarantine writes read 5,285,288 fact rows to keep 20,165.
Fix: One write files the loaded rows and puts the others aside in the table's hidden _rejected folder, from which the quarantine is filled. That working copy is listed by "wardbook table --superseded".
Effect, together with 2 more commits on this code: at 1 GB of input CPU 721 -> 678 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.02 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2339 -> 2271 s, shuffle 0.57 -> 0.61 GB, spill 6.90 -> 8.25 GB, read 19.54 -> 12.06 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 691 -> 506 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.11 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from wardbook.functions.columns import as_list, quoted
 from wardbook.functions.dates import month_of
+from wardbook.operators.joins import stack
 from wardbook.period import Period
 from wardbook.sources.files import Location
 from wardbook.sources.schemas import SchemaError
@@ -39,6 +40,10 @@ Progress = int | str | dict | None
 MOST_VERSIONS = 8
 
 _COMMITS = "_commits"
+_REJECTED = "_rejected"
+
+# What Spark calls the part of rows that have none.
+_NO_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Combining(NamedTuple):
@@ -155,6 +160,33 @@ class FiledTable:
         kept = {part: versions for part, versions in self._versions().items() if part not in parts}
         self._switch_to(kept | self._write(rows, rebalance, cluster_by), progress)
 
+    def sift(
+        self, rows: DataFrame, verdict: str, accepted: str, parts: Collection[str], cluster_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """`replace`, without rebalancing, by the rows whose `verdict` is `accepted`. Return the others with theirs.
+
+        The rows are computed once. The same write puts the others into a folder per verdict, which is then
+        hidden and read back. A verdict must be one of a few plain words.
+        """
+        kept = {part: versions for part, versions in self._versions().items() if part not in parts}
+        version, is_accepted = self._new_version(), F.col(verdict) == accepted
+        filed = rows.select(
+            *map(quoted, self._schema.names),
+            F.when(is_accepted, self._part).alias(self._part_name),
+            F.when(is_accepted, version).otherwise(F.concat(F.lit(f"{version}-"), verdict)).alias("version"),
+        )
+        self._write_filed(filed, cluster_by)
+
+        unfiled, hidden = self._folder / f"{self._part_name}={_NO_PART}", self._folder / f"{_REJECTED}/{version}"
+        if unfiled.exists():
+            unfiled.move_to(hidden)
+        self._switch_to(kept | self._parts_of(version), None)
+        rejected = [
+            read_report(self._spark, folder, self._schema).withColumn(verdict, F.lit(folder.split(f"{version}-")[-1]))
+            for folder in hidden.matching(f"version={version}-*")
+        ]
+        return stack(rejected) if rejected else rows.select(*map(quoted, self._schema.names), verdict).limit(0)
+
     def merge(
         self,
         changes: DataFrame,
@@ -182,7 +214,8 @@ class FiledTable:
     def superseded(self) -> list[str]:
         """The folders no longer in use, for a retention job. Ask while nothing is being written."""
         current, stored = self._versions(), self._stored_versions("*")
-        return [self._folder_of(part, version) for part, version in stored if version not in current.get(part, ())]
+        old = [self._folder_of(part, version) for part, version in stored if version not in current.get(part, ())]
+        return old + self._folder.matching(f"{_REJECTED}/*")
 
     def _compact(self) -> None:
         """In each crowded part, combine the newest versions, as far back as they outweigh the one before them.
@@ -219,13 +252,21 @@ class FiledTable:
 
     def _write(self, rows: DataFrame, rebalance: bool, cluster_by: Sequence[str]) -> dict[str, list[str]]:
         """Write a new version, which no reader sees yet, and return it for each part that has rows."""
-        version = f"{self._commit['number'] + 1}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         filed = rows.select(*map(quoted, self._schema.names), self._part.alias(self._part_name))
         if rebalance:
             filed = filed.hint("rebalance", self._part_name)
+        self._write_filed(filed.withColumn("version", F.lit(version)), cluster_by)
+        return self._parts_of(version)
+
+    def _write_filed(self, filed: DataFrame, cluster_by: Sequence[str]) -> None:
         levels = [self._part_name, "version"]
-        in_order = filed.withColumn("version", F.lit(version)).sortWithinPartitions(*levels, *cluster_by)
-        write_rows(in_order, str(self._folder), "parquet", levels)
+        write_rows(filed.sortWithinPartitions(*levels, *cluster_by), str(self._folder), "parquet", levels)
+
+    def _new_version(self) -> str:
+        return f"{self._commit['number'] + 1}-{uuid.uuid4().hex[:8]}"
+
+    def _parts_of(self, version: str) -> dict[str, list[str]]:
         return {part: [version] for part, _ in self._stored_versions(version)}
 
     def _switch_to(self, versions: Mapping[str, list[str]], progress: Progress) -> None:
