@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_statement, rows
 from tests.hospital import JANUARY
-from tests.physical_plans import task_figures
+from tests.physical_plans import recording_written_plans, task_figures
 from tests.test_scale import adapted_plan, as_if_large, facts
 from wardbook import Records
 from wardbook.jobs import all_jobs
@@ -51,6 +51,33 @@ def test_a_hot_key_of_a_large_cohort_is_split_and_loses_no_row(spark, facts, mon
     assert rows(joined) == rows(facts.join(cohort.rows, "person_id"))
 
 
+def test_a_cohort_above_the_limit_is_not_broadcast_however_well_it_compresses(spark, facts, monkeypatch):
+    monkeypatch.setattr(pruning, "BROADCAST_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    cohort = pruning.Cohort.of(spark.range(2, 20).toDF("person_id"))
+    assert "SortMergeJoin" in adapted_plan(cohort.join(facts, "person_id"))
+
+
+def test_a_ready_sample_sizes_the_join_of_few_parents_with_many_facts(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(pruning, "BROADCAST_ROWS", 10)
+    many = spark.range(15_000 * spark.sparkContext.defaultParallelism).selectExpr("nullif(id % 3000, 0) AS id")
+    joined = pruning.Cohort.of(spark.range(3000)).join(many, "id", sample=sizing.Sample.of(many))
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == many.dropna().count() and max(sizes) < 1.5 * sizing.ROWS_PER_TASK
+
+
+def test_the_coverage_report_samples_the_observations_and_the_members_once_each(hospital, monkeypatch):
+    for module in (sizing, pruning):
+        monkeypatch.setattr(module, "fits_the_cores", lambda rows, size: False)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    hospital.obs(None, "Pulse", 70, group=hospital.obs(None, "Vitals"))
+    with recording_written_plans() as plans:
+        report = hospital.run("group_member_coverage")
+    assert rows(report, "group_name", "member_name", "observations") == [("Vitals", "Pulse", 1)]
+    assert sum("Sample" in plan for plan in plans) == 2
+
+
 @pytest.mark.parametrize("rows_per_task", [1000, sizing.ROWS_PER_TASK])
 def test_distinct_counts_are_exact_with_nulls_and_frequent_values(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)

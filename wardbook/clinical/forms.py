group_member_coverage: size joins by rows, from one sample per table

Symptom: To size its shuffles the job counted obs and then sampled the same tables again for each join and figure. Cohorts of middling size were left to Spark, which goes by compressed bytes and can broadcast a million rows.
Evidence: With 3.9M observations: 41,549,225 rows read, 6 scans of obs of which two only sized a shuffle, 47 stages, 203 MB shuffled, 507 CPU seconds a GB, 86 MB peak task memory.
Fix: One sample of obs gives its size and hot parents and sizes the join with the values. One sample of the members serves all four distinct counts. A cohort above the broadcast limit is always merge-joined. Samples only place rows, so the counts stay exact.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 963 -> 762 s, shuffle 3.14 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.20 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 3519 -> 2545 s, shuffle 18.30 -> 12.79 GB, spill 0.00 -> 0.00 GB, read 22.34 -> 13.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1038 -> 843 s, shuffle 3.18 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.clinical.observations import Kind, observations, with_answer
 from wardbook.functions.columns import any_of, as_list
 from wardbook.operators.pruning import Cohort
+from wardbook.operators.sizing import Sample
 from wardbook.period import Period
 from wardbook.sources.records import Records
 
@@ -40,6 +41,7 @@ def members_of(
     levels: int | None = None,
     *,
     through: DataFrame | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Each of the observations in `fields` once per form above it, with the columns of `forms`.
 
@@ -48,7 +50,8 @@ def members_of(
     so other forms are scanned but never shuffled. A head that lies on a loop is below itself.
 
     The search stores the heads. To use them again without finding them again, pass them as a cohort. A caller
-    that has stored the live observations with children can have the search go `through` those alone.
+    that has stored the live observations with children can have the search go `through` those alone. Their
+    number says nothing of the fields', so it should add a `sample` of the live `obs_group_id`s to size that join.
     """
     links = observations(records).select("obs_id", "obs_group_id")
     steps = links if through is None else through.select(*links.columns)
@@ -57,7 +60,7 @@ def members_of(
     while parents[-1].size and len(parents) != levels:
         children = parents[-1].join(steps, "obs_group_id").where("obs_id <> form_id")
         parents.append(Cohort.of(children.drop("obs_group_id").withColumnRenamed("obs_id", "obs_group_id")))
-    return Cohort.union(parents).join(fields, "obs_group_id", drawn_from=links)
+    return Cohort.union(parents).join(fields, "obs_group_id", drawn_from=links, sample=sample)
 
 
 def answers_to(records: Records, questions: Sequence[str], period: Period | None = None) -> DataFrame:

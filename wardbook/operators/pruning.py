@@ -59,22 +59,27 @@ class Cohort(NamedTuple):
     def select(self, *columns: str) -> Cohort:
         return Cohort(self.rows.select(*columns), self.size)
 
-    def join(self, facts: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, facts: DataFrame, key: str, drawn_from: DataFrame | None = None, sample: Sample | None = None
+    ) -> DataFrame:
         """The facts that match on `key`, with the cohort's columns. The other facts are not shuffled.
 
         A large cohort is joined in as many tasks as it and its facts need. That is judged by a sample of the
         facts, or of the table that costly facts are `drawn_from`. Adaptive execution cannot split those tasks,
-        so hot keys get a join of their own, which it can.
+        so hot keys get a join of their own, which it can. A ready `sample` of that table's keys saves drawing one,
+        and also sizes the join of a smaller cohort with many facts.
         """
         if self.size <= BROADCAST_ROWS:
             return facts.join(F.broadcast(self.rows), key)
         candidates = probably_among(facts, key, self.rows.select(key))
-        if fits_the_cores(self.rows, self.size):
-            return candidates.join(self.rows, key)
-
-        sample = Sample.of((facts if drawn_from is None else drawn_from).select(key).dropna())
-        size = self.size + sample.matches(self.rows)
-        hot = F.broadcast(sample.frequent())
+        if sample is None and not fits_the_cores(self.rows, self.size):
+            sample = Sample.of((facts if drawn_from is None else drawn_from).select(key).dropna())
+        size = self.size + (sample.matches(self.rows) if sample else 0)
+        if fits_the_cores(self.rows, size):
+            # Ids compress so well that Spark would broadcast a cohort of many more rows than the limit above.
+            return candidates.join(self.rows.hint("merge"), key)
+
+        hot = F.broadcast(sample.frequent().dropna())
         joined = spread(candidates.join(hot, key, "left_anti"), size, key).join(spread(self.rows, size, key), key)
         if hot.isEmpty():
             return joined

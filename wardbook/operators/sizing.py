@@ -35,6 +35,13 @@ class Sample(NamedTuple):
         weight = math.ceil(ROWS_PER_TASK / _SAMPLED_PER_TASK)
         return cls(materialize(rows.sample(1 / weight, seed=0)), weight)
 
+    def select(self, *columns: str) -> Sample:
+        return self._replace(rows=self.rows.select(*columns))
+
+    def table_size(self) -> int:
+        """About how many rows the sampled table has."""
+        return self.rows.count() * self.weight
+
     def frequent(self) -> DataFrame:
         """Each row once that has too many copies to send them all to one task. There are a few per task at most."""
         copies = self.rows.groupBy(*self.rows.columns).agg((F.count("*") * self.weight).alias("copies"))
@@ -57,10 +64,13 @@ def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows if fits_the_cores(rows, size) else rows.repartition(math.ceil(size / ROWS_PER_TASK), *keys)
 
 
-def distinct_rows(rows: DataFrame, size: int) -> DataFrame:
-    """The distinct ones of about `size` rows. The copies of a frequent row are dropped before the shuffle."""
+def distinct_rows(rows: DataFrame, size: int, sample: Sample | None = None) -> DataFrame:
+    """The distinct ones of about `size` rows. The copies of a frequent row are dropped before the shuffle.
+
+    A `sample` of the rows, which may have further columns, saves a scan to draw one.
+    """
     if not fits_the_cores(rows, size):
-        frequent = Sample.of(rows).frequent()
+        frequent = (sample or Sample.of(rows)).select(*rows.columns).frequent()
         is_copy = [rows[column].eqNullSafe(frequent[column]) for column in rows.columns]
         rows = rows.join(F.broadcast(frequent), is_copy, "left_anti").union(frequent)
     return spread(rows, size, *rows.columns).distinct()
@@ -73,8 +83,9 @@ def count_distinct_each(rows: DataFrame, keys: Sequence[str], figures: Mapping[s
     """
     stored = materialize(rows.select(*keys, *figures.values()))
     size = stored.count()
+    sample = None if fits_the_cores(stored, size) else Sample.of(stored)
     counts = stack(
-        distinct_rows(stored.select(*keys, column), size).groupBy(*keys).agg(F.count(column).alias(figure))
+        distinct_rows(stored.select(*keys, column), size, sample).groupBy(*keys).agg(F.count(column).alias(figure))
         for figure, column in figures.items()
     )
     return counts.groupBy(*keys).agg(*[F.max(figure).alias(figure) for figure in figures])

@@ -11,7 +11,7 @@ from wardbook.clinical.forms import members_of
 from wardbook.clinical.observations import observations, with_shown_value
 from wardbook.defaults import REPORTING_YEAR
 from wardbook.jobs import job
-from wardbook.operators.sizing import count_distinct_each, distinct_rows, spread
+from wardbook.operators.sizing import Sample, count_distinct_each, distinct_rows, spread
 from wardbook.period import Period
 from wardbook.sources.records import Records
 from wardbook.sources.scratch import materialize
@@ -29,10 +29,9 @@ def count_members(records: Records, period: Period, *, groups: Sequence[str] = (
     """
     heads = observations(records, groups or None, period)
     heads = heads.selectExpr("obs_id AS form_id", "concept_id AS group_concept_id")
-    # Most observations have nothing below them. Where no group is named, they must stay out of the search.
-    searched, branches = (heads, None) if groups else _heads_and_branches(records, period)
     values = with_shown_value(observations(records), records).where("value IS NOT NULL")
-    members = members_of(searched, values, records, through=branches).where("obs_id <> form_id")
+    found = members_of(heads, values, records) if groups else _members_of_all_heads(values, records, period)
+    members = found.where("obs_id <> form_id")
     pairs = count_distinct_each(members.withColumnRenamed("concept_id", _PAIR[1]), _PAIR, _FIGURES)
     pairs = pairs.join(heads.groupBy(_PAIR[0]).agg(F.count("*").alias("heads")), _PAIR[0])
     named = records.dictionary.describe(pairs, _PAIR[0], group_name="full_name")
@@ -40,24 +39,25 @@ def count_members(records: Records, period: Period, *, groups: Sequence[str] = (
     return named.select(*_PAIR, "group_name", "member_name", "heads", *_FIGURES)
 
 
-def _heads_and_branches(records: Records, period: Period) -> tuple[DataFrame, DataFrame]:
-    """The live observations with children: the heads of the period, and those of any date that have a parent.
+def _members_of_all_heads(fields: DataFrame, records: Records, period: Period) -> DataFrame:
+    """Most observations have nothing below them. Where no group is named, they must stay out of the search.
 
-    Both are found in one join, and stored.
+    One join finds the others: the heads of the period, and the groups of any date that can lie below one.
     """
+    sample = Sample.of(observations(records).select("obs_group_id"))
     is_head = period.covers("obs_datetime").alias("is_head")
     rows = observations(records).select("obs_id", "obs_group_id", "concept_id", is_head)
-    stored = materialize(_with_children(rows.where("is_head OR obs_group_id IS NOT NULL"), records))
-    heads = stored.where("is_head").selectExpr("obs_id AS form_id", "concept_id AS group_concept_id")
-    return heads, stored.where("obs_group_id IS NOT NULL")
+    parents = materialize(_with_children(rows.where("is_head OR obs_group_id IS NOT NULL"), records, sample))
+    heads = parents.where("is_head").selectExpr("obs_id AS form_id", "concept_id AS group_concept_id")
+    return members_of(heads, fields, records, through=parents, sample=sample)
 
 
-def _with_children(rows: DataFrame, records: Records) -> DataFrame:
-    """The rows that a live observation names as its parent."""
+def _with_children(rows: DataFrame, records: Records, sample: Sample) -> DataFrame:
+    """The rows that a live observation names as its parent. `sample` is one of the live `obs_group_id`s."""
     # An observation can come to the join twice: as itself, and as a child that names another.
-    size = 2 * records.obs.count()
-    parents = distinct_rows(observations(records).selectExpr("obs_group_id AS form_id").dropna(), size)
-    return spread(rows, size, "obs_id").join(parents, F.expr("obs_id = form_id"), "left_semi")
+    size = 2 * sample.table_size()
+    parents = distinct_rows(observations(records).select("obs_group_id"), size, sample).dropna()
+    return spread(rows, size, "obs_id").join(parents.toDF("obs_id"), "obs_id", "left_semi")
 
 
 @job
