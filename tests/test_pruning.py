@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.hospital import JANUARY
-from tests.physical_plans import plan_of, recording_written_plans, shuffled_records
+from tests.physical_plans import plan_of, recording_written_plans, shuffled_records, task_figures
 from tests.test_scale import as_if_large
 from wardbook import Records
 from wardbook.clinical.diagnoses import confirmed_diagnoses
@@ -115,6 +115,19 @@ def test_other_forms_years_and_tests_add_no_shuffled_records(hospital):
     assert shuffled_records(hospital.spark, lambda: run(many)) == before
 
 
+def test_a_cohort_is_counted_without_being_read_again(spark):
+    null_and_repeated = spark.range(1000).selectExpr("nullif(id % 7, 0) AS id")
+    cohort, read = task_figures(spark, lambda: pruning.Cohort.of(null_and_repeated), "Records Read")
+    assert cohort.size == sum(read) == 1000
+
+
+def test_a_cohort_that_spark_finds_empty_before_or_while_running_has_size_zero(spark):
+    ids = spark.range(100)
+    nothing = ids.where("id * id < 0").distinct()
+    for empty in (ids.where("false"), ids.limit(0), nothing, ids.join(nothing, "id")):
+        assert pruning.Cohort.of(empty).size == 0
+
+
 def test_a_full_filter_and_a_large_cohort_lose_no_row(spark, monkeypatch):
     facts, wanted = spark.range(-50_000, 50_000), spark.range(-9000, 0, 3)
     monkeypatch.setattr(pruning, "FILTER_WORDS", 4)

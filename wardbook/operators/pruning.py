@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.joins import stack
 from wardbook.operators.sizing import Sample, fits_the_cores, spread
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize_and_count
 
 # The 64-bit words in each tier of a filter. Only those in use are stored, so it never has more rows.
 FILTER_WORDS = 1 << 20
@@ -49,8 +49,7 @@ class Cohort(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> Cohort:
-        stored = materialize(rows)
-        return cls(stored, stored.count())
+        return cls(*materialize_and_count(rows))
 
     @classmethod
     def union(cls, cohorts: Sequence[Cohort]) -> Cohort:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import stack
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize_and_count
 
 ROWS_PER_TASK = 500_000
 
@@ -25,22 +25,23 @@ _FREQUENT_SHARE = 0.1
 
 
 class Sample(NamedTuple):
-    """Stored random rows, each of which stands for `weight` rows."""
+    """`size` stored random rows, each of which stands for `weight` rows."""
 
     rows: DataFrame
+    size: int
     weight: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Sample:
         weight = math.ceil(ROWS_PER_TASK / _SAMPLED_PER_TASK)
-        return cls(materialize(rows.sample(1 / weight, seed=0)), weight)
+        return cls(*materialize_and_count(rows.sample(1 / weight, seed=0)), weight)
 
     def select(self, *columns: str) -> Sample:
         return self._replace(rows=self.rows.select(*columns))
 
     def table_size(self) -> int:
         """About how many rows the sampled table has."""
-        return self.rows.count() * self.weight
+        return self.size * self.weight
 
     def frequent(self) -> DataFrame:
         """Each row once that has too many copies to send them all to one task. There are a few per task at most."""
@@ -49,7 +50,7 @@ class Sample(NamedTuple):
 
     def matches(self, other: DataFrame) -> int:
         """About how many rows the sampled table gives when it is joined to `other`, which is not shuffled for this."""
-        thinning = self.rows.count() // ROWS_PER_TASK + 1
+        thinning = self.size // ROWS_PER_TASK + 1
         few = F.broadcast(self.rows.sample(1 / thinning, seed=1))
         return other.join(few, self.rows.columns).count() * self.weight * thinning
 
@@ -81,8 +82,7 @@ def count_distinct_each(rows: DataFrame, keys: Sequence[str], figures: Mapping[s
 
     One aggregation would hold the values of all columns at once. Here each column has its own shuffle.
     """
-    stored = materialize(rows.select(*keys, *figures.values()))
-    size = stored.count()
+    stored, size = materialize_and_count(rows.select(*keys, *figures.values()))
     sample = None if fits_the_cores(stored, size) else Sample.of(stored)
     counts = stack(
         distinct_rows(stored.select(*keys, column), size, sample).groupBy(*keys).agg(F.count(column).alias(figure))

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 @cache
@@ -35,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows and their number. They are counted as they are written, which takes no job of its own."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
